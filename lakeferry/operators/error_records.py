@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions import strict_json
 from lakeferry.functions.failures import ERROR_TYPES
 from lakeferry.functions.partitions import DEFAULT_BASE_URL, partition_of_path, path_of_url
+from lakeferry.functions.strict_json import string_members
 
 _MEMBERS = ("timestamp", "type", "url", "detail")
 
@@ -27,7 +27,7 @@ def parse_error_lines(lines: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
     """
     fields = {"logged_at": "logged_at", "error_type": "type", "url": "url", "detail": "detail"}
     # Filters cannot be pushed into a generator, so each line is parsed only once.
-    parsed = F.explode(F.array(strict_json.parse_object(F.col("line"), _MEMBERS)))
+    parsed = F.explode(F.array(string_members(F.col("line"), _MEMBERS)))
     problem = F.expr(
         f"""CASE WHEN json IS NULL THEN 'not_an_object'
                  WHEN logged_at IS NULL THEN 'bad_timestamp'
@@ -36,8 +36,8 @@ def parse_error_lines(lines: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
     )
     return (
         lines.withColumn("json", parsed)
-        .withColumns({name: strict_json.as_string(F.col(f"json.{name}")) for name in _MEMBERS})
-        .withColumn("logged_at", F.explode(F.array(_to_utc(F.col("timestamp")))))
+        .selectExpr("*", *(f"json[{index}] AS {name}" for index, name in enumerate(_MEMBERS)))
+        .withColumn("logged_at", F.explode(F.array(_timestamp_in_utc())))
         .withColumn("problem", problem)
         .selectExpr(
             *lines.columns,
@@ -56,10 +56,12 @@ def error_records(lines: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFra
     return parsed.where("problem IS NULL").drop("line", "problem")
 
 
-def _to_utc(text: Column) -> Column:
-    """The ``timestamp_ntz`` in UTC; null for another format or a date that does not exist."""
-    spelt_out = F.replace(text, F.lit("Z"), F.lit("+00:00"))
-    width = len("+HH:MM")
-    local = F.left(spelt_out, F.length(spelt_out) - width).try_cast("timestamp_ntz")
-    offset = F.substring(spelt_out, -width, width).try_cast("interval hour to minute")
-    return F.when(text.rlike(_TIMESTAMP), local - offset)
+def _timestamp_in_utc() -> Column:
+    """The ``timestamp`` text as a time; null for another format or a date that does not exist."""
+    converted = """
+        if(endswith(timestamp, 'Z'),
+           try_cast(timestamp AS timestamp_ntz),
+           try_cast(left(timestamp, length(timestamp) - 6) AS timestamp_ntz)
+           - if(substr(timestamp, -6, 1) = '-', INTERVAL -1 MINUTE, INTERVAL 1 MINUTE)
+             * (60 * int(substr(timestamp, -5, 2)) + int(substr(timestamp, -2))))"""
+    return F.when(F.col("timestamp").rlike(_TIMESTAMP), F.expr(converted))

@@ -12,7 +12,7 @@ from lakeferry.functions.failures import error_detail, error_type
 from lakeferry.functions.paths import BACKUP_SUFFIX, TEMPORARY_SUFFIX
 from lakeferry.functions.storage import DIGEST_FIELDS
 from lakeferry.functions.times import TIMING_FIELDS, timed
-from lakeferry.runtime import materialize, on_executors, spread
+from lakeferry.runtime import materialize, on_executors
 from lakeferry.sources.folder import Digest, Folder, digest_of
 from lakeferry.sources.origin import Origin, Response, TransferFailure
 
@@ -84,7 +84,7 @@ def land_file(
     """
 
     def place(response: Response) -> Digest:
-        with staging.temporary_file(TEMPORARY_SUFFIX) as staged:
+        with staging.temporary_file() as staged:
             fetched = staging.write(staged, response.chunks)
             if fetched.checksum != prior_checksum:
                 if prior_checksum is not None:
@@ -104,7 +104,7 @@ def _back_up(landing: Folder, staging: Folder, rel_path: str, prior_checksum: st
 
     A rename would be cheaper, but it could carry the new bytes over the backup.
     """
-    with staging.temporary_file(TEMPORARY_SUFFIX) as copy:
+    with staging.temporary_file() as copy:
         if staging.write(copy, landing.chunks(rel_path)).checksum == prior_checksum:
             staging.move(copy, landing, rel_path + BACKUP_SUFFIX)
 
@@ -125,7 +125,7 @@ def _transfer(
     """Call ``download`` with each row's request and ``columns``, and classify the results."""
     result = on_executors(timed(download), _DOWNLOAD_FIELDS, "request", *columns)
     return (
-        spread(origin.prepare(work, run_id), "url")
+        origin.prepare(work, run_id)
         .withColumn("download", result)
         .selectExpr(*work.columns, "download.*")
         .withColumns(

@@ -1,7 +1,9 @@
-"""Ledgers: tables with one row per url or path, in which the write with the highest ``seq`` wins."""
+"""Ledgers: one row per url or path, from the write with the highest ``seq``."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,15 +45,14 @@ def merge_writes(ledger: Table, writes: DataFrame) -> None:
     ledger.upsert(compared.where("stored_seq IS NULL OR stored_seq < seq"))
 
 
-def numbered_after(ledger: Table, entries: DataFrame) -> DataFrame:
-    """Give new entries a ``seq`` above all that the ledger holds."""
-    following = ledger.read().selectExpr("coalesce(max(seq), 0) + 1").scalar()
-    return entries.withColumn("seq", following)
+def as_writes(entries: DataFrame) -> DataFrame:
+    """Give a job's own entries the present time in microseconds as their ``seq``."""
+    return entries.withColumn("seq", F.lit(time.time_ns() // 1_000))
 
 
 def record(ledger: Table, entries: DataFrame) -> None:
-    """Save a job's own entries, one per key, as the ledger's newest writes."""
-    ledger.upsert(numbered_after(ledger, entries))
+    """Save a job's own entries, one per key, in place of what the ledger holds for those keys."""
+    ledger.upsert(as_writes(entries))
 
 
 def ledger_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lakeferry.functions.storage import DIGEST_FIELDS, exists_in, size_in
 from lakeferry.functions.times import TIMING_FIELDS, timed
 from lakeferry.operators.files import attempt_removal
 from lakeferry.runtime import materialize, on_executors, spread
-from lakeferry.sources.folder import Folder
+from lakeferry.sources.folder import Folder, digest_of
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import ObjectStore
 
@@ -90,22 +90,30 @@ def put_payloads(payloads: DataFrame, store: ObjectStore) -> DataFrame:
     )
 
 
-def upload(folder: Folder, store: ObjectStore, rel_path: Column, key: Column | str) -> Column:
+def upload(
+    folder: Folder, store: ObjectStore, rel_path: str, key: str, unless_checksum: Column | str
+) -> Column:
     """A column that streams a file to its key, byte for byte and with its content type.
 
-    Gives a struct of the ``error``, if any, the digest of the bytes sent, and the timing. Rows
-    with a null ``rel_path`` are passed over. Repeating an upload is harmless.
+    A file whose checksum is ``unless_checksum`` is not sent. Where that is null, the file is read
+    only once and hashed on its way. Gives a struct of the ``error``, if any, the file's digest and
+    the timing. Repeating an upload is harmless.
     """
 
     @timed
-    def upload_file(rel_path: str, key: str, kind: str) -> tuple:
+    def upload_file(rel_path: str, key: str, kind: str, unless_checksum: str | None) -> tuple:
         try:
+            if unless_checksum is not None:
+                digest = digest_of(folder.chunks(rel_path))
+                if digest.checksum == unless_checksum:
+                    return None, *digest
             return None, *store.put(key, folder.chunks(rel_path), kind)
         except OSError as error:
             return f"{type(error).__name__}: {error}", None, None
 
     fields = f"error string, {DIGEST_FIELDS}, {TIMING_FIELDS}"
-    return on_executors(upload_file, fields, rel_path, key, content_type(rel_path))
+    kind = content_type(F.col(rel_path))
+    return on_executors(upload_file, fields, rel_path, key, kind, unless_checksum)
 
 
 def delete_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.runtime import materialize
@@ -16,7 +16,7 @@ _DEFAULT_MAX_GROUP_ROWS = 100_000
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """The distinct rows of a table, grouped by non-null ``keys`` and ordered by unique ``order``.
+    """A table grouped by non-null ``keys`` and ordered by ``order``. Rows that tie are copies.
 
     Ordinary groups stay ``whole`` and get a plain window. Hot groups are ``sliced`` into ranges of
     their order. The window then runs within each slice, and what it misses from the other slices
@@ -30,14 +30,17 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Count the groups, and slice those above ``spark.lakeferry.maxGroupRows``."""
-        keys, sliced = list(keys), None
-        if (hot := _hot_keys(rows, keys)) is not None:
-            ranges = rows.join(hot, keys, "left_semi").distinct().repartitionByRange(*keys, *order)
+        """Drop copies, and slice the groups that exceed ``spark.lakeferry.maxGroupRows``."""
+        sliced = None
+        if is_hot := _hot_groups(rows, keys):
+            ranges = rows.where(is_hot).distinct().repartitionByRange(*keys, *order)
             # Range bounds differ between evaluations, so the slices have to be written down.
             sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-            rows = rows.join(hot, keys, "left_anti")
-        return cls(keys, order, rows.repartition(*keys).distinct(), sliced)
+            rows = rows.where(f"NOT {is_hot}")
+        # This shares its shuffle and sort with the windows to come, which distinct() would not.
+        place = f"struct({', '.join(order)})"
+        marked = rows.selectExpr("*", f"lag({place}) {_over(keys, order)} <=> {place} AS _copy")
+        return cls(keys, order, marked.where("NOT _copy").drop("_copy"), sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -45,76 +48,77 @@ class OrderedGroups:
             return self.whole
         return self.whole.unionByName(self.sliced.drop("_slice"))
 
-    def with_previous(self, name: str, value: Column) -> OrderedGroups:
-        """Add the nearest non-null ``value`` among the earlier rows of the group."""
-        closest = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._with(name, value, F.asc, _last_non_null, closest, F.coalesce)
-
-    def with_next(self, name: str, value: Column) -> OrderedGroups:
-        """Add the nearest non-null ``value`` among the later rows of the group."""
-        closest = F.min_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._with(name, value, F.desc, _last_non_null, closest, F.coalesce)
+    def with_previous(self, name: str, value: str) -> OrderedGroups:
+        """Add the nearest non-null result of the SQL expression ``value`` among earlier rows."""
+        return self._with_nearest(name, value, "lag", "max_by")
+
+    def with_next(self, name: str, value: str) -> OrderedGroups:
+        """Add the nearest non-null result of the SQL expression ``value`` among later rows."""
+        return self._with_nearest(name, value, "lead", "min_by")
+
+    def with_running_count(self, name: str, condition: str = "true") -> OrderedGroups:
+        """Add the number of rows, up to and including this one, that meet the SQL ``condition``."""
+        return self._with(
+            name,
+            within=f"count_if({condition})",
+            summary=f"count_if({condition})",
+            carried=f"nullif(sum(_summary) {_over(self.keys, ['_slice'])} - _summary, 0)",
+            combined=f"{name} + coalesce(_carried, 0)",
+        )
 
-    def with_count_before(self, name: str, condition: Column) -> OrderedGroups:
-        """Add the number of earlier rows of the group that meet ``condition``."""
-        return self._with(name, condition.cast("bigint"), F.asc, _total, F.count_if(condition), _add)
+    def _with_nearest(self, name: str, value: str, shift: str, pick: str) -> OrderedGroups:
+        place = f"if(({value}) IS NULL, NULL, struct({', '.join(self.order)}))"
+        return self._with(
+            name,
+            within=f"{shift}({value}) IGNORE NULLS",
+            summary=f"{pick}({value}, {place})",
+            carried=f"{shift}(_summary) IGNORE NULLS {_over(self.keys, ['_slice'])}",
+            combined=f"coalesce({name}, _carried)",
+        )
 
     def _with(
-        self,
-        name: str,
-        value: Column,
-        direction: Callable[[str], Column],
-        running: Callable[[Column, WindowSpec], Column],
-        slice_summary: Column,
-        combine: Callable[[Column, Column], Column],
+        self, name: str, within: str, summary: str, carried: str, combined: str
     ) -> OrderedGroups:
-        """Add ``running`` of ``value`` over the rows that come before each row in ``direction``."""
+        """Add the window function ``within``.
 
-        def before(column: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
-            window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-            return running(column, window.rowsBetween(Window.unboundedPreceding, -1))
-
-        whole = self.whole.withColumn(name, before(value, self.keys, self.order))
+        For sliced groups, each slice is reduced to a ``summary``, these give what is ``carried``
+        into each slice, and that is ``combined`` with the result within the slice.
+        """
+        whole = self.whole.withColumn(name, F.expr(f"{within} {_over(self.keys, self.order)}"))
         if self.sliced is None:
             return replace(self, whole=whole)
 
         slices = [*self.keys, "_slice"]
-        carried = (
+        carries = (
             self.sliced.groupBy(*slices)
-            .agg(slice_summary.alias("_carried"))
-            .withColumn("_carried", before(F.col("_carried"), self.keys, ["_slice"]))
+            .agg(F.expr(f"{summary} AS _summary"))
+            .selectExpr(*slices, f"{carried} AS _carried")
             .where("_carried IS NOT NULL")
         )
         # Only one group continues into a slice, so there is at most one row per shuffle partition.
         sliced = (
-            self.sliced.join(F.broadcast(carried), slices, "left")
-            .withColumn(name, combine(before(value, slices, self.order), F.col("_carried")))
+            self.sliced.withColumn(name, F.expr(f"{within} {_over(slices, self.order)}"))
+            .join(F.broadcast(carries), slices, "left")
+            .withColumn(name, F.expr(combined))
             .drop("_carried")
         )
         return replace(self, whole=whole, sliced=sliced)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys of the groups to slice, ready to broadcast; None if there are none.
-
-    Taking the 2n largest for n shuffle partitions bounds the broadcast. Any group left out is
-    then smaller than half of an average partition, so it does no harm in one piece.
-    """
-    spark = rows.sparkSession
-    max_rows = int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
-    hot = large.orderBy(F.desc("count")).limit(2 * partitions).select(*keys).toArrow()
-    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
-
-
-def _last_non_null(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(window)
+def _over(groups: Sequence[str], order: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)})"
 
 
-def _total(value: Column, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(window), F.lit(0))
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """Count the groups and give a SQL condition for the rows of those to slice, if there are any.
 
-
-def _add(own: Column, carried: Column) -> Column:
-    return own + F.coalesce(carried, F.lit(0))
+    It names at most the 2n largest, for n shuffle partitions. Any group left out is then smaller
+    than half of an average partition, so it does no harm in one piece.
+    """
+    conf = rows.sparkSession.conf
+    max_rows = int(conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+    most = 2 * int(conf.get("spark.sql.shuffle.partitions"))
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    large = rows.groupBy(F.expr(fingerprint)).count().where(f"count > {max_rows}")
+    hot = [str(row[0]) for row in large.orderBy(F.desc("count")).take(most)]
+    return f"{fingerprint} IN ({', '.join(hot)})" if hot else None

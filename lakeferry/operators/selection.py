@@ -53,9 +53,7 @@ def work_lists(files: DataFrame, configs: DataFrame) -> DataFrame:
         "config_id", "rel_path", path_order(F.col("rel_path")).alias("path_order")
     )
     lists = OrderedGroups.of(selected, ["config_id"], ["path_order"])
-    return lists.with_count_before("earlier", F.lit(True)).rows.selectExpr(
-        "config_id", "rel_path", "earlier + 1 AS position"
-    )
+    return lists.with_running_count("position").rows.drop("path_order")
 
 
 def with_publish_record(files: DataFrame, ledger: DataFrame) -> DataFrame:

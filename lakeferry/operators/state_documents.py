@@ -57,7 +57,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 def validate_documents(documents: DataFrame) -> DataFrame:
     """Each document's verdict and action, and whether any document blocks its installation."""
-    decisive = documents.where(F.col("file_name").isin(MANIFEST, DOWNLOAD_STATE))
+    decisive = documents.where(f"file_name = '{MANIFEST}' OR body IS NULL")
     blocking = judge_documents(decisive).where("action = 'abort'")
     judged = judge_documents(documents).select("state_id", "data_dir", "verdict", "action")
     return flag_members(judged, "data_dir", dir_blocked=blocking)

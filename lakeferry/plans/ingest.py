@@ -16,11 +16,10 @@ from lakeferry.functions.storage import checksum_in, exists_in
 from lakeferry.operators.catalog import FULL, INCREMENTAL, requested_partitions, single_request
 from lakeferry.operators.joins import flag_members
 from lakeferry.operators.landing import land_partitions
-from lakeferry.operators.ledgers import numbered_after
+from lakeferry.operators.ledgers import as_writes
 from lakeferry.operators.planning import content_change, ingest_decision
 from lakeferry.plans.migration import load_manifest
 from lakeferry.plans.mirror import Mirror, Run, UnsavedRun, next_run_id
-from lakeferry.reports.runs import run_counters
 from lakeferry.runtime import run_together, spread
 from lakeferry.sources.origin import Origin
 
@@ -144,14 +143,13 @@ def save_run(mirror: Mirror, run: UnsavedRun, mode: str = INCREMENTAL) -> Run:
     )
     save_ledger = ledger.overwrite if mode == FULL else ledger.upsert
     failures = run.outcomes.where("status = 'failed'").withColumnRenamed("reason", "error_type")
-    summary, *_ = run_together(
+    run_together(
         mirror.spark,
-        lambda: run_counters(run.outcomes, "downloaded"),
-        lambda: save_ledger(numbered_after(ledger, entries)),
+        lambda: save_ledger(as_writes(entries)),
         lambda: mirror.missing_list.upsert(failures.where("error_type = 'missing_file'")),
         lambda: mirror.error_log.append(failures, f"ingest-{run.run_id:08d}"),
     )
-    return run.finish(summary)
+    return run.finish()
 
 
 def _outcomes(plan: DataFrame, tried: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ def repair_store(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PREFI
         .groupBy("object_key")
         .agg(F.expr("max_by(rel_path, seq) AS source"))
     )
-    error = upload(landing, store, F.col("source"), "object_key")["error"].alias("error")
+    error = upload(landing, store, "source", "object_key", F.lit(None))["error"].alias("error")
     uploads, _ = run_together(
         mirror.spark,
         lambda: materialize(spread(newest_copies, "object_key").select("object_key", error)),

@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -134,8 +134,9 @@ def export_manifests(ledger: DataFrame, target: ObjectStore) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for folder, group in groupby(rows, itemgetter("folder")):
-            yield pa.RecordBatch.from_pylist([_write_manifest(target, folder, group)])
+        folders = groupby(rows, itemgetter("folder"))
+        receipts = (_write_manifest(target, folder, group) for folder, group in folders)
+        return map(pa.RecordBatch.from_pylist, batched(receipts, 1_000))
 
     by_folder = spread(parts, "folder").sortWithinPartitions("folder", "part")
     return materialize(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.times import moment, utc_now
 from lakeferry.operators import ledgers
+from lakeferry.reports.runs import bytes_moved, counters
 from lakeferry.runtime import union_all
 from lakeferry.sources.error_log import ErrorLog
 from lakeferry.sources.folder import Folder, Location
@@ -68,11 +70,16 @@ class Mirror:
 
 @dataclass(frozen=True)
 class Run:
-    """A finished run: one outcome row per item, and their counters."""
+    """A finished run of the ingest or the publish stage, with one outcome row per item."""
 
+    stage: str
     run_id: int
     outcomes: DataFrame
-    summary: dict[str, int]
+
+    @cached_property
+    def summary(self) -> dict[str, int]:
+        """How many items were transferred, skipped and failed, their total, and the bytes moved."""
+        return self.outcomes.agg(*counters(self.stage), bytes_moved(self.stage)).first().asDict()
 
 
 @dataclass(frozen=True)
@@ -102,11 +109,13 @@ class UnsavedRun:
     def outcomes(self) -> DataFrame:
         return self.staged.rows
 
-    def finish(self, summary: dict[str, int]) -> Run:
+    def finish(self) -> Run:
         """Enter the run in its log. This is a run's last step, after all ledgers are saved."""
         self.log.commit(self.staged, batch=self.run_id)
-        logger.info("%s run %d: %s", self.stage, self.run_id, summary)
-        return Run(self.run_id, self.outcomes, summary)
+        run = Run(self.stage, self.run_id, self.outcomes)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s run %d: %s", run.stage, run.run_id, run.summary)
+        return run
 
 
 def next_run_id(log: Table) -> int:

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from lakeferry.functions.globs import Globs, is_selected
 from lakeferry.functions.partitions import is_partition_path
 from lakeferry.functions.paths import DEFAULT_PREFIX, object_key, path_order
-from lakeferry.functions.storage import checksum_in
 from lakeferry.operators.files import remove_files
 from lakeferry.operators.joins import flag_members
 from lakeferry.operators.ledgers import record
 from lakeferry.operators.objects import upload
 from lakeferry.operators.selection import publish_decision, with_publish_record
 from lakeferry.plans.mirror import Mirror, Run, UnsavedRun
-from lakeferry.reports.runs import run_counters
-from lakeferry.runtime import run_together, spread
+from lakeferry.runtime import spread
 from lakeferry.sources.folder import Location
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import ObjectStore, open_store
@@ -60,7 +58,7 @@ def publish(
     files = selected_files(mirror, include, exclude)
     run = save_uploads(mirror, start_uploads(mirror, store, files, prefix, overwrite))
     removals = purge_published(mirror, run, ingested) if delete_after_upload else None
-    return PublishRun(run.run_id, run.outcomes, run.summary, removals)
+    return PublishRun(run.stage, run.run_id, run.outcomes, removals)
 
 
 def selected_files(mirror: Mirror, include: Globs = None, exclude: Globs = None) -> DataFrame:
@@ -76,41 +74,30 @@ def start_uploads(
     prefix: str = DEFAULT_PREFIX,
     overwrite: bool = False,
 ) -> UnsavedRun:
-    """Upload those of the distinct ``rel_path`` values in ``files`` that need it.
-
-    Only files that might be skipped are hashed beforehand. The others are read once, and the
-    checksum recorded is that of the bytes actually sent.
-    """
+    """Upload those of the distinct ``rel_path`` values in ``files`` that need it."""
     ledger = mirror.publish_ledger.read().where(F.lit(not overwrite))
-    recorded = F.expr("if(recorded, rel_path, NULL)")
-    needed = F.expr("if(decision <> 'skip', rel_path, NULL)")
     path = F.col("rel_path")
+    sent = upload(mirror.landing, store, "rel_path", "object_key", "recorded_checksum")
     outcomes = (
         spread(with_publish_record(files.select("rel_path"), ledger), "rel_path")
-        .withColumn("checksum", checksum_in(mirror.landing, recorded))
+        .withColumn("object_key", object_key(prefix))
+        .withColumn("sent", sent)
+        .selectExpr("*", "sent.*")
         .withColumns(
             {
                 "decision": publish_decision(F.lit(overwrite)),
-                "object_key": object_key(prefix),
                 "data_type": F.when(is_partition_path(path), F.substring_index(path, "/", 1)),
             }
         )
-        .withColumn("sent", upload(mirror.landing, store, needed, "object_key"))
         .selectExpr(
-            "rel_path",
-            "object_key",
-            "data_type",
+            "*",
             """CASE WHEN decision = 'skip' THEN 'skipped'
-                    WHEN sent.error IS NULL THEN 'uploaded'
+                    WHEN error IS NULL THEN 'uploaded'
                     ELSE 'failed' END AS status""",
             """CASE WHEN decision = 'skip' THEN 'already_published'
-                    WHEN sent.error IS NULL THEN decision
+                    WHEN error IS NULL THEN decision
                     ELSE 'store_error' END AS reason""",
-            "sent.error AS detail",
-            "coalesce(sent.checksum, checksum) AS checksum",
-            "sent.size_bytes",
-            "sent.duration_ms",
-            "sent.event_at",
+            "error AS detail",
         )
     )
     return UnsavedRun.execute(mirror.publish_log, "publish", outcomes)
@@ -118,12 +105,8 @@ def start_uploads(
 
 def save_uploads(mirror: Mirror, run: UnsavedRun) -> Run:
     """Record the key and checksum of each upload. Failed files get no ledger row."""
-    summary, _ = run_together(
-        mirror.spark,
-        lambda: run_counters(run.outcomes, "uploaded"),
-        lambda: record(mirror.publish_ledger, run.outcomes.where("status = 'uploaded'")),
-    )
-    return run.finish(summary)
+    record(mirror.publish_ledger, run.outcomes.where("status = 'uploaded'"))
+    return run.finish()
 
 
 def purge_published(mirror: Mirror, published: Run, ingested: Run | None = None) -> DataFrame:
@@ -134,7 +117,7 @@ def purge_published(mirror: Mirror, published: Run, ingested: Run | None = None)
     returned as ``retained``: they are published, and it is for their owner to delete them.
     """
     files = _uploaded(published)
-    if ingested:
+    if ingested and not mirror.landing.owned:
         downloaded = ingested.outcomes.where("status = 'downloaded'")
         files = flag_members(files, "rel_path", made_by_run=downloaded)
     return remove_files(files, mirror.landing).select("rel_path", "removal")

@@ -6,11 +6,27 @@ is restored from them, and return what they find there afterwards.
 
 from __future__ import annotations
 
-from importlib import resources
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = ("catalog", "ingest", "publish", "sync", "state", "storage", "logs", "trips", "streams")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's topic modules."""
+    return {
+        name: function
+        for module in (import_module(f"{__package__}.{topic}") for topic in _TOPICS)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def equivalent_sql(name: str) -> str | None:
-    """DuckDB SQL over the snapshot's tables that states a query's result; None for estimates."""
+    """DuckDB SQL over the snapshot's tables that states a query's result, where SQL can."""
     folder = resources.files(__package__) / "sql"
     statement = folder / f"{name}.sql"
     if not statement.is_file():

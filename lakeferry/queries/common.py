@@ -12,7 +12,7 @@ from lakeferry.functions.partitions import path_of_url
 from lakeferry.operators.catalog import requested_partitions
 from lakeferry.operators.ledgers import current_rows
 from lakeferry.plans.mirror import Run
-from lakeferry.reports.runs import bytes_moved, counters
+from lakeferry.reports.runs import TRANSFERRED, bytes_moved, counters
 from lakeferry.runtime import spread
 from lakeferry.sources.snapshot import LATEST_YEAR, Snapshot
 from lakeferry.sources.table import Table
@@ -20,8 +20,6 @@ from lakeferry.sources.table import Table
 # Where queries that compare before and after, or train and predict, divide a snapshot's history.
 CUTOFF = datetime(2025, 11, 1)
 
-_TRANSFERRED = {"ingest": "downloaded", "publish": "uploaded"}
-
 
 def requested(snapshot: Snapshot) -> DataFrame:
     return requested_partitions(snapshot["ingest_requests"], LATEST_YEAR)
@@ -61,12 +59,12 @@ def with_ledger_checksum(rows: DataFrame, ledger: Table) -> DataFrame:
     return rows.join(saved, ledger.key, "left")
 
 
-def stage_counters(stage: str, run: Run) -> DataFrame:
+def stage_counters(run: Run) -> DataFrame:
     """One row with a run's number, stage and counters, under the same names for both stages."""
-    status = _TRANSFERRED[stage]
-    return run.outcomes.agg(*counters(status), bytes_moved(status)).selectExpr(
+    status = TRANSFERRED[run.stage]
+    return run.outcomes.agg(*counters(run.stage), bytes_moved(run.stage)).selectExpr(
         f"{run.run_id} AS run_no",
-        f"'{stage}' AS stage",
+        f"'{run.stage}' AS stage",
         f"{status} AS transferred",
         "skipped",
         "failed",

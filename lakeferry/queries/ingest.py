@@ -27,7 +27,7 @@ from lakeferry.sources.snapshot import Snapshot
 def ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The counters of one incremental run."""
     box = Sandbox(spark, snapshot_dir, *INGEST_STATE)
-    return stage_counters("ingest", ingest_partitions(box.mirror, box.origin, box.partitions))
+    return stage_counters(ingest_partitions(box.mirror, box.origin, box.partitions))
 
 
 def ingest_incremental(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def publish_plan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def publish(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The counters of one run with the defaults."""
     box = Sandbox(spark, snapshot_dir, *PUBLISH_STATE)
-    return stage_counters("publish", stage.publish(box.mirror, box.store))
+    return stage_counters(stage.publish(box.mirror, box.store))
 
 
 def publish_incremental(spark: SparkSession, snapshot_dir: str) -> DataFrame:

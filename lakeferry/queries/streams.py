@@ -66,16 +66,21 @@ def stream_error_windows(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def stream_transfer_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Daily outcomes and bytes per stage and dataset, counting repeated events once."""
     job = TransferTotals(spark, scratch_folder(spark, "stream"))
-    return replay(job, Snapshot(spark, snapshot_dir)["transfer_log"])
+    return replay(job, _events(spark, snapshot_dir, "data_type", "size_bytes"))
 
 
 def stream_outage_sessions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each dataset's failures grouped into incidents, split by pauses of over 30 minutes."""
     job = Outages(spark, scratch_folder(spark, "stream"))
-    return replay(job, Snapshot(spark, snapshot_dir)["transfer_log"])
+    return replay(job, _events(spark, snapshot_dir, "data_type", "rel_path"))
 
 
 def stream_publish_overdue(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The standing alerts for downloads that did not reach the store within a day."""
     job = OverdueFiles(spark, scratch_folder(spark, "stream"))
-    return replay(job, Snapshot(spark, snapshot_dir)["transfer_log"])
+    return replay(job, _events(spark, snapshot_dir, "rel_path"))
+
+
+def _events(spark: SparkSession, snapshot_dir: str, *details: str) -> DataFrame:
+    log = Snapshot(spark, snapshot_dir)["transfer_log"]
+    return log.select("event_id", "event_at", "stage", "status", *details)

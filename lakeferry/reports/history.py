@@ -16,15 +16,14 @@ def content_versions(writes: DataFrame) -> DataFrame:
 
     Invalidations are left out, so a file that vanished and came back unchanged is no revision.
     """
-    starts = F.expr("checksum IS DISTINCT FROM previous")
+    starts_version = "checksum IS DISTINCT FROM previous"
     numbered = (
         OrderedGroups.of(writes.where("checksum <> ''"), ["url"], ["seq"])
-        .with_previous("previous", F.col("checksum"))
-        .with_count_before("earlier_versions", starts)
-        .with_next("successor", F.when(starts, F.struct("recorded_at")))
-        .rows.withColumn("version_no", F.col("earlier_versions") + starts.cast("bigint"))
+        .with_previous("previous", "checksum")
+        .with_running_count("version_no", starts_version)
+        .with_next("successor", f"if({starts_version}, struct(recorded_at), NULL)")
     )
-    return numbered.groupBy("url", "version_no", "checksum").agg(
+    return numbered.rows.groupBy("url", "version_no", "checksum").agg(
         F.expr("min(seq) AS first_seq"),
         F.expr("count(*) AS writes"),
         F.expr("min_by(recorded_at, seq) AS valid_from"),
@@ -64,7 +63,7 @@ def upload_lags(transfer_log: DataFrame) -> DataFrame:
         "event_at",
         "status = 'uploaded' AS is_upload",
     )
-    upload = F.expr("if(is_upload AND file.checksum IS NOT NULL, struct(event_id, event_at), NULL)")
+    upload = "if(is_upload AND file.checksum IS NOT NULL, struct(event_id, event_at), NULL)"
     timelines = OrderedGroups.of(events, ["file"], ["event_at", "is_upload", "event_id"])
     return (
         timelines.with_next("upload", upload)
@@ -85,9 +84,9 @@ def streaks_of_failures(transfer_log: DataFrame) -> DataFrame:
     The failures of a streak are those that share their next event of another status.
     """
     events = transfer_log.select("stage", "rel_path", "event_at", "event_id", "status", "reason")
-    ending = F.expr("if(status <> 'failed', struct(event_id, event_at, status), NULL)")
+    ending = "if(status <> 'failed', struct(event_id, event_at, status), NULL)"
     return (
-        OrderedGroups.of(events, ["stage", "rel_path"], ["event_at", "event_id"])
+        OrderedGroups.of(events, ["rel_path", "stage"], ["event_at", "event_id"])
         .with_next("ending", ending)
         .rows.where("status = 'failed'")
         .groupBy("stage", "rel_path", "ending")

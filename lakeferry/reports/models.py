@@ -24,8 +24,8 @@ def failure_examples(transfer_log: DataFrame) -> DataFrame:
     )
     return (
         OrderedGroups.of(events, ["rel_path"], ["event_at", "event_id"])
-        .with_previous("failed_before", F.col("failed"))
-        .with_next("next", F.struct("failed", "event_at"))
+        .with_previous("failed_before", "failed")
+        .with_next("next", "struct(failed, event_at)")
         .rows.where("failed")
         .selectExpr(
             "event_id",

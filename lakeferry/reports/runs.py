@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import path_order
 
+TRANSFERRED = {"ingest": "downloaded", "publish": "uploaded"}
 
-def counters(transferred: str) -> list[Column]:
-    """Aggregates that count the ``transferred`` status, skipped and failed, and their total."""
-    statuses = (transferred, "skipped", "failed")
+
+def counters(stage: str) -> list[Column]:
+    """Aggregates that count a stage's transferred, skipped and failed items, and their total."""
+    statuses = (TRANSFERRED[stage], "skipped", "failed")
     return [
         *(F.expr(f"count_if(status = '{status}') AS {status}") for status in statuses),
         F.expr(f"count_if(status IN {statuses}) AS total"),
     ]
 
 
-def bytes_moved(transferred: str) -> Column:
-    total = f"sum(size_bytes) FILTER (WHERE status = '{transferred}')"
-    return F.expr(f"coalesce({total}, 0) AS bytes_{transferred}")
-
-
-def run_counters(outcomes: DataFrame, transferred: str) -> dict[str, int]:
-    """The counters of one run; all zero if it had no items."""
-    return outcomes.agg(*counters(transferred), bytes_moved(transferred)).first().asDict()
+def bytes_moved(stage: str) -> Column:
+    total = f"sum(size_bytes) FILTER (WHERE status = '{TRANSFERRED[stage]}')"
+    return F.expr(f"coalesce({total}, 0) AS bytes_{TRANSFERRED[stage]}")
 
 
 def ingest_summaries(transfer_log: DataFrame) -> DataFrame:
@@ -35,8 +32,8 @@ def ingest_summaries(transfer_log: DataFrame) -> DataFrame:
         .distinct()
     )
     return events.groupBy("run_id").agg(
-        *counters("downloaded"),
-        bytes_moved("downloaded"),
+        *counters("ingest"),
+        bytes_moved("ingest"),
         F.expr("min(event_at) AS first_event_at"),
         F.expr("max(event_at) AS last_event_at"),
     )
@@ -45,7 +42,7 @@ def ingest_summaries(transfer_log: DataFrame) -> DataFrame:
 def publish_summaries(transfer_log: DataFrame) -> DataFrame:
     """The counters of each publish run."""
     events = transfer_log.where("stage = 'publish'").select("event_id", "run_id", "status")
-    return events.distinct().groupBy("run_id").agg(*counters("uploaded"))
+    return events.distinct().groupBy("run_id").agg(*counters("publish"))
 
 
 def uploaded_files(transfer_log: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.failures import ERROR_STATUSES, NETWORK_ERRORS
 from lakeferry.functions.partitions import DEFAULT_BASE_URL
+from lakeferry.runtime import spread
 from lakeferry.sources.folder import CHUNK_BYTES
 
 TIMEOUT_SECONDS = 300
 
+_NEWEST_RESPONSE = "max_by(struct(http_status, error_class, content), from_run)"
+
 
 class Response(NamedTuple):
     http_status: int | None
@@ -39,8 +42,8 @@ class Origin(ABC):
     network_errors: tuple[str, ...] = NETWORK_ERRORS
 
     def prepare(self, work: DataFrame, run_id: int) -> DataFrame:
-        """Add to a table of urls the non-null ``request`` that ``open`` needs for each."""
-        return work.withColumn("request", F.col("url"))
+        """Spread distinct urls over the cluster, each with the ``request`` that ``open`` needs."""
+        return spread(work, "url").withColumn("request", F.col("url"))
 
     @abstractmethod
     def open(self, request: Any) -> Response:
@@ -99,16 +102,15 @@ class RecordedOrigin(Origin):
         return {name: value for name, value in vars(self).items() if name != "responses"}
 
     def prepare(self, work: DataFrame, run_id: int) -> DataFrame:
-        not_found = F.expr(
-            "struct(404 AS http_status, string(NULL) AS error_class, binary(NULL) AS content)"
-        )
-        return work.join(self._answers(run_id), "url", "left").withColumn(
-            "request", F.coalesce("request", not_found)
-        )
+        not_found = "struct(404 AS http_status, NULL AS error_class, NULL AS content)"
+        newest = F.expr(f"coalesce({_NEWEST_RESPONSE}, {not_found}) AS request")
+        candidates = work.join(self._up_to(run_id), "url", "left")
+        return spread(candidates, "url").groupBy(*work.columns).agg(newest)
 
     def answers(self, run_id: int) -> DataFrame:
         """The ``http_status``, ``error_class`` and ``content`` of each url recorded for a run."""
-        return self._answers(run_id).select("url", "request.*")
+        newest = F.expr(f"{_NEWEST_RESPONSE} AS response")
+        return self._up_to(run_id).groupBy("url").agg(newest).select("url", "response.*")
 
     def open(self, request: dict) -> Response:
         failure = TransferFailure(request["http_status"], request["error_class"])
@@ -122,6 +124,5 @@ class RecordedOrigin(Origin):
 
         return Response(request["http_status"], body())
 
-    def _answers(self, run_id: int) -> DataFrame:
-        newest = F.expr("max_by(struct(http_status, error_class, content), from_run) AS request")
-        return self.responses.where(F.col("from_run") <= run_id).groupBy("url").agg(newest)
+    def _up_to(self, run_id: int) -> DataFrame:
+        return self.responses.where(f"from_run <= {run_id}")

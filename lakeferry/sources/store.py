@@ -42,6 +42,7 @@ class ObjectStore:
     def __init__(self, root: Folder):
         self.root = root
         self.objects = root
+        self._incoming = root / _INCOMING
 
     def path_of(self, key: str) -> str:
         """Where below ``objects`` a key is kept."""
@@ -57,9 +58,10 @@ class ObjectStore:
 
     def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
         metadata = {"Content-Type": content_type} if content_type else None
-        return self.objects.write_atomically(
-            self.path_of(key), chunks, metadata, staging=self.root / _INCOMING
-        )
+        with self._incoming.temporary_file() as temporary:
+            digest = self._incoming.write(temporary, chunks, metadata)
+            self._incoming.move(temporary, self.objects, self.path_of(key))
+        return digest
 
     def open(self, key: str) -> pa.NativeFile:
         return self.objects.open(self.path_of(key))

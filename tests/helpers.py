@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 
-from lakeferry.queries import equivalent_sql
 from lakeferry.sources.origin import RecordedOrigin
 from lakeferry.sources.snapshot import SCHEMAS
 
@@ -105,9 +104,3 @@ def assert_same_rows(actual, expected) -> None:
     for left, right in zip(actual, expected):
         assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
     assert len(actual) == len(expected)
-
-
-def assert_matches_sql(frame, name: str, snapshot_dir) -> None:
-    expected = connect(snapshot_dir).execute(equivalent_sql(name))
-    assert frame.columns == [field[0] for field in expected.description]
-    assert_same_rows(frame.collect(), expected.fetchall())
