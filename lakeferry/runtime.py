@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lakeferry.sources.folder import Folder, unique_name
+from lakeferry.sources.folder import Folder, literal_path, unique_name
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TRANSFER_TASKS = "spark.lakeferry.transferTasks"
@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     uri = (_scratch_root(spark) / f"table-{unique_name()}").uri
     rows.write.parquet(uri)
-    return spark.read.schema(rows.schema).parquet(uri)
+    return spark.read.schema(rows.schema).parquet(literal_path(uri))
 
 
 def execute(rows: DataFrame) -> None:

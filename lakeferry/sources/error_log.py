@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.sources.folder import Folder, Location, unique_name
+from lakeferry.sources.folder import Folder, Location, literal_path, unique_name
 
 _COMMIT = "_committed"
 
@@ -42,7 +42,7 @@ class ErrorLog:
         """Every ``line`` of the given appends, or of the whole log."""
         labels = labels or [entry.rel_path for entry in self.folder.entries() if entry.is_folder]
         paths = [
-            (self.folder / label / attempt).uri
+            literal_path((self.folder / label / attempt).uri)
             for label in labels
             if (attempt := (self.folder / label).read_text(_COMMIT))
         ]
@@ -50,4 +50,5 @@ class ErrorLog:
 
     def follow(self) -> DataFrame:
         """Every ``line`` of the log as a stream."""
-        return self.spark.readStream.text(f"{self.folder.uri}/*/*", lineSep="\n").toDF("line")
+        appends = f"{literal_path(self.folder.uri)}/*/*"
+        return self.spark.readStream.text(appends, lineSep="\n").toDF("line")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.runtime import run_together, union_all
-from lakeferry.sources.folder import Folder, Location, unique_name
+from lakeferry.sources.folder import Folder, Location, literal_path, unique_name
 
 MAX_SEGMENTS = 64
 
@@ -147,7 +147,7 @@ class Table:
         if not names:
             return reader.parquet().limit(0)
         reader = reader.option("basePath", f"{self.folder.uri}/{area}")
-        return reader.parquet(*(self._uri(area, name) for name in names))
+        return reader.parquet(*(literal_path(self._uri(area, name)) for name in names))
 
     def _add(self, name: str, replaces: str | None, batch: int | None) -> None:
         segments = [*self._head()["segments"], {"name": name, "replaces": replaces}]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.runtime import scratch_folder, scratch_scope
-from lakeferry.sources.folder import Folder, Location
+from lakeferry.sources.folder import Folder, Location, literal_path
 
 DELIVERIES = 3
 
@@ -74,7 +74,7 @@ def replay(
     dealt.write.save(pending.uri, file_format, partitionBy="delivery")
 
     inbox.create()
-    stream = spark.readStream.load(inbox.uri, file_format, rows.schema)
+    stream = spark.readStream.load(literal_path(inbox.uri), file_format, rows.schema)
     for delivery in range(deliveries):
         parcel = pending / f"delivery={delivery}"
         for file in list(parcel.entries()):

@@ -1,0 +1,99 @@
+"""The HTTP origin and the command line, with a transport adapter in place of the network."""
+
+import io
+import json
+
+import pytest
+import requests
+from urllib3 import HTTPResponse
+
+from lakeferry import HttpOrigin, cli
+from lakeferry.operators.landing import fetch_objects
+from lakeferry.sources.folder import Folder
+from tests.helpers import as_dict, column, path, read_tree, url, write_tree
+
+BASE_URL = "https://origin.example/trip-data/"
+
+
+def canned_origin(base_url: str) -> HttpOrigin:
+    replies = {
+        url(1): (200, b"whole", 5),
+        url(2): (503, b"busy", 4),
+        url(3): (200, b"cut", 100),
+        url(4): requests.ConnectTimeout,
+        url(5): ValueError,
+    }
+
+    class CannedAdapter(requests.adapters.HTTPAdapter):
+        def send(self, request, stream, timeout, **_):
+            assert stream and timeout == 300
+            reply = replies.get(request.url, (404, b"", 0))
+            if isinstance(reply, type):
+                raise reply
+            status, body, length = reply
+            headers = {"Content-Length": str(length)}
+            raw = HTTPResponse(io.BytesIO(body), headers, status, preload_content=False)
+            return self.build_response(request, raw)
+
+    origin = HttpOrigin(base_url)
+    origin.session.mount("https://", CannedAdapter())
+    return origin
+
+
+@pytest.fixture
+def run_cli(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "HttpOrigin", canned_origin)
+
+    def run(command, *options):
+        cli.main([command, "--landing", str(tmp_path / "landing"), *options])
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    return run
+
+
+def test_each_kind_of_failure_becomes_a_row_and_leaves_no_file(spark, scratch):
+    urls = spark.createDataFrame([(url(month),) for month in range(1, 7)], "url string")
+
+    tried = fetch_objects(urls, canned_origin(BASE_URL), scratch)
+
+    assert as_dict(tried, "url", "error_type", "detail") == {
+        url(1): (None, None),
+        url(2): ("http_error", "HTTP 503"),
+        url(3): ("network_error", "ChunkedEncodingError"),
+        url(4): ("network_error", "ConnectTimeout"),
+        url(5): ("unknown", "Unexpected error: ValueError"),
+        url(6): ("missing_file", "HTTP 404"),
+    }
+    assert list(read_tree(scratch).values()) == [b"whole"]
+
+
+@pytest.mark.parametrize("command", ["sync", "sync-revisions", "backfill"])
+def test_commands_that_run_both_stages(run_cli, tmp_path, command):
+    years = ["--from-year", "2024", "--to-year", "2024", "--datasets", "yellow"]
+    destination = tmp_path / "store"
+
+    ingested, published = run_cli(
+        command, "--origin", BASE_URL, "--destination", str(destination), "--prefix", "raw", *years
+    )
+
+    assert (ingested["downloaded"], ingested["failed"], published["uploaded"]) == (1, 11, 1)
+    assert read_tree(Folder(destination)) == {f"objects/raw/{path(1)}": b"whole"}
+
+
+def test_separate_stages_list_the_local_copies_that_may_go(spark, run_cli, tmp_path):
+    write_tree(Folder(tmp_path / "landing"), {"known_missing.txt": url(2).encode()})
+    run_cli("adopt", str(tmp_path / "landing"))
+
+    wanted = ["--datasets", "yellow", "--from-year", "2024", "--max-entries", "2"]
+    [ingested] = run_cli("ingest", "--origin", BASE_URL, *wanted)
+    [published] = run_cli("publish", "--destination", str(tmp_path / "store"), "--list-removable")
+
+    assert (ingested["downloaded"], ingested["skipped"]) == (1, 1)
+    assert column(spark.read.text(published["removable"]), "value") == [path(1)]
+
+
+def test_the_query_command_writes_its_result(spark, data_dir, tmp_path):
+    snapshot, output = data_dir / "sf0.001", str(tmp_path / "result")
+    cli.main(["query", "catalog_count", str(snapshot), "--output", output])
+    requested = spark.read.parquet(str(snapshot / "ingest_requests.parquet"))
+    assert spark.read.parquet(output).count() == requested.count()
