@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.globs import is_selected
 from lakeferry.functions.paths import content_type, key_lead, path_order
 from lakeferry.operators.ordering import OrderedGroups
-from lakeferry.runtime import union_all
+from lakeferry.runtime import materialize, union_all
 
 CONFIGS_PER_SCAN = 64
 
@@ -49,10 +49,9 @@ def select_files(files: DataFrame, configs: DataFrame) -> DataFrame:
 
 def work_lists(files: DataFrame, configs: DataFrame) -> DataFrame:
     """Each configuration's files with their ``position``, from 1, in path order."""
-    selected = select_files(files, configs).select(
-        "config_id", "rel_path", path_order(F.col("rel_path")).alias("path_order")
-    )
-    lists = OrderedGroups.of(selected, ["config_id"], ["path_order"])
+    selected = materialize(select_files(files, configs).select("config_id", "rel_path"))
+    ordered = selected.withColumn("path_order", path_order(F.col("rel_path")))
+    lists = OrderedGroups.of(ordered, ["config_id"], ["path_order"])
     return lists.with_running_count("position").rows.drop("path_order")
 
 

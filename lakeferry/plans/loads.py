@@ -16,7 +16,7 @@ from lakeferry.operators.trip_files import TRIP_FIELDS, inspection, read_trips
 from lakeferry.runtime import materialize, run_together, spread
 from lakeferry.sources.folder import Folder, Location
 from lakeferry.sources.store import ObjectStore
-from lakeferry.sources.table import Table
+from lakeferry.sources.table import Staged, Table
 
 _PARTITION_FIELDS = "data_type string, year int, month int"
 
@@ -56,29 +56,53 @@ class TripTable:
         (unreadable; earlier trips stay). Only new and changed files are decoded, and all of
         their partitions switch in one commit.
         """
+        plan, staged = self._stage(self._inspect(files, place, source), place)
+        accepted = plan.where("verdict = 'ok'")
+        sources, *_ = run_together(
+            self.spark,
+            lambda: self.sources.stage(accepted),
+            lambda: self.trips.commit(staged, keys=accepted),
+            lambda: self.quarantine.upsert(plan.where("verdict <> 'ok'")),
+        )
+        # Committed last: if the job dies before this, the next one loads the same files again.
+        self.sources.commit(sources)
+        return plan.selectExpr(
+            *PARTITION_KEY,
+            """CASE WHEN verdict IS NULL THEN 'kept'
+                    WHEN verdict <> 'ok' THEN 'rejected'
+                    WHEN loaded_checksum IS NULL THEN 'inserted'
+                    ELSE 'replaced' END AS action""",
+        )
+
+    def _inspect(self, files: DataFrame, place: Place, source: Column) -> DataFrame:
+        """Hash every file and inspect those that are not loaded yet; the others have no verdict."""
         loaded = self.sources.read().withColumnRenamed("checksum", "loaded_checksum")
         offered = files.select(*PARTITION_KEY, source.alias("source"))
         unseen = F.expr("if(checksum = loaded_checksum, NULL, source)")
-        action = """CASE WHEN found IS NULL THEN 'kept'
-                         WHEN found.verdict <> 'ok' THEN 'rejected'
-                         WHEN loaded_checksum IS NULL THEN 'inserted'
-                         ELSE 'replaced' END AS action"""
-        plan = materialize(
+        return materialize(
             spread(offered.join(loaded, PARTITION_KEY, "left"), "source")
             .withColumn("checksum", checksum_in(place, "source"))
-            .withColumn("found", inspection(place, unseen, check_pages=True))
-            .selectExpr(*PARTITION_KEY, "source", "checksum", "found.*", action)
-        )
-        accepted = plan.where("verdict = 'ok'")
-        trips = read_trips(accepted, place, "source", ["year", "month", "data_type"])
-        run_together(
-            self.spark,
-            lambda: self.trips.replace(accepted, trips),
-            lambda: self.quarantine.upsert(plan.where("action = 'rejected'")),
+            .withColumn("found", inspection(place, unseen))
+            .selectExpr("* EXCEPT (found)", "found.*")
         )
-        # Saved last: if the job dies before this, the next one loads the same files again.
-        self.sources.upsert(accepted)
-        return plan.select(*PARTITION_KEY, "action")
+
+    def _stage(self, plan: DataFrame, place: Place) -> tuple[DataFrame, Staged]:
+        """Write the trips of the sound files, and give the verdict bad_pages to any that fall short.
+
+        Damage behind a sound footer is rare, so it is found by counting afterwards rather than
+        by decoding everything twice.
+        """
+        sound = plan.where("verdict = 'ok'")
+        expected = sound.selectExpr("coalesce(sum(trips), 0)").first()[0]
+        staged = self.trips.stage(read_trips(sound, place, ["year", "month", "data_type"], expected))
+        if staged.rows.count() == expected:
+            return plan, staged
+
+        counted = plan.join(staged.rows.groupBy(*PARTITION_KEY).count(), PARTITION_KEY, "left")
+        verdict = F.expr("if(trips <> coalesce(count, 0), 'bad_pages', verdict)")
+        plan = materialize(counted.withColumn("verdict", verdict))
+        damaged = plan.where("verdict = 'bad_pages'")
+        return plan, self.trips.stage(staged.rows.join(damaged, PARTITION_KEY, "left_anti"))
 
 
 class ErrorTable:

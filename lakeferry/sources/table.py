@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from lakeferry.runtime import run_together, union_all
 from lakeferry.sources.folder import Folder, Location, literal_path, unique_name
 
-MAX_SEGMENTS = 64
+MERGE_EVERY = 32
 
 _HEAD = "head.json"
 _ROWS, _KEYS = "rows", "keys"
@@ -22,18 +23,31 @@ _ROWS, _KEYS = "rows", "keys"
 class Staged(NamedTuple):
     """Rows that are written to a table's folder but are not part of the table yet."""
 
-    segment: str
+    name: str
     rows: DataFrame
 
 
+class _Segment(NamedTuple):
+    """The result of one write. ``replaces`` says where to find the keys that it supersedes."""
+
+    name: str
+    replaces: str | None = None
+    times_merged: int = 0
+
+
+class _Head(NamedTuple):
+    version: int
+    batch: int | None
+    segments: list[_Segment]
+
+
 class Table:
     """A folder of Parquet segments and one small file that names those which count.
 
     Every change writes a new segment and then swaps that file, so readers see the newest
-    complete commit and a job that dies halfway changes nothing. An upsert writes only its own
-    rows; reading hides the rows they supersede with an anti-join. Past ``max_segments`` the table
-    is rewritten as one segment. Old segments are left in place, so a DataFrame stays valid after
-    later commits.
+    complete commit and a job that dies halfway changes nothing. A change writes only its own
+    rows; reading hides the rows they supersede with an anti-join. Segments are never removed,
+    so a DataFrame stays valid after later commits.
 
     A change may carry an increasing ``batch`` number, and is skipped if that batch is already in
     the table. There must be only one writer at a time.
@@ -46,20 +60,22 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        max_segments: int = MAX_SEGMENTS,
+        merge_every: int = MERGE_EVERY,
     ):
         self.spark = spark
         self.folder = Folder.of(location)
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.max_segments = max_segments
+        self.merge_every = merge_every
+
+    @property
+    def columns(self) -> list[str]:
+        return self._row_type.names
 
     @property
     def last_batch(self) -> int | None:
-        """The number of the newest batch in the table."""
-        return self._head()["batch"]
+        return self._head().batch
 
     def has_batch(self, batch: int | None) -> bool:
         last = self.last_batch
@@ -67,99 +83,126 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as of the newest commit; empty if there has been none."""
-        segments = self._head()["segments"]
-        rows = self._scan(_ROWS, [segment["name"] for segment in segments])
-        newer_keys = [
-            self._scan(area, names).select(*self.key, "segment")
-            for area in (_ROWS, _KEYS)
-            if (names := [later["name"] for later in segments[1:] if later["replaces"] == area])
-        ]
-        if newer_keys:
-            same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in self.key)
-            rows = rows.alias("older").join(
-                union_all(newer_keys).alias("newer"),
-                F.expr(f"{same_key} AND older.segment < newer.segment"),
-                "left_anti",
-            )
-        return rows.selectExpr(*self.columns)
+        return self._resolve(self._head().segments)
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table. This also happens when ``batch`` comes again."""
-        self._swap([{"name": self._write(rows), "replaces": None}], batch)
+        self._swap([_Segment(self._write(rows))], batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         if not self.has_batch(batch):
-            self._add(self._write(rows), None, batch)
+            self._add(_Segment(self._write(rows)), batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` in place of the stored rows that have their keys."""
         if not self.has_batch(batch):
-            self._add(self._write(rows), _ROWS, batch)
+            self._add(_Segment(self._write(rows), _ROWS), batch)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Take out all stored rows that have one of ``keys`` and add ``rows``, in one commit."""
-        if self.has_batch(batch):
-            return
-        name = self._next_name()
-        run_together(
-            self.spark,
-            lambda: keys.select(*self.key).write.parquet(self._uri(_KEYS, name)),
-            lambda: self._write(rows, name),
-        )
-        self._add(name, _KEYS, batch)
+        if not self.has_batch(batch):
+            name = self._next_name()
+            run_together(
+                self.spark, lambda: self._write_keys(keys, name), lambda: self._write(rows, name)
+            )
+            self._add(_Segment(name, _KEYS), batch)
 
     def delete(self, keys: DataFrame) -> None:
-        self.replace(keys, self._scan(_ROWS, []))
+        self.replace(keys, self._resolve([]))
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows so that they can be read back now and committed later."""
         name = self._write(rows)
-        return Staged(name, self._scan(_ROWS, [name]).selectExpr(*self.columns))
+        return Staged(name, self._resolve([_Segment(name)]))
 
-    def commit(self, staged: Staged, batch: int | None = None) -> None:
-        """Upsert staged rows, or append them if the table has no key."""
-        if not self.has_batch(batch):
-            self._add(staged.segment, _ROWS if self.key else None, batch)
+    def commit(self, staged: Staged, batch: int | None = None, keys: DataFrame | None = None) -> None:
+        """Add staged rows in place of the stored ones with ``keys``, by default their own."""
+        if self.has_batch(batch):
+            return
+        replaces = _ROWS if self.key else None
+        if keys is not None:
+            self._write_keys(keys, staged.name)
+            replaces = _KEYS
+        self._add(_Segment(staged.name, replaces), batch)
 
     def compact(self) -> None:
-        """Rewrite the table as one segment without superseded rows."""
+        """Rewrite the table as one segment, which is read without a join."""
         self.overwrite(self.read())
 
-    def _head(self) -> dict:
-        text = self.folder.read_text(_HEAD)
-        return {"version": 0, "batch": None, "segments": []} if text is None else json.loads(text)
+    def unused_segments(self) -> list[str]:
+        """The URIs of the folders that the newest commit does not need, for clearing by hand."""
+        used = {f"segment={segment.name}" for segment in self._head().segments}
+        areas = (self.folder / _ROWS, self.folder / _KEYS)
+        found = [(area, entry.rel_path) for area in areas for entry in area.entries()]
+        return sorted((area / name).uri for area, name in found if name not in used)
+
+    @cached_property
+    def _row_type(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _resolve(self, segments: list[_Segment]) -> DataFrame:
+        """The rows of some segments that no later one of them supersedes."""
+        rows = self._scan(_ROWS, segments)
+        if (newer := self._replaced_keys(segments[1:])) is not None:
+            same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in self.key)
+            superseded = F.expr(f"{same_key} AND older.segment < newer.segment")
+            rows = rows.alias("older").join(newer.alias("newer"), superseded, "left_anti")
+        return rows.selectExpr(*self.columns)
 
-    def _next_name(self) -> str:
-        """Segment names sort in commit order."""
-        return f"v{self._head()['version'] + 1:012d}-{unique_name()}"
+    def _replaced_keys(self, segments: list[_Segment]) -> DataFrame | None:
+        scans = [
+            self._scan(area, found).selectExpr(*self.key, "segment")
+            for area in (_ROWS, _KEYS)
+            if (found := [segment for segment in segments if segment.replaces == area])
+        ]
+        return union_all(scans) if scans else None
 
-    def _uri(self, area: str, name: str) -> str:
-        return f"{self.folder.uri}/{area}/segment={name}"
+    def _scan(self, area: str, segments: list[_Segment]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, segment string")
+        if not segments:
+            return reader.parquet().limit(0)
+        paths = (literal_path(self._uri(area, segment.name)) for segment in segments)
+        return reader.option("basePath", f"{self.folder.uri}/{area}").parquet(*paths)
 
     def _write(self, rows: DataFrame, name: str | None = None) -> str:
         name = name or self._next_name()
-        writer = rows.to(StructType.fromDDL(self.schema)).write
-        writer.parquet(self._uri(_ROWS, name), partitionBy=self.partition_by or None)
+        conformed = rows.selectExpr(*self.columns).to(self._row_type)
+        conformed.write.parquet(self._uri(_ROWS, name), partitionBy=self.partition_by or None)
         return name
 
-    def _scan(self, area: str, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, segment string")
-        if not names:
-            return reader.parquet().limit(0)
-        reader = reader.option("basePath", f"{self.folder.uri}/{area}")
-        return reader.parquet(*(literal_path(self._uri(area, name)) for name in names))
-
-    def _add(self, name: str, replaces: str | None, batch: int | None) -> None:
-        segments = [*self._head()["segments"], {"name": name, "replaces": replaces}]
+    def _write_keys(self, keys: DataFrame, name: str) -> None:
+        keys.selectExpr(*self.key).write.parquet(self._uri(_KEYS, name))
+
+    def _add(self, segment: _Segment, batch: int | None) -> None:
+        """Commit a segment, merging the newest ones whenever enough of one generation pile up.
+
+        That keeps them few, while a row is rewritten only a logarithmic number of times.
+        """
+        segments, count = [*self._head().segments, segment], self.merge_every
+        while len(segments) >= count and segments[-count].times_merged == segments[-1].times_merged:
+            segments, newest = segments[:-count], segments[-count:]
+            name, replaces = self._write(self._resolve(newest)), None
+            if segments and (keys := self._replaced_keys(newest)) is not None:
+                self._write_keys(keys.dropDuplicates(self.key), name)
+                replaces = _KEYS
+            segments.append(_Segment(name, replaces, newest[0].times_merged + 1))
         self._swap(segments, batch)
-        if len(segments) > self.max_segments:
-            self.compact()
 
-    def _swap(self, segments: list[dict], batch: int | None) -> None:
+    def _head(self) -> _Head:
+        text = self.folder.read_text(_HEAD)
+        if text is None:
+            return _Head(0, None, [])
+        head = _Head(**json.loads(text))
+        return head._replace(segments=list(map(_Segment._make, head.segments)))
+
+    def _swap(self, segments: list[_Segment], batch: int | None) -> None:
         previous = self._head()
-        head = {
-            "version": previous["version"] + 1,
-            "batch": previous["batch"] if batch is None else batch,
-            "segments": segments,
-        }
-        self.folder.write_atomically(_HEAD, [json.dumps(head).encode()])
+        head = _Head(previous.version + 1, previous.batch if batch is None else batch, segments)
+        self.folder.write_atomically(_HEAD, [json.dumps(head._asdict()).encode()])
+
+    def _next_name(self) -> str:
+        """Segment names sort in commit order."""
+        return f"v{self._head().version + 1:012d}-{unique_name()}"
+
+    def _uri(self, area: str, name: str) -> str:
+        return f"{self.folder.uri}/{area}/segment={name}"

@@ -87,7 +87,7 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     [
         ("ingest_plan", "content|checksum"),
         ("coverage_report", "content|checksum"),
-        ("file_select", "content"),
+        ("glob_include", "content"),
         ("publish_plan", "content_type"),
         ("ingest_summary", "rel_path|checksum"),
         ("error_daily_report", "line_id"),
