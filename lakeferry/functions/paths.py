@@ -36,7 +36,8 @@ def path_of_key(prefix: str | None = DEFAULT_PREFIX) -> Column:
 
 def content_type(path: Column) -> Column:
     """The Parquet type for names with that suffix in any letter case, else the binary type."""
-    return F.when(path.rlike(rf"(?i)[^/]\Q{PARQUET_SUFFIX}\E\z"), PARQUET_TYPE).otherwise(BINARY_TYPE)
+    is_parquet = path.rlike(rf"(?i)[^/]\Q{PARQUET_SUFFIX}\E\z")
+    return F.when(is_parquet, PARQUET_TYPE).otherwise(BINARY_TYPE)
 
 
 def backup_path(path: Column) -> Column:

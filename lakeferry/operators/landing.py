@@ -51,7 +51,7 @@ def fetch_objects(urls: DataFrame, origin: Origin, staging: Folder, run_id: int
             origin, request, lambda response: staging.write_atomically(staged_path, response.chunks)
         )
 
-    named = urls.withColumn("staged_path", F.expr("overlay(sha2(url, 256) PLACING '/' FROM 3 FOR 0)"))
+    named = urls.selectExpr("*", "left(sha2(url, 256), 2) || '/' || sha2(url, 256) AS staged_path")
     return materialize(_transfer(named, origin, run_id, fetch, "staged_path"))
 
 

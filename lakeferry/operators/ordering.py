@@ -16,7 +16,7 @@ _DEFAULT_MAX_GROUP_ROWS = 100_000
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """A table grouped by non-null ``keys`` and ordered by ``order``. Rows that tie are copies.
+    """A table grouped by non-null ``keys`` and ordered by ``order``, whose last column is an id.
 
     Ordinary groups stay ``whole`` and get a plain window. Hot groups are ``sliced`` into ranges of
     their order. The window then runs within each slice, and what it misses from the other slices
@@ -30,7 +30,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Drop copies, and slice the groups that exceed ``spark.lakeferry.maxGroupRows``."""
+        """Keep one row per id, and slice the groups above ``spark.lakeferry.maxGroupRows``."""
         sliced = None
         if is_hot := _hot_groups(rows, keys):
             ranges = rows.where(is_hot).distinct().repartitionByRange(*keys, *order)
@@ -38,9 +38,9 @@ class OrderedGroups:
             sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
             rows = rows.where(f"NOT {is_hot}")
         # This shares its shuffle and sort with the windows to come, which distinct() would not.
-        place = f"struct({', '.join(order)})"
-        marked = rows.selectExpr("*", f"lag({place}) {_over(keys, order)} <=> {place} AS _copy")
-        return cls(keys, order, marked.where("NOT _copy").drop("_copy"), sliced)
+        is_copy = F.expr(f"lag({order[-1]}) {_over(keys, order)} <=> {order[-1]}")
+        whole = rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
+        return cls(keys, order, whole, sliced)
 
     @property
     def rows(self) -> DataFrame:

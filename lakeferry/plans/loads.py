@@ -19,6 +19,7 @@ from lakeferry.sources.store import ObjectStore
 from lakeferry.sources.table import Staged, Table
 
 _PARTITION_FIELDS = "data_type string, year int, month int"
+_CLUSTERING = ["year", "month", "data_type"]
 
 
 class TripTable:
@@ -87,14 +88,14 @@ class TripTable:
         )
 
     def _stage(self, plan: DataFrame, place: Place) -> tuple[DataFrame, Staged]:
-        """Write the trips of the sound files, and give the verdict bad_pages to any that fall short.
+        """Write the trips of the sound files. Any that falls short gets the verdict bad_pages.
 
         Damage behind a sound footer is rare, so it is found by counting afterwards rather than
         by decoding everything twice.
         """
         sound = plan.where("verdict = 'ok'")
         expected = sound.selectExpr("coalesce(sum(trips), 0)").first()[0]
-        staged = self.trips.stage(read_trips(sound, place, ["year", "month", "data_type"], expected))
+        staged = self.trips.stage(read_trips(sound, place, _CLUSTERING, expected))
         if staged.rows.count() == expected:
             return plan, staged
 

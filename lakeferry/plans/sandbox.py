@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,12 @@ class RestrictedStore(FolderStore):
         super().__init__(root)
         self.refusals = root / "refusals"
 
+    def fill(self, objects: DataFrame) -> None:
+        """Store rows of ``object_key``, ``content`` and ``content_type``, whatever is refused."""
+        put = FolderStore(self.root).put
+        stored = on_executors(put, DIGEST_FIELDS, "object_key", F.array("content"), "content_type")
+        execute(spread(objects, "object_key").select(stored))
+
     def refuse(self, faults: DataFrame) -> None:
         """From now on refuse each ``refused`` call (put, head or delete) on its ``object_key``."""
         marker = "overlay(sha2(refused || ' ' || object_key, 256) PLACING '/' FROM 2 FOR 0)"
@@ -69,8 +75,7 @@ class Sandbox:
         self.mirror = Mirror(spark, self.landing)
         self.store = RestrictedStore(self.root / "store")
         if tables:
-            restorers = {name: getattr(self, f"_restore_{name}") for name in tables}
-            run_together(spark, *restorers.values())
+            run_together(spark, *(partial(self._restore, name) for name in dict.fromkeys(tables)))
 
     @cached_property
     def origin(self) -> RecordedOrigin:
@@ -81,28 +86,22 @@ class Sandbox:
         """The partitions that the snapshot's requests ask for."""
         return requested_partitions(self.snapshot["ingest_requests"], LATEST_YEAR)
 
-    def _restore_landing_files(self) -> None:
-        write_files(self.snapshot["landing_files"], self.landing)
-
-    def _restore_landing_ledger(self) -> None:
-        self.mirror.landing_ledger.overwrite(current_rows(self.snapshot["landing_ledger"], "url"))
-
-    def _restore_publish_ledger(self) -> None:
-        current = current_rows(self.snapshot["publish_ledger"], "rel_path")
-        self.mirror.publish_ledger.overwrite(current)
-
-    def _restore_missing_urls(self) -> None:
-        self.mirror.missing_list.overwrite(listed_urls(self.snapshot["missing_urls"]))
-
-    def _restore_error_log(self) -> None:
-        self.mirror.error_log.append_lines(self.snapshot["error_log"], "earlier")
-
-    def _restore_store_faults(self) -> None:
-        self.store.refuse(self.snapshot["store_faults"])
-
-    def _restore_store_objects(self) -> None:
-        unrestricted = FolderStore(self.store.root)
-        stored = on_executors(
-            unrestricted.put, DIGEST_FIELDS, "object_key", F.array("content"), "content_type"
-        )
-        execute(spread(self.snapshot["store_objects"], "object_key").select(stored))
+    def _restore(self, name: str) -> None:
+        rows, mirror = self.snapshot[name], self.mirror
+        match name:
+            case "landing_files":
+                write_files(rows, self.landing)
+            case "landing_ledger":
+                mirror.landing_ledger.overwrite(current_rows(rows, "url"))
+            case "publish_ledger":
+                mirror.publish_ledger.overwrite(current_rows(rows, "rel_path"))
+            case "missing_urls":
+                mirror.missing_list.overwrite(listed_urls(rows))
+            case "error_log":
+                mirror.error_log.append_lines(rows, "earlier")
+            case "store_objects":
+                self.store.fill(rows)
+            case "store_faults":
+                self.store.refuse(rows)
+            case _:
+                raise ValueError(f"{name} is not part of a mirror's state")

@@ -13,6 +13,6 @@ gaps AS (
 )
 SELECT *,
        EXISTS (FROM months m WHERE m.data_type = g.data_type AND held AND first_day < first_month)
-       AND EXISTS (FROM months m WHERE m.data_type = g.data_type AND held AND first_day > last_month)
-           AS interior
+       AND EXISTS (FROM months m
+                   WHERE m.data_type = g.data_type AND held AND first_day > last_month) AS interior
 FROM gaps g

@@ -5,4 +5,5 @@ SELECT f.*,
                        ELSE 'other' END AS kind,
        data_type, year, month
 FROM files f
-LEFT JOIN named_partitions p ON p.rel_path = regexp_replace(f.rel_path, '\.(old|download\.tmp)$', '')
+LEFT JOIN named_partitions p
+    ON p.rel_path = regexp_replace(f.rel_path, '\.(old|download\.tmp)$', '')

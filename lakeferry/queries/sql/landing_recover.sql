@@ -7,4 +7,5 @@ SELECT f.rel_path,
 FROM files f
 LEFT JOIN (FROM named_partitions
            ANTI JOIN landing_files USING (rel_path)
-           ANTI JOIN publish_ledger USING (rel_path)) orphan ON orphan.rel_path || '.old' = f.rel_path
+           ANTI JOIN publish_ledger USING (rel_path)) orphan
+    ON orphan.rel_path || '.old' = f.rel_path

@@ -29,7 +29,8 @@ files AS (
     FROM landing_files
 ),
 objects AS (
-    SELECT object_key, octet_length(content) AS size_bytes, sha256(content) AS checksum, content_type
+    SELECT object_key, octet_length(content) AS size_bytes, sha256(content) AS checksum,
+           content_type
     FROM store_objects
 ),
 places AS (
@@ -50,7 +51,8 @@ named_partitions AS (
            'https://origin.example/trip-data/' || part.filename AS url
     FROM (SELECT regexp_extract(
                      name,
-                     '(([^/]+)_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet)(?:\.old|\.download\.tmp)?$',
+                     '(([^/]+)_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet)'
+                     || '(?:\.old|\.download\.tmp)?$',
                      ['filename', 'data_type', 'year', 'month']) AS part
           FROM (SELECT rel_path AS name FROM landing_files
                 UNION SELECT object_key FROM store_objects
@@ -118,7 +120,8 @@ first_runs AS (
            if(reason = 'replaced', file_checksum, old_backup) AS backup_checksum
     FROM (SELECT *, unnest(['incremental', 'full', 'revisions']) AS run_kind,
                  unnest([skip_reason,
-                         if(known_missing, 'known_missing', if(published, 'already_published', NULL)),
+                         if(known_missing, 'known_missing',
+                            if(published, 'already_published', NULL)),
                          if(known_missing, 'known_missing', NULL)]) AS skipped_as
           FROM outset) o
     JOIN first_answers a USING (url)
@@ -191,7 +194,8 @@ strict_json AS (
                              '(?i)nan|inf|,\s*[]}]')
 ),
 log_objects AS (
-    SELECT line_id, if(line IN (FROM strict_json) AND regexp_matches(line, '^\s*{'), line, NULL) AS doc
+    SELECT line_id,
+           if(line IN (FROM strict_json) AND regexp_matches(line, '^\s*{'), line, NULL) AS doc
     FROM error_log
 ),
 log_members AS (
@@ -214,7 +218,8 @@ log_lines AS (
                           + try_cast(stamp['minutes'] AS INT), 0)) AS logged_at,
            regexp_extract(
                url,
-               '^https://origin\.example/trip-data/([^/]+)_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet$',
+               '^https://origin\.example/trip-data/'
+               || '([^/]+)_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet$',
                ['data_type', 'year', 'month']) AS part,
            CASE WHEN doc IS NULL THEN 'not_an_object'
                 WHEN logged_at IS NULL THEN 'bad_timestamp'

@@ -3,7 +3,8 @@ WITH failures AS (
     FROM transfer_events WHERE status = 'failed'
 ),
 pauses AS (
-    SELECT *, event_at - lag(event_at) OVER (PARTITION BY stage, data_type ORDER BY event_at) AS pause
+    SELECT *,
+           event_at - lag(event_at) OVER (PARTITION BY stage, data_type ORDER BY event_at) AS pause
     FROM failures
 )
 SELECT stage, data_type, min(event_at) AS started_at, max(event_at) AS ended_at,

@@ -4,7 +4,8 @@ WITH remaining AS (
 second_ingest AS (
     SELECT r.rel_path, a.size_bytes, a.checksum,
            CASE WHEN r.reason IN ('known_missing', 'missing_file') THEN 'skipped'
-                WHEN coalesce(fetched, recorded) IS NOT NULL AND f.checksum IS NOT NULL THEN 'skipped'
+                WHEN coalesce(fetched, recorded) IS NOT NULL AND f.checksum IS NOT NULL
+                    THEN 'skipped'
                 WHEN published OR p.status = 'uploaded' THEN 'skipped'
                 WHEN a.error_type IS NOT NULL THEN 'failed'
                 WHEN a.checksum = f.checksum THEN 'skipped'

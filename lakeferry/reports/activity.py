@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.reports.runs import IS_TRANSFER
 from lakeferry.sources.folder import Location
 from lakeferry.sources.table import Table
 
-IS_TRANSFER = "status IN ('downloaded', 'uploaded')"
-
 # 2**14 registers take 16 KiB at most and give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one in this many values.

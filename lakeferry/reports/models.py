@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.ordering import OrderedGroups
-from lakeferry.reports.activity import IS_TRANSFER
+from lakeferry.reports.runs import IS_TRANSFER
 
 # Each feature refines the estimate from those before it, which counts as this many observations.
 _FEATURE_PRIORS = {"reason": 0, "failed_before": 20, "detail": 20}

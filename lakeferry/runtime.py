@@ -7,7 +7,7 @@ import io
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -75,7 +75,7 @@ def transfer_tasks(spark: SparkSession) -> int:
     if configured := spark.conf.get(TRANSFER_TASKS, None):
         return int(configured)
     cores = spark.sparkContext.defaultParallelism
-    if _is_single_machine(spark):
+    if is_single_machine(spark):
         return cores
     return max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -117,6 +117,22 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -141,7 +157,7 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def _is_single_machine(spark: SparkSession) -> bool:
+def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
@@ -166,7 +182,7 @@ def _checkpoint_folder(spark: SparkSession, configured: str | None) -> Folder:
     if configured and not (current and urlsplit(configured).path in current):
         context.setCheckpointDir(configured)
     elif not current:
-        if not _is_single_machine(spark):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{__package__}-"))
     return Folder(context.getCheckpointDir())

@@ -115,7 +115,9 @@ class Table:
         name = self._write(rows)
         return Staged(name, self._resolve([_Segment(name)]))
 
-    def commit(self, staged: Staged, batch: int | None = None, keys: DataFrame | None = None) -> None:
+    def commit(
+        self, staged: Staged, batch: int | None = None, keys: DataFrame | None = None
+    ) -> None:
         """Add staged rows in place of the stored ones with ``keys``, by default their own."""
         if self.has_batch(batch):
             return

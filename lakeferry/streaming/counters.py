@@ -1,6 +1,7 @@
 """Live counters over the error log and the transfer log.
 
-The logs promise no bound on lateness, so there are no watermarks: every event counts.
+The logs promise no bound on lateness, so no watermark could ever release Spark's own state.
+These jobs keep their history in tables instead, where it costs no executor memory.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.error_records import parse_error_lines
-from lakeferry.reports.activity import IS_TRANSFER
+from lakeferry.reports.runs import IS_TRANSFER
 from lakeferry.runtime import materialize, run_together
 from lakeferry.sources.folder import Location
 from lakeferry.sources.table import Table
@@ -19,8 +20,7 @@ from lakeferry.streaming.job import StreamJob
 class ErrorWindows(StreamJob):
     """Counts the records in a stream of raw log ``line`` values by type and sliding window.
 
-    Lines that are no records go to ``quarantine``. The counts live in the stored table only, so
-    old windows take up no executor memory.
+    Lines that are no records go to ``quarantine``.
     """
 
     def __init__(
@@ -48,24 +48,14 @@ class ErrorWindows(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed, key = materialize(batch), self.windows.key
-        new = parsed.where("problem IS NULL").select(
+        parsed = materialize(batch)
+        increments = parsed.where("problem IS NULL").select(
             F.window("logged_at", self.length, self.slide)["start"].alias("window_start"),
             "error_type",
             F.expr("1L AS records"),
             F.expr("logged_at AS last_error_at"),
-            F.expr("true AS is_new"),
-        )
-        changed = (
-            new.unionByName(self.windows.read(), allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(
-                F.expr("sum(records) AS records"),
-                F.expr("max(last_error_at) AS last_error_at"),
-                F.expr("any(is_new) AS is_new"),
-            )
-            .where("is_new")
         )
+        changed = _updated_rows(self.windows, increments, last_error_at="max")
         run_together(
             self.spark,
             lambda: self.windows.upsert(changed, batch_id),
@@ -79,39 +69,58 @@ class ErrorWindows(StreamJob):
 class TransferTotals(StreamJob):
     """Counts outcomes and bytes per day, stage and dataset from a log that repeats events.
 
-    Every event id stays in the state, so run this with the RocksDB state store.
+    A batch is compared only with the ``counted`` events in its own range of ids. Ids follow
+    arrival order, so Parquet's statistics skip nearly all of the history.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
-        self.totals = Table(
-            spark,
-            self.folder / "totals",
+        fields = (
             "event_date date, stage string, data_type string, transferred bigint, skipped bigint,"
-            " failed bigint, bytes_transferred bigint",
-            ["event_date", "stage", "data_type"],
+            " failed bigint, bytes_transferred bigint"
         )
+        key = ["event_date", "stage", "data_type"]
+        self.totals = Table(spark, self.folder / "totals", fields, key)
+        self.counted = Table(spark, self.folder / "counted", f"event_id bigint, {fields}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = stream.selectExpr(
+        return stream.selectExpr(
             "event_id",
             "date(event_at) AS event_date",
             "stage",
             "coalesce(data_type, '') AS data_type",
-            "status",
-            f"if({IS_TRANSFER}, coalesce(size_bytes, 0), 0) AS bytes",
-        ).dropDuplicates(["event_id"])
-        return events.groupBy(*self.totals.key).agg(
-            F.expr(f"count_if({IS_TRANSFER}) AS transferred"),
-            F.expr("count_if(status = 'skipped') AS skipped"),
-            F.expr("count_if(status = 'failed') AS failed"),
-            F.expr("sum(bytes) AS bytes_transferred"),
+            f"bigint({IS_TRANSFER}) AS transferred",
+            "bigint(status = 'skipped') AS skipped",
+            "bigint(status = 'failed') AS failed",
+            f"if({IS_TRANSFER}, coalesce(size_bytes, 0), 0) AS bytes_transferred",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch)
+        if self.counted.has_batch(batch_id):
+            return
+        id_range = batch.selectExpr("min(event_id)", "max(event_id)").first()
+        seen = self.counted.read().where(F.col("event_id").between(*id_range)).select("event_id")
+        events = batch.dropDuplicates(["event_id"])
+        # Sorted ids compress so well that their size on disk would invite a broadcast.
+        fresh = self.counted.stage(events.join(seen.hint("merge"), "event_id", "left_anti"))
+        self.totals.upsert(_updated_rows(self.totals, fresh.rows.drop("event_id")), batch_id)
+        self.counted.commit(fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
+
+
+def _updated_rows(table: Table, increments: DataFrame, **aggregates: str) -> DataFrame:
+    """The rows of a table that ``increments`` change. Columns add up, unless told otherwise."""
+    combined = [
+        F.expr(f"{aggregates.get(name, 'sum')}({name}) AS {name}")
+        for name in table.columns
+        if name not in table.key
+    ]
+    return (
+        increments.selectExpr("*", "true AS changed")
+        .unionByName(table.read(), allowMissingColumns=True)
+        .groupBy(*table.key)
+        .agg(F.expr("any(changed) AS changed"), *combined)
+        .where("changed")
+    )

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeferry.runtime import scratch_folder, scratch_scope
+from lakeferry.runtime import (
+    is_single_machine,
+    scratch_folder,
+    scratch_scope,
+    settings,
+    transfer_tasks,
+)
 from lakeferry.sources.folder import Folder, Location, literal_path
+from lakeferry.sources.table import Table
 
 DELIVERIES = 3
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps tables in ``location`` up to date from a stream.
@@ -59,6 +75,35 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
+class StatefulJob(StreamJob):
+    """A job that aggregates in Spark's state store and upserts the changed rows into ``table``.
+
+    With no watermark the state only grows, so it is kept in RocksDB, off the heap, unless the
+    session names a state store itself.
+    """
+
+    output_mode = "update"
+    table: Table
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch brings the same totals, and must be consumed for its state to be saved.
+        self.table.upsert(batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        spark = stream.sparkSession
+        with _starting:
+            chosen = {} if spark.conf.get(_PROVIDER, None) else dict(_ROCKSDB)
+            if is_single_machine(spark):
+                # Adaptive execution cannot merge state partitions, and each has a cost per batch.
+                chosen["spark.sql.shuffle.partitions"] = str(transfer_tasks(spark))
+            # A query takes a copy of the settings when it starts.
+            with settings(spark, chosen):
+                return super().start(stream, **trigger)
+
+
 def replay(
     job: StreamJob, rows: DataFrame, file_format: str = "parquet", deliveries: int = DELIVERIES
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from lakeferry.sources.folder import Location
 from lakeferry.sources.origin import Origin
 from lakeferry.sources.store import ObjectStore, open_store
 from lakeferry.sources.table import Table
-from lakeferry.streaming.job import StreamJob
+from lakeferry.streaming.job import StatefulJob, StreamJob
 
 
 class ContinuousIngest(StreamJob):
@@ -130,18 +130,16 @@ class ContinuousPublish(StreamJob):
         )
 
 
-class LiveLedger(StreamJob):
+class LiveLedger(StatefulJob):
     """Keeps each url's newest ledger write, and its last checksum that was not empty.
 
     The state has one entry per url, and each batch writes only the urls that it touches.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
         fields = "url string, seq bigint, checksum string, last_good_checksum string"
-        self.ledger = Table(spark, self.folder / "ledger", fields, ["url"])
+        self.table = Table(spark, self.folder / "ledger", fields, ["url"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy("url").agg(
@@ -149,9 +147,3 @@ class LiveLedger(StreamJob):
             F.expr("max_by(checksum, seq) AS checksum"),
             F.expr("max_by(checksum, if(checksum <> '', seq, NULL)) AS last_good_checksum"),
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.ledger.read()

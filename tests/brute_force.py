@@ -165,7 +165,8 @@ def trip_table_load(rows, db):
         zones, first = len(set(_known(trips, 2))), min(_known(trips, 0), default=None)
         return status, len(trips), zones, first, _total(trips, 4), _total(trips, 5)
 
-    assert_same_rows(rows, [(*key, *describe(_trips(body))) for key, body in _published(db).items()])
+    expected = [(*key, *describe(_trips(body))) for key, body in _published(db).items()]
+    assert_same_rows(rows, expected)
 
 
 def trip_table_refresh(rows, db):
@@ -220,7 +221,8 @@ def trip_quality_report(rows, db):
 
 def trip_dashboard_aggregates(rows, db):
     groups = defaultdict(list)
-    for name, year, month, start, _, zone, distance, *_, seconds, charge in _cleaned(_published(db)):
+    for trip in _cleaned(_published(db)):
+        name, year, month, start, _, zone, distance, *_, seconds, charge = trip
         for view in (
             ("overall", None, None, None, None, None, None),
             ("dataset", name, None, None, None, None, None),
@@ -298,10 +300,11 @@ def _normalised(content):
             return None
         return (round(value, digits) if digits else value) + 0.0
 
-    return [
-        (start, end, zone if zone and zone > 0 else None, amount(far), amount(fare, 2), amount(more, 2))
-        for start, end, zone, far, fare, more in _trips(content) or ()
-    ]
+    def normalise(start, end, zone, distance, fare, surcharge):
+        zone = zone if zone and zone > 0 else None
+        return start, end, zone, amount(distance), amount(fare, 2), amount(surcharge, 2)
+
+    return [normalise(*trip) for trip in _trips(content) or ()]
 
 
 def _broken_rule(key, trip):

@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -66,18 +65,6 @@ def column(frame, name: str) -> list:
     return sorted(row[0] for row in frame.select(name).collect())
 
 
-@contextmanager
-def settings(spark, values: dict):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def connect(snapshot_dir):
     """DuckDB with a view on each table of a snapshot."""
     connection = duckdb.connect()

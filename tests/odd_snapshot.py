@@ -149,9 +149,11 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     files = {name: rng.choice([b"", b"x", b"y"]) for name in STRAY_FILES}
     objects = {key: rng.choice([b"", b"x"]) for key in STRAY_KEYS}
     for suffix, share in {"": 0.5, ".old": 0.3, ".download.tmp": 0.15}.items():
-        files |= {path(*p) + suffix: rng.choice(bodies[p]) for p in some(PARTITIONS, share)}
-        objects |= {f"data/{path(*p)}{suffix}": rng.choice(bodies[p]) for p in some(PARTITIONS, share)}
-    keys = sorted({*objects, *(f"data/{name}" for name in [*files, *(path(*p) for p in PARTITIONS)])})
+        for place, lead in ((files, ""), (objects, "data/")):
+            for p in some(PARTITIONS, share):
+                place[lead + path(*p) + suffix] = rng.choice(bodies[p])
+    paths = [*files, *(path(*p) for p in PARTITIONS)]
+    keys = sorted({*objects, *(f"data/{name}" for name in paths)})
 
     def checksum(partition):
         digest = sha256(rng.choice(bodies[partition]))

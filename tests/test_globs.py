@@ -16,9 +16,12 @@ from tests.helpers import column, table
 NAMES = st.text("abB.-[]!^&\\\n😀", min_size=1, max_size=3).filter(lambda name: name.strip("."))
 PATHS = st.lists(st.lists(NAMES, min_size=1, max_size=3).map("/".join), min_size=30, unique=True)
 TOKENS = [*"ab.-[]!^&\\/**??😀", "[a-b]", "[!a]", "[b-a]", "[]]", "[&&a]", "[.-a]", "/**/"]
-GLOBS = st.lists(st.lists(st.sampled_from(TOKENS), max_size=5).map("".join), min_size=15, max_size=15)
+GLOB = st.lists(st.sampled_from(TOKENS), max_size=5).map("".join)
+GLOBS = st.lists(GLOB, min_size=15, max_size=15)
 
-few_large_examples = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+few_large_examples = settings(
+    max_examples=8, deadline=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def evaluate(spark, paths, *expressions):

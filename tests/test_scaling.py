@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from lakeferry import queries
 from lakeferry.operators.joins import flag_members
 from lakeferry.operators.ordering import MAX_GROUP_ROWS, OrderedGroups
-from lakeferry.runtime import CHECKPOINT_DIR, materialize, run_together, scratch_scope
-from tests.helpers import settings
+from lakeferry.runtime import CHECKPOINT_DIR, materialize, run_together, scratch_scope, settings
 
 
 def plan_of(frame, capsys) -> str:
@@ -57,7 +56,9 @@ def test_sliced_groups_give_the_results_of_one_window(spark):
 
 
 @pytest.mark.usefixtures("many_slices")
-@pytest.mark.parametrize("name", ["file_select", "revision_history", "publish_lag", "failure_streaks"])
+@pytest.mark.parametrize(
+    "name", ["file_select", "revision_history", "publish_lag", "failure_streaks"]
+)
 def test_slicing_does_not_change_a_report(spark, data_dir, name):
     def run():
         return sorted(queries.by_name()[name](spark, str(data_dir / "sf0.01")).collect(), key=repr)
@@ -94,7 +95,7 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
         ("publish_lag", "detail|reason"),
     ],
 )
-def test_reports_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, capsys, name, unread):
+def test_reports_stay_in_the_jvm_and_prune_their_scans(spark, data_dir, capsys, name, unread):
     plan = plan_of(queries.by_name()[name](spark, str(data_dir / "sf0.001")), capsys)
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
     assert not re.search(f"ReadSchema: .*({unread})", plan)
