@@ -6,7 +6,6 @@ from collections.abc import Callable
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeferry.functions.failures import error_detail, error_type
 from lakeferry.functions.paths import BACKUP_SUFFIX, TEMPORARY_SUFFIX

@@ -19,7 +19,6 @@ from lakeferry.sources.store import ObjectStore
 from lakeferry.sources.table import Staged, Table
 
 _PARTITION_FIELDS = "data_type string, year int, month int"
-_CLUSTERING = ["year", "month", "data_type"]
 
 
 class TripTable:
@@ -95,7 +94,7 @@ class TripTable:
         """
         sound = plan.where("verdict = 'ok'")
         expected = sound.selectExpr("coalesce(sum(trips), 0)").first()[0]
-        staged = self.trips.stage(read_trips(sound, place, _CLUSTERING, expected))
+        staged = self.trips.stage(read_trips(sound, place, expected))
         if staged.rows.count() == expected:
             return plan, staged
 

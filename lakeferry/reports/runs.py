@@ -55,13 +55,20 @@ def uploaded_files(transfer_log: DataFrame) -> DataFrame:
 def with_file_lists(summaries: DataFrame, uploads: DataFrame) -> DataFrame:
     """Add each run's ``uploaded_files`` as one text, a path per line in path order.
 
-    A run's list has to fit into one value; beyond that, use ``uploaded_files`` as it is.
+    A run's list has to fit into one value; beyond that, use ``uploaded_files`` as it is. Paths
+    are sorted and joined per top-level folder, so a large run is shared by many tasks and only
+    the finished pieces meet.
     """
+
+    def joined(text: str, order: str) -> Column:
+        in_order = f"sort_array(collect_list(struct({order}, {text}))).{text}"
+        return F.expr(f"array_join({in_order}, chr(10)) AS uploaded_files")
+
     lists = (
         uploads.withColumn("position", path_order(F.col("rel_path")))
+        .groupBy("run_id", F.expr("substring_index(rel_path, '/', 1) AS folder"))
+        .agg(joined("rel_path", "position"))
         .groupBy("run_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, rel_path))).rel_path AS paths"))
-    )
-    return summaries.join(lists, "run_id", "left").select(
-        *summaries.columns, F.concat_ws("\n", "paths").alias("uploaded_files")
+        .agg(joined("uploaded_files", "folder"))
     )
+    return summaries.join(lists, "run_id", "left").fillna("", ["uploaded_files"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import io
 import tempfile
 import threading
 import zipfile
@@ -13,10 +12,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import reduce
 from importlib import resources
+from importlib.resources.abc import Traversable
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -138,22 +138,19 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per application."""
+    """Make this package importable in Python workers, once per application.
+
+    The archive goes among Spark's own files, from where Spark serves it to every executor.
+    """
     context = spark.sparkContext
     with _lock:
         if context.applicationId in _shipped_to:
             return
-        archive = io.BytesIO()
+        archive = SparkFiles.get(f"{__package__}-{unique_name()}.zip")
         with zipfile.ZipFile(archive, "w") as bundle:
-            pending = [(__package__, resources.files(__package__))]
-            for name, item in pending:
-                if item.is_dir():
-                    pending += [(f"{name}/{child.name}", child) for child in item.iterdir()]
-                elif name.endswith(".py"):
-                    bundle.writestr(name, item.read_bytes())
-        folder, name = _application_scratch(spark), f"{__package__}-{unique_name()}.zip"
-        folder.write(name, [archive.getvalue()])
-        context.addPyFile(f"{folder.uri}/{name}")
+            for name, source in _modules(resources.files(__package__), __package__):
+                bundle.writestr(name, source)
+        context.addPyFile(archive)
         _shipped_to.add(context.applicationId)
 
 
@@ -161,6 +158,14 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _modules(item: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
+    if item.is_dir():
+        for child in item.iterdir():
+            yield from _modules(child, f"{name}/{child.name}")
+    elif name.endswith(".py"):
+        yield name, item.read_bytes()
+
+
 def _scratch_root(spark: SparkSession) -> Folder:
     return _scoped_scratch.get() or _application_scratch(spark)
 

@@ -5,6 +5,9 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lakeferry.sources.origin import RecordedOrigin
 from lakeferry.sources.snapshot import SCHEMAS
@@ -22,9 +25,14 @@ def url(month: int, dataset: str = "yellow", year: int = 2024) -> str:
     return f"https://origin.example/trip-data/{dataset}_tripdata_{year}-{month:02d}.parquet"
 
 
-def table(spark, name: str, rows):
-    """A snapshot table from dicts; columns that are left out are null."""
-    return spark.createDataFrame(rows, SCHEMAS[name])
+def arrow_table(schema: str, rows) -> pa.Table:
+    """Tuples, or dicts that leave out their nulls, in a schema or that of a snapshot table."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
+
+
+def table(spark, schema: str, rows):
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def answer(month: int, content=None, status=200, error=None, run=1, **partition) -> dict:

@@ -5,15 +5,14 @@ import json
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from unicodedata import normalize
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lakeferry.functions.failures import ERROR_TYPES
 from lakeferry.sources.snapshot import SCHEMAS
-from tests.helpers import path, sha256, url
+from tests.helpers import arrow_table, path, sha256, url
 
 DATASETS = ["yellow", "Yellow", "_hidden", ".a b%20+'x' ", "東:😀", "～", "x_tripdata_2024-01"]
 PARTITIONS = [(m, name, year) for name in DATASETS for year in (2024, 2025) for m in range(1, 13)]
@@ -27,8 +26,8 @@ STRAY_FILES = [
     "a/.parquet",
     "a/.upload_state.json",
     "a/[open",
-    "é/composed.parquet",
-    "é/decomposed.parquet",
+    normalize("NFC", "é/x.parquet"),
+    normalize("NFD", "é/x.parquet"),
     "top.parquet",
     "no_suffix",
     "%" * 200 + ".parquet",
@@ -97,6 +96,7 @@ ODD_BODIES = [
     "{'a': 1}",
     '{"a": Infinity}',
     '{"checksums": "{}"}',
+    json.dumps({"checksums": {"東😀": "é"}, "😀": {"s3_key": "\0"}}, ensure_ascii=True),
     '{"checksums": {"lost": "1"}, "checksums": {"u": "1", "v": 2, "u": "", "w": {"x": "y"}}}',
     '{"checksums": {"lost": "1"}, "checksums": null}',
     '{"a": {"s3_key": "first", "checksum": "1"}, "DIR/a": {"checksum": "2", "checksum": "3"}}',
@@ -122,10 +122,8 @@ CONFIGS = [
 
 def write_snapshot(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write rows as a snapshot. Tables that are left out are empty."""
-    for name, fields in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(fields))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
