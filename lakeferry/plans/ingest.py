@@ -61,7 +61,9 @@ def ingest_partitions(
     JSON manifest, or by default the mirror's publish ledger.
     """
     plan = plan_run(mirror, partitions, mode, manifest)
-    return save_run(mirror, start_run(mirror, origin, plan), mode)
+    run = start_run(mirror, origin, plan)
+    save_run(mirror, run, mode)
+    return run.finish()
 
 
 def ingest_until_settled(
@@ -83,7 +85,7 @@ def plan_run(
     mode: str = INCREMENTAL,
     manifest: DataFrame | str | None = None,
 ) -> DataFrame:
-    """A ``decision`` per partition against the mirror as it is. Nothing is changed.
+    """A ``decision`` per partition, and per download of an unfinished run. Nothing is changed.
 
     Only the partitions' own paths are probed, so the size of the landing folder does not matter,
     and a file is hashed only if it is about to be compared with a download.
@@ -111,23 +113,26 @@ def plan_run(
         "decision": ingest_decision(),
         "vanished": F.expr("has_checksum AND NOT present AND NOT known_missing"),
     }
+    journal = mirror.ingest_journal
     planned = spread(marked, "rel_path").withColumns(probes).withColumns(verdicts)
-    return planned.select(*mirror.ingest_journal.columns)
+    plan = planned.select(*journal.columns)
+    if journal.has_batch(next_run_id(mirror.ingest_log)):
+        # Files that the unfinished run landed would otherwise pass for already recorded ones.
+        under_way = journal.read().where("decision = 'fetch'")
+        return under_way.unionByName(plan.join(under_way, "rel_path", "left_anti"))
+    return plan
 
 
 def start_run(mirror: Mirror, origin: Origin, plan: DataFrame) -> UnsavedRun:
     """Journal the plan and land its files."""
-    run_id, journal = next_run_id(mirror.ingest_log), mirror.ingest_journal
-    if journal.has_batch(run_id):
-        # Files that the unfinished run landed would otherwise pass for already recorded ones.
-        under_way = journal.read().where("decision = 'fetch'")
-        plan = under_way.unionByName(plan.join(under_way, "rel_path", "left_anti"))
-    journal.overwrite(plan, batch=run_id)
-    plan = journal.read()
+    run_id = next_run_id(mirror.ingest_log)
+    mirror.ingest_journal.overwrite(plan, batch=run_id)
+    plan = mirror.ingest_journal.read()
 
     mirror.landing.create()
     staging = mirror.staging.make_scratch(f"run-{run_id}")
     try:
+        staging.require_same_filesystem(mirror.landing)
         work = plan.where("decision = 'fetch'")
         tried = land_partitions(work, origin, mirror.landing, staging, run_id)
         return UnsavedRun.execute(mirror.ingest_log, "ingest", _outcomes(plan, tried))
@@ -135,7 +140,7 @@ def start_run(mirror: Mirror, origin: Origin, plan: DataFrame) -> UnsavedRun:
         staging.discard()
 
 
-def save_run(mirror: Mirror, run: UnsavedRun, mode: str = INCREMENTAL) -> Run:
+def save_run(mirror: Mirror, run: UnsavedRun, mode: str = INCREMENTAL) -> None:
     """Record fetched checksums, blank those of vanished files, and list and log the failures."""
     ledger = mirror.landing_ledger
     entries = run.outcomes.where("checksum IS NOT NULL OR vanished").selectExpr(
@@ -149,7 +154,6 @@ def save_run(mirror: Mirror, run: UnsavedRun, mode: str = INCREMENTAL) -> Run:
         lambda: mirror.missing_list.upsert(failures.where("error_type = 'missing_file'")),
         lambda: mirror.error_log.append(failures, f"ingest-{run.run_id:08d}"),
     )
-    return run.finish()
 
 
 def _outcomes(plan: DataFrame, tried: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ file; the next one merely uploads again what was not recorded.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from lakeferry.sources.store import ObjectStore, open_store
 
 @dataclass(frozen=True)
 class PublishRun(Run):
-    """A finished publish run. ``removals`` says what became of the local copies, if asked."""
+    """A finished publish run. After a purge, ``removals`` has each ``rel_path``'s ``removal``."""
 
     removals: DataFrame | None = None
 
@@ -46,19 +46,16 @@ def publish(
     exclude: Globs = None,
     overwrite: bool = False,
     delete_after_upload: bool = False,
-    ingested: Run | None = None,
 ) -> PublishRun:
     """Upload the selected files of the landing folder, by default all ``*.parquet``.
 
     A file is skipped if the ledger holds its path with its checksum, unless ``overwrite`` is set.
-    The store is not consulted. For ``delete_after_upload`` and ``ingested``, see
-    ``purge_published``.
+    The store is not consulted. ``delete_after_upload`` ends the run with ``purge_published``.
     """
     store = open_store(destination)
     files = selected_files(mirror, include, exclude)
     run = save_uploads(mirror, start_uploads(mirror, store, files, prefix, overwrite))
-    removals = purge_published(mirror, run, ingested) if delete_after_upload else None
-    return PublishRun(run.stage, run.run_id, run.outcomes, removals)
+    return purge_published(mirror, run) if delete_after_upload else run
 
 
 def selected_files(mirror: Mirror, include: Globs = None, exclude: Globs = None) -> DataFrame:
@@ -103,24 +100,25 @@ def start_uploads(
     return UnsavedRun.execute(mirror.publish_log, "publish", outcomes)
 
 
-def save_uploads(mirror: Mirror, run: UnsavedRun) -> Run:
+def save_uploads(mirror: Mirror, run: UnsavedRun) -> PublishRun:
     """Record the key and checksum of each upload. Failed files get no ledger row."""
     record(mirror.publish_ledger, run.outcomes.where("status = 'uploaded'"))
-    return run.finish()
+    run.finish()
+    return PublishRun(run.stage, run.run_id, run.outcomes)
 
 
-def purge_published(mirror: Mirror, published: Run, ingested: Run | None = None) -> DataFrame:
-    """Delete the local copies of a saved run's uploads; returns ``rel_path`` and ``removal``.
+def purge_published(mirror: Mirror, run: PublishRun, ingested: Run | None = None) -> PublishRun:
+    """Delete the local copies of a saved run's uploads, and return the run with its ``removals``.
 
     Only files that this job put there are deleted: those that its own ``ingested`` stage
     downloaded, or all of them if it created the landing folder as scratch space. The others are
-    returned as ``retained``: they are published, and it is for their owner to delete them.
+    reported as ``retained``: they are published, and it is for their owner to delete them.
     """
-    files = _uploaded(published)
+    files = _uploaded(run)
     if ingested and not mirror.landing.owned:
         downloaded = ingested.outcomes.where("status = 'downloaded'")
         files = flag_members(files, "rel_path", made_by_run=downloaded)
-    return remove_files(files, mirror.landing).select("rel_path", "removal")
+    return replace(run, removals=remove_files(files, mirror.landing).select("rel_path", "removal"))
 
 
 def _uploaded(run: Run) -> DataFrame:

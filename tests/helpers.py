@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeferry.sources.folder import Folder
 from lakeferry.sources.origin import RecordedOrigin
 from lakeferry.sources.snapshot import SCHEMAS
 
@@ -49,6 +50,13 @@ def origin_of(spark, *answers: dict) -> RecordedOrigin:
     return RecordedOrigin(table(spark, "origin_responses", list(answers)))
 
 
+def memory_folder() -> Folder:
+    """A folder on Arrow's in-memory filesystem, whose paths are relative like a bucket's."""
+    folder = Folder("mock:///bucket")
+    folder.path = "bucket"
+    return folder
+
+
 def write_tree(folder, files: dict[str, bytes]) -> None:
     for rel_path, content in files.items():
         target = Path(folder.path, rel_path)

@@ -15,6 +15,7 @@ from tests.helpers import (
     answer,
     as_dict,
     column,
+    memory_folder,
     origin_of,
     path,
     read_tree,
@@ -208,6 +209,12 @@ def test_an_invalid_manifest_stops_the_run(spark, mirror, tmp_path):
     assert read_tree(mirror.landing) == {}
 
 
+def test_staging_on_another_filesystem_is_refused_before_any_download(spark, scratch):
+    mirror = Mirror(spark, scratch / "landing", staging=memory_folder())
+    with pytest.raises(ValueError, match="same filesystem"):
+        ingest_partitions(mirror, origin_of(spark), first_months(spark, 1))
+
+
 def test_reversed_years_give_zero_counts(spark, mirror):
     assert set(ingest(mirror, origin_of(spark), None, 2024, 2023).summary.values()) == {0}
 

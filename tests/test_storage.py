@@ -13,7 +13,7 @@ from lakeferry.operators.objects import delete_objects, list_objects, put_payloa
 from lakeferry.sources.folder import CHUNK_BYTES, Folder, NotOwned, UnsafePath
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import FolderStore, ObjectStore
-from tests.helpers import as_dict, column, read_tree, sha256, write_tree
+from tests.helpers import as_dict, column, memory_folder, read_tree, sha256, write_tree
 from tests.odd_snapshot import STRAY_FILES, STRAY_KEYS
 
 KEYS = st.lists(st.sampled_from([*"ab/.%_~\0é", "%2E", "%25", "x" * 130]), max_size=6).map("".join)
@@ -29,9 +29,7 @@ def any_store(request, scratch):
     """A folder store, and a bucket store on Arrow's in-memory filesystem."""
     if request.param == "folder":
         return FolderStore(scratch)
-    bucket = Folder("mock:///bucket")
-    bucket.path = "bucket"
-    return ObjectStore(bucket.make_scratch("test"))
+    return ObjectStore(memory_folder().make_scratch("test"))
 
 
 def test_objects_can_be_put_replaced_read_and_deleted(any_store):
@@ -40,6 +38,9 @@ def test_objects_can_be_put_replaced_read_and_deleted(any_store):
     assert any_store.head("a/b") == (6, "application/octet-stream")
     assert any_store.digest("a/b") == (6, sha256(b"second"))
     assert any_store.head("a") is None
+    assert [entry[:2] for entry in any_store.objects.entries("a")] == [
+        (any_store.path_of("a/b"), False)
+    ]
 
     any_store.delete("a/b")
     any_store.delete("a/b")
