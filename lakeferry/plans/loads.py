@@ -13,7 +13,7 @@ from lakeferry.operators.files import monthly_files
 from lakeferry.operators.ledgers import PUBLISH_FIELDS
 from lakeferry.operators.objects import list_objects
 from lakeferry.operators.trip_files import TRIP_FIELDS, inspection, read_trips
-from lakeferry.runtime import materialize, run_together, spread
+from lakeferry.runtime import materialize, run_together, settings, spread
 from lakeferry.sources.folder import Folder, Location
 from lakeferry.sources.store import ObjectStore
 from lakeferry.sources.table import Staged, Table
@@ -93,9 +93,10 @@ class TripTable:
         by decoding everything twice.
         """
         sound = plan.where("verdict = 'ok'")
-        expected = sound.selectExpr("coalesce(sum(trips), 0)").first()[0]
-        staged = self.trips.stage(read_trips(sound, place, expected))
-        if staged.rows.count() == expected:
+        # A task gets few years. Without this, Spark would sort all of its trips by year first.
+        with settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            staged = self.trips.stage(read_trips(sound, place))
+        if staged.rows.count() == sound.selectExpr("coalesce(sum(trips), 0)").first()[0]:
             return plan, staged
 
         counted = plan.join(staged.rows.groupBy(*PARTITION_KEY).count(), PARTITION_KEY, "left")
