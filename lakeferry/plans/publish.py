@@ -6,6 +6,7 @@ file; the next one merely uploads again what was not recorded.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from lakeferry.sources.folder import Location
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import ObjectStore, open_store
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PublishRun(Run):
@@ -115,7 +118,9 @@ def purge_published(mirror: Mirror, run: PublishRun, ingested: Run | None = None
     reported as ``retained``: they are published, and it is for their owner to delete them.
     """
     files = _uploaded(run)
-    if ingested and not mirror.landing.owned:
+    if not (ingested or mirror.landing.owned):
+        logger.warning("The files in %r predate this run, so all are retained", mirror.landing)
+    elif not mirror.landing.owned:
         downloaded = ingested.outcomes.where("status = 'downloaded'")
         files = flag_members(files, "rel_path", made_by_run=downloaded)
     return replace(run, removals=remove_files(files, mirror.landing).select("rel_path", "removal"))

@@ -16,6 +16,7 @@ from lakeferry.functions.partitions import DEFAULT_BASE_URL
 from lakeferry.runtime import spread
 from lakeferry.sources.folder import CHUNK_BYTES
 
+# How long the server may stay silent before a download fails.
 TIMEOUT_SECONDS = 300
 
 _NEWEST_RESPONSE = "max_by(struct(http_status, error_class, content), from_run)"

@@ -32,17 +32,17 @@ def find_incidents(failures: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFr
     No split can fall within a period as long as the gap. So the window runs over periods, whose
     number the calendar bounds, and never over a hot dataset's events.
     """
-    events = failures.distinct().withColumn("period", period_number(F.col("event_at"), gap))
+    failures = failures.withColumn("period", period_number(F.col("event_at"), gap))
     in_order = Window.partitionBy(*_SOURCE).orderBy("period")
     continues = F.col("first_at") <= F.lag("last_at").over(in_order) + gap
     start = F.when(continues, None).otherwise(F.col("first_at"))
     periods = (
-        failures.groupBy(*_SOURCE, period_number(F.col("event_at"), gap).alias("period"))
+        failures.groupBy(*_SOURCE, "period")
         .agg(F.expr("min(event_at) AS first_at"), F.expr("max(event_at) AS last_at"))
         .select(*_SOURCE, "period", F.max(start).over(in_order).alias("started_at"))
     )
     return (
-        lookup(events, periods, *_SOURCE, "period")
+        lookup(failures.distinct(), periods, *_SOURCE, "period")
         .groupBy(*_SOURCE, "started_at")
         .agg(
             F.expr("max(event_at) AS ended_at"),
@@ -153,32 +153,41 @@ class OverdueFiles(StreamJob):
         )
         if latest is None:
             return
-        downloads = batch.where("is_download").selectExpr(
+        saved = self.folder.read_text(self._CLOCK)
+        before = datetime.fromisoformat(saved) if saved else earliest
+        now = max(before, latest)
+        self._review(batch.where("is_download"), min(before, earliest), now, batch_id)
+        # Saved last, so that a repeated batch still finds what fell due since the one before.
+        self.folder.write_atomically(self._CLOCK, [now.isoformat().encode()])
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _review(self, events: DataFrame, since: datetime, now: datetime, batch_id: int) -> None:
+        """Check the new download ``events``, and the waiting ones due from ``since`` on."""
+        in_reach = F.col("due_at") >= moment(since)
+        downloads = events.selectExpr(
             "event_id",
             "rel_path",
             "event_at AS downloaded_at",
             "event_at + INTERVAL 24 HOURS AS due_at",
         )
+        waiting = self.unmet.read().where(in_reach).unionByName(downloads).distinct()
         # Older publications cannot meet a new download, and have failed to meet the waiting ones.
-        recent = self.publications.read().where(F.col("day") >= earliest.date())
-        waiting = self.unmet.read().unionByName(downloads).distinct()
+        recent = self.publications.read().where(F.col("day") >= since.date())
         unmet = materialize(_without_met(waiting, recent))
-        overdue = unmet.where(F.col("due_at") < moment(self._advance_clock(latest)))
+
+        def update(table: Table, wanted: DataFrame) -> None:
+            stored = table.read().where(in_reach)
+            gone = stored.join(wanted, "event_id", "left_anti")
+            table.replace(gone, wanted.join(stored, "event_id", "left_anti"), batch_id)
+
         run_together(
             self.spark,
-            lambda: _update(self.unmet, unmet, batch_id),
-            lambda: _update(self.alerts, overdue, batch_id),
+            lambda: update(self.unmet, unmet),
+            lambda: update(self.alerts, unmet.where(F.col("due_at") < moment(now))),
         )
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _advance_clock(self, seen: datetime) -> datetime:
-        saved = self.folder.read_text(self._CLOCK)
-        now = max(seen, datetime.fromisoformat(saved)) if saved else seen
-        self.folder.write_atomically(self._CLOCK, [now.isoformat().encode()])
-        return now
-
 
 def _without_met(downloads: DataFrame, publications: DataFrame) -> DataFrame:
     """The downloads for whose path nothing was published from their time to their due time.
@@ -199,10 +208,3 @@ def _without_met(downloads: DataFrame, publications: DataFrame) -> DataFrame:
         .where("(last_at >= downloaded_at OR next_at <= due_at) IS NOT TRUE")
         .select(*downloads.columns)
     )
-
-
-def _update(table: Table, wanted: DataFrame, batch_id: int) -> None:
-    """Make a table hold the ``wanted`` rows by writing only the keys that come and go."""
-    stored = table.read()
-    gone = stored.join(wanted, table.key, "left_anti")
-    table.replace(gone, wanted.join(stored, table.key, "left_anti"), batch_id)

@@ -55,7 +55,7 @@ class ErrorWindows(StreamJob):
             F.expr("1L AS records"),
             F.expr("logged_at AS last_error_at"),
         )
-        changed = _updated_rows(self.windows, increments, last_error_at="max")
+        changed = _updated(self.result(), increments, self.windows.key, last_error_at="max")
         run_together(
             self.spark,
             lambda: self.windows.upsert(changed, batch_id),
@@ -98,29 +98,33 @@ class TransferTotals(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.counted.has_batch(batch_id):
             return
-        id_range = batch.selectExpr("min(event_id)", "max(event_id)").first()
+        bounds = batch.selectExpr("min(event_date)", "min(event_id)", "max(event_id)")
+        first_date, *id_range = bounds.first()
         seen = self.counted.read().where(F.col("event_id").between(*id_range)).select("event_id")
         events = batch.dropDuplicates(["event_id"])
         # Sorted ids compress so well that their size on disk would invite a broadcast.
         fresh = self.counted.stage(events.join(seen.hint("merge"), "event_id", "left_anti"))
-        self.totals.upsert(_updated_rows(self.totals, fresh.rows.drop("event_id")), batch_id)
+        stored = self.totals.read().where(F.col("event_date") >= first_date)
+        self.totals.upsert(_updated(stored, fresh.rows, self.totals.key), batch_id)
         self.counted.commit(fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-def _updated_rows(table: Table, increments: DataFrame, **aggregates: str) -> DataFrame:
-    """The rows of a table that ``increments`` change. Columns add up, unless told otherwise."""
+def _updated(
+    stored: DataFrame, increments: DataFrame, key: list[str], **aggregates: str
+) -> DataFrame:
+    """The rows that ``increments`` add or change. Columns add up, unless told otherwise."""
     combined = [
         F.expr(f"{aggregates.get(name, 'sum')}({name}) AS {name}")
-        for name in table.columns
-        if name not in table.key
+        for name in stored.columns
+        if name not in key
     ]
     return (
-        increments.selectExpr("*", "true AS changed")
-        .unionByName(table.read(), allowMissingColumns=True)
-        .groupBy(*table.key)
+        increments.selectExpr(*stored.columns, "true AS changed")
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*key)
         .agg(F.expr("any(changed) AS changed"), *combined)
         .where("changed")
     )
