@@ -33,9 +33,10 @@ class OrderedGroups:
         """Keep one row per id, and slice the groups above ``spark.lakeferry.maxGroupRows``."""
         sliced = None
         if is_hot := _hot_groups(rows, keys):
-            ranges = rows.where(is_hot).distinct().repartitionByRange(*keys, *order)
+            ranges = rows.where(is_hot).distinct().repartitionByRange(_tasks(rows), *keys, *order)
             # Range bounds differ between evaluations, so the slices have to be written down.
-            sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+            written = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+            sliced = written.repartitionById(_tasks(rows), "_slice")
             rows = rows.where(f"NOT {is_hot}")
         # This shares its shuffle and sort with the windows to come, which distinct() would not.
         is_copy = F.expr(f"lag({order[-1]}) {_over(keys, order)} <=> {order[-1]}")
@@ -105,6 +106,10 @@ class OrderedGroups:
         return replace(self, whole=whole, sliced=sliced)
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _over(groups: Sequence[str], order: Sequence[str]) -> str:
     return f"OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)})"
 
@@ -115,10 +120,8 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> str | None:
     It names at most the 2n largest, for n shuffle partitions. Any group left out is then smaller
     than half of an average partition, so it does no harm in one piece.
     """
-    conf = rows.sparkSession.conf
-    max_rows = int(conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    most = 2 * int(conf.get("spark.sql.shuffle.partitions"))
+    max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
     fingerprint = f"xxhash64({', '.join(keys)})"
     large = rows.groupBy(F.expr(fingerprint)).count().where(f"count > {max_rows}")
-    hot = [str(row[0]) for row in large.orderBy(F.desc("count")).take(most)]
+    hot = [str(row[0]) for row in large.orderBy(F.desc("count")).take(2 * _tasks(rows))]
     return f"{fingerprint} IN ({', '.join(hot)})" if hot else None

@@ -10,6 +10,7 @@ from lakeferry.functions.paths import DEFAULT_PREFIX, key_lead, path_of_key
 from lakeferry.functions.storage import Place, checksum_in
 from lakeferry.operators.error_records import parse_error_lines
 from lakeferry.operators.files import monthly_files
+from lakeferry.operators.joins import flag_members
 from lakeferry.operators.ledgers import PUBLISH_FIELDS
 from lakeferry.operators.objects import list_objects
 from lakeferry.operators.trip_files import TRIP_FIELDS, inspection, read_trips
@@ -152,10 +153,11 @@ class UploadTable:
     def apply(self, writes: DataFrame) -> None:
         """Commit a batch of ledger writes, which may repeat, overlap or be out of order."""
         writes = writes.select(*self.history.columns).distinct()
-        touched = writes.select("rel_path").distinct()
-        earlier = self.history.read().join(touched, "rel_path", "left_semi")
         updated = (
-            earlier.unionByName(writes)
+            flag_members(self.history.read(), "rel_path", touched=writes)
+            .where("touched")
+            .drop("touched")
+            .unionByName(writes)
             .distinct()
             .groupBy("rel_path")
             .agg(

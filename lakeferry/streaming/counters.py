@@ -100,10 +100,12 @@ class TransferTotals(StreamJob):
             return
         bounds = batch.selectExpr("min(event_date)", "min(event_id)", "max(event_id)")
         first_date, *id_range = bounds.first()
-        seen = self.counted.read().where(F.col("event_id").between(*id_range)).select("event_id")
-        events = batch.dropDuplicates(["event_id"])
+        in_range = self.counted.read().where(F.col("event_id").between(*id_range))
         # Sorted ids compress so well that their size on disk would invite a broadcast.
-        fresh = self.counted.stage(events.join(seen.hint("merge"), "event_id", "left_anti"))
+        seen = in_range.selectExpr("event_id", "true AS seen").hint("merge")
+        # Spark would move an anti-join ahead of the deduplication, and shuffle every copy.
+        events = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left")
+        fresh = self.counted.stage(events.where("seen IS NULL"))
         stored = self.totals.read().where(F.col("event_date") >= first_date)
         self.totals.upsert(_updated(stored, fresh.rows, self.totals.key), batch_id)
         self.counted.commit(fresh, batch_id)
