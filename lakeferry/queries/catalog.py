@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.partitions import PARTITION_KEY
+from lakeferry.functions.paths import path_of_key
 from lakeferry.operators import planning
 from lakeferry.operators.catalog import expand_requests, size_requests
-from lakeferry.operators.files import digest_contents
+from lakeferry.operators.files import digest_contents, monthly_files
 from lakeferry.queries.common import current_uploads, deliveries, known_missing, requested
+from lakeferry.reports import models
 from lakeferry.reports.coverage import coverage_totals, gaps, partition_states
 from lakeferry.sources.origin import RecordedOrigin
 from lakeferry.sources.snapshot import LATEST_YEAR, Snapshot
@@ -86,6 +88,14 @@ def ingest_plan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     ).select("request_id", *PARTITION_KEY, "decision")
 
 
+def ingest_estimate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """What each request's downloads would cost in bytes and time, going by past transfers."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    published = monthly_files(digest_contents(snapshot["store_objects"]), path_of_key())
+    model = models.fit_transfer_times(models.sized_transfers(snapshot["transfer_log"]))
+    return models.estimate_requests(ingest_plan(spark, snapshot_dir), published, model)
+
+
 def change_detect(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Whether what the origin serves now differs from the landed and the published bytes."""
     snapshot = Snapshot(spark, snapshot_dir)

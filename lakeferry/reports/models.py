@@ -96,3 +96,27 @@ def predict_transfer_times(model: DataFrame, transfers: DataFrame) -> DataFrame:
     return lookup(transfers, model, "stage").selectExpr(
         *transfers.columns, "greatest(latency_ms + ms_per_byte * size_bytes, 0D) AS predicted_ms"
     )
+
+
+def estimate_requests(plan: DataFrame, published: DataFrame, model: DataFrame) -> DataFrame:
+    """The files, bytes and summed download time of each planned request that fetches anything.
+
+    A file is taken to have the mean ``size_bytes`` of its dataset's ``published`` files, or of
+    all of them if the dataset has none yet.
+    """
+    sized = published.where("size_bytes > 0")
+    typical = sized.groupBy("data_type").agg(F.expr("avg(size_bytes) AS size_bytes"))
+    overall = sized.selectExpr("coalesce(avg(size_bytes), 0D)").scalar()
+    fetches = plan.where("decision = 'fetch'").groupBy("request_id", "data_type").count()
+    expected = lookup(fetches, typical, "data_type").withColumns(
+        {"stage": F.lit("ingest"), "size_bytes": F.coalesce("size_bytes", overall)}
+    )
+    return (
+        predict_transfer_times(model, expected)
+        .groupBy("request_id")
+        .agg(
+            F.expr("sum(count) AS files"),
+            F.expr("sum(count * size_bytes) AS expected_bytes"),
+            F.expr("sum(count * predicted_ms) AS expected_ms"),
+        )
+    )

@@ -11,6 +11,7 @@ from lakeferry import HttpOrigin, cli
 from lakeferry.operators.landing import fetch_objects
 from lakeferry.sources.folder import Folder
 from tests.helpers import as_dict, column, path, read_tree, url, write_tree
+from tests.odd_snapshot import parquet_bytes
 
 BASE_URL = "https://origin.example/trip-data/"
 
@@ -92,6 +93,24 @@ def test_separate_stages_list_the_local_copies_that_may_go(spark, run_cli, tmp_p
     assert column(spark.read.text(published["removable"]), "value") == [path(1)]
 
 
+def test_housekeeping_commands_count_what_they_did(run_cli, tmp_path, capsys):
+    destination = ["--destination", str(tmp_path / "store")]
+    files = {path(1) + ".old": parquet_bytes({"fare": [1.0]}), path(2): b""}
+    write_tree(Folder(tmp_path / "landing"), files)
+
+    assert run_cli("recover") == [{"kept": 1, "restored": 1}]
+    assert run_cli("validate", "--origin", BASE_URL) == [{"empty": 1, "ok": 1}]
+    assert run_cli("refresh-missing", "--origin", BASE_URL) == [{}]
+
+    run_cli("publish", *destination)
+    (tmp_path / "store/objects/data" / path(1)).write_bytes(b"")
+    assert run_cli("repair", *destination) == [{"reuploaded": 1}]
+    assert run_cli("export-manifests", str(tmp_path / "manifests")) == [{"manifests": 1}]
+
+    cli.main(["load-trips", *destination, str(tmp_path / "trips")])
+    assert json.loads(capsys.readouterr().out) == {"inserted": 1}
+
+
 def test_the_query_command_writes_its_result(spark, data_dir, tmp_path):
     snapshot, output = data_dir / "sf0.001", str(tmp_path / "result")
     cli.main(["query", "catalog_count", str(snapshot), "--output", output])
