@@ -160,11 +160,11 @@ class Table:
         return union_all(scans) if scans else None
 
     def _scan(self, area: str, segments: list[_Segment]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, segment string")
+        fields = f"{self.schema}, segment string"
         if not segments:
-            return reader.parquet().limit(0)
-        paths = (literal_path(self._uri(area, segment.name)) for segment in segments)
-        return reader.option("basePath", f"{self.folder.uri}/{area}").parquet(*paths)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{fields}>>)) LIMIT 0")
+        reader = self.spark.read.schema(fields).option("basePath", f"{self.folder.uri}/{area}")
+        return reader.parquet(*(literal_path(self._uri(area, name)) for name, *_ in segments))
 
     def _write(self, rows: DataFrame, name: str | None = None) -> str:
         name = name or self._next_name()

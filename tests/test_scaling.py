@@ -5,6 +5,7 @@ import re
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 from lakeferry import queries
 from lakeferry.operators.joins import flag_members
 from lakeferry.operators.ordering import MAX_GROUP_ROWS, OrderedGroups
-from lakeferry.runtime import CHECKPOINT_DIR, materialize, run_together, scratch_scope, settings
+from lakeferry.runtime import (
+    CHECKPOINT_DIR,
+    materialize,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+    settings,
+    transfer_tasks,
+)
 
 
 def plan_of(frame, capsys) -> str:
@@ -112,3 +121,22 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         file = Path(written.inputFiles()[0].removeprefix("file://"))
         assert file.is_file() and file.is_relative_to(spark.conf.get(CHECKPOINT_DIR))
     assert not file.exists()
+
+
+def cluster_session(conf: dict):
+    """A stand-in for a session on a cluster of 100 cores."""
+    context = SimpleNamespace(
+        master="yarn", applicationId="test", defaultParallelism=100, getCheckpointDir=lambda: None
+    )
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        scratch_folder(cluster_session({}), "test")
+
+
+@pytest.mark.parametrize(("shuffle_partitions", "tasks"), [("200", 400), ("2000", 2000)])
+def test_file_work_grows_with_the_cluster(shuffle_partitions, tasks):
+    session = cluster_session({"spark.sql.shuffle.partitions": shuffle_partitions})
+    assert transfer_tasks(session) == tasks

@@ -1,4 +1,5 @@
 import os
+import pickle
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from lakeferry import open_store
+from lakeferry import open_store, publish
 from lakeferry.operators.files import inventory
 from lakeferry.operators.objects import delete_objects, list_objects, put_payloads
 from lakeferry.sources.folder import CHUNK_BYTES, Folder, NotOwned, UnsafePath
@@ -125,7 +126,20 @@ def test_a_folder_that_was_given_cannot_be_emptied(tmp_path):
     assert read_tree(folder) == {"a/x": b""}
 
 
+def test_a_bucket_store_is_written_and_listed_from_executors(spark, mirror, tmp_path):
+    bucket = Folder(tmp_path)
+    bucket.filesystem, bucket.path = fs.SubTreeFileSystem(bucket.path, bucket.filesystem), "bucket"
+    bucket.write(".incoming/a/abandoned.tmp", [b"half"])
+    write_tree(mirror.landing, {"a.b/x.parquet": b"abc", "_y.parquet": b""})
+
+    publish(mirror, ObjectStore(bucket))
+
+    listed = as_dict(list_objects(spark, ObjectStore(bucket)), "object_key", "size_bytes")
+    assert listed == {"data/a.b/x.parquet": 3, "data/_y.parquet": 0}
+
+
 def test_a_bucket_uri_gives_a_bucket_store():
     store = open_store("s3a://bucket/raw/?region=us-east-1&endpoint_override=storage.example")
     assert type(store) is ObjectStore
     assert (store.objects.path, store.objects.uri) == ("bucket/raw", "s3a://bucket/raw")
+    assert pickle.loads(pickle.dumps(store)).root.filesystem == store.root.filesystem
