@@ -12,9 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.partitions import PARTITION_KEY
 from lakeferry.functions.storage import checksum_in, exists_in
 from lakeferry.operators.catalog import FULL, INCREMENTAL, requested_partitions, single_request
-from lakeferry.operators.joins import flag_members
 from lakeferry.operators.landing import land_partitions
 from lakeferry.operators.ledgers import as_writes
 from lakeferry.operators.planning import content_change, ingest_decision
@@ -90,20 +90,7 @@ def plan_run(
     Only the partitions' own paths are probed, so the size of the landing folder does not matter,
     and a file is hashed only if it is about to be compared with a download.
     """
-    if manifest is None:
-        manifest = mirror.publish_ledger.read()
-    elif not isinstance(manifest, DataFrame):
-        manifest = load_manifest(mirror.spark, manifest)
-    ledger = mirror.landing_ledger.read().where(F.lit(mode != FULL))
-
-    by_url = flag_members(
-        partitions.select("data_type", "year", "month", "rel_path", "url"),
-        "url",
-        known_missing=mirror.missing_list.read(),
-        recorded=ledger,
-        has_checksum=ledger.where("checksum <> ''"),
-    )
-    marked = flag_members(by_url, "rel_path", published=manifest)
+    marked = _with_state(mirror, partitions, mode, manifest)
     compared = F.expr("if(known_missing OR recorded OR published, NULL, rel_path)")
     probes = {
         "present": exists_in(mirror.landing, "rel_path"),
@@ -156,6 +143,27 @@ def save_run(mirror: Mirror, run: UnsavedRun, mode: str = INCREMENTAL) -> None:
     )
 
 
+def _with_state(
+    mirror: Mirror, partitions: DataFrame, mode: str, manifest: DataFrame | str | None
+) -> DataFrame:
+    """Flag what the saved state says about each partition. All sides have unique keys."""
+    if manifest is None:
+        manifest = mirror.publish_ledger.read()
+    elif isinstance(manifest, DataFrame):
+        manifest = manifest.select("rel_path").distinct()
+    else:
+        manifest = load_manifest(mirror.spark, manifest)
+    ledger = mirror.landing_ledger.read().where(F.lit(mode != FULL))
+    recorded = ledger.selectExpr("url", "true AS recorded", "checksum <> '' AS has_checksum")
+    return (
+        partitions.select(*PARTITION_KEY, "rel_path", "url")
+        .join(recorded, "url", "left")
+        .join(mirror.missing_list.read().selectExpr("url", "true AS known_missing"), "url", "left")
+        .join(manifest.selectExpr("rel_path", "true AS published"), "rel_path", "left")
+        .fillna(False)
+    )
+
+
 def _outcomes(plan: DataFrame, tried: DataFrame) -> DataFrame:
     change = content_change(F.col("checksum"), F.col("prior_checksum"))
     status = F.expr(

@@ -14,6 +14,6 @@ fetches AS (
     WHERE NOT known_missing AND NOT published AND (skip_reason IS NULL OR run_mode = 'full')
 )
 SELECT request_id, count(*) AS files, sum(bytes) AS expected_bytes,
-       sum(greatest((SELECT intercept FROM fit) + (SELECT slope FROM fit) * bytes, 0))
+       greatest(sum((SELECT intercept FROM fit) + (SELECT slope FROM fit) * bytes), 0)
            AS expected_ms
 FROM fetches GROUP BY request_id

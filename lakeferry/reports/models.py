@@ -108,15 +108,14 @@ def estimate_requests(plan: DataFrame, published: DataFrame, model: DataFrame) -
     typical = sized.groupBy("data_type").agg(F.expr("avg(size_bytes) AS size_bytes"))
     overall = sized.selectExpr("coalesce(avg(size_bytes), 0D)").scalar()
     fetches = plan.where("decision = 'fetch'").groupBy("request_id", "data_type").count()
-    expected = lookup(fetches, typical, "data_type").withColumns(
-        {"stage": F.lit("ingest"), "size_bytes": F.coalesce("size_bytes", overall)}
-    )
-    return (
-        predict_transfer_times(model, expected)
+    totals = (
+        lookup(fetches, typical, "data_type")
+        .withColumn("size_bytes", F.coalesce("size_bytes", overall))
         .groupBy("request_id")
-        .agg(
-            F.expr("sum(count) AS files"),
-            F.expr("sum(count * size_bytes) AS expected_bytes"),
-            F.expr("sum(count * predicted_ms) AS expected_ms"),
-        )
+        .agg(F.expr("sum(count) AS files"), F.expr("sum(count * size_bytes) AS expected_bytes"))
+    )
+    fit = model.where("stage = 'ingest'").selectExpr("struct(latency_ms, ms_per_byte)").scalar()
+    return totals.withColumn("fit", fit).selectExpr(
+        *totals.columns,
+        "greatest(files * fit.latency_ms + expected_bytes * fit.ms_per_byte, 0D) AS expected_ms",
     )

@@ -86,7 +86,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Its rows are tiny and the files behind them are not, so Spark's own sizing by bytes would
     leave nearly all of the work to one task.
     """
-    return rows.repartition(transfer_tasks(rows.sparkSession), *keys)
+    # Spark drops a repartition that equals the shuffle before it, and then sizes that one by
+    # bytes after all. Naming the keys twice makes it differ and still groups the rows by them.
+    return rows.repartition(transfer_tasks(rows.sparkSession), *keys, *keys)
 
 
 def on_executors(function: Callable, returns: str, *arguments: Column | str) -> Column:

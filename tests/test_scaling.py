@@ -15,11 +15,13 @@ from lakeferry.operators.joins import flag_members
 from lakeferry.operators.ordering import MAX_GROUP_ROWS, OrderedGroups
 from lakeferry.runtime import (
     CHECKPOINT_DIR,
+    TRANSFER_TASKS,
     materialize,
     run_together,
     scratch_folder,
     scratch_scope,
     settings,
+    spread,
     transfer_tasks,
 )
 
@@ -110,6 +112,14 @@ def test_reports_stay_in_the_jvm_and_prune_their_scans(spark, data_dir, capsys,
     assert not re.search(f"ReadSchema: .*({unread})", plan)
 
 
+def test_work_stays_spread_after_a_shuffle_on_the_same_key(spark):
+    with settings(spark, {TRANSFER_TASKS: "8", "spark.sql.shuffle.partitions": "8"}):
+        paths = spark.range(1000).selectExpr("string(id) AS rel_path").distinct()
+        tasks = spread(paths, "rel_path").select(F.spark_partition_id()).collect()
+        nested = spread(paths, "rel_path").groupBy(F.spark_partition_id()).count().collect()
+    assert len(set(tasks)) == len(nested) == 8
+
+
 def test_a_log_line_is_parsed_once(spark, data_dir, capsys):
     report = queries.by_name()["error_daily_report"](spark, str(data_dir / "sf0.001"))
     assert plan_of(report, capsys).count("from_json") == 1
