@@ -76,14 +76,14 @@ class TripTable:
         )
 
     def _inspect(self, files: DataFrame, place: Place, source: Column) -> DataFrame:
-        """Hash every file and inspect those that are not loaded yet; the others have no verdict."""
+        """Hash and inspect every file. Those that are loaded already get no verdict."""
         loaded = self.sources.read().withColumnRenamed("checksum", "loaded_checksum")
         offered = files.select(*PARTITION_KEY, source.alias("source"))
-        unseen = F.expr("if(checksum = loaded_checksum, NULL, source)")
+        probes = {"checksum": checksum_in(place, "source"), "found": inspection(place, "source")}
         return materialize(
             spread(offered.join(loaded, PARTITION_KEY, "left"), "source")
-            .withColumn("checksum", checksum_in(place, "source"))
-            .withColumn("found", inspection(place, unseen))
+            .withColumns(probes)
+            .withColumn("found", F.expr("if(checksum = loaded_checksum, NULL, found)"))
             .selectExpr("* EXCEPT (found)", "found.*")
         )
 
