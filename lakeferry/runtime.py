@@ -121,7 +121,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of the block."""
+    """Change settings for the length of the block. All threads that use the session see this."""
     before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
