@@ -6,20 +6,44 @@ the column is evaluated: materialize the result before changing what it describe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyarrow import fs
 from pyspark.sql import Column
 
-from lakeferry.runtime import on_executors
+from lakeferry.runtime import on_executors, on_executors_in_batches
 from lakeferry.sources.folder import Folder, chunks_of
 from lakeferry.sources.store import ObjectStore
 
 DIGEST_FIELDS = "size_bytes bigint, checksum string"
 
+# Stands for the checksum of a file that is there but cannot be read.
+UNREADABLE = "unreadable"
+
 type Place = Folder | ObjectStore
 
 
 def size_in(place: Place, path: Column | str) -> Column:
     """The length of the file or object; null if there is none."""
-    return on_executors(place.size, "bigint", path)
+
+    def sizes(paths: Sequence[str]) -> list[int | None]:
+        return [info and info.size for info in place.file_infos(paths)]
+
+    return on_executors_in_batches(sizes, "bigint", path)
+
+
+def stamp_in(place: Place, path: Column | str) -> Column:
+    """The ``stamp_of`` each file or object, which is found without opening it."""
+
+    def stamps(paths: Sequence[str]) -> list[str | None]:
+        return list(map(stamp_of, place.file_infos(paths)))
+
+    return on_executors_in_batches(stamps, "string", path)
+
+
+def stamp_of(info: fs.FileInfo | None) -> str | None:
+    """Text that changes whenever the file does: its location, size and time, if that is known."""
+    return f"{info.path} {info.size} {info.mtime_ns}" if info and info.mtime_ns else None
 
 
 def exists_in(place: Place, path: Column | str) -> Column:
@@ -42,3 +66,16 @@ def text_in(place: Place, path: Column | str) -> Column:
 
 def checksum_in(place: Place, path: Column | str) -> Column:
     return digest_in(place, path).getField("checksum")
+
+
+def checksum_or_unreadable(place: Place, path: Column | str) -> Column:
+    """Like ``checksum_in``, but an error on access gives ``UNREADABLE`` and fails no task."""
+
+    def checksum(location: str) -> str | None:
+        try:
+            digest = place.digest(location)
+        except OSError:
+            return UNREADABLE
+        return digest and digest.checksum
+
+    return on_executors(checksum, "string", path)

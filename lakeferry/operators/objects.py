@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,40 +13,63 @@ from lakeferry.functions.paths import BINARY_TYPE, content_type
 from lakeferry.functions.storage import DIGEST_FIELDS, exists_in, size_in
 from lakeferry.functions.times import TIMING_FIELDS, timed
 from lakeferry.operators.files import attempt_removal
-from lakeferry.runtime import materialize, on_executors, spread
-from lakeferry.sources.folder import Folder, digest_of
+from lakeferry.runtime import materialize, on_executors, on_executors_in_batches, spread
+from lakeferry.sources.folder import Folder, UnsafePath, chunks_of, digest_of
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import ObjectStore
 
 
-def list_objects(spark: SparkSession, store: ObjectStore, prefix: str = "") -> DataFrame:
-    """``object_key`` and ``size_bytes`` of every object whose key starts with ``prefix``.
+class UnreadableFile(Exception):
+    """The file behind an upload failed, not the store."""
+
+
+def list_objects(
+    spark: SparkSession,
+    store: ObjectStore,
+    prefix: str | Sequence[str] = "",
+    inventory: DataFrame | None = None,
+) -> DataFrame:
+    """``object_key`` and ``size_bytes`` of every object whose key starts with a ``prefix``.
+
+    A prefix is plain text, not a folder. Only the parts of the store that can match are listed.
 
-    The prefix is plain text, not a folder. Only the part of the store that can match is listed.
+    Arrow fetches all keys directly under one slash of a bucket in one call. Where those are many
+    millions, pass the service's ``inventory`` report as a table with an ``object_key``. Its keys are
+    then checked against the store on all executors, in place of a listing.
     """
-    files = list_files(spark, store.objects, store.folder_of(prefix))
-    keyed = files.withColumn("object_key", store.key_of(F.col("rel_path")))
-    unsized = F.expr("if(size_bytes IS NULL, rel_path, NULL)")
-    return spread(keyed.where(F.col("object_key").startswith(prefix)), "object_key").select(
-        "object_key", F.coalesce("size_bytes", size_in(store.objects, unsized)).alias("size_bytes")
+    prefixes = [prefix] if isinstance(prefix, str) else prefix
+    if inventory is None:
+        files = list_files(spark, store.objects, sorted(set(map(store.folder_of, prefixes))))
+        keyed = files.withColumn("object_key", store.key_of(F.col("rel_path")))
+    else:
+        keyed = inventory.selectExpr("object_key", "bigint(NULL) AS size_bytes").distinct()
+    is_wanted = F.exists(F.lit(list(prefixes)), lambda lead: F.col("object_key").startswith(lead))
+    unsized = F.expr("if(size_bytes IS NULL, object_key, NULL)")
+    return (
+        spread(keyed.where(is_wanted), "object_key")
+        .select("object_key", F.coalesce("size_bytes", size_in(store, unsized)).alias("size_bytes"))
+        .where("size_bytes IS NOT NULL")
     )
 
 
 def probe_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
     """Ask for each ``object_key``: adds ``probe_result``, ``size_bytes`` and ``content_type``.
 
-    The result is present, absent or error. A refusal is never taken for absence.
+    The result is present, absent or error. A refusal, or a key that the store cannot address, is
+    never taken for absence. Keys are asked for in batches, and singly only where a batch fails.
     """
 
-    def probe(key: str) -> tuple:
+    def probe(keys: Sequence[str]) -> list[tuple]:
         try:
-            info = store.head(key)
+            infos = store.heads(keys)
         except OSError:
-            return "error", None, None
-        return ("present", *info) if info else ("absent", None, None)
+            if len(keys) == 1:
+                return [("error", None, None)]
+            return store.objects.call_each(lambda key: probe([key])[0], keys)
+        return [("present", *info) if info else ("absent", None, None) for info in infos]
 
     fields = "probe_result string, size_bytes bigint, content_type string"
-    answer = on_executors(probe, fields, "object_key")
+    answer = on_executors_in_batches(probe, fields, "object_key")
     return spread(keys, "object_key").withColumn("answer", answer).select(*keys.columns, "answer.*")
 
 
@@ -96,26 +123,49 @@ def upload(
     """A column that streams a file to its key, byte for byte and with its content type.
 
     A file whose checksum is ``unless_checksum`` is not sent. Where that is null, the file is read
-    only once and hashed on its way. Gives a struct of the ``error``, if any, the file's digest and
-    the timing. Repeating an upload is harmless.
+    only once and hashed on its way. Gives a struct of the ``failure`` (unreadable or store_error)
+    and its ``error``, if any, the file's digest and the timing. Repeating an upload is harmless.
     """
 
+    def chunks(rel_path: str) -> Iterator[bytes]:
+        try:
+            yield from folder.chunks(rel_path)
+        except Exception as error:
+            raise UnreadableFile(f"{type(error).__name__}: {error}") from error
+
     @timed
     def upload_file(rel_path: str, key: str, kind: str, unless_checksum: str | None) -> tuple:
         try:
             if unless_checksum is not None:
-                digest = digest_of(folder.chunks(rel_path))
+                digest = digest_of(chunks(rel_path))
                 if digest.checksum == unless_checksum:
-                    return None, *digest
-            return None, *store.put(key, folder.chunks(rel_path), kind)
-        except OSError as error:
-            return f"{type(error).__name__}: {error}", None, None
-
-    fields = f"error string, {DIGEST_FIELDS}, {TIMING_FIELDS}"
+                    return None, None, *digest
+            # The file is opened first, so that the store is not called for one that is unreadable.
+            body = chunks(rel_path)
+            return None, None, *store.put(key, chain([next(body, b"")], body), kind)
+        except UnreadableFile as error:
+            return "unreadable", str(error), None, None
+        except Exception as error:
+            return "store_error", f"{type(error).__name__}: {error}", None, None
+
+    fields = f"failure string, error string, {DIGEST_FIELDS}, {TIMING_FIELDS}"
     kind = content_type(F.col(rel_path))
     return on_executors(upload_file, fields, rel_path, key, kind, unless_checksum)
 
 
+def copy_object(store: ObjectStore, source: Column, target: str, checksum: str) -> Column:
+    """A column that copies an object with its type, and tells if the copy has the ``checksum``."""
+
+    def copy(source: str, target: str, checksum: str) -> bool:
+        try:
+            store.put(target, chunks_of(store.open(source)), store.content_type(source))
+            return digest_of(chunks_of(store.open(target))).checksum == checksum
+        except OSError:
+            return False
+
+    return on_executors(copy, "boolean", source, target, checksum)
+
+
 def delete_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
     """Delete each distinct ``object_key``, returning its ``delete_result`` and ``freed_bytes``.
 
@@ -123,12 +173,18 @@ def delete_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
     nothing is deleted and existing objects are reported as retained.
     """
 
+    def size(key: str) -> int | None:
+        # The deletion of such a key fails as well, and is reported.
+        with suppress(UnsafePath):
+            return store.size(key)
+
     def delete(key: str) -> str:
         return attempt_removal(lambda: store.delete(key))
 
     # Settled first, since a repeated task would find the objects that it deleted absent.
     distinct = spread(keys.select("object_key").distinct(), "object_key")
-    before = materialize(distinct.withColumn("size_bytes", size_in(store, "object_key")))
+    sizes = on_executors(size, "bigint", "object_key")
+    before = materialize(distinct.withColumn("size_bytes", sizes))
 
     removal = on_executors(delete, "string", "object_key")
     return materialize(spread(before, "object_key").withColumn("removal", removal)).selectExpr(

@@ -83,11 +83,14 @@ def plan_publish(files: DataFrame, ledger: DataFrame, configs: DataFrame) -> Dat
     )
 
 
+def listing_prefix(config: Row) -> str:
+    return key_lead(config.key_prefix) + (config.list_prefix or "")
+
+
 def objects_by_config(objects: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per configuration and object whose key starts with its listing prefix."""
 
     def is_listed(config: Row) -> Column:
-        prefix = key_lead(config.key_prefix) + (config.list_prefix or "")
-        return F.col("object_key").startswith(prefix)
+        return F.col("object_key").startswith(listing_prefix(config))
 
     return match_configs(objects, configs, is_listed).select("config_id", *objects.columns)

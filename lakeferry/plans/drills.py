@@ -36,7 +36,7 @@ def interrupt_ingest(
 def interrupt_publish(
     mirror: Mirror, store: ObjectStore, after: int = TRANSFERS_BEFORE_STOP
 ) -> None:
-    """The same for a publish run."""
+    """The same for a publish run, which dies in the middle of an upload."""
     with _expecting_stop():
         start_uploads(mirror, _StoppingStore(store, after), selected_files(mirror))
 
@@ -74,8 +74,11 @@ class _StoppingStore(ObjectStore):
         self.countdown = _Countdown(after)
 
     def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
-        self.countdown.tick()
-        return self.store.put(key, chunks, content_type)
+        def breaking_off() -> Iterator[bytes]:
+            yield from chunks
+            self.countdown.tick()
+
+        return self.store.put(key, breaking_off(), content_type)
 
 
 @contextmanager

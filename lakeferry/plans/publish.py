@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ class PublishRun(Run):
 
     removals: DataFrame | None = None
 
+    @cached_property
+    def summary(self) -> dict[str, int]:
+        """The run's counters. After a purge, also the local copies ``removed`` and ``retained``."""
+        if self.removals is None:
+            return super().summary
+        purge = self.removals.selectExpr(
+            "count_if(removal = 'removed') AS removed", "count_if(removal <> 'removed') AS retained"
+        )
+        return super().summary | purge.first().asDict()
+
     @property
     def uploaded_files(self) -> DataFrame:
         """The ``rel_path`` of every uploaded file, in path order."""
@@ -96,7 +107,7 @@ def start_uploads(
                     ELSE 'failed' END AS status""",
             """CASE WHEN decision = 'skip' THEN 'already_published'
                     WHEN error IS NULL THEN decision
-                    ELSE 'store_error' END AS reason""",
+                    ELSE failure END AS reason""",
             "error AS detail",
         )
     )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.storage import DIGEST_FIELDS
+from lakeferry.functions.storage import DIGEST_FIELDS, stamp_in, stamp_of
 from lakeferry.operators.catalog import requested_partitions
 from lakeferry.operators.files import write_files
 from lakeferry.operators.ledgers import current_rows
@@ -26,11 +27,20 @@ PUBLISH_STATE = ("landing_files", "publish_ledger", "store_objects", "store_faul
 
 
 class RestrictedStore(FolderStore):
-    """A folder store that refuses the calls for which its ``refusals`` folder has a marker."""
+    """A folder store that refuses the calls for which its ``refusals`` folder has a marker.
+
+    Once ``confined_to`` is set, it also refuses every deletion and all calls outside that prefix.
+    """
 
     def __init__(self, root: Folder):
         super().__init__(root)
         self.refusals = root / "refusals"
+        self.confined_to: str | None = None
+
+    def path_of(self, key: str) -> str:
+        if not key.startswith(self.confined_to or ""):
+            raise PermissionError(f"{key} is outside {self.confined_to}")
+        return super().path_of(key)
 
     def fill(self, objects: DataFrame) -> None:
         """Store rows of ``object_key``, ``content`` and ``content_type``, whatever is refused."""
@@ -48,9 +58,10 @@ class RestrictedStore(FolderStore):
         self._check("put", key)
         return super().put(key, chunks, content_type)
 
-    def head(self, key: str) -> ObjectInfo | None:
-        self._check("head", key)
-        return super().head(key)
+    def heads(self, keys: Sequence[str]) -> list[ObjectInfo | None]:
+        for key in keys:
+            self._check("head", key)
+        return super().heads(keys)
 
     def delete(self, key: str) -> None:
         self._check("delete", key)
@@ -58,21 +69,45 @@ class RestrictedStore(FolderStore):
 
     def _check(self, call: str, key: str) -> None:
         marker = hashlib.sha256(f"{call} {key}".encode()).hexdigest()
-        if self.refusals.size(f"{marker[0]}/{marker[1:]}") is not None:
+        is_marked = self.refusals.size(f"{marker[0]}/{marker[1:]}") is not None
+        if is_marked or (call == "delete" and self.confined_to is not None):
             raise PermissionError(f"{call} is refused on {key}")
 
 
+class RestrictedFolder(Folder):
+    """A folder that refuses to open the files that were denied, until they are replaced.
+
+    File modes would not do, as they bind neither a superuser nor a bucket.
+    """
+
+    def __init__(self, folder: Folder, denials: Folder):
+        vars(self).update(vars(folder))
+        self.denials = denials
+
+    def deny(self, files: DataFrame) -> None:
+        stamped = spread(files.select("rel_path"), "rel_path")
+        stamp = stamp_in(self, "rel_path").cast("binary")
+        write_files(stamped.withColumn("content", stamp), self.denials)
+
+    def open(self, rel_path: str) -> pa.NativeFile:
+        denied = self.denials.read_text(rel_path)
+        if denied and denied == stamp_of(*self.file_infos([rel_path])):
+            raise PermissionError(f"Reading is refused on {rel_path}")
+        return super().open(rel_path)
+
+
 class Sandbox:
     """A real mirror and store in shared scratch space, with the snapshot's recorded origin.
 
-    The named ``tables`` are restored unchanged; whatever else a job looks at starts empty.
+    The named ``tables`` are restored unchanged; whatever else a job looks at starts empty. State
+    comes from the ledgers alone, so a manifest among the landed files is just a file.
     """
 
     def __init__(self, spark: SparkSession, snapshot_dir: str, *tables: str):
         self.snapshot = Snapshot(spark, snapshot_dir)
         self.root = scratch_folder(spark, "sandbox")
         self.landing = self.root / "landing"
-        self.mirror = Mirror(spark, self.landing)
+        self.mirror = Mirror(spark, self.landing, find_manifests=False)
         self.store = RestrictedStore(self.root / "store")
         if tables:
             run_together(spark, *(partial(self._restore, name) for name in dict.fromkeys(tables)))

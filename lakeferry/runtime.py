@@ -6,11 +6,11 @@ import atexit
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import reduce
+from functools import reduce, wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
 from urllib.parse import urlsplit
@@ -50,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Evaluate ``rows`` once into a table in shared scratch space and read it back.
 
     The result outlives any executor, does not repeat side effects when it is used again, and has
@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     uri = (_scratch_root(spark) / f"table-{unique_name()}").uri
-    rows.write.parquet(uri)
+    rows.write.parquet(uri, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(literal_path(uri))
 
 
@@ -97,13 +97,24 @@ def on_executors(function: Callable, returns: str, *arguments: Column | str) ->
     Rows whose first argument is null give null without a call. The column is marked
     non-deterministic so that the optimizer neither repeats nor moves it.
     """
+
+    @wraps(function, ["__name__"], [])
+    def row_by_row(*columns: Sequence) -> Iterable:
+        return map(function, *columns)
+
+    return on_executors_in_batches(row_by_row, returns, *arguments)
+
+
+def on_executors_in_batches(function: Callable, returns: str, *arguments: Column | str) -> Column:
+    """Like ``on_executors``, for a function that takes whole columns and gives a result per row."""
     ship_package(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
     def call(*columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([None if row[0] is None else function(*row) for row in rows], arrow_type)
+        is_due = columns[0].is_valid()
+        results = iter(function(*(column.filter(is_due).to_pylist() for column in columns)))
+        return pa.array([next(results) if due else None for due in is_due.to_pylist()], arrow_type)
 
     call.__name__ = function.__name__
     return F.arrow_udf(call, result_type).asNondeterministic()(*arguments)
@@ -157,7 +168,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _modules(item: Traversable, name: str) -> Iterator[tuple[str, bytes]]:

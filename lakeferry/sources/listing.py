@@ -6,8 +6,9 @@ empty files and names that start with ``.`` or ``_``.
 
 from __future__ import annotations
 
+import os
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -25,12 +26,16 @@ _ENTRY_TYPE = pa.struct(zip(Entry._fields, (pa.string(), pa.bool_(), pa.int64())
 
 
 def list_files(
-    spark: SparkSession, root: Folder, below: str = "", descent_budget: int = DESCENT_BUDGET
+    spark: SparkSession,
+    root: Folder,
+    below: Sequence[str] = ("",),
+    descent_budget: int = DESCENT_BUDGET,
 ) -> DataFrame:
-    """Every regular file under ``root``, or under its subfolder ``below``, as of this call.
+    """Every regular file under ``root``, or under its subfolders ``below``, as of this call.
 
     Returns ``rel_path`` and ``size_bytes``, which is null where it would cost a call per file.
-    A root that does not exist gives no rows.
+    A root that does not exist gives no rows. Bytes of a name that are not UTF-8 are spelt as
+    escapes, so such a file is listed but cannot be opened.
 
     Each pass spreads the unvisited folders over the cluster. A task lists those it was given,
     descends further for up to ``descent_budget`` entries and hands the remaining folders back.
@@ -41,10 +46,14 @@ def list_files(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = (name for batch in batches for name in batch["rel_path"].to_pylist())
         for entries in batched(_walk(root, folders, descent_budget), _BATCH_ROWS):
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY_TYPE))
+            rows = [(_as_text(rel_path), *facts) for rel_path, *facts in entries]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY_TYPE))
 
     passes = []
-    unvisited = spark.range(0, 1, numPartitions=1).select(F.lit(below).alias("rel_path"))
+    tops = F.lit(_outermost(below)).cast("array<string>")
+    unvisited = spark.range(0, 1, numPartitions=1).select(F.explode(tops).alias("rel_path"))
+    if len(below) > 1:
+        unvisited = spread(unvisited, "rel_path")
     while True:
         passes.append(materialize(unvisited.mapInArrow(scan, _ENTRY_SCHEMA)))
         folders = passes[-1].where("is_folder").select("rel_path")
@@ -53,13 +62,28 @@ def list_files(
         unvisited = spread(folders, "rel_path")
 
 
+def _outermost(folders: Iterable[str]) -> list[str]:
+    """The folders that do not lie within another of them."""
+    leads: list[str] = []
+    for lead in sorted(f"{folder}/" if folder else "" for folder in folders):
+        if not (leads and lead.startswith(leads[-1])):
+            leads.append(lead)
+    return [lead.removesuffix("/") for lead in leads]
+
+
+def _as_text(rel_path: str) -> str:
+    return os.fsencode(rel_path).decode(errors="backslashreplace")
+
+
 def _walk(root: Folder, assigned: Iterable[str], budget: int) -> Iterator[Entry]:
     """Yield the files found, and the folders that are left for the next pass."""
     deeper: deque[Entry] = deque()
 
     def visit(folder: str) -> Iterator[Entry]:
         for entry in root.entries(folder):
-            if entry.is_folder and len(deeper) < budget:
+            if entry.is_folder and _as_text(entry.rel_path) != entry.rel_path:
+                yield from visit(entry.rel_path)
+            elif entry.is_folder and len(deeper) < budget:
                 deeper.append(entry)
             else:
                 yield entry

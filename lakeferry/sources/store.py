@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import BINARY_TYPE, PARQUET_SUFFIX, PARQUET_TYPE
-from lakeferry.sources.folder import Digest, Folder, Location
+from lakeferry.sources.folder import Digest, Folder, Location, chunks_of
+
+MAX_BUFFERED_BYTES = 64 << 20
 
 _BUCKET_FILESYSTEMS = ("s3", "gcs", "abfs")
-_INCOMING = ".incoming"
 
 
 class ObjectInfo(NamedTuple):
@@ -33,16 +36,11 @@ def open_store(destination: ObjectStore | Location) -> ObjectStore:
 
 
 class ObjectStore:
-    """A bucket, in which a key is the object's path. Tasks receive it by pickling.
-
-    Uploads go to a hidden area first and get their key once they are complete, because a
-    stream that fails halfway would otherwise be closed into a partial object.
-    """
+    """A bucket, in which a key is the object's path. Tasks receive it by pickling."""
 
     def __init__(self, root: Folder):
         self.root = root
         self.objects = root
-        self._incoming = root / _INCOMING
 
     def path_of(self, key: str) -> str:
         """Where below ``objects`` a key is kept."""
@@ -53,15 +51,25 @@ class ObjectStore:
         return prefix.rpartition("/")[0]
 
     def key_of(self, path: Column) -> Column:
-        """The inverse of ``path_of``; null for files that are no objects."""
-        return F.when(~path.startswith(f"{_INCOMING}/"), path)
+        """The inverse of ``path_of``."""
+        return path
 
     def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
+        """Upload straight to the key, which needs no right to copy, delete or write elsewhere.
+
+        A bucket shows an upload only once it is completed, so a task that is killed leaves no
+        object. But Arrow completes an upload even if its source has failed. So the source is first
+        read to its end, into memory or a nameless file of the task.
+        """
         metadata = {"Content-Type": content_type} if content_type else None
-        with self._incoming.temporary_file() as temporary:
-            digest = self._incoming.write(temporary, chunks, metadata)
-            self._incoming.move(temporary, self.objects, self.path_of(key))
-        return digest
+        with SpooledTemporaryFile(MAX_BUFFERED_BYTES) as body:
+            for chunk in chunks:
+                body.write(chunk)
+            body.seek(0)
+            return self.objects.write(key, chunks_of(body), metadata)
+
+    def uri_of(self, key: str) -> str | None:
+        return self.objects.uri_of(self.path_of(key))
 
     def open(self, key: str) -> pa.NativeFile:
         return self.objects.open(self.path_of(key))
@@ -69,6 +77,9 @@ class ObjectStore:
     def size(self, key: str) -> int | None:
         return self.objects.size(self.path_of(key))
 
+    def file_infos(self, keys: Sequence[str]) -> list[fs.FileInfo | None]:
+        return self.objects.file_infos(list(map(self.path_of, keys)))
+
     def digest(self, key: str) -> Digest | None:
         """Download and hash an object; None if there is none."""
         return self.objects.digest(self.path_of(key))
@@ -80,8 +91,14 @@ class ObjectStore:
         return value.decode() if value else None
 
     def head(self, key: str) -> ObjectInfo | None:
-        size = self.size(key)
-        return None if size is None else ObjectInfo(size, self.content_type(key))
+        return self.heads([key])[0]
+
+    def heads(self, keys: Sequence[str]) -> list[ObjectInfo | None]:
+        """Size and content type per key, or None. Raises if any key is refused or unusable."""
+        sizes = {key: info.size for key, info in zip(keys, self.file_infos(keys)) if info}
+        types = self.objects.call_each(self.content_type, list(sizes))
+        found = {key: ObjectInfo(size, kind) for (key, size), kind in zip(sizes.items(), types)}
+        return list(map(found.get, keys))
 
     def delete(self, key: str) -> None:
         """Delete an object, if there is one. Raises ``NotOwned`` unless this run made the store."""
@@ -94,7 +111,7 @@ class FolderStore(ObjectStore):
     A filesystem cannot hold every key as it is: ``a`` and ``a/b`` may both exist, and a segment
     may be empty, ``..`` or very long. So folder names never contain a dot and file names always
     do, and ``%`` introduces whatever that takes. A content type other than the usual one for the
-    key's suffix is kept at ``types/<key>``.
+    key's suffix is kept at ``types/<key>``. Uploads are completed outside the key space.
     """
 
     _ESCAPES = {"%": "%25", "\0": "%00"}
@@ -107,6 +124,7 @@ class FolderStore(ObjectStore):
         super().__init__(root)
         self.objects = root / "objects"
         self._types = root / "types"
+        self._incoming = root / "incoming"
 
     def path_of(self, key: str) -> str:
         *pieces, name = self._pieces(key.rpartition("/")[2])
@@ -130,7 +148,9 @@ class FolderStore(ObjectStore):
         return path
 
     def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
-        digest = super().put(key, chunks, None)
+        with self._incoming.temporary_file() as temporary:
+            digest = self._incoming.write_unseen(temporary, chunks)
+            self._incoming.move(temporary, self.objects, self.path_of(key))
         if content_type != self.content_type(key):
             noted = self._NO_TYPE if content_type is None else content_type
             self._types.write(self.path_of(key), [noted.encode()])

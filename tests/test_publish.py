@@ -1,7 +1,11 @@
+import os
+import signal
+
 import pytest
 
 from lakeferry import publish
 from lakeferry.plans.drills import interrupt_publish
+from lakeferry.sources.store import FolderStore
 from tests.helpers import as_dict, path, read_tree, sha256, table, write_tree
 
 FILES = {path(1): b"same", path(2): b"other", path(1, "green"): b"same"}
@@ -85,3 +89,42 @@ def test_a_restart_loses_no_file_and_leaves_no_partial_object(mirror, store):
     publish(mirror, store, delete_after_upload=True)
     assert read_tree(store.root) == {f"objects/data/{name}": body for name, body in files.items()}
     assert (read_tree(mirror.landing), set(records(mirror))) == ({}, set(files))
+
+
+def test_a_worker_that_is_killed_in_mid_upload_leaves_nothing_behind(mirror, store):
+    class DeadlyStore(FolderStore):
+        def put(self, key, chunks, content_type):
+            def half():
+                yield bytes(1 << 20)
+                os.kill(os.getpid(), signal.SIGKILL)
+
+            return super().put(key, half(), content_type)
+
+    write_tree(mirror.landing, {path(1): b"whole"})
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        publish(mirror, DeadlyStore(store.root))
+    assert read_tree(store.root) == {}
+
+    publish(mirror, store)
+    assert read_tree(store.root) == {f"objects/data/{path(1)}": b"whole"}
+
+
+def test_any_error_and_any_name_fail_only_their_own_file(landed, store):
+    class OddStore(FolderStore):
+        def put(self, key, chunks, content_type):
+            if "green" in key:
+                raise ValueError("not an OSError")
+            return super().put(key, chunks, content_type)
+
+    not_utf8 = map(os.fsdecode, [b"stray\xff.txt", b"\xfe/x.parquet"])
+    write_tree(landed.landing, dict.fromkeys(not_utf8, b""))
+
+    run = publish(landed, OddStore(store.root))
+
+    assert as_dict(run.outcomes, "rel_path", "reason") == {
+        path(1): "new",
+        path(2): "new",
+        path(1, "green"): "store_error",
+        r"\xfe/x.parquet": "unreadable",
+    }
+    assert counts(run) == [2, 0, 2, 4]

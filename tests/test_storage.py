@@ -1,6 +1,7 @@
 import os
 import pickle
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lakeferry import open_store, publish
 from lakeferry.operators.files import inventory
-from lakeferry.operators.objects import delete_objects, list_objects, put_payloads
-from lakeferry.sources.folder import CHUNK_BYTES, Folder, NotOwned, UnsafePath
+from lakeferry.operators.objects import delete_objects, list_objects, probe_objects, put_payloads
+from lakeferry.sources.folder import CHUNK_BYTES, PATHS_PER_CALL, Folder, NotOwned, UnsafePath
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import FolderStore, ObjectStore
 from tests.helpers import as_dict, column, memory_folder, read_tree, sha256, write_tree
@@ -25,6 +26,22 @@ def cut_off():
     raise ConnectionResetError
 
 
+def bucket_in(folder):
+    """A bucket store that executors can reach."""
+    bucket = Folder(folder)
+    bucket.filesystem, bucket.path = fs.SubTreeFileSystem(bucket.path, bucket.filesystem), "bucket"
+    return ObjectStore(bucket)
+
+
+@pytest.fixture
+def watched_bucket():
+    """A bucket whose filesystem remembers its calls."""
+    bucket = memory_folder()
+    (bucket / "data").create()
+    bucket.filesystem = Mock(wraps=bucket.filesystem)
+    return ObjectStore(bucket)
+
+
 @pytest.fixture(params=["folder", "bucket"])
 def any_store(request, scratch):
     """A folder store, and a bucket store on Arrow's in-memory filesystem."""
@@ -127,15 +144,14 @@ def test_a_folder_that_was_given_cannot_be_emptied(tmp_path):
 
 
 def test_a_bucket_store_is_written_and_listed_from_executors(spark, mirror, tmp_path):
-    bucket = Folder(tmp_path)
-    bucket.filesystem, bucket.path = fs.SubTreeFileSystem(bucket.path, bucket.filesystem), "bucket"
-    bucket.write(".incoming/a/abandoned.tmp", [b"half"])
+    bucket = bucket_in(tmp_path)
+    bucket.root.write(".incoming/hidden", [b"seen"])
     write_tree(mirror.landing, {"a.b/x.parquet": b"abc", "_y.parquet": b""})
 
-    publish(mirror, ObjectStore(bucket))
+    publish(mirror, bucket)
 
-    listed = as_dict(list_objects(spark, ObjectStore(bucket)), "object_key", "size_bytes")
-    assert listed == {"data/a.b/x.parquet": 3, "data/_y.parquet": 0}
+    listed = as_dict(list_objects(spark, bucket), "object_key", "size_bytes")
+    assert listed == {"data/a.b/x.parquet": 3, "data/_y.parquet": 0, ".incoming/hidden": 4}
 
 
 def test_a_bucket_uri_gives_a_bucket_store():
@@ -143,3 +159,50 @@ def test_a_bucket_uri_gives_a_bucket_store():
     assert type(store) is ObjectStore
     assert (store.objects.path, store.objects.uri) == ("bucket/raw", "s3a://bucket/raw")
     assert pickle.loads(pickle.dumps(store)).root.filesystem == store.root.filesystem
+
+
+def test_an_upload_to_a_bucket_touches_only_its_own_key(watched_bucket):
+    watched_bucket.put("data/x", [b"a", b"b"], "text/plain")
+    calls = watched_bucket.root.filesystem.method_calls
+    assert [(name, args[0]) for name, args, _ in calls] == [("open_output_stream", "bucket/data/x")]
+
+
+def test_keys_are_looked_up_in_batches(watched_bucket):
+    keys = [f"data/{number}" for number in range(3 * PATHS_PER_CALL)]
+    watched_bucket.put(keys[70], [b"abc"], "text/plain")
+    found = dict(zip(keys, watched_bucket.heads(keys)))
+    assert found == dict.fromkeys(keys) | {keys[70]: (3, "text/plain")}
+    assert watched_bucket.root.filesystem.get_file_info.call_count == 3
+
+
+def test_a_bucket_key_may_be_longer_than_a_file_name():
+    bucket, key = ObjectStore(memory_folder()), "data/" + "x" * 300
+    bucket.put(key, [b"abc"], "text/plain")
+    assert (bucket.head(key), bucket.digest(key)) == ((3, "text/plain"), (3, sha256(b"abc")))
+
+
+def test_a_key_that_cannot_be_addressed_is_an_error_not_absent(spark, tmp_path):
+    bucket = bucket_in(tmp_path)
+    bucket.put("a/b", [b""], None)
+    keys = spark.createDataFrame([("a/b",), ("a/c",), ("a//b",)], "object_key string")
+
+    probed = as_dict(probe_objects(keys, bucket), "object_key", "probe_result")
+    deleted = as_dict(delete_objects(keys, bucket), "object_key", "delete_result")
+
+    assert probed == {"a/b": "present", "a/c": "absent", "a//b": "error"}
+    assert deleted == {"a/b": "retained", "a/c": "absent", "a//b": "failed"}
+
+
+def test_overlapping_prefixes_list_each_object_once(spark, store):
+    for key in ("a/x", "a/b/x", "a-b/x", "c/x"):
+        store.put(key, [b""], None)
+    listed = list_objects(spark, store, ["a/", "a-b/", "a/b/"])
+    assert column(listed, "object_key") == ["a-b/x", "a/b/x", "a/x"]
+    assert list_objects(spark, store, []).isEmpty()
+
+
+def test_an_inventory_stands_in_for_a_listing(spark, store):
+    for key in ("a/x", "b/x"):
+        store.put(key, [b"abc"], None)
+    report = spark.createDataFrame([("a/x",), ("a/x",), ("a/gone",), ("b/x",)], "object_key string")
+    assert list_objects(spark, store, "a/", report).collect() == [("a/x", 3)]
