@@ -60,7 +60,7 @@ def land_partitions(
     """Like ``try_urls``, but land each body at its ``rel_path``. Write the result exactly once.
 
     ``prior_checksum`` is that of the file at the path before the run, null without one. It has to
-    be settled beforehand: it is what lets a repeated task tell its own work from older files.
+    be settled beforehand: it is what lets a repeated task report the same change.
     """
 
     def land(request: Any, rel_path: str, prior_checksum: str | None) -> Download:
@@ -79,33 +79,41 @@ def land_file(
 ) -> Download:
     """Download into ``staging`` and rename into place, keeping a differing file as a backup.
 
-    This is safe to repeat, even side by side, and never shows a half-written file.
+    This is safe to repeat, even side by side, and never shows a half-written file. Whatever is at
+    the path is compared with the download, never taken for it, since it may have appeared or
+    changed after the run was planned. A file that cannot be read stays, and the try fails.
     """
 
     def place(response: Response) -> Digest:
         with staging.temporary_file() as staged:
             fetched = staging.write(staged, response.chunks)
-            if fetched.checksum != prior_checksum:
-                if prior_checksum is not None:
-                    _back_up(landing, staging, rel_path, prior_checksum)
+            present = landing.digest(rel_path)
+            if present not in (None, fetched):
+                _back_up(landing, staging, rel_path, present, prior_checksum)
+            if present != fetched or fetched.checksum != prior_checksum:
                 staging.move(staged, landing, rel_path)
         return fetched
 
     if landing.owned:
         landing.remove(rel_path + TEMPORARY_SUFFIX)
-    if prior_checksum is None and (landed_by_this_run := landing.digest(rel_path)):
-        return Download(None, None, *landed_by_this_run)
     return _download(origin, request, place)
 
 
-def _back_up(landing: Folder, staging: Folder, rel_path: str, prior_checksum: str) -> None:
+def _back_up(
+    landing: Folder, staging: Folder, rel_path: str, present: Digest, prior_checksum: str | None
+) -> None:
     """Copy a file to its backup path, unless another attempt has replaced it already.
 
     A rename would be cheaper, but it could carry the new bytes over the backup.
     """
+    backup_path = rel_path + BACKUP_SUFFIX
+    if prior_checksum not in (None, present.checksum):
+        backup = landing.digest(backup_path)
+        if backup and backup.checksum == prior_checksum:
+            return
     with staging.temporary_file() as copy:
-        if staging.write(copy, landing.chunks(rel_path)).checksum == prior_checksum:
-            staging.move(copy, landing, rel_path + BACKUP_SUFFIX)
+        if staging.write(copy, landing.chunks(rel_path)) == present:
+            staging.move(copy, landing, backup_path)
 
 
 def _download(origin: Origin, request: Any, consume: Callable[[Response], Digest]) -> Download:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.partitions import PARTITION_KEY
-from lakeferry.functions.storage import checksum_in, exists_in
+from lakeferry.functions.storage import checksum_or_unreadable, exists_in
 from lakeferry.operators.catalog import FULL, INCREMENTAL, requested_partitions, single_request
 from lakeferry.operators.landing import land_partitions
 from lakeferry.operators.ledgers import as_writes
 from lakeferry.operators.planning import content_change, ingest_decision
-from lakeferry.plans.migration import load_manifest
+from lakeferry.plans.migration import find_manifests, load_manifest
 from lakeferry.plans.mirror import Mirror, Run, UnsavedRun, next_run_id
 from lakeferry.runtime import run_together, spread
 from lakeferry.sources.origin import Origin
@@ -57,8 +57,9 @@ def ingest_partitions(
     """Try each of the distinct ``partitions`` once, unless it is missing, landed or published.
 
     Full mode forgets the whole landing ledger, so landed files are fetched and compared again.
-    ``manifest`` says what counts as published: a table with a ``rel_path``, the location of a
-    JSON manifest, or by default the mirror's publish ledger.
+    ``manifest`` says what counts as published: a table with a ``rel_path`` or the location of a
+    JSON manifest. By default it is the mirror's publish ledger together with the manifests found in
+    the landing folder. A broken manifest stops the run before anything is fetched.
     """
     plan = plan_run(mirror, partitions, mode, manifest)
     run = start_run(mirror, origin, plan)
@@ -87,14 +88,15 @@ def plan_run(
 ) -> DataFrame:
     """A ``decision`` per partition, and per download of an unfinished run. Nothing is changed.
 
-    Only the partitions' own paths are probed, so the size of the landing folder does not matter,
-    and a file is hashed only if it is about to be compared with a download.
+    Only paths whose presence decides something are probed, so the size of the landing folder does
+    not matter, and a file is hashed only if it is about to be compared with a download.
     """
     marked = _with_state(mirror, partitions, mode, manifest)
+    expected = F.expr("if(recorded AND NOT known_missing, rel_path, NULL)")
     compared = F.expr("if(known_missing OR recorded OR published, NULL, rel_path)")
     probes = {
-        "present": exists_in(mirror.landing, "rel_path"),
-        "prior_checksum": checksum_in(mirror.landing, compared),
+        "present": exists_in(mirror.landing, expected),
+        "prior_checksum": checksum_or_unreadable(mirror.landing, compared),
     }
     verdicts = {
         "decision": ingest_decision(),
@@ -134,12 +136,18 @@ def save_run(mirror: Mirror, run: UnsavedRun, mode: str = INCREMENTAL) -> None:
         "url", "coalesce(checksum, '') AS checksum"
     )
     save_ledger = ledger.overwrite if mode == FULL else ledger.upsert
+    run_together(
+        mirror.spark, lambda: save_ledger(as_writes(entries)), lambda: _save_failures(mirror, run)
+    )
+
+
+def _save_failures(mirror: Mirror, run: UnsavedRun) -> None:
     failures = run.outcomes.where("status = 'failed'").withColumnRenamed("reason", "error_type")
+    missing = failures.where("error_type = 'missing_file'")
     run_together(
         mirror.spark,
-        lambda: save_ledger(as_writes(entries)),
-        lambda: mirror.missing_list.upsert(failures.where("error_type = 'missing_file'")),
-        lambda: mirror.error_log.append(failures, f"ingest-{run.run_id:08d}"),
+        lambda: missing.isEmpty() or mirror.missing_list.upsert(missing),
+        lambda: failures.isEmpty() or mirror.error_log.append(failures, f"ingest-{run.run_id:08d}"),
     )
 
 
@@ -148,7 +156,10 @@ def _with_state(
 ) -> DataFrame:
     """Flag what the saved state says about each partition. All sides have unique keys."""
     if manifest is None:
-        manifest = mirror.publish_ledger.read()
+        manifest = mirror.publish_ledger.read().select("rel_path")
+        if mirror.find_manifests:
+            found = find_manifests(mirror.landing, partitions).select("rel_path")
+            manifest = manifest.union(found).distinct()
     elif isinstance(manifest, DataFrame):
         manifest = manifest.select("rel_path").distinct()
     else:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -13,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.storage import Place
 from lakeferry.operators.ledgers import record
 from lakeferry.operators.state_documents import (
     LEDGER_KINDS,
@@ -29,8 +29,7 @@ from lakeferry.runtime import (
     spread,
     transfer_tasks,
 )
-from lakeferry.sources.folder import Folder, Location
-from lakeferry.sources.store import ObjectStore
+from lakeferry.sources.folder import MAX_NAME_BYTES, Folder, Location
 from lakeferry.sources.table import Table
 
 _ENTRY_FIELDS = (
@@ -104,13 +103,28 @@ def load_manifest(spark: SparkSession, location: str | os.PathLike) -> DataFrame
     wanted = spark.createDataFrame(
         [(folder or ".", MANIFEST, name)], "data_dir string, file_name string, stored_as string"
     )
-    entries = _entries_or_raise(_read(wanted))
-    return entries.selectExpr("entry_key AS rel_path", "object_key", "checksum")
+    return _manifest_rows(_read(wanted))
+
+
+def find_manifests(landing: Folder, datasets: DataFrame) -> DataFrame:
+    """The rows of the manifests in a landing folder and in the folder of each ``data_type``.
+
+    An absent manifest is empty; a broken one raises. A path may be in more than one.
+    """
+    root = datasets.sparkSession.sql("SELECT '' AS data_dir")
+    folders = datasets.selectExpr("data_type || '/' AS data_dir").union(root).distinct()
+    wanted = folders.selectExpr(
+        "data_dir", f"'{MANIFEST}' AS file_name", f"data_dir || '{MANIFEST}' AS stored_as"
+    )
+    return _manifest_rows(_read(wanted, landing))
 
 
-def export_manifests(ledger: DataFrame, target: ObjectStore) -> DataFrame:
+def export_manifests(ledger: DataFrame, target: Place) -> DataFrame:
     """Write one JSON manifest per top-level folder of a current publish ledger.
 
+    The ``target`` is a store, or the landing folder of an installation that is to find them. There
+    a name that cannot be a folder's has its paths in the manifest at the root.
+
     Returns ``folder``, ``entries`` and the manifest's ``manifest_key`` in ``target``. A large
     folder is rendered in many parts side by side; one task then only has to stream the finished
     parts into the file, which appears when it is complete.
@@ -119,11 +133,15 @@ def export_manifests(ledger: DataFrame, target: ObjectStore) -> DataFrame:
     ship_package(spark)
     as_json = """to_json(map(rel_path, struct(object_key AS s3_key, checksum)),
                          map('ignoreNullFields', 'false'))"""
+    folder = F.expr("if(contains(rel_path, '/'), substring_index(rel_path, '/', 1), '')")
+    if isinstance(target, Folder):
+        is_unusable = folder.isin(".", "..", MANIFEST) | (F.octet_length(folder) > MAX_NAME_BYTES)
+        folder = F.when(is_unusable | folder.contains("\0"), "").otherwise(folder)
     parts = (
-        ledger.selectExpr(
-            "if(contains(rel_path, '/'), substring_index(rel_path, '/', 1), '') AS folder",
-            f"pmod(xxhash64(rel_path), {transfer_tasks(spark)}) AS part",
-            f"{as_json} AS json",
+        ledger.select(
+            folder.alias("folder"),
+            F.expr(f"pmod(xxhash64(rel_path), {transfer_tasks(spark)}) AS part"),
+            F.expr(f"{as_json} AS json"),
         )
         .groupBy("folder", "part")
         .agg(
@@ -144,7 +162,7 @@ def export_manifests(ledger: DataFrame, target: ObjectStore) -> DataFrame:
     )
 
 
-def _write_manifest(target: ObjectStore, folder: str, parts: Iterable[dict]) -> dict:
+def _write_manifest(target: Place, folder: str, parts: Iterable[dict]) -> dict:
     key, counts = f"{folder}/{MANIFEST}" if folder else MANIFEST, []
 
     def body() -> Iterator[bytes]:
@@ -154,20 +172,25 @@ def _write_manifest(target: ObjectStore, folder: str, parts: Iterable[dict]) ->
             counts.append(part["entries"])
         yield b"}"
 
-    target.put(key, body(), "application/json")
+    if isinstance(target, Folder):
+        target.write_atomically(key, body())
+    else:
+        target.put(key, body(), "application/json")
     return {"folder": folder, "entries": sum(counts), "manifest_key": key}
 
 
-def _read(wanted: DataFrame) -> DataFrame:
-    """Turn rows of ``data_dir``, ``file_name`` and the name it is ``stored_as`` into documents."""
+def _read(wanted: DataFrame, root: Folder | None = None) -> DataFrame:
+    """Turn rows of ``data_dir``, ``file_name`` and ``stored_as`` into documents.
+
+    ``stored_as`` is the file's path within ``root``, by default within its ``data_dir``.
+    """
 
-    def read_body(data_dir: str, name: str) -> tuple | None:
-        folder = Folder(data_dir)
-        if folder.size(name) is None:
-            return None
-        with suppress(OSError, UnicodeDecodeError):
-            return (folder.read_text(name),)
-        return (None,)
+    def read_body(data_dir: str, rel_path: str) -> tuple | None:
+        try:
+            body = (root or Folder(data_dir)).read_text(rel_path)
+        except (OSError, UnicodeDecodeError):
+            return (None,)
+        return None if body is None else (body,)
 
     found = on_executors(read_body, "body string", "data_dir", "stored_as")
     return materialize(
@@ -186,3 +209,8 @@ def _entries_or_raise(documents: DataFrame) -> DataFrame:
     if broken := _fatal(documents).select("file_name", "data_dir", "verdict").first():
         raise InvalidState(f"{broken.file_name} of {broken.data_dir}: {broken.verdict}")
     return document_entries(documents)
+
+
+def _manifest_rows(documents: DataFrame) -> DataFrame:
+    entries = _entries_or_raise(documents)
+    return entries.selectExpr("entry_key AS rel_path", "object_key", "checksum")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import os
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.times import moment, utc_now
 from lakeferry.operators import ledgers
 from lakeferry.reports.runs import bytes_moved, counters
-from lakeferry.runtime import union_all
+from lakeferry.runtime import is_single_machine, union_all
 from lakeferry.sources.error_log import ErrorLog
 from lakeferry.sources.folder import Folder, Location
 from lakeferry.sources.snapshot import SCHEMAS
@@ -33,6 +35,9 @@ class Mirror:
     Ledgers and logs are kept in ``state``. Downloads pass through ``staging``, which must be on
     the landing folder's filesystem. Both default to folders next to the landing folder, so that
     it holds nothing but data. A mirror serves one destination and one run at a time.
+
+    On a cluster all three must be shared, so a relative path is refused there. Ingest treats JSON
+    manifests in the landing folder as records of earlier uploads, unless ``find_manifests`` is off.
     """
 
     def __init__(
@@ -41,8 +46,13 @@ class Mirror:
         landing: Location,
         state: Location | None = None,
         staging: Location | None = None,
+        find_manifests: bool = True,
     ):
+        for location in (landing, state, staging):
+            if _is_relative(location) and not is_single_machine(spark):
+                raise ValueError(f"Name a folder that all executors share in place of {location!r}")
         self.spark = spark
+        self.find_manifests = find_manifests
         self.landing = Folder.of(landing)
         self.state = Folder.of(state or self.landing.sibling(".state"))
         self.staging = Folder.of(staging or self.landing.sibling(".staging"))
@@ -121,3 +131,9 @@ class UnsavedRun:
 def next_run_id(log: Table) -> int:
     """Runs of a stage count from 1. One that never finished passes its number on."""
     return (log.last_batch or 0) + 1
+
+
+def _is_relative(location: Location | None) -> bool:
+    if location is None or isinstance(location, Folder):
+        return False
+    return not (os.path.isabs(location) or urlsplit(os.fspath(location)).scheme)

@@ -9,8 +9,11 @@ from lakeferry import Mirror, RecordedOrigin, ingest, ingest_partitions, ingest_
 from lakeferry.operators.catalog import requested_partitions, single_request
 from lakeferry.operators.landing import land_file
 from lakeferry.plans.drills import StoppedOnPurpose, interrupt_ingest
-from lakeferry.plans.maintenance import forget_missing
+from lakeferry.plans.ingest import plan_run
+from lakeferry.plans.maintenance import forget_missing, recover_landing
 from lakeferry.plans.migration import InvalidState
+from lakeferry.plans.sandbox import RestrictedFolder
+from lakeferry.sources.folder import Folder
 from tests.helpers import (
     answer,
     as_dict,
@@ -151,11 +154,69 @@ def test_tasks_that_die_after_landing_files_are_repeated_without_harm(spark, mir
     assert read_tree(mirror.landing) == {path(month): b"new" for month in months} | backups
 
 
-def test_a_file_that_the_run_has_landed_is_not_fetched_again(spark, scratch):
+def test_a_file_at_the_path_is_never_taken_for_a_download(spark, scratch):
     landing, failing = scratch / "landing", {"http_status": 500, "error_class": None}
-    write_tree(landing, {path(1): b"landed"})
+    write_tree(landing, {path(1): b"stray"})
     result = land_file(origin_of(spark), failing, landing, scratch / "staging", path(1), None)
-    assert result.checksum == sha256(b"landed")
+    assert (result.http_status, result.checksum) == (500, None)
+    assert read_tree(landing) == {path(1): b"stray"}
+
+
+def test_a_backup_restored_after_a_stop_gives_way_to_the_origins_bytes(spark, mirror):
+    origin = origin_of(spark, answer(1, b"fresh"))
+    write_tree(mirror.landing, {path(1) + ".old": b"stale"})
+    interrupt_ingest(mirror, origin, first_months(spark, 1), after=0)
+    assert column(recover_landing(mirror), "action") == ["restored"]
+
+    ingest_partitions(mirror, origin, first_months(spark, 1))
+
+    assert read_tree(mirror.landing) == {path(1): b"fresh", path(1) + ".old": b"stale"}
+    assert saved_state(mirror)["ledger"] == {url(1): sha256(b"fresh")}
+
+
+def test_a_revision_between_two_attempts_leaves_the_first_backup(spark, scratch):
+    landing, staging = scratch / "landing", scratch / "staging"
+    write_tree(landing, {path(1): b"before"})
+    for content in (b"first attempt", b"second attempt"):
+        request = {"http_status": 200, "error_class": None, "content": content}
+        land_file(origin_of(spark), request, landing, staging, path(1), sha256(b"before"))
+    assert read_tree(landing) == {path(1): b"second attempt", path(1) + ".old": b"before"}
+
+
+def test_an_unreadable_file_fails_alone_and_keeps_its_bytes_and_backup(spark, scratch):
+    landing = RestrictedFolder(scratch / "landing", scratch / "denials")
+    locked = {path(1): b"locked", path(1) + ".old": b"backup"}
+    write_tree(landing, locked)
+    landing.deny(first_months(spark, 1))
+    mirror, origin = Mirror(spark, landing), origin_of(spark, answer(1, b"a"), answer(2, b"b"))
+
+    run = ingest_partitions(mirror, origin, first_months(spark, 2))
+
+    assert as_dict(run.outcomes, "month", "reason") == {1: "unknown", 2: "new"}
+    assert read_tree(landing) == locked | {path(2): b"b"}
+    assert saved_state(mirror)["ledger"] == {url(2): sha256(b"b")}
+
+
+def test_known_missing_partitions_are_not_looked_for(spark, scratch):
+    missing_path = path(1)
+
+    class WatchedFolder(Folder):
+        def _file_infos(self, rel_paths):
+            assert missing_path not in rel_paths
+            return super()._file_infos(rel_paths)
+
+    mirror = Mirror(spark, WatchedFolder(scratch.path), scratch / "state")
+    record_download(mirror, [url(1), url(2)])
+    mirror.missing_list.upsert(first_months(spark, 1))
+    plan = plan_run(mirror, first_months(spark, 2))
+    assert as_dict(plan, "month", "decision") == {1: "known_missing", 2: "fetch"}
+
+
+def test_a_cluster_refuses_a_landing_folder_under_the_working_directory(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    with pytest.raises(ValueError, match="all executors share"):
+        Mirror(spark, "data")
+    assert Mirror(spark, "/mnt/shared/data").state.path == "/mnt/shared/data.state"
 
 
 def test_a_dataset_name_cannot_lead_out_of_the_landing_folder(spark, scratch, mirror):
