@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from lakeferry.sources.folder import Folder, Location, literal_path, unique_name
 
-_COMMIT = "_committed"
-
 
 class ErrorLog:
-    """A folder with one subfolder of JSON Lines files per append.
+    """A folder whose ``lines`` have one subfolder of JSON Lines files per append.
 
-    Each append has a label, such as the run that it belongs to. It counts once its files are
-    complete, and appending under the same label again adds nothing.
+    Each append has a label, such as the run that it belongs to. It is written aside, a marker
+    commits it, and only then do its files move to where readers look. Appending under the same
+    label again completes that move and adds nothing else, so no line is ever seen twice.
     """
 
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.folder = Folder.of(location)
+        self._lines = self.folder / "lines"
 
     def append(self, failures: DataFrame, label: str) -> None:
         """Log one record, stamped now, per row of ``error_type``, ``url`` and ``detail``."""
@@ -33,22 +33,24 @@ class ErrorLog:
 
     def append_lines(self, lines: DataFrame, label: str) -> None:
         """Add each ``line`` as it is, for instance to carry over an older log."""
-        entry, attempt = self.folder / label, unique_name()
-        if entry.size(_COMMIT) is None:
-            lines.select("line").write.text((entry / attempt).uri)
-            entry.write_atomically(_COMMIT, [attempt.encode()])
+        attempts, marker = self.folder / "attempts", f"committed/{label}"
+        if (attempt := self.folder.read_text(marker)) is None:
+            attempt = unique_name()
+            lines.select("line").hint("rebalance").write.text((attempts / attempt).uri)
+            self.folder.write_atomically(marker, [attempt.encode()])
+        written = attempts / attempt
+        files = [name for name, *_ in written.entries() if name.startswith("part-")]
+        written.call_each(lambda name: written.move(name, self._lines / label, name), files)
 
     def lines(self, *labels: str) -> DataFrame:
-        """Every ``line`` of the given appends, or of the whole log."""
-        labels = labels or [entry.rel_path for entry in self.folder.entries() if entry.is_folder]
-        paths = [
-            literal_path((self.folder / label / attempt).uri)
-            for label in labels
-            if (attempt := (self.folder / label).read_text(_COMMIT))
-        ]
-        return self.spark.read.schema("line string").text(paths, lineSep="\n")
+        """Every ``line`` of the whole log, or of the appends under the given labels."""
+        folders = [self._lines / label for label in labels] or [self._lines]
+        paths = [literal_path(folder.uri) for folder in folders if any(folder.entries())]
+        reader = self.spark.read.schema("line string")
+        return reader.text(paths, lineSep="\n", recursiveFileLookup=True)
 
     def follow(self) -> DataFrame:
         """Every ``line`` of the log as a stream."""
-        appends = f"{literal_path(self.folder.uri)}/*/*"
-        return self.spark.readStream.text(appends, lineSep="\n").toDF("line")
+        self._lines.create()
+        path = literal_path(self._lines.uri)
+        return self.spark.readStream.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")

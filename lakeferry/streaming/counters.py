@@ -6,13 +6,15 @@ These jobs keep their history in tables instead, where it costs no executor memo
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.error_records import parse_error_lines
 from lakeferry.reports.runs import IS_TRANSFER
 from lakeferry.runtime import materialize, run_together
-from lakeferry.sources.folder import Location
+from lakeferry.sources.folder import Location, literal_path
 from lakeferry.sources.table import Table
 from lakeferry.streaming.job import StreamJob
 
@@ -69,8 +71,8 @@ class ErrorWindows(StreamJob):
 class TransferTotals(StreamJob):
     """Counts outcomes and bytes per day, stage and dataset from a log that repeats events.
 
-    A batch is compared only with the ``counted`` events in its own range of ids. Ids follow
-    arrival order, so Parquet's statistics skip nearly all of the history.
+    Copies of an event share its date, so the ids that are ``counted`` are kept in a folder per
+    date, and a batch is compared only with those of its own dates.
     """
 
     def __init__(self, spark: SparkSession, location: Location):
@@ -81,7 +83,7 @@ class TransferTotals(StreamJob):
         )
         key = ["event_date", "stage", "data_type"]
         self.totals = Table(spark, self.folder / "totals", fields, key)
-        self.counted = Table(spark, self.folder / "counted", f"event_id bigint, {fields}")
+        self._counted = self.folder / "counted"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
@@ -96,19 +98,30 @@ class TransferTotals(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counted.has_batch(batch_id):
+        if self.totals.has_batch(batch_id):
             return
-        bounds = batch.selectExpr("min(event_date)", "min(event_id)", "max(event_id)")
-        first_date, *id_range = bounds.first()
-        in_range = self.counted.read().where(F.col("event_id").between(*id_range))
+        day = F.unix_date("event_date").alias("day")
+        days = [row.day for row in batch.select(day).distinct().collect()]
         # Sorted ids compress so well that their size on disk would invite a broadcast.
-        seen = in_range.selectExpr("event_id", "true AS seen").hint("merge")
+        seen = self.counted(days).where(F.col("batch") < batch_id).hint("merge")
         # Spark would move an anti-join ahead of the deduplication, and shuffle every copy.
         events = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left")
-        fresh = self.counted.stage(events.where("seen IS NULL"))
-        stored = self.totals.read().where(F.col("event_date") >= first_date)
-        self.totals.upsert(_updated(stored, fresh.rows, self.totals.key), batch_id)
-        self.counted.commit(fresh, batch_id)
+        fresh = materialize(events.where("batch IS NULL"))
+        ids = fresh.select("event_id", F.lit(batch_id).cast("long").alias("batch"), day)
+        stored = self.totals.read().where(day.isin(days))
+        # A repeated batch writes its ids again, which does no harm. It counts with its totals.
+        totals, _ = run_together(
+            self.spark,
+            lambda: self.totals.stage(_updated(stored, fresh, self.totals.key)),
+            lambda: ids.hint("rebalance", "day").write.parquet(self._counted.uri, "append", "day"),
+        )
+        self.totals.commit(totals, batch_id)
+
+    def counted(self, days: Iterable[int]) -> DataFrame:
+        """``event_id`` and ``batch`` of the events counted on the given days since 1970."""
+        folders = (self._counted / f"day={day}" for day in days)
+        paths = [literal_path(folder.uri) for folder in folders if any(folder.entries())]
+        return self.spark.read.schema("event_id bigint, batch bigint").parquet(*paths)
 
     def result(self) -> DataFrame:
         return self.totals.read()
