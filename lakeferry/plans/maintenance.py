@@ -21,10 +21,10 @@ from lakeferry.functions.paths import (
 from lakeferry.functions.storage import checksum_in, digest_in
 from lakeferry.operators.error_records import error_records
 from lakeferry.operators.files import move_files, remove_files
-from lakeferry.operators.joins import lookup
+from lakeferry.operators.joins import flag_members, lookup
 from lakeferry.operators.landing import try_urls
 from lakeferry.operators.ledgers import claimed_key, record, vanished_urls
-from lakeferry.operators.objects import delete_objects, list_objects, upload
+from lakeferry.operators.objects import copy_object, delete_objects, list_objects, upload
 from lakeferry.operators.trip_files import inspection
 from lakeferry.plans.mirror import Mirror, next_run_id
 from lakeferry.runtime import materialize, run_together, spread
@@ -33,6 +33,8 @@ from lakeferry.sources.listing import list_files
 from lakeferry.sources.origin import Origin
 from lakeferry.sources.store import ObjectStore
 
+_FINISHED_VALIDATIONS = "finished_validations"
+
 
 def invalidate_vanished(
     mirror: Mirror, partitions: DataFrame, files: DataFrame | None = None
@@ -119,9 +121,11 @@ def quarantine_corrupt_files(
     """Inspect the landed monthly files, log those that are no Parquet and move them aside.
 
     ``quarantine`` must be on the landing folder's filesystem. Each call uses a new subfolder, so
-    nothing in it is ever overwritten. Returns each ``rel_path`` with its inspection.
+    nothing in it is ever overwritten. A validation that was stopped passes its number on, and what
+    it has logged is not logged again. Returns each ``rel_path`` with its inspection.
     """
-    path, landing, label = F.col("rel_path"), mirror.landing, f"validation-{unique_name()}"
+    number = int(mirror.state.read_text(_FINISHED_VALIDATIONS) or 0) + 1
+    path, landing, label = F.col("rel_path"), mirror.landing, f"validation-{number:08d}"
     files = list_files(mirror.spark, landing).where(is_partition_path(path))
     inspected = spread(files, "rel_path").withColumn("found", inspection(landing, path))
     report = materialize(inspected.select("rel_path", "found.*"))
@@ -134,8 +138,11 @@ def quarantine_corrupt_files(
             "target_path": path,
         }
     )
-    mirror.error_log.append(corrupt, label)
-    move_files(corrupt, landing, Folder.of(quarantine or landing.sibling(".quarantine")) / label)
+    logged = error_records(mirror.error_log.lines(label)).select("url")
+    mirror.error_log.append(corrupt.join(logged, "url", "left_anti"), f"{label}/{unique_name()}")
+    aside = Folder.of(quarantine or landing.sibling(".quarantine")) / f"{label}-{unique_name()}"
+    move_files(corrupt, landing, aside)
+    mirror.state.write_atomically(_FINISHED_VALIDATIONS, [str(number).encode()])
     return report
 
 
@@ -177,6 +184,46 @@ def repair_store(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PREFI
     )
 
 
+def migrate_prefix(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Move the objects that the ledger has under other keys to those that ``prefix`` gives them.
+
+    Returns each ``rel_path``, its ``old_key`` and the ``result``: in_place, lost, damaged, conflict
+    (the target holds other bytes), failed or moved. A copy is read back and the ledger saved before
+    an old object is deleted; ``delete_result`` is null where the ledger still names that object.
+    """
+    ledger = mirror.publish_ledger
+    elsewhere = F.expr("old_key <> target")
+    findings = materialize(
+        spread(ledger.read(), "rel_path")
+        .withColumns({"old_key": claimed_key(prefix), "target": object_key(prefix)})
+        .withColumn("at_old", checksum_in(store, F.when(elsewhere, F.col("old_key"))))
+        .withColumn("at_target", checksum_in(store, F.when(elsewhere, F.col("target"))))
+        .selectExpr(
+            "*",
+            """CASE WHEN old_key = target THEN 'in_place'
+                    WHEN at_old IS NULL THEN 'lost'
+                    WHEN at_old <> lower(checksum) THEN 'damaged'
+                    WHEN at_old <> at_target THEN 'conflict'
+                    WHEN at_old = at_target THEN 'moved' END AS result""",
+        )
+    )
+    to_copy = F.expr("if(result IS NULL, old_key, NULL)")
+    results = materialize(
+        spread(findings, "rel_path")
+        .withColumn("copied", copy_object(store, to_copy, "target", "at_old"))
+        .withColumn("result", F.expr("coalesce(result, if(copied, 'moved', 'failed'))"))
+    )
+    moved = results.where("result = 'moved'")
+    record(ledger, moved.withColumn("object_key", F.col("target")))
+
+    named = ledger.read().select(claimed_key(prefix).alias("old_key"))
+    unused = flag_members(moved, "old_key", named=named).where("NOT named")
+    deletions = delete_objects(unused.selectExpr("old_key AS object_key"), store)
+    return lookup(results, deletions.withColumnRenamed("object_key", "old_key"), "old_key").select(
+        "rel_path", "old_key", "result", "delete_result"
+    )
+
+
 def purge_verified(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Delete published local files once ledger and stored object prove to match their bytes.
 

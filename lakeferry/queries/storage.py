@@ -8,8 +8,8 @@ from lakeferry.functions.paths import object_key
 from lakeferry.functions.storage import checksum_in, exists_in
 from lakeferry.operators import objects
 from lakeferry.operators.files import classify_files, digest_contents, inventory
-from lakeferry.operators.ledgers import current_rows
-from lakeferry.operators.selection import objects_by_config
+from lakeferry.operators.ledgers import claimed_key, current_rows
+from lakeferry.operators.selection import listing_prefix, objects_by_config
 from lakeferry.plans import maintenance
 from lakeferry.plans.sandbox import PUBLISH_STATE, Sandbox
 from lakeferry.queries.common import current_uploads, deliveries, read_back
@@ -33,10 +33,11 @@ def content_checksum(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def object_inventory(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """List the store once, and give each configuration the objects under its prefix."""
+    """List what any configuration's prefix covers, once, and give each its own objects."""
     box = Sandbox(spark, snapshot_dir, "store_objects")
-    listed = objects.list_objects(spark, box.store)
-    return objects_by_config(listed, box.snapshot["publish_configs"])
+    configs = box.snapshot["publish_configs"]
+    prefixes = sorted(set(map(listing_prefix, configs.collect())))
+    return objects_by_config(objects.list_objects(spark, box.store, prefixes), configs)
 
 
 def object_probe(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -75,6 +76,21 @@ def store_repair(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return read_back(repairs, "rel_path", *repairs.columns, stored_checksum=stored)
 
 
+def store_prefix_migrate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Move objects published under older prefixes to the current one: where each path ends up."""
+    box = Sandbox(spark, snapshot_dir, "publish_ledger", "store_objects", "store_faults")
+    moves = maintenance.migrate_prefix(box.mirror, box.store).drop("delete_result")
+    saved = box.mirror.publish_ledger.read().select("rel_path", claimed_key().alias("ledger_key"))
+    return read_back(
+        moves.join(saved, "rel_path"),
+        "rel_path",
+        *moves.columns,
+        "ledger_key",
+        stored_checksum=checksum_in(box.store, object_key()),
+        old_exists=exists_in(box.store, "old_key"),
+    )
+
+
 def verified_purge(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Delete the landed files whose stored copy is proven identical."""
     box = Sandbox(spark, snapshot_dir, "landing_files", "publish_ledger", "store_objects")

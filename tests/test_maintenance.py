@@ -1,4 +1,5 @@
 import json
+from unittest.mock import patch
 
 import pytest
 
@@ -88,3 +89,29 @@ def test_the_refreshed_missing_list_is_stable(spark, mirror):
         assert column(maintenance.refresh_missing_list(mirror, origin), "action") == actions
         assert column(mirror.missing_list.read(), "url") == [url(2), url(3)]
     assert read_tree(mirror.landing) == {}
+
+
+def test_a_validation_that_stops_before_its_moves_logs_each_file_once(mirror):
+    write_tree(mirror.landing, {path(1): b""})
+    with patch.object(maintenance, "move_files", side_effect=OSError), pytest.raises(OSError):
+        maintenance.quarantine_corrupt_files(mirror)
+    write_tree(mirror.landing, {path(2): b""})
+
+    maintenance.quarantine_corrupt_files(mirror)
+
+    logged = [json.loads(line)["url"] for line in column(mirror.error_log.lines(), "line")]
+    assert (sorted(logged), read_tree(mirror.landing)) == ([url(1), url(2)], {})
+
+
+@pytest.mark.parametrize("is_own_store", [True, False])
+def test_objects_move_to_a_new_prefix_once(mirror, store, tmp_path, is_own_store):
+    store = store if is_own_store else open_store(tmp_path)
+    write_tree(mirror.landing, {path(1): b"a"})
+    publish(mirror, store, prefix="old", delete_after_upload=True)
+
+    first, second = (maintenance.migrate_prefix(mirror, store).collect() for _ in range(2))
+
+    old, new = f"old/{path(1)}", f"data/{path(1)}"
+    assert first == [(path(1), old, "moved", "deleted" if is_own_store else "retained")]
+    assert second == [(path(1), new, "in_place", None)]
+    assert read_tree(store.objects) == dict.fromkeys([new] if is_own_store else [new, old], b"a")
