@@ -7,6 +7,9 @@ first value, and reads ``7`` and ``"7"`` as the same string. Two preparations cl
   exactly if it starts with the tag; any other value appears as its own, still tagged, JSON.
 * The text is wrapped in a list that ends in an untagged marker, which the text cannot imitate.
   The marker is the second item only if exactly one value precedes it.
+
+The parser's limits are lifted as far as Spark allows. Two remain, beyond which text counts as
+invalid: member names of 50,000 characters, and 1,000 levels of nesting in a value that is returned.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 _TAG = "s"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_OPTIONS = {
+_NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+_OPTIONS = _NO_LIMITS | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
@@ -62,13 +66,14 @@ def as_string(value: Column) -> Column:
 
 def pick(value: Column, names: Sequence[str]) -> Column:
     """A struct of the named members of a tagged value; null if it is no object."""
-    members = F.from_json(F.when(is_object(value), value), f"struct<{_fields(names, _TAG)}>")
+    tagged = f"struct<{_fields(names, _TAG)}>"
+    members = F.from_json(F.when(is_object(value), value), tagged, _NO_LIMITS)
     return members.cast(f"struct<{_fields(names)}>")
 
 
 def all_members(value: Column) -> Column:
     """A tagged object's members for ``posexplode``: tagged, in order, repeats included."""
-    return F.from_json(F.when(is_object(value), value), "map<string, string>")
+    return F.from_json(F.when(is_object(value), value), "map<string, string>", _NO_LIMITS)
 
 
 def _fields(names: Sequence[str], tag: str = "") -> str:

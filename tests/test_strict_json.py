@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.functions import strict_json
-from tests.helpers import table
+from lakeferry.operators.state_documents import document_entries
+from tests.helpers import as_dict, table
 
 NAMES = ("a", "b")
 SEEDS = [
@@ -61,3 +62,16 @@ def test_only_string_members_of_objects_are_given(texts):
             assert found == [value if isinstance(value, str) else None for value in values], text
         else:
             assert found is None, text
+
+
+def test_a_very_long_number_does_not_spoil_its_document(spark):
+    body = f'{{"odd": {{"checksum": {"9" * 1200}}}, "p": {{"s3_key": "k"}}}}'
+    document = table(spark, "state_documents", [(1, "/a", ".push_manifest.json", body)])
+    assert as_dict(document_entries(document), "entry_key", "object_key") == {"odd": None, "p": "k"}
+
+
+def test_a_member_that_is_not_asked_for_may_be_nested_very_deeply(spark):
+    line = f'{{"deep": {"[" * 1200}{"]" * 1200}, "a": "x"}}'
+    assert spark.range(1).select(strict_json.string_members(F.lit(line), NAMES)).first() == (
+        ["x", None],
+    )
