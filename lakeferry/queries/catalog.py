@@ -93,7 +93,9 @@ def ingest_estimate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, snapshot_dir)
     published = monthly_files(digest_contents(snapshot["store_objects"]), path_of_key())
     model = models.fit_transfer_times(models.sized_transfers(snapshot["transfer_log"]))
-    return models.estimate_requests(ingest_plan(spark, snapshot_dir), published, model)
+    requests = snapshot["ingest_requests"].select("request_id")
+    plan = ingest_plan(spark, snapshot_dir).unionByName(requests, allowMissingColumns=True)
+    return models.estimate_requests(plan, published, model)
 
 
 def change_detect(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ fetches AS (
     FROM request_catalog c JOIN outset USING (url)
     WHERE NOT known_missing AND NOT published AND (skip_reason IS NULL OR run_mode = 'full')
 )
-SELECT request_id, count(*) AS files, sum(bytes) AS expected_bytes,
+SELECT request_id, count(bytes) AS files, coalesce(sum(bytes), 0) AS expected_bytes,
        greatest(sum((SELECT intercept FROM fit) + (SELECT slope FROM fit) * bytes), 0)
            AS expected_ms
-FROM fetches GROUP BY request_id
+FROM ingest_requests LEFT JOIN fetches USING (request_id) GROUP BY request_id

@@ -99,7 +99,7 @@ def predict_transfer_times(model: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def estimate_requests(plan: DataFrame, published: DataFrame, model: DataFrame) -> DataFrame:
-    """The files, bytes and summed download time of each planned request that fetches anything.
+    """The files, bytes and summed download time of each planned request.
 
     A file is taken to have the mean ``size_bytes`` of its dataset's ``published`` files, or of
     all of them if the dataset has none yet.
@@ -107,7 +107,9 @@ def estimate_requests(plan: DataFrame, published: DataFrame, model: DataFrame) -
     sized = published.where("size_bytes > 0")
     typical = sized.groupBy("data_type").agg(F.expr("avg(size_bytes) AS size_bytes"))
     overall = sized.selectExpr("coalesce(avg(size_bytes), 0D)").scalar()
-    fetches = plan.where("decision = 'fetch'").groupBy("request_id", "data_type").count()
+    fetches = plan.groupBy("request_id", "data_type").agg(
+        F.expr("count_if(decision = 'fetch') AS count")
+    )
     totals = (
         lookup(fetches, typical, "data_type")
         .withColumn("size_bytes", F.coalesce("size_bytes", overall))
