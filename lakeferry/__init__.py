@@ -1,9 +1,11 @@
 """Mirror monthly data files from an HTTP origin into an object store, with Spark."""
 
+from lakeferry.plans.etl import run_etl
 from lakeferry.plans.ingest import ingest, ingest_partitions, ingest_until_settled
 from lakeferry.plans.mirror import Mirror, Run
 from lakeferry.plans.publish import PublishRun, publish
 from lakeferry.plans.sync import SyncRun, backfill, sync, sync_partitions, sync_revisions
+from lakeferry.plans.trip_table import TripTable
 from lakeferry.sources.origin import HttpOrigin, RecordedOrigin
 from lakeferry.sources.store import open_store
 
@@ -14,12 +16,14 @@ __all__ = [
     "RecordedOrigin",
     "Run",
     "SyncRun",
+    "TripTable",
     "backfill",
     "ingest",
     "ingest_partitions",
     "ingest_until_settled",
     "open_store",
     "publish",
+    "run_etl",
     "sync",
     "sync_partitions",
     "sync_revisions",

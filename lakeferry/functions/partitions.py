@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BASE_URL = "https://origin.example/trip-data"
 PARTITION_KEY = ["data_type", "year", "month"]
+PARTITION_FIELDS = "data_type string, year int, month int"
 
 _ENDING = r"_tripdata_[0-9]{4}-(?:0[1-9]|1[0-2])\.parquet"
 _ENDING_LENGTH = len("_tripdata_YYYY-MM.parquet")

@@ -1,108 +1,17 @@
-"""Tables that are loaded from what the mirror produces: trips, error records and uploads."""
+"""Tables that are loaded from the mirror's logs and ledgers: error records and uploads."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.partitions import DEFAULT_BASE_URL, PARTITION_KEY
-from lakeferry.functions.paths import DEFAULT_PREFIX, key_lead, path_of_key
-from lakeferry.functions.storage import Place, checksum_in
+from lakeferry.functions.partitions import DEFAULT_BASE_URL, PARTITION_FIELDS
 from lakeferry.operators.error_records import parse_error_lines
-from lakeferry.operators.files import monthly_files
 from lakeferry.operators.joins import flag_members
 from lakeferry.operators.ledgers import PUBLISH_FIELDS
-from lakeferry.operators.objects import list_objects
-from lakeferry.operators.trip_files import TRIP_FIELDS, inspection, read_trips
-from lakeferry.runtime import materialize, run_together, spread
+from lakeferry.runtime import materialize, run_together
 from lakeferry.sources.folder import Folder, Location
-from lakeferry.sources.store import ObjectStore
-from lakeferry.sources.table import Staged, Table
-
-_PARTITION_FIELDS = "data_type string, year int, month int"
-
-
-class TripTable:
-    """All trips in one schema, each under the partition of the file that it came from.
-
-    ``sources`` holds the checksum of the file behind each loaded partition, and ``quarantine``
-    the files that could not be read.
-    """
-
-    def __init__(self, spark: SparkSession, location: Location):
-        folder = Folder.of(location)
-        self.spark = spark
-        self.trips = Table(
-            spark, folder / "trips", f"{_PARTITION_FIELDS}, {TRIP_FIELDS}", PARTITION_KEY, ["year"]
-        )
-        self.sources = Table(
-            spark, folder / "sources", f"{_PARTITION_FIELDS}, checksum string", PARTITION_KEY
-        )
-        self.quarantine = Table(
-            spark,
-            folder / "quarantine",
-            f"{_PARTITION_FIELDS}, checksum string, source string, verdict string",
-            [*PARTITION_KEY, "checksum"],
-        )
-
-    def load_store(self, store: ObjectStore, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-        """``load`` the monthly files that are published under ``prefix``."""
-        objects = list_objects(self.spark, store, key_lead(prefix))
-        return self.load(monthly_files(objects, path_of_key(prefix)), store, F.col("object_key"))
-
-    def load(self, files: DataFrame, place: Place, source: Column) -> DataFrame:
-        """Bring each partition in ``files`` in line with the file at its ``source`` in ``place``.
-
-        Returns each partition's ``action``: inserted, replaced, kept (same bytes) or rejected
-        (unreadable; earlier trips stay). Only new and changed files are decoded, and all of
-        their partitions switch in one commit.
-        """
-        plan, staged = self._stage(self._inspect(files, place, source), place)
-        accepted = plan.where("verdict = 'ok'")
-        sources, *_ = run_together(
-            self.spark,
-            lambda: self.sources.stage(accepted),
-            lambda: self.trips.commit(staged, keys=accepted),
-            lambda: self.quarantine.upsert(plan.where("verdict <> 'ok'")),
-        )
-        # Committed last: if the job dies before this, the next one loads the same files again.
-        self.sources.commit(sources)
-        return plan.selectExpr(
-            *PARTITION_KEY,
-            """CASE WHEN verdict IS NULL THEN 'kept'
-                    WHEN verdict <> 'ok' THEN 'rejected'
-                    WHEN loaded_checksum IS NULL THEN 'inserted'
-                    ELSE 'replaced' END AS action""",
-        )
-
-    def _inspect(self, files: DataFrame, place: Place, source: Column) -> DataFrame:
-        """Hash and inspect every file. Those that are loaded already get no verdict."""
-        loaded = self.sources.read().withColumnRenamed("checksum", "loaded_checksum")
-        offered = files.select(*PARTITION_KEY, source.alias("source"))
-        probes = {"checksum": checksum_in(place, "source"), "found": inspection(place, "source")}
-        return materialize(
-            spread(offered.join(loaded, PARTITION_KEY, "left"), "source")
-            .withColumns(probes)
-            .withColumn("found", F.expr("if(checksum = loaded_checksum, NULL, found)"))
-            .selectExpr("* EXCEPT (found)", "found.*")
-        )
-
-    def _stage(self, plan: DataFrame, place: Place) -> tuple[DataFrame, Staged]:
-        """Write the trips of the sound files. Any that falls short gets the verdict bad_pages.
-
-        Damage behind a sound footer is rare, so it is found by counting afterwards rather than
-        by decoding everything twice.
-        """
-        sound = plan.where("verdict = 'ok'")
-        staged = self.trips.stage(read_trips(sound, place))
-        if staged.rows.count() == sound.selectExpr("coalesce(sum(trips), 0)").first()[0]:
-            return plan, staged
-
-        counted = plan.join(staged.rows.groupBy(*PARTITION_KEY).count(), PARTITION_KEY, "left")
-        verdict = F.expr("if(trips <> coalesce(count, 0), 'bad_pages', verdict)")
-        plan = materialize(counted.withColumn("verdict", verdict))
-        damaged = plan.where("verdict = 'bad_pages'")
-        return plan, self.trips.stage(staged.rows.join(damaged, PARTITION_KEY, "left_anti"))
+from lakeferry.sources.table import Table
 
 
 class ErrorTable:
@@ -115,7 +24,7 @@ class ErrorTable:
             spark,
             folder / "records",
             "line_id bigint, logged_at timestamp_ntz, error_type string, url string,"
-            f" detail string, {_PARTITION_FIELDS}",
+            f" detail string, {PARTITION_FIELDS}",
         )
         self.quarantine = Table(
             spark, folder / "quarantine", "line_id bigint, problem string, line string"

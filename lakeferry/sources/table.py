@@ -59,14 +59,12 @@ class Table:
         location: Location,
         schema: str,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         merge_every: int = MERGE_EVERY,
     ):
         self.spark = spark
         self.folder = Folder.of(location)
         self.schema = schema
         self.key = list(key)
-        self.partition_by = list(partition_by)
         self.merge_every = merge_every
 
     @property
@@ -115,17 +113,10 @@ class Table:
         name = self._write(rows)
         return Staged(name, self._resolve([_Segment(name)]))
 
-    def commit(
-        self, staged: Staged, batch: int | None = None, keys: DataFrame | None = None
-    ) -> None:
-        """Add staged rows in place of the stored ones with ``keys``, by default their own."""
-        if self.has_batch(batch):
-            return
-        replaces = _ROWS if self.key else None
-        if keys is not None:
-            self._write_keys(keys, staged.name)
-            replaces = _KEYS
-        self._add(_Segment(staged.name, replaces), batch)
+    def commit(self, staged: Staged, batch: int | None = None) -> None:
+        """Add staged rows in place of the stored ones that have their keys."""
+        if not self.has_batch(batch):
+            self._add(_Segment(staged.name, _ROWS if self.key else None), batch)
 
     def compact(self) -> None:
         """Rewrite the table as one segment, which is read without a join."""
@@ -169,7 +160,7 @@ class Table:
     def _write(self, rows: DataFrame, name: str | None = None) -> str:
         name = name or self._next_name()
         conformed = rows.selectExpr(*self.columns).to(self._row_type)
-        conformed.write.parquet(self._uri(_ROWS, name), partitionBy=self.partition_by or None)
+        conformed.write.parquet(self._uri(_ROWS, name))
         return name
 
     def _write_keys(self, keys: DataFrame, name: str) -> None:

@@ -15,18 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from lakeferry.functions.failures import NETWORK_ERRORS
 from lakeferry.queries import equivalent_sql
 from lakeferry.queries.common import CUTOFF
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, sha256
 
 TRIP = ("pickup_at", "dropoff_at", "pickup_zone", "distance", "fare", "surcharge")
 RULES = (
-    "missing_time",
+    "missing_pickup",
     "outside_month",
     "ends_before_start",
-    "longer_than_a_day",
-    "negative_distance",
-    "negative_charge",
+    "amount_not_finite",
+    "negative_amount",
 )
 
 
@@ -142,21 +142,8 @@ def transfer_time_model(rows, db):
 
 
 def trip_file_validate(rows, db):
-    def inspect(content):
-        if not content:
-            return "empty", None, None
-        if not content.startswith(b"PAR1"):
-            return "not_parquet", None, None
-        if len(content) < 12 or not content.endswith(b"PAR1"):
-            return "truncated", None, None
-        try:
-            metadata = pq.read_metadata(io.BytesIO(content))
-        except (pa.ArrowException, OSError):
-            return "bad_footer", None, None
-        return "ok", metadata.num_rows, ",".join(metadata.schema.to_arrow_schema().names)
-
     files = db.execute("FROM landing_files").fetchall()
-    assert_same_rows(rows, [(name, *inspect(body)) for name, body in files if _partition(name)])
+    assert_same_rows(rows, [(name, *_inspect(body)) for name, body in files if _partition(name)])
 
 
 def trip_table_load(rows, db):
@@ -170,13 +157,7 @@ def trip_table_load(rows, db):
 
 
 def trip_table_refresh(rows, db):
-    published, arrivals = _published(db), {}
-    newest = "DISTINCT ON (url) * FROM origin_responses WHERE from_run <= 1 ORDER BY from_run DESC"
-    for answer in _rows(db, f"SELECT {newest}"):
-        filename = answer["url"].removeprefix("https://origin.example/trip-data/")
-        key = _partition(f"{filename[:-25]}/{filename}")
-        if key and answer["error_class"] is None and not 400 <= (answer["http_status"] or 0) < 600:
-            arrivals[key] = answer["content"] or b""
+    published, arrivals = _published(db), _arrivals(db)
 
     def refresh(key):
         old, new = _trips(published.get(key, b"")), _trips(arrivals.get(key, b""))
@@ -206,38 +187,75 @@ def trip_revision_diff(rows, db):
 
 
 def trip_rows_clean(rows, db):
-    assert_same_rows(rows, _cleaned(_landed(db)))
+    expected = []
+    for key, body in _landed(db).items():
+        if (verdict := _verdict(body)) != "ok":
+            expected.append((*key, *[None] * len(TRIP), 0, None, None, verdict))
+        for trip, copies in _cleaned(key, body).items():
+            expected.append((*key, *trip, copies, *_duration_and_charge(trip), verdict))
+    assert_same_rows(rows, expected)
 
 
 def trip_quality_report(rows, db):
-    def account(key, trips):
-        broken = Counter(_broken_rule(key, trip) for trip in trips)
-        clean = len({trip for trip in trips if not _broken_rule(key, trip)})
-        return *key, len(trips), clean, broken[None] - clean, *(broken[rule] for rule in RULES)
+    def account(key, body):
+        broken = Counter(_broken_rule(key, trip) for trip in _trips(body) or ())
+        verdict, clean = _verdict(body), len(_cleaned(key, body))
+        counts = broken.total(), clean, broken[None] - clean, *(broken[rule] for rule in RULES)
+        return *key, verdict, verdict == "ok", *counts
 
-    files = {key: _normalised(body) for key, body in _landed(db).items()}
-    assert_same_rows(rows, [account(key, trips) for key, trips in files.items() if trips])
+    assert_same_rows(rows, [account(key, body) for key, body in _landed(db).items()])
 
 
 def trip_dashboard_aggregates(rows, db):
-    groups = defaultdict(list)
-    for trip in _cleaned(_published(db)):
-        name, year, month, start, _, zone, distance, *_, seconds, charge = trip
-        for view in (
+    groups, unreadable = defaultdict(list), Counter()
+    for key, body in _published(db).items():
+        of_file = [
             ("overall", None, None, None, None, None, None),
-            ("dataset", name, None, None, None, None, None),
-            ("month", name, year, month, None, None, None),
-            ("zone", name, None, None, zone, None, None),
-            ("hour_of_week", None, None, None, None, start.isoweekday(), start.hour),
-        ):
-            groups[view].append((charge, distance, seconds / 60, start))
+            ("dataset", key[0], None, None, None, None, None),
+            ("month", *key, None, None, None),
+        ]
+        unreadable.update(dict.fromkeys(of_file, int(_verdict(body) != "ok")))
+        for trip in _trips(body) or ():
+            start, _, zone, *_ = trip
+            time = (start.isoweekday(), start.hour) if start else (None, None)
+            by_zone = ("zone", key[0], None, None, zone, None, None)
+            for view in (*of_file, by_zone, ("hour_of_week", None, None, None, None, *time)):
+                groups[view].append((key, trip))
+
+    def measures(raw):
+        sound = [(key, trip) for key, trip in raw if not _broken_rule(key, trip)]
+        clean = [(*_duration_and_charge(trip), trip[3], trip[0]) for _, trip in set(sound)]
+        seconds, charge, distance = (
+            fmean(values) if (values := _known(clean, index)) else None for index in range(3)
+        )
+        revenue, starts = _total(clean, 1), _known(clean, 3) or [None]
+        return (
+            *(len(raw), len(raw) - len(sound), len(sound) - len(clean), len(clean)),
+            *(len(_known(clean, 1)), revenue and round(revenue, 2)),
+            *(charge, distance, seconds and seconds / 60, min(starts), max(starts)),
+        )
+
+    views = {*groups, *unreadable}
+    assert_same_rows(rows, [(*v, unreadable.get(v), *measures(groups[v])) for v in views])
+
 
-    def measures(trips):
-        means = (fmean(values) if (values := _known(trips, index)) else None for index in range(3))
-        starts = _known(trips, 3)
-        return len(trips), len(_known(trips, 0)), _total(trips, 0), *means, min(starts), max(starts)
+def trip_etl_run(rows, db):
+    refused = {row["object_key"] for row in _rows(db, "FROM store_faults WHERE refused = 'put'")}
+    answers = _first_answers(db)
 
-    assert_same_rows(rows, [(*view, *measures(trips)) for view, trips in groups.items()])
+    def follow(partition):
+        key = partition["data_type"], partition["year"], partition["month"]
+        failure, content = answers.get(partition["url"], ("missing_file", None))
+        if failure or f"data/{partition['rel_path']}" in refused:
+            return *key, failure or "upload_failed", None, None, 0, None
+        checksum, clean = sha256(content), list(_cleaned(key, content))
+        if _verdict(content) != "ok":
+            return *key, "corrupt_file", checksum, None, 0, None
+        if f"clean/{partition['rel_path']}" in refused:
+            return *key, "upload_failed", checksum, None, 0, None
+        return *key, "loaded", checksum, len(clean), len(clean), _total(clean, 4)
+
+    assert_same_rows(rows, map(follow, _rows(db, equivalent_sql("partition_locate"))))
 
 
 def _rows(db, sql):
@@ -276,6 +294,48 @@ def _published(db):
     return {key: body for name, body, _ in objects if (key := _partition(name, "data/"))}
 
 
+def _first_answers(db):
+    """The error type, if any, and the content of each url's answer in the first run."""
+
+    def failure(http_status, error_class, **_):
+        if 400 <= (http_status or 0) < 600:
+            return "missing_file" if http_status == 404 else "http_error"
+        if error_class is not None:
+            return "network_error" if error_class in NETWORK_ERRORS else "unknown"
+        return None
+
+    answers = _rows(db, "FROM origin_responses WHERE from_run <= 1 ORDER BY from_run")
+    return {answer["url"]: (failure(**answer), answer["content"] or b"") for answer in answers}
+
+
+def _arrivals(db):
+    arrivals = {}
+    for url, (failure, content) in _first_answers(db).items():
+        filename = url.removeprefix("https://origin.example/trip-data/")
+        if not failure and (key := _partition(f"{filename[:-25]}/{filename}")):
+            arrivals[key] = content
+    return arrivals
+
+
+def _inspect(content):
+    if not content:
+        return "empty", None, None
+    if not content.startswith(b"PAR1"):
+        return "not_parquet", None, None
+    if len(content) < 12 or not content.endswith(b"PAR1"):
+        return "truncated", None, None
+    try:
+        metadata = pq.read_metadata(io.BytesIO(content))
+    except (pa.ArrowException, OSError):
+        return "bad_footer", None, None
+    return "ok", metadata.num_rows, ",".join(metadata.schema.to_arrow_schema().names)
+
+
+def _verdict(content):
+    verdict = _inspect(content)[0]
+    return "bad_pages" if verdict == "ok" and _trips(content) is None else verdict
+
+
 def _trips(content):
     try:
         parquet = pq.ParquetFile(io.BytesIO(content))
@@ -294,37 +354,30 @@ def _total(trips, index):
     return math.fsum(values) if (values := _known(trips, index)) else None
 
 
-def _normalised(content):
-    def amount(value, digits=None):
-        if value is None or not math.isfinite(value):
-            return None
-        return (round(value, digits) if digits else value) + 0.0
-
-    def normalise(start, end, zone, distance, fare, surcharge):
-        zone = zone if zone and zone > 0 else None
-        return start, end, zone, amount(distance), amount(fare, 2), amount(surcharge, 2)
-
-    return [normalise(*trip) for trip in _trips(content) or ()]
-
-
 def _broken_rule(key, trip):
-    start, end, _, distance, fare, surcharge = trip
-    if start is None or end is None:
-        return "missing_time"
+    start, end, _, *amounts = trip
+    if start is None:
+        return "missing_pickup"
+    amounts = [amount for amount in amounts if amount is not None]
     broken = (
         (start.year, start.month) != key[1:],
-        end < start,
-        end - start > timedelta(days=1),
-        (distance or 0) < 0,
-        min(fare or 0, surcharge or 0) < 0,
+        end is not None and end < start,
+        not all(map(math.isfinite, amounts)),
+        any(amount < 0 for amount in amounts),
     )
     return next((rule for rule, applies in zip(RULES[1:], broken) if applies), None)
 
 
-def _cleaned(files):
-    for key, body in files.items():
-        for trip, copies in Counter(_normalised(body)).items():
-            if not _broken_rule(key, trip):
-                start, end, _, _, fare, surcharge = trip
-                charge = None if fare is None else round(fare + (surcharge or 0), 2)
-                yield *key, *trip, copies, int((end - start).total_seconds()), charge
+def _cleaned(key, content):
+    """The copies of each sound trip. Adding 0.0 turns a negative zero into the plain one."""
+    return Counter(
+        tuple(value + 0.0 if isinstance(value, float) else value for value in trip)
+        for trip in _trips(content) or ()
+        if not _broken_rule(key, trip)
+    )
+
+
+def _duration_and_charge(trip):
+    start, end, _, _, fare, surcharge = trip
+    charge = None if fare is None else fare + (surcharge or 0)
+    return end and int((end - start).total_seconds()), charge
