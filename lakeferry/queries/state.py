@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.partitions import PARTITION_KEY
-from lakeferry.functions.storage import text_in
+from lakeferry.functions.storage import checksum_in, text_in
 from lakeferry.functions.times import moment
 from lakeferry.operators import ledgers
 from lakeferry.operators.joins import flag_members
 from lakeferry.operators.state_documents import validate_documents
+from lakeferry.plans.ingest import ingest_partitions
 from lakeferry.plans.loads import ErrorTable, UploadTable
 from lakeferry.plans.maintenance import invalidate_vanished, refresh_missing_list
-from lakeferry.plans.migration import ImportedLedgers, export_manifests
+from lakeferry.plans.migration import ImportedLedgers, export_manifests, find_manifests
+from lakeferry.plans.mirror import Mirror
 from lakeferry.plans.sandbox import Sandbox
 from lakeferry.queries.common import CUTOFF, current_uploads, read_back, requested
 from lakeferry.runtime import scratch_folder, union_all
@@ -86,6 +88,19 @@ def manifest_export(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return read_back(written, "folder", "folder", "entries", body=body)
 
 
+def manifest_handover(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Export the manifests into a new landing folder, whose first ingest then finds them itself."""
+    box = Sandbox(spark, snapshot_dir)
+    export_manifests(current_uploads(box.snapshot), box.landing)
+    run = ingest_partitions(Mirror(spark, box.landing), box.origin, box.partitions)
+    entries = find_manifests(box.landing, run.outcomes).selectExpr(
+        "rel_path", "object_key AS manifest_key", "checksum AS manifest_checksum"
+    )
+    reasons = run.outcomes.select("rel_path", "reason").join(entries, "rel_path", "left")
+    checksum = checksum_in(box.landing, "rel_path")
+    return read_back(reasons, "rel_path", *reasons.columns, checksum=checksum)
+
+
 def error_log_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Load the raw error log into a typed table and a quarantine: one row per line from either."""
     table = ErrorTable(spark, scratch_folder(spark, "errors"))
