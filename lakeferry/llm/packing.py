@@ -99,14 +99,15 @@ def pack_examples(
     ``length`` within the ``example_tokens``, ``loss_tokens``, ``sequence_id`` and ``offset`` there,
     ``token_ids`` as little-endian 32-bit numbers and ``loss_mask`` with one byte per token.
 
-    Every row is packed, also if it repeats or its id is null. Null texts are empty, null flags are
-    false, and an example without texts has no piece. Ties go to the smaller id. An empty table
+    Every row is packed, also if it repeats or its id is null. Null texts are empty, missing flags
+    are false, and an example without texts has no piece. Ties go to the smaller id. An empty table
     gives no rows, and other columns are ignored. Sequence ids are unique but not consecutive.
     """
     if min(limits) < 1:
         raise ValueError("All limits must be positive")
     size = F.expr("aggregate(texts, 0L, (size, text) -> size + nvl(octet_length(text), 0) + 1)")
-    rows = examples.select(F.col("id").cast("long"), "texts", "bears_loss", size.alias("size"))
+    flags = F.transform("texts", lambda _, nth: F.get("bears_loss", nth)).alias("bears_loss")
+    rows = examples.select(F.col("id").cast("long"), "texts", flags, size.alias("size"))
     pools = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / _POOL_BYTES)
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(pools / _POOLS_PER_TASK), min(pools, cores))

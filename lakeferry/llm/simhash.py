@@ -81,7 +81,7 @@ def near_duplicates(
         docs.select("doc_id", row_key().alias("key"), simhash(shingle_words).alias("fingerprint"))
     )
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(_links(distinct, max_distance, max_bucket))
+    roots = connected_components(near_links(distinct, max_distance, max_bucket))
     rooted = materialize(
         distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
             "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
@@ -126,7 +126,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 
 
-def _links(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Links that connect distinct fingerprints exactly as all pairs within the radius would."""
     crowded, masks, buckets = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
