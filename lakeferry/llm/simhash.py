@@ -137,6 +137,9 @@ def near_links(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFra
         entries = crowded.join(F.broadcast(family), "mask").selectExpr(
             "fingerprint", "cover AS mask", "fingerprint & cover AS bucket"
         )
+        if buckets:
+            # Different masks can have a finer one in common, whose members would count repeatedly.
+            entries = entries.distinct()
         sizes = entries.groupBy("mask", "bucket").count().where("count > 1")
         shared = materialize(lookup(entries, sizes, "mask", "bucket").where("count > 1"))
         buckets.append(shared.where(F.col("count") <= max_bucket))
