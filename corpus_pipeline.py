@@ -20,7 +20,7 @@ from lakeferry.runtime import materialize
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects. Without a bad example in ``labels``, all stay."""
+    """Drop what the co-trained classifier rejects. Without a label for bad, all stay."""
     model = co_train(docs, recipe.read_table(spark, sf_dir, "labels"))
     return model.keep(docs, recipe.MIN_QUALITY)
 
@@ -31,7 +31,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates and repeated rows: that with the smallest id."""
+    """Keep one row of each group of near duplicates and repeated rows: the smallest id."""
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written as Parquet to shared storage and read again."""
+    """Apply all stages to ``documents``, each written to shared storage and read again."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
