@@ -34,8 +34,8 @@ def list_objects(
     A prefix is plain text, not a folder. Only the parts of the store that can match are listed.
 
     Arrow fetches all keys directly under one slash of a bucket in one call. Where those are many
-    millions, pass the service's ``inventory`` report as a table with an ``object_key``. Its keys are
-    then checked against the store on all executors, in place of a listing.
+    millions, pass the service's ``inventory`` report as a table with an ``object_key``. Its keys
+    are then checked against the store on all executors, in place of a listing.
     """
     prefixes = [prefix] if isinstance(prefix, str) else prefix
     if inventory is None:

@@ -55,11 +55,12 @@ def run_etl(
     if key_lead(prefix) == key_lead(clean_prefix):
         raise ValueError("Cleaned copies need a prefix of their own")
     store = open_store(destination)
-    asked = sync_partitions(mirror, origin, store, partitions, prefix).ingested.outcomes
+    ingested, _ = sync_partitions(mirror, origin, store, partitions, prefix)
+    tried = ingested.outcomes.select(*PARTITION_KEY, "rel_path", "status", "reason")
     raw = mirror.publish_ledger.read().select(
         "rel_path", claimed_key(prefix).alias("source"), F.col("checksum").alias("raw_checksum")
     )
-    asked = asked.select(*PARTITION_KEY, "rel_path", "status", "reason").join(raw, "rel_path", "left")
+    asked = tried.join(raw, "rel_path", "left")
 
     copies = CleanCopies(mirror)
     copies.refresh(asked.where("source IS NOT NULL"), store, clean_prefix)
@@ -99,7 +100,7 @@ class CleanCopies:
         )
 
     def refresh(self, raw: DataFrame, store: ObjectStore, prefix: str = CLEAN_PREFIX) -> None:
-        """Clean each partition's object at ``source``, unless its ``raw_checksum`` is dealt with."""
+        """Clean each partition's object at ``source``, unless its ``raw_checksum`` is done."""
         settled = self.files.read().where("checksum IS NOT NULL OR verdict NOT IN ('ok', 'absent')")
         version = F.struct(*PARTITION_KEY, "raw_checksum").alias("version")
         due = raw.select("*", version).join(settled.select(version), "version", "left_anti")
