@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
-from array import array
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakeferry.llm.arrays import bounds_of, bytes_of
+from lakeferry.llm.arrays import binaries_of, bounds_of, bytes_of
 from lakeferry.llm.texts import Words
 
-_MAX_KNOWN_WORDS = 1 << 20
-_MAX_KNOWN_CHARS = 32
+_MAX_KNOWN_BYTES = 64 << 20
+
+# New words are encoded many to a text, each followed by a rare word that marks its end.
+_WORDS_PER_TEXT = 64
+_SEPARATOR = "~"
 
 # A tokenizer that encodes this like its single words takes no notice of what is between words.
 _PROBE = " It's  one\tline,\r\nand 2 more\x0b(or\x0cso) \n"
@@ -28,39 +32,49 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._by_word = b"".join(self._ids(_PROBE.split())) == self._ids([_PROBE])[0]
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self._separator, _ = self._encode_each([_SEPARATOR])
+        whole, by_word = self._encode_each([_PROBE])[0], self._encode_each(_PROBE.split())[0]
+        self._works_by_word = len(self._separator) == 1 and np.array_equal(whole, by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their bounds."""
-        if self._by_word:
-            words = Words.of(texts)
-            numbered = words.values.dictionary_encode()
-            distinct = self._word_ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-            data, bounds = bytes_of(pa.array(distinct, pa.large_binary()).take(numbered.indices))
-            bounds = bounds[bounds_of(words.counts)]
-        else:
-            data, bounds = bytes_of(pa.array(self._ids(texts.to_pylist()), pa.large_binary()))
-        return data.view(np.uint32), bounds // 4
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _MAX_KNOWN_WORDS:
+        if not self._works_by_word:
+            ids, lengths = self._encode_each(texts.to_pylist())
+            return ids, bounds_of(lengths)
+        words = Words.of(texts)
+        numbered = words.values.cast(pa.string()).dictionary_encode()
+        data, bounds = bytes_of(self._ids_of(numbered.dictionary).take(numbered.indices))
+        return data.view(np.uint32), bounds[bounds_of(words.counts)] // 4
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which are learnt if they are new."""
+        while self._known.nbytes > _MAX_KNOWN_BYTES:
             # Frequent words are among the first to be met, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), _MAX_KNOWN_WORDS // 2))
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._ids([words[place] for place in new])):
-            found[place] = ids
-            if len(words[place]) <= _MAX_KNOWN_CHARS:
-                self._known[words[place]] = ids
-        return found
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in batched(texts, 1024)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(new := words.filter(rows < 0)):
+            rows[rows < 0] = len(self._known) + np.arange(len(new))
+            groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_TEXT)
+            ids, lengths = map(np.concatenate, zip(*map(self._encode_words, groups)))
+            learnt = pa.table({"word": new, "ids": binaries_of(ids, bounds_of(lengths))})
+            self._known = pa.concat_tables([self._known, learnt])
+        return self._known["ids"].take(rows).combine_chunks()
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*words, ""])])
+        is_end = ids == self._separator
+        if np.count_nonzero(is_end) != len(words):
+            return self._encode_each(words)
+        return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of the texts laid end to end, and their lengths."""
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return ids, np.fromiter(map(len, encodings), np.int64)
 
 
 @lru_cache(maxsize=1)
