@@ -28,6 +28,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def filter_by_keys(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
+    """Keep or drop the rows whose ``row_key`` is among the distinct ``keys``."""
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    listed = broadcast_if_small(keys.select("key"))
+    return rows.join(listed, "key", "left_semi" if keep else "left_anti").select("row.*")
+
+
 def known_labels(labels: DataFrame, name: str) -> DataFrame:
     """``doc_id`` and ``label`` of the ids whose column ``name`` is 0 or 1 without contradiction."""
     return broadcast_if_small(

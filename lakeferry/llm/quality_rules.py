@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import binaries_of, byte_lengths, bytes_of
-from lakeferry.llm.frames import broadcast_if_small, row_key
+from lakeferry.llm.frames import filter_by_keys, row_key
 from lakeferry.llm.texts import Words, from_texts
 from lakeferry.runtime import materialize
 
@@ -119,9 +119,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
 
 def keep_passing(docs: DataFrame, ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The rows of ``docs``, unchanged, without those that the policy rejects in their ledger."""
-    rejected = broadcast_if_small(ledger.where(~policy.keeps()).select("key").distinct())
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(rejected, "key", "left_anti").select("row.*")
+    return filter_by_keys(docs, ledger.where(~policy.keeps()).select("key").distinct(), keep=False)
 
 
 def ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

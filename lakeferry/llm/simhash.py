@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from lakeferry.llm.arrays import bounds_of, bytes_of, expand, slices_of
 from lakeferry.llm.components import LINKS, connected_components, stars
-from lakeferry.llm.frames import map_batches, row_key
+from lakeferry.llm.frames import filter_by_keys, map_batches, row_key
 from lakeferry.llm.texts import Words, from_texts
 from lakeferry.operators.joins import lookup
 from lakeferry.runtime import materialize, union_all
@@ -95,14 +95,23 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Exactly one unchanged row of each component: that with the smallest id, null ids last."""
-    rank = F.struct(F.isnull("doc_id"), "key")
-    keepers = (
-        near_duplicates(docs, shingle_words, max_distance)
-        .groupBy("root")
-        .agg(F.min_by("key", rank).alias("key"))
+    members = materialize(
+        near_duplicates(docs, shingle_words, max_distance).groupBy("root", "key").count()
     )
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(keepers.select("key"), "key").select("row.*")
+    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("first")
+    members = lookup(members, members.groupBy("root").agg(first), "root")
+    kept = filter_by_keys(docs, members.where("key <> first OR count > 1"), keep=False)
+    repeated = members.where("key = first AND count > 1")
+    if repeated.isEmpty():
+        return kept
+    # Rows that agree in id and text can be told apart only by their other columns.
+    once = (
+        filter_by_keys(docs, repeated, keep=True)
+        .select(row_key().alias("key"), F.struct("*").alias("row"))
+        .groupBy("key")
+        .agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    )
+    return kept.union(once.select("row.*"))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
