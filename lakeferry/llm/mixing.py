@@ -19,7 +19,7 @@ def word_sizes(docs: DataFrame) -> DataFrame:
 
 
 def cycle_weights(rows: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the pattern, repeated over the sources by code point, null last."""
+    """``source`` and ``weight``: the pattern repeats over the sources by code point, null last."""
     place = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
     sources = rows.select("source").distinct().withColumns({"corpus": F.lit(0), "place": place})
     ranked = OrderedGroups.of(materialize(sources), ["corpus"], ["place"]).with_running_count("nth")

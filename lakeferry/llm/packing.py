@@ -1,9 +1,9 @@
 """Packing examples into training sequences as vector bin packing (Panigrahy et al., 2011).
 
 A sequence has three limits at once: tokens, segments and tokens that bear loss. It is filled by the
-dot-product heuristic: of the pieces that still fit, the next is the one whose demand has the largest
-dot product with the room that is left, both as shares of the limits. A sequence that is running out
-of one resource so attracts pieces that need little of it.
+dot-product heuristic: of the pieces that still fit, the next is the one whose demand has the
+largest dot product with the room that is left, both as shares of the limits. A sequence that is
+running out of one resource so attracts pieces that need little of it.
 
 Examples are dealt out evenly, whatever their ids. Each task tokenizes and packs a few megabytes of
 them at a time, so the texts are shuffled once and the tokens not at all.

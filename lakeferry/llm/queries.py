@@ -86,7 +86,7 @@ def simhash_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def hamming_neighbors(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """For every hundredth embedding, the ten of all embeddings whose signs are most like its own."""
+    """For every hundredth embedding, the ten of all whose signs are most like its own."""
     codes = read_table(spark, corpus_dir, "embeddings").select(
         F.col("vec_id").alias("id"), sign_code("embedding").alias("code")
     )

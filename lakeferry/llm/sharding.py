@@ -53,7 +53,7 @@ def assign_shards(
     Rows with one key each get a slot of their own and overflow into further shards like all rows.
     An empty table gives no rows. Columns named ``shard`` or ``slot`` are replaced.
 
-    What is collected and broadcast has a row per point, shard and task, however many rows there are.
+    What is collected and broadcast has a row per point, shard and task, at any size.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
@@ -78,7 +78,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new Parquet folder per shard. Its files, in the order of their names, hold its slots."""
+    """Write a new Parquet folder per shard. Its files hold its slots in order of name."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 

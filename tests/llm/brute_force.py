@@ -118,7 +118,7 @@ def rule_measurements(text):
 
 
 def archived_pages(pages):
-    """For ``{page_id: html}``: id, payload size and digest, record type and the page referred to."""
+    """For ``{page_id: html}``: id, payload size and digest, record type and page referred to."""
     first, rows = {}, []
     for page_id, html in sorted(pages.items()):
         payload = (html or "").encode()

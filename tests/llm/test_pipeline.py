@@ -11,7 +11,7 @@ from tests.llm.corpus import odd_tables, prose, with_clashing_columns, write_cor
 
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
-    """The input and each stage's output, on odd, repeated and unnumbered rows with extra columns."""
+    """The input and each stage's output, on odd and repeated rows with extra columns."""
     tables = odd_tables()
     tables["documents"] += [*tables["documents"][30:40], (None, prose(999, 99), None, None, None)]
     corpus = write_corpus(tmp_path_factory.mktemp("corpus"), tables)

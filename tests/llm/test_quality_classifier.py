@@ -12,7 +12,7 @@ def labels_of(spark, qualities):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    """Good pages, and junk from one source. Only junk with symbols is labelled, none that shouts."""
+    """Good pages, and junk from one source. No junk that shouts is labelled."""
     rows = [(nth, prose(nth, 80), "en", "library", None) for nth in range(300)]
     rows += [(nth, junk(nth, 80), "en", "spam", None) for nth in range(300, 500)]
     known = [*((nth, 1) for nth in range(60)), *((nth, 0) for nth in range(301, 381, 2))]

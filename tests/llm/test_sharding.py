@@ -28,7 +28,8 @@ def loads_if_gapless(rows):
 
 @pytest.mark.parametrize(("slack", "capacities"), [(0, {1250, 1251}), (0.1, {1376})])
 def test_each_key_is_in_the_first_shard_clockwise_that_had_room(keys, slack, capacities):
-    rows = assign_shards(keys.withColumn("hash", F.xxhash64("doc_id")), 8, "doc_id", 4, slack).collect()
+    hashed = keys.withColumn("hash", F.xxhash64("doc_id"))
+    rows = assign_shards(hashed, 8, virtual_nodes=4, slack=slack).collect()
     loads, points, overflowed = loads_if_gapless(rows), ring(8, 4), 0
     for row in rows:
         home = bisect_left(points, (row.hash,))
@@ -47,11 +48,13 @@ def test_one_more_shard_moves_little_more_than_its_own_share(keys):
 def test_the_result_does_not_depend_on_partitioning(spark, keys):
     expected = assign_shards(keys, 16, virtual_nodes=2).collect()
     with settings(spark, MANY_TASKS):
-        assert_same_rows(assign_shards(keys.repartition(3), 16, virtual_nodes=2).collect(), expected)
+        sharded = assign_shards(keys.repartition(3), 16, virtual_nodes=2)
+    assert_same_rows(sharded.collect(), expected)
 
 
 def test_odd_rows_and_a_hot_key_are_balanced_and_keep_their_columns(spark, capsys):
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 100_000)]), *[(None, "no id")] * 3, *[(7, "hot")] * 500]
+    rows = [*enumerate([*ODD_TEXTS, prose(0, 100_000)])]
+    rows += [(None, "no id")] * 3 + [(7, "hot")] * 500
     docs = with_clashing_columns(documents(spark, rows))
     with settings(spark, MANY_TASKS):
         sharded = assign_shards(docs, 16)

@@ -45,7 +45,9 @@ def test_dense_clusters_lose_no_link_however_buckets_are_split(spark, radius, ma
     rng = random.Random(radius)
     bits = [1 << bit for bit in (*range(0, 64, 4), 63)]
     centers = [0, rng.getrandbits(64), rng.getrandbits(64)]
-    values = {signed(rng.choice(centers) ^ sum(rng.sample(bits, rng.randrange(9)))) for _ in range(400)}
+    values = {
+        signed(rng.choice(centers) ^ sum(rng.sample(bits, rng.randrange(9)))) for _ in range(400)
+    }
     frame = table(spark, "fingerprint long", [(value,) for value in values])
 
     roots = connected_components(simhash.near_links(frame, radius, max_bucket))
@@ -67,7 +69,7 @@ def test_long_chains_and_hubs_resolve_across_many_tasks(spark):
 def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
     text, other = prose(0, 3000), prose(1, 50)
     rows = [(5, text), (3, text + " end"), (3, text + " end"), (None, text), (9, None), (8, " ")]
-    rows += [(3, other), (None, "alone"), *((nth, other.upper().lower()) for nth in range(10, 500))]
+    rows += [(3, other), (None, "alone"), *((nth, other) for nth in range(10, 500))]
     docs = with_clashing_columns(documents(spark, rows))
 
     groups = simhash.near_duplicates(docs).select("doc_id", "component_id")

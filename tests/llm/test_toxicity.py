@@ -92,7 +92,9 @@ def test_held_out_labels_have_no_influence(spark, tmp_path_factory):
     tables = odd_tables()
     scores = queries.toxicity_scores(spark, write_corpus(tmp_path_factory.mktemp("true"), tables))
     held_out = set(column(scores.where("held_out"), "doc_id"))
-    tables["labels"] = [(i, good, good if i in held_out else bad) for i, good, bad in tables["labels"]]
+    tables["labels"] = [
+        (nth, good, good if nth in held_out else bad) for nth, good, bad in tables["labels"]
+    ]
     again = queries.toxicity_scores(spark, write_corpus(tmp_path_factory.mktemp("flipped"), tables))
     assert_same_rows(again.collect(), scores.collect())
 

@@ -76,7 +76,8 @@ def test_damage_ends_only_its_own_archive_and_is_reported(spark, scratch):
 
     sizes = as_dict(records.where("error IS NULL"), "archive", "payload_bytes")
     assert sizes == dict.fromkeys(archives, 4)
-    assert column(records.where("error IS NOT NULL AND position = 1"), "archive") == sorted(archives)
+    errors = records.where("error IS NOT NULL AND position = 1")
+    assert column(errors, "archive") == sorted(archives)
 
 
 def test_odd_pages_round_trip_with_their_payloads(spark, scratch):
