@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,19 @@ from lakeferry.runtime import materialize, ship_package
 # Tables of a few numbers per row are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have Python workers get batches of 4 MB unless a size is set.
+
+    Spark's default of 10,000 rows is tens of megabytes of text, of which the JVM and the worker
+    each keep several copies outside the heap. The setting stays, since results are lazy.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4_000_000)
+
 
 def row_key() -> Column:
     """What tells documents apart even if ids repeat. Joins on it match null ids, too."""
@@ -58,7 +71,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], returns: str
 ) -> DataFrame:
     """Run ``function`` on each task's Arrow batches. It yields batches as columns by name."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import byte_lengths, slices_of
-from lakeferry.runtime import ship_package
+from lakeferry.llm.frames import prepare_workers
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,7 +48,7 @@ def word_count() -> Column:
 
 def from_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that ``function`` computes from the whole texts, a slice of a batch at a time."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = slices_of(byte_lengths(texts), SLICE_BYTES)
