@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.frames import known_labels
 from lakeferry.llm.linear import LinearModel, fit_logistic, sigmoid
-from lakeferry.llm.quality_views import content_matrix, content_view, metadata_matrix, metadata_view
+from lakeferry.llm.quality_views import (
+    content_features,
+    content_matrix,
+    content_view,
+    metadata_matrix,
+    metadata_view,
+)
+from lakeferry.llm.texts import from_texts
 from lakeferry.runtime import materialize, union_all
 
 _MATRIX_OF = {"content": content_matrix, "metadata": metadata_matrix}
@@ -74,13 +81,13 @@ class QualityModel:
         """
         names = ["content_score", "metadata_score", "score"]
 
-        def probabilities(content: pa.Array, metadata: pa.Array) -> pa.Array:
-            each = _log_odds(self.views, {"content": content, "metadata": metadata})
+        def probabilities(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+            each = _log_odds(self.views, {"content": content_features(texts), "metadata": metadata})
             scores = map(sigmoid, [*each.T, self.blend.margins(each)])
             return pa.StructArray.from_arrays(list(scores), names)
 
-        udf = F.arrow_udf(probabilities, ", ".join(f"{name} double" for name in names))
-        scores = udf.asNondeterministic()(content_view(), metadata_view(self.metadata_columns))
+        fields = ", ".join(f"{name} double" for name in names)
+        scores = from_texts(probabilities, fields, metadata_view(self.metadata_columns))
         row = F.col("row")
         for name in names:
             row = row.withField(name, F.col("scores")[name])

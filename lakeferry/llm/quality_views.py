@@ -42,7 +42,7 @@ def content_view() -> Column:
 
     The features are the shares of hashed words, of distinct words and of neighbouring byte kinds.
     """
-    return from_texts(_content_features, "binary")
+    return from_texts(content_features, "binary")
 
 
 def content_matrix(view: pa.Array) -> np.ndarray:
@@ -73,7 +73,9 @@ def metadata_matrix(view: pa.Array) -> SparseMatrix:
     return SparseMatrix(rows, buckets, np.ones(len(rows)), (len(view), _METADATA_BUCKETS))
 
 
-def _content_features(texts: pa.Array) -> pa.Array:
+def content_features(texts: pa.Array) -> pa.Array:
+    """The values of ``content_view`` for some texts."""
+
     def shares(owners: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
         counts = np.bincount(width * owners + values, minlength=width * len(texts))
         counts = counts.reshape(-1, width)

@@ -46,13 +46,13 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
 
 
-def from_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column that ``function`` computes from the whole texts, a slice of a batch at a time."""
+def from_texts(function: Callable[..., pa.Array], returns: str, *more: Column) -> Column:
+    """A column that ``function`` computes from the whole texts and ``more``, a slice at a time."""
     prepare_workers(SparkSession.active())
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        parts = slices_of(byte_lengths(texts), SLICE_BYTES)
-        return pa.concat_arrays([function(texts[part]) for part in parts])
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        parts = slices_of(byte_lengths(columns[0]), SLICE_BYTES)
+        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     # Marked non-deterministic so that the optimizer does not copy the work into filters.
-    return F.arrow_udf(in_slices, returns).asNondeterministic()(whole_text())
+    return F.arrow_udf(in_slices, returns).asNondeterministic()(whole_text(), *more)
