@@ -143,12 +143,11 @@ def save_run(mirror: Mirror, run: UnsavedRun, mode: str = INCREMENTAL) -> None:
 
 def _save_failures(mirror: Mirror, run: UnsavedRun) -> None:
     failures = run.outcomes.where("status = 'failed'").withColumnRenamed("reason", "error_type")
-    missing = failures.where("error_type = 'missing_file'")
-    run_together(
-        mirror.spark,
-        lambda: missing.isEmpty() or mirror.missing_list.upsert(missing),
-        lambda: failures.isEmpty() or mirror.error_log.append(failures, f"ingest-{run.run_id:08d}"),
-    )
+    kinds = {row.error_type for row in failures.select("error_type").distinct().collect()}
+    if "missing_file" in kinds:
+        mirror.missing_list.upsert(failures.where("error_type = 'missing_file'"))
+    if kinds:
+        mirror.error_log.append(failures, f"ingest-{run.run_id:08d}")
 
 
 def _with_state(
