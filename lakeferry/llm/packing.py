@@ -30,7 +30,7 @@ from lakeferry.llm.frames import map_batches
 from lakeferry.llm.texts import whole_text
 
 _POOL_BYTES = 1 << 22
-_POOLS_PER_TASK = 8
+_POOLS_PER_TASK = 64
 
 _PIECES = (
     "id long, start long, length long, loss_tokens long, example_tokens long, sequence_id long,"
@@ -110,7 +110,7 @@ def pack_examples(
     rows = examples.select(F.col("id").cast("long"), "texts", flags, size.alias("size"))
     pools = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / _POOL_BYTES)
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(pools / _POOLS_PER_TASK), min(pools, cores))
+    tasks = max(math.ceil(pools / _POOLS_PER_TASK), min(pools, 4 * cores))
     # The sort makes a repeated task build the same sequences under the same ids.
     dealt = rows.repartition(tasks).where("size > 0")
     return map_batches(
