@@ -60,6 +60,16 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
     )
 
 
+def hash_sample(rows: DataFrame, max_rows: int, *tie_breakers: str) -> DataFrame:
+    """The ``max_rows`` rows whose ``doc_id`` has the smallest hash, in that order.
+
+    A bound on the hash comes first, since every task would otherwise send on that many rows.
+    """
+    draw = F.xxhash64("doc_id")
+    share = (1.1 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *tie_breakers).limit(max_rows)
+
+
 def with_parts(rows: DataFrame, keys: Sequence[str], salt: Column, part_rows: int) -> DataFrame:
     """Add ``part``, which splits each group by a hash of ``salt`` into about ``part_rows`` rows."""
     large = rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias("part"))

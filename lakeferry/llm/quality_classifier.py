@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.frames import known_labels
+from lakeferry.llm.frames import hash_sample, known_labels
 from lakeferry.llm.linear import LinearModel, fit_logistic, sigmoid
 from lakeferry.llm.quality_views import (
     content_features,
@@ -132,8 +132,8 @@ def co_train(
         .join(known_labels(labels, "quality"), "doc_id", "left")
         .withColumn("likeness", F.xxhash64(*_MATRIX_OF))
     )
-    labelled = pool.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "likeness")
-    sample = labelled.limit(max_examples).select(*_MATRIX_OF, "label").toArrow()
+    labelled = hash_sample(pool.where("label IS NOT NULL"), max_examples, "likeness")
+    sample = labelled.select(*_MATRIX_OF, "label").toArrow()
     truth = _labels(sample)
     if truth.all() or not truth.any():
         return _constant(metadata_columns, sample, is_good=truth.all())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import binaries_of, bounds_of, byte_lengths, bytes_of, slices_of
-from lakeferry.llm.frames import known_labels, map_batches
+from lakeferry.llm.frames import hash_sample, known_labels, map_batches
 from lakeferry.llm.linear import LinearModel, SparseMatrix, fit_logistic, sigmoid
 from lakeferry.llm.texts import SLICE_BYTES, from_texts, whole_text
 from lakeferry.runtime import materialize
@@ -124,7 +124,7 @@ def fit_toxicity(
     telling = _log_count_ratios(examples, Ngrams(lengths), toxic / total)
     chosen = telling.orderBy(F.desc("g"), "bucket").limit(max_features).toArrow()
     buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
-    sample = examples.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    sample = hash_sample(examples.select("doc_id"), max_examples)
     sampled = examples.join(F.broadcast(sample), "doc_id", "left_semi")
     features, targets = _design(sampled, Ngrams(lengths, buckets), ratios, max_examples)
     return ToxicityModel(lengths, buckets, ratios, fit_logistic(features, targets, penalty))
