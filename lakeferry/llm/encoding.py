@@ -52,16 +52,20 @@ class Encoder:
         while self._known.nbytes > _MAX_KNOWN_BYTES:
             # Frequent words are among the first to be met, so the older half is the one to keep.
             self._known = self._known.take(np.arange(len(self._known) // 2))
-        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
-        rows = np.full(len(words), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        if len(new := words.filter(rows < 0)):
-            rows[rows < 0] = len(self._known) + np.arange(len(new))
-            groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_TEXT)
-            ids, lengths = map(np.concatenate, zip(*map(self._encode_words, groups)))
-            learnt = pa.table({"word": new, "ids": binaries_of(ids, bounds_of(lengths))})
-            self._known = pa.concat_tables([self._known, learnt])
-        return self._known["ids"].take(rows).combine_chunks()
+        places = pc.index_in(self._known["word"], words)
+        found, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), places)
+        learnt = self._learn(words.take(new))
+        return pa.concat_arrays([*found.chunks, learnt]).take(np.argsort(np.append(places, new)))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        if not len(words):
+            return pa.array([], pa.binary())
+        groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_TEXT)
+        ids, lengths = map(np.concatenate, zip(*map(self._encode_words, groups)))
+        learnt = binaries_of(ids, bounds_of(lengths))
+        self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": learnt})])
+        return learnt
 
     def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*words, ""])])

@@ -181,6 +181,7 @@ def _pack(
                 "loss_mask": binaries_of(mask, cuts),
             }
             next_id += int(sequences.max()) + 1
+            pa.default_memory_pool().release_unused()
 
 
 def _tokenize(
