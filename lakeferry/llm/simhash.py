@@ -137,27 +137,30 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 def near_links(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Links that connect distinct fingerprints exactly as all pairs within the radius would."""
-    crowded, masks, buckets = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        finer = [(mask, cover) for mask in masks for cover in covering_masks(radius, mask)]
-        family = fingerprints.sparkSession.createDataFrame(
-            pa.table(list(zip(*finer)), names=["mask", "cover"])
-        )
-        entries = crowded.join(F.broadcast(family), "mask").selectExpr(
-            "fingerprint", "cover AS mask", "fingerprint & cover AS bucket"
-        )
-        if buckets:
-            # Different masks can have a finer one in common, whose members would count repeatedly.
-            entries = entries.distinct()
+    masks = F.lit(covering_masks(radius)).cast("array<long>")
+    entries, buckets = fingerprints.select("fingerprint", F.explode(masks).alias("mask")), []
+    while entries is not None:
+        entries = entries.withColumn("bucket", F.expr("fingerprint & mask"))
         sizes = entries.groupBy("mask", "bucket").count().where("count > 1")
         shared = materialize(lookup(entries, sizes, "mask", "bucket").where("count > 1"))
         buckets.append(shared.where(F.col("count") <= max_bucket))
-        crowded = shared.where(F.col("count") > max_bucket)
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        entries = _under_finer_masks(shared.where(F.col("count") > max_bucket), radius)
     members = union_all(buckets).groupBy("mask", "bucket").agg(F.collect_set("fingerprint"))
     return map_batches(members.drop("mask", "bucket"), partial(_link_buckets, radius), LINKS)
 
 
+def _under_finer_masks(crowded: DataFrame, radius: int) -> DataFrame | None:
+    """Each fingerprint under the masks that cover what its own leaves out; None without any."""
+    masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+    if not masks:
+        return None
+    finer = [(mask, cover) for mask in masks for cover in covering_masks(radius, mask)]
+    family = crowded.sparkSession.createDataFrame(pa.table(list(zip(*finer)), ["mask", "cover"]))
+    entries = crowded.join(F.broadcast(family), "mask").selectExpr("fingerprint", "cover AS mask")
+    # Different masks can have a finer one in common, whose members would count repeatedly.
+    return entries.distinct()
+
+
 def _link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Verify distances within each bucket and keep at most one link per member."""
     for batch in batches:
