@@ -70,9 +70,15 @@ def hash_sample(rows: DataFrame, max_rows: int, *tie_breakers: str) -> DataFrame
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *tie_breakers).limit(max_rows)
 
 
-def with_parts(rows: DataFrame, keys: Sequence[str], salt: Column, part_rows: int) -> DataFrame:
-    """Add ``part``, which splits each group by a hash of ``salt`` into about ``part_rows`` rows."""
-    large = rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias("part"))
+def with_parts(
+    rows: DataFrame, keys: Sequence[str], salt: Column, part_rows: int, distinct: bool = False
+) -> DataFrame:
+    """Add ``part``, which splits each group by a hash of ``salt`` into about ``part_rows`` rows.
+
+    With ``distinct``, rows that have the same salt count as one.
+    """
+    size = F.count_distinct(F.xxhash64(salt)) if distinct else F.count("*")
+    large = rows.groupBy(*keys).agg(F.ceil(size / part_rows).alias("part"))
     counted = lookup(rows, materialize(large.where("part > 1")), *keys)
     return counted.withColumn("part", F.coalesce(F.pmod(F.xxhash64(salt), "part"), F.lit(0)))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import binaries_of, bounds_of, slices_of
 from lakeferry.llm.encoding import encoder
-from lakeferry.llm.frames import map_batches
+from lakeferry.llm.frames import map_batches, with_parts
 from lakeferry.llm.texts import whole_text
 
 _POOL_BYTES = 1 << 22
@@ -72,13 +72,20 @@ def pack_conversations(
     """Pack rows of ``conv_id, turn, role, text`` with loss on one role; see ``pack_examples``.
 
     The id column is ``conv_id``. Every ``example_turns`` turn numbers begin a new example, so that
-    an endless conversation is not gathered in one place. Repeated rows count once. Null turn
-    numbers come first, and turns with one number are ordered by role and text.
+    an endless conversation is not gathered in one place. Turns without a number are an example of
+    their own. Where tied or null numbers would give an example more than ``example_turns`` turns,
+    a hash deals them into examples of about that many. Repeated rows count once, and turns with
+    one number are ordered by role and text.
     """
-    turn = F.struct("turn", "role", whole_text().alias("text"))
+    rows = turns.select(
+        F.col("conv_id").alias("id"),
+        F.floor(F.col("turn") / example_turns).alias("span"),
+        F.struct("turn", "role", whole_text().alias("text")).alias("turn"),
+    )
     examples = (
-        turns.groupBy(F.col("conv_id").alias("id"), F.floor(F.col("turn") / example_turns))
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        with_parts(rows, ["id", "span"], F.col("turn"), example_turns, distinct=True)
+        .groupBy("id", "span", "part")
+        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
         .select(
             "id",
             F.col("turns.text").alias("texts"),
