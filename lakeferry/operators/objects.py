@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,23 +170,28 @@ def delete_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
     """Delete each distinct ``object_key``, returning its ``delete_result`` and ``freed_bytes``.
 
     The result is deleted, absent (no error) or failed. In a store that this run did not make,
-    nothing is deleted and existing objects are reported as retained.
+    nothing is deleted and existing objects are reported as retained. Sizes are asked for in
+    batches, and a task keeps several deletions in flight.
     """
 
-    def size(key: str) -> int | None:
-        # The deletion of such a key fails as well, and is reported.
-        with suppress(UnsafePath):
-            return store.size(key)
+    def sizes(keys: Sequence[str]) -> list[int | None]:
+        try:
+            return [info and info.size for info in store.file_infos(keys)]
+        except UnsafePath:
+            # Halving finds the unusable key. Its deletion fails as well, and is reported.
+            half = len(keys) // 2
+            return sizes(keys[:half]) + sizes(keys[half:]) if half else [None]
 
-    def delete(key: str) -> str:
-        return attempt_removal(lambda: store.delete(key))
+    def delete(keys: Sequence[str]) -> list[str]:
+        removals = [partial(store.delete, key) for key in keys]
+        return store.objects.call_each(attempt_removal, removals)
 
     # Settled first, since a repeated task would find the objects that it deleted absent.
     distinct = spread(keys.select("object_key").distinct(), "object_key")
-    sizes = on_executors(size, "bigint", "object_key")
-    before = materialize(distinct.withColumn("size_bytes", sizes))
+    size = on_executors_in_batches(sizes, "bigint", "object_key")
+    before = materialize(distinct.withColumn("size_bytes", size))
 
-    removal = on_executors(delete, "string", "object_key")
+    removal = on_executors_in_batches(delete, "string", "object_key")
     return materialize(spread(before, "object_key").withColumn("removal", removal)).selectExpr(
         "object_key",
         """CASE WHEN removal = 'failed' THEN 'failed'

@@ -193,6 +193,23 @@ def test_a_key_that_cannot_be_addressed_is_an_error_not_absent(spark, tmp_path):
     assert deleted == {"a/b": "retained", "a/c": "absent", "a//b": "failed"}
 
 
+def test_deletion_asks_for_sizes_in_batches_around_an_unusable_key(spark, tmp_path):
+    class BatchesOnly(ObjectStore):
+        def size(self, key):
+            raise AssertionError(key)
+
+    bucket = BatchesOnly(bucket_in(tmp_path).root.make_scratch("store"))
+    for size in range(200):
+        bucket.put(f"a/{size}", [bytes(size)], None)
+    keys = [(f"a/{name}",) for name in [*range(1, 200), "/b", "gone"]]
+
+    results = delete_objects(spark.createDataFrame(keys, "object_key string"), bucket).collect()
+
+    deleted = [(f"a/{size}", "deleted", size) for size in range(1, 200)]
+    assert sorted(results) == sorted([*deleted, ("a//b", "failed", 0), ("a/gone", "absent", 0)])
+    assert [entry.rel_path for entry in bucket.objects.entries("a")] == ["a/0"]
+
+
 def test_overlapping_prefixes_list_each_object_once(spark, store):
     for key in ("a/x", "a/b/x", "a-b/x", "c/x"):
         store.put(key, [b""], None)
