@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import batched, chain
 
@@ -21,6 +22,11 @@ _MAX_KNOWN_BYTES = 64 << 20
 _WORDS_PER_TEXT = 64
 _SEPARATOR = "~"
 
+# The library needs hundreds of bytes per token, so it gets a long text a stretch at a time.
+_STRETCH_CHARS = 1 << 15
+_CONTEXT_CHARS = 64
+_MARK_AFTER_WORD = re.compile(r"(?<=[^\W_])[ ,.;:!?/+、。，]")
+
 # A tokenizer that encodes this like its single words takes no notice of what is between words.
 _PROBE = " It's  one\tline,\r\nand 2 more\x0b(or\x0cso) \n"
 
@@ -76,9 +82,31 @@ class Encoder:
 
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The library's ids of the texts laid end to end, and their lengths."""
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        return ids, np.fromiter(map(len, encodings), np.int64)
+        each = [
+            np.fromiter(chain.from_iterable(map(self._ids, self._stretches(text))), np.uint32)
+            for text in texts
+        ]
+        return np.hstack([np.empty(0, np.uint32), *each]), np.fromiter(map(len, each), np.int64)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        """Cut a long text where the tokenizer splits it anyway. Without such places it is whole."""
+        start = place = 0
+        while mark := _MARK_AFTER_WORD.search(text, place + _STRETCH_CHARS):
+            place = mark.start()
+            before = text[max(place - _CONTEXT_CHARS, start) : place]
+            if self._splits_between(before, text[place : place + _CONTEXT_CHARS]):
+                yield text[start:place]
+                start = place
+        yield text[start:]
+
+    def _splits_between(self, before: str, after: str) -> bool:
+        joined = self._tokenizer.encode(before + after, add_special_tokens=False)
+        head, words = self._ids(before), joined.word_ids
+        are_apart = set(words[: len(head)]).isdisjoint(words[len(head) :])
+        return are_apart and joined.ids == head + self._ids(after)
 
 
 @lru_cache(maxsize=1)
