@@ -12,6 +12,7 @@ them at a time, so the texts are shuffled once and the tokens not at all.
 from __future__ import annotations
 
 import math
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -107,8 +108,9 @@ def pack_examples(
     ``token_ids`` as little-endian 32-bit numbers and ``loss_mask`` with one byte per token.
 
     Every row is packed, also if it repeats or its id is null. Null texts are empty, missing flags
-    are false, and an example without texts has no piece. Ties go to the smaller id. An empty table
-    gives no rows, and other columns are ignored. Sequence ids are unique but not consecutive.
+    are false, and an example without texts has no piece. A tie goes to the demand that comes first
+    by id, and there to the smaller id. An empty table gives no rows, and other columns are ignored.
+    Sequence ids are unique but not consecutive.
     """
     if min(limits) < 1:
         raise ValueError("All limits must be positive")
@@ -148,19 +150,28 @@ def training_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -
 
 
 def place(demands: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and token offset of each piece. ``demands`` has a row per limit."""
+    """The sequence and token offset of each piece. ``demands`` has a row per limit.
+
+    Pieces with equal demands wait in one queue, so that many short ones cost few comparisons.
+    """
+    by_demand = defaultdict(deque)
+    for piece, demand in enumerate(zip(*demands.tolist())):
+        by_demand[demand].append(piece)
+    queues, waiting = list(by_demand.values()), np.array(list(zip(*by_demand)), np.float64)
     capacity = np.array(limits, np.float64)
+    weighted = waiting / capacity[:, None] ** 2
     sequences, offsets = np.zeros((2, demands.shape[1]), np.int64)
-    weighted, waiting = demands / capacity[:, None] ** 2, demands.astype(np.float64)
     sequence, room = 0, capacity.copy()
     for _ in range(demands.shape[1]):
         fits = (waiting <= room[:, None]).all(axis=0)
         if not fits.any():
             sequence, room, fits = sequence + 1, capacity.copy(), waiting[0] < np.inf
         best = (room @ weighted * fits).argmax()
-        sequences[best], offsets[best] = sequence, limits.tokens - room[0]
+        piece = queues[best].popleft()
+        sequences[piece], offsets[piece] = sequence, limits.tokens - room[0]
         room -= waiting[:, best]
-        waiting[0, best] = np.inf
+        if not queues[best]:
+            waiting[0, best] = np.inf
     return sequences, offsets
 
 
