@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_COUNTED_AT_ONCE = 1 << 20
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of these sizes begin when laid end to end, and where the last one ends."""
@@ -30,6 +32,16 @@ def slices_of(sizes: np.ndarray, budget: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(cuts.tolist()) if start < end]
 
 
+def histograms(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """How often each item holds each value below ``width``. Long items are counted in blocks."""
+    counts = np.zeros((len(bounds) - 1, width), np.int64)
+    for start in range(0, len(values), _COUNTED_AT_ONCE):
+        end = start + _COUNTED_AT_ONCE
+        rows = np.repeat(width * np.arange(len(counts)), np.diff(bounds.clip(start, end)))
+        counts += np.bincount(rows + values[start:end], minlength=counts.size).reshape(-1, width)
+    return counts
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).to_numpy()
 

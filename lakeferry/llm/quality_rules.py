@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import binaries_of, byte_lengths, bytes_of
+from lakeferry.llm.arrays import binaries_of, byte_lengths, bytes_of, histograms
 from lakeferry.llm.frames import filter_by_keys, row_key
 from lakeferry.llm.texts import Words, from_texts
 from lakeferry.runtime import materialize
@@ -155,10 +155,8 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
 
 def _measure(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
-    data, bounds = bytes_of(texts)
-    cells = np.repeat(256 * np.arange(len(texts)), np.diff(bounds)) + data
-    histograms = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
-    found = {name: histograms[:, counted].sum(axis=1) for name, counted in _COUNTED_BYTES.items()}
+    by_byte = histograms(*bytes_of(texts), 256)
+    found = {name: by_byte[:, counted].sum(axis=1) for name, counted in _COUNTED_BYTES.items()}
     found["n_words"] = words.counts
     found["n_lines"], found["n_dup_lines"] = _line_counts(texts)
     found["n_repeat_words"] = np.bincount(words.owners[_is_repeated(words)], minlength=len(texts))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from lakeferry.llm.arrays import binaries_of, bytes_of
+from lakeferry.llm.arrays import binaries_of, bounds_of, bytes_of, histograms
 from lakeferry.llm.linear import SparseMatrix
 from lakeferry.llm.texts import Words, from_texts, whole_text
 
@@ -76,21 +76,20 @@ def metadata_matrix(view: pa.Array) -> SparseMatrix:
 def content_features(texts: pa.Array) -> pa.Array:
     """The values of ``content_view`` for some texts."""
 
-    def shares(owners: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-        counts = np.bincount(width * owners + values, minlength=width * len(texts))
-        counts = counts.reshape(-1, width)
+    def shares(counts: np.ndarray) -> np.ndarray:
         return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
     data, bounds = bytes_of(texts)
-    kinds, owners = _KIND_OF[data], np.repeat(np.arange(len(texts)), np.diff(bounds))
-    inside = owners[:-1] == owners[1:]
-    neighbours = shares(owners[1:][inside], (_KINDS * kinds[:-1] + kinds[1:])[inside], _KINDS**2)
+    kinds, unpaired = _KIND_OF[data], _KINDS**2
+    pairs = _KINDS * kinds + np.roll(kinds, -1)
+    pairs[bounds[bounds > 0] - 1] = unpaired
+    neighbours = shares(histograms(pairs, bounds, unpaired + 1)[:, :unpaired])
 
     words = Words.of(pc.ascii_lower(texts))
     numbered = words.values.cast(pa.binary()).dictionary_encode()
     numbers, spellings = numbered.indices.to_numpy(), numbered.dictionary.to_numpy(False)
     buckets = np.fromiter(map(xxh32_intdigest, spellings), np.int64) % _WORD_BUCKETS
-    vocabulary = shares(words.owners, buckets[numbers], _WORD_BUCKETS)
+    vocabulary = shares(histograms(buckets[numbers], bounds_of(words.counts), _WORD_BUCKETS))
     is_first = np.diff(np.sort(words.owners << 32 | numbers), prepend=-1) != 0
     variety = np.bincount(words.owners, is_first, len(texts)) / np.maximum(words.counts, 1)
 
