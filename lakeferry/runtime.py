@@ -202,5 +202,7 @@ def _checkpoint_folder(spark: SparkSession, configured: str | None) -> Folder:
     elif not current:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{__package__}-"))
+        local = tempfile.TemporaryDirectory(prefix=f"{__package__}-", ignore_cleanup_errors=True)
+        atexit.register(local.cleanup)
+        context.setCheckpointDir(local.name)
     return Folder(context.getCheckpointDir())
