@@ -17,6 +17,9 @@ from lakeferry.llm.frames import prepare_workers
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The standard code for a language that is not known.
+UNDETERMINED = "und"
+
 # Tasks work on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 1 << 19
 

@@ -6,8 +6,10 @@ import re
 import struct
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 from functools import cache
 from itertools import combinations, cycle
+from operator import le, sub
 
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -127,3 +129,80 @@ def archived_pages(pages):
         kind = ("response", None) if original == page_id else ("revisit", original)
         rows.append((page_id, len(payload), digest, *kind))
     return rows
+
+
+def phrase_counts(pairs, max_words=5):
+    """For pairs of language and text, how often each pair of language and phrase occurs."""
+    counts = Counter()
+    for lang, text in pairs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            found = words(piece)
+            counts.update(
+                ("und" if lang is None else lang, " ".join(found[at : at + size]))
+                for size in range(1, max_words + 1)
+                for at in range(len(found) - size + 1)
+            )
+    return counts
+
+
+def collocations(pairs, min_count, absorbing_percent, per_lang):
+    counts, rows = phrase_counts(pairs), []
+    for lang in {lang for lang, _ in counts}:
+        own = {phrase: count for (other, phrase), count in counts.items() if other == lang}
+        total = sum(count for phrase, count in own.items() if " " not in phrase)
+        candidates = {phrase: n for phrase, n in own.items() if " " in phrase and n >= min_count}
+        around, scored = Counter(), []
+        for phrase, count in candidates.items():
+            parts = phrase.split(" ")
+            for start, end in combinations(range(len(parts) + 1), 2):
+                if (inner := " ".join(parts[start:end])) != phrase:
+                    around[inner] = max(around[inner], count)
+        for phrase, count in candidates.items():
+            gaps = [at for at, char in enumerate(phrase) if char == " "]
+            sides = [(own[phrase[:at]], own[phrase[at + 1 :]]) for at in gaps]
+            scores = [1000 * count * total // (first * rest) for first, rest in sides]
+            if 100 * around[phrase] < absorbing_percent * count:
+                weakest = scores.index(min(scores))
+                scored.append((phrase, count, *sides[weakest], total, scores[weakest]))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        rows += [(lang, rank, *row) for rank, row in enumerate(scored[:per_lang], 1)]
+    return rows
+
+
+def three_parts(text, draws, unit="token"):
+    """The number of units, and the prefix, middle and suffix that two draws give."""
+    patterns = {"character": "(?s).", "token": "[A-Za-z]+|[^A-Za-z]", "line": ".*\n|.+"}
+    units = re.findall(patterns[unit], text)
+    low, high = sorted(draw % (len(units) + 1) for draw in draws)
+    return len(units), *map("".join, (units[:low], units[low:high], units[high:]))
+
+
+def infilling(doc_id, text, unit="token"):
+    """Units, form, the lengths of prefix and middle, and the output."""
+    text, name = text or "", f"1:{'' if doc_id is None else doc_id}"
+    draws = struct.unpack(">4I", hashlib.sha256(name.encode()).digest()[:16])
+    units, prefix, middle, suffix = three_parts(text, draws[:2], unit)
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return units, "plain", None, None, text
+    if draws[3] % 100 < 20:
+        return units, "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return units, "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def dot_product_packing(demands, limits):
+    """The sequence and token offset of each demand. A tie goes to the demand that came first."""
+    waiting, placed, sequence, room = dict(enumerate(demands)), {}, 0, list(limits)
+
+    def appeal(piece):
+        terms = zip(waiting[piece], room, limits)
+        product = sum(Fraction(need * left, limit**2) for need, left, limit in terms)
+        return product, -demands.index(waiting[piece]), -piece
+
+    while waiting:
+        if fitting := [piece for piece in waiting if all(map(le, waiting[piece], room))]:
+            best = max(fitting, key=appeal)
+            placed[best] = sequence, limits[0] - room[0]
+            room = list(map(sub, room, waiting.pop(best)))
+        else:
+            sequence, room = sequence + 1, list(limits)
+    return [placed[piece] for piece in range(len(demands))]
