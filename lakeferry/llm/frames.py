@@ -83,6 +83,14 @@ def with_parts(
     return counted.withColumn("part", F.coalesce(F.pmod(F.xxhash64(salt), "part"), F.lit(0)))
 
 
+def unpack_row(rows: DataFrame, **added: Column) -> DataFrame:
+    """The fields of the struct ``row``, with ``added`` in place of those of the same name."""
+    row = F.col("row")
+    for name, column in added.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], returns: str
 ) -> DataFrame:
