@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.llm import recipe
+from lakeferry.llm.collocations import score_collocations, top_collocations
+from lakeferry.llm.fill_in_middle import fill_in_middle, restored
 from lakeferry.llm.hamming_search import nearest_codes, sign_code
+from lakeferry.llm.language_id import fit_language_identifier
 from lakeferry.llm.mixing import mix_sources, word_sizes
+from lakeferry.llm.packing import pack_conversations
+from lakeferry.llm.phrase_counts import count_phrases
 from lakeferry.llm.quality_classifier import co_train
-from lakeferry.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
+from lakeferry.llm.quality_rules import BASE_POLICY, ablations, apply_policy, rule_ledger
 from lakeferry.llm.recipe import read_table
 from lakeferry.llm.sharding import assign_shards
 from lakeferry.llm.simhash import near_duplicates
@@ -72,11 +77,28 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def rule_ablations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per rule, the documents that fail it and those that it alone rejects, from the ledger."""
+    return ablations(rule_ledger(read_table(spark, corpus_dir, "documents")))
+
+
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return recipe.piece_index(read_table(spark, corpus_dir, "documents"))
 
 
+def packed_conversations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each piece of each conversation lies, packed with loss on the assistant's turns."""
+    turns = read_table(spark, corpus_dir, "conversations")
+    tokenizer = recipe.tokenizer_file(recipe.PACKING_TOKENIZER)
+    pieces = pack_conversations(turns, tokenizer, recipe.END_ID, recipe.CONVERSATION_LIMITS)
+    return pieces.selectExpr(
+        "* EXCEPT (token_ids, loss_mask)",
+        "crc32(token_ids) AS ids_crc32",
+        "crc32(loss_mask) AS mask_crc32",
+    )
+
+
 def simhash_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document of its group of near duplicates."""
     docs = read_table(spark, corpus_dir, "documents")
@@ -136,3 +158,42 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
     )
+
+
+def phrase_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words.
+    """
+    counts = count_phrases(read_table(spark, corpus_dir, "documents"), min_count=100, max_words=5)
+    return top_collocations(score_collocations(counts), per_lang=2000).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "occurrences AS a",
+        "first_occurrences AS l",
+        "rest_occurrences AS r",
+        "words AS n",
+        "score",
+    )
+
+
+def infilling_examples(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the output and of its inverse."""
+    return fill_in_middle(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's likeliest language. A quarter of the documents is held out of training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_table(spark, corpus_dir, "documents")
+    predicted = fit_language_identifier(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "confident")

@@ -32,6 +32,7 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=256, loss_tokens=4096)
+CONVERSATION_LIMITS = Limits(tokens=4096, segments=8, loss_tokens=3328)
 
 SHARDS = 16
 

@@ -7,8 +7,9 @@ import duckdb
 import pytest
 
 from lakeferry.llm import queries, recipe
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, sha256
 from tests.llm import brute_force
+from tests.llm.brute_force import token_ids
 from tests.llm.corpus import odd_tables, read_rows, write_corpus
 
 
@@ -25,12 +26,16 @@ def texts(corpus):
     return {row["doc_id"]: row["text"] or "" for row in read_rows(corpus, "documents")}
 
 
-@pytest.mark.parametrize("query", [queries.rule_verdicts, queries.hamming_neighbors])
+@pytest.mark.parametrize(
+    "query", ["rule_verdicts", "rule_ablations", "hamming_neighbors", "phrase_collocations"]
+)
 def test_query_equals_its_sql(spark, corpus, query):
     db = duckdb.connect()
     for name in recipe.SCHEMAS:
         db.execute(f"CREATE VIEW {name} AS FROM '{corpus}/{name}.parquet'")
-    actual, expected = query(spark, corpus), db.execute(recipe.equivalent_sql(query.__name__))
+    db.execute(f"CREATE VIEW rule_verdicts AS {recipe.equivalent_sql('rule_verdicts')}")
+    actual = getattr(queries, query)(spark, corpus)
+    expected = db.execute(recipe.equivalent_sql(query))
     assert actual.columns == [field[0] for field in expected.description]
     assert_same_rows(actual.collect(), expected.fetchall())
 
@@ -123,3 +128,48 @@ def test_toxicity_scores_rank_held_out_documents(spark, corpus, texts):
     )
     ordered = sum((high > low) + (high == low) / 2 for high in toxic for low in other)
     assert ordered >= 0.8 * len(toxic) * len(other)
+
+
+def test_infilling_examples_equal_those_from_listed_tokens(spark, corpus, texts):
+    made = {doc_id: brute_force.infilling(doc_id, text) for doc_id, text in texts.items()}
+    expected = [
+        (doc_id, *facts, sha256(output.encode()), sha256(texts[doc_id].encode()))
+        for doc_id, (*facts, output) in made.items()
+    ]
+    assert_same_rows(queries.infilling_examples(spark, corpus).collect(), expected)
+
+
+def test_language_predictions_are_right_on_held_out_documents(spark, corpus, texts):
+    rows = queries.language_predictions(spark, corpus).collect()
+    expected = [(doc_id, zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id in texts]
+    assert_same_rows([row[:2] for row in rows], expected)
+    for row in rows:
+        assert 0 <= row.score <= 1
+        assert (row.lang_pred != "und") == any(map(str.isalpha, texts[row.doc_id]))
+
+    truth = {row["doc_id"]: row["lang"] for row in read_rows(corpus, "documents")}
+    held = [row for row in rows if row.held_out and truth[row.doc_id] and row.lang_pred != "und"]
+    assert sum(row.lang_pred == truth[row.doc_id] for row in held) >= 0.99 * len(held)
+
+
+def test_conversations_are_placed_as_a_plain_dot_product_packer_places_them(spark, corpus):
+    examples = defaultdict(set)
+    for row in read_rows(corpus, "conversations"):
+        known = (row["turn"] or 0, row["role"] or "", row["text"] or "")
+        examples[row["conv_id"], row["turn"] is None].add(known)
+    masked = {
+        (conv_id, len(pairs)): pairs
+        for (conv_id, _), turns in examples.items()
+        if (pairs := [(i, r == "assistant") for _, r, t in sorted(turns) for i in token_ids(t)])
+    }
+
+    pieces = queries.packed_conversations(spark, corpus).collect()
+
+    for piece in pieces:
+        ids, mask = zip(*masked[piece.conv_id, piece.example_tokens][piece.start :][: piece.length])
+        expected = brute_force.ids_crc32(ids), zlib.crc32(bytes(mask)), sum(mask)
+        assert (piece.ids_crc32, piece.mask_crc32, piece.loss_tokens) == expected
+    assert sum(piece.length for piece in pieces) == sum(map(len, masked.values()))
+    demands = [(piece.length, 1, piece.loss_tokens) for piece in pieces]
+    placed = brute_force.dot_product_packing(demands, recipe.CONVERSATION_LIMITS)
+    assert [(piece.sequence_id, piece.offset) for piece in pieces] == placed
