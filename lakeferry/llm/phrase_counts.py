@@ -2,32 +2,33 @@
 
 Every word of the corpus starts a suffix, which is cut off after a few words. As in ERA (Mansour et
 al., 2011), the tree of these suffixes is divided by prefixes of varying length: a prefix whose
-subtree would exceed the memory budget is extended by a word, until all fit. Prefixes are then
+subtree would crowd the memory budget is extended by a word, until all fit. Prefixes are then
 grouped up to the budget, and each group's subtrees are built on their own.
 
-Spark sizes the prefixes and brings their suffixes together. No list of words or prefixes is
-gathered anywhere, and equal suffixes are merged before they leave the task that read them.
+One scan finds the crowded prefixes. A second merges equal suffixes and sends each to its prefix's
+lane, in the only large shuffle. No list of words or prefixes is gathered anywhere.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lakeferry.llm.arrays import binaries_of, byte_lengths, bytes_of, slices_of
-from lakeferry.llm.frames import broadcast_if_small, map_batches
-from lakeferry.llm.suffix_subtrees import PHRASE_FIELDS, RUN_FIELDS, Subtrees, starts_prefix
+from lakeferry.llm.frames import map_batches
+from lakeferry.llm.suffix_subtrees import PHRASE_FIELDS, Leaves, Subtrees
 from lakeferry.llm.texts import UNDETERMINED, Words, whole_text
-from lakeferry.runtime import materialize, union_all
+from lakeferry.runtime import materialize
 
 # The characters that end a piece of text. No phrase reaches across them.
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -37,14 +38,14 @@ _NORMALIZED = np.frombuffer(
 
 _TEXT_BYTES_AT_ONCE = 5 << 20
 _SUFFIXES_AT_ONCE = 1 << 20
+_EMPTY_WORD = 0
 
-# The memory that building takes: for each leaf, and for each byte of the words on the way to it.
-_BYTES_PER_LEAF = 120
-_BYTES_PER_BYTE = 4
-_GROUPS_PER_TASK = 4
+_SOUNDINGS_PER_BUDGET = 64
+_MAX_BITMAP_WORDS = 1 << 22
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_FILTER_BITS = 1 << 25
-_SPARK_HASH_SEED = 42
+_MIN_LANES = 1024
+_GROUPS_PER_TASK = 8
 
 
 class PhraseCounts(NamedTuple):
@@ -55,7 +56,7 @@ class PhraseCounts(NamedTuple):
 
 
 def count_phrases(
-    docs: DataFrame, min_count: int = 100, max_words: int = 5, budget_bytes: int = 64 << 20
+    docs: DataFrame, min_count: int = 100, max_words: int = 5, budget_bytes: int = 128 << 20
 ) -> PhraseCounts:
     """Count, per ``lang``, the phrases of 1 to ``max_words`` words that occur ``min_count`` times.
 
@@ -63,183 +64,183 @@ def count_phrases(
     into words at spaces and tabs. All occurrences within a piece count, also if they overlap. A
     phrase is spelt with single spaces.
 
-    A task builds subtrees in less than twice ``budget_bytes``, whatever share of the corpus one
-    word or passage has; the budget never changes the result. A very long text takes about ten times
-    its size in the task that reads it.
+    A task builds subtrees in about ``budget_bytes``, and seldom twice that, whatever share of the
+    corpus one word or passage has. The budget never changes the result; a larger one makes the
+    shuffle of a large corpus compress better. A very long text takes about ten times its size in
+    the task that reads it.
 
     A null text is empty and a null ``lang`` is ``und``. Repeated rows count each time, an empty
     table gives empty tables, and other columns are ignored.
     """
-    if min(min_count, max_words, budget_bytes) < 1:
-        raise ValueError("min_count, max_words and budget_bytes must be positive")
+    if min(min_count, budget_bytes) < 1 or not 0 < max_words < 256:
+        raise ValueError("min_count and budget_bytes must be positive, and max_words 1 to 255")
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
     texts = docs.select(lang.alias("lang"), whole_text().alias("text"))
-    words = materialize(
-        map_batches(texts, _count_words, PHRASE_FIELDS)
-        .groupBy("lang", "phrase")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    is_frequent = F.col("occurrences") >= min_count
-    read = partial(_read_suffixes, _word_filter(words.where(is_frequent)), max_words)
-    fitting, extended, size = _partition(map_batches(texts, read, RUN_FIELDS), budget_bytes)
+    partition = VerticalPartition.of(texts, max_words, budget_bytes)
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(size / max(_GROUPS_PER_TASK * budget_bytes, 64 << 20)))
-    runs = fitting.repartition(tasks, "lang", "prefix").sortWithinPartitions(
-        F.shiftleft(F.col("depth").cast("long"), 32) + F.hash("lang", "prefix"), "lang", "prefix"
-    )
+    tasks = max(cores, partition.size // max(_GROUPS_PER_TASK * budget_bytes, 1 << 26))
+    parcels = map_batches(texts, partition.parcels, "lane long, size long, parcel binary")
+    gathered = parcels.repartition(tasks, "lane").sortWithinPartitions("lane")
     build = partial(_build_groups, budget_bytes, min_count)
-    nodes = map_batches(runs.withColumn("size", _size()), build, PHRASE_FIELDS)
-    longer = nodes.unionByName(extended).where(is_frequent & F.col("phrase").contains(" "))
-    return PhraseCounts(
-        materialize(longer.unionByName(words.where(is_frequent))),
-        words.groupBy("lang").agg(F.sum("occurrences").alias("words")),
-    )
+    nodes = materialize(map_batches(gathered, build, PHRASE_FIELDS))
+    totals = nodes.where("phrase = ''").selectExpr("lang", "occurrences AS words")
+    return PhraseCounts(nodes.where("phrase <> ''"), totals)
 
 
-def _partition(runs: DataFrame, budget_bytes: int) -> tuple[DataFrame, DataFrame, int]:
-    """Extend prefixes until each one's subtree fits the budget.
+class VerticalPartition(NamedTuple):
+    """Which prefix each suffix belongs to, and which of the ``lanes`` each prefix.
 
-    Returns the runs of the final prefixes, the counts of the prefixes that were extended, which
-    are the nodes above the subtrees, and the memory that all subtrees need together.
+    ``crowded`` is a bitmap of a bounded size over the hashes of the prefixes that are extended.
+    One that merely shares a bit is extended as well, which changes no count. ``size`` is the memory
+    that the whole tree would need.
     """
-    key, fitting, extended, sizes = ["lang", "prefix"], [], [], []
-    while True:
-        runs, seen = materialize(runs.withColumn("size", _size())), Observation()
-        is_large = F.col("size") > budget_bytes
-        large = broadcast_if_small(
-            runs.groupBy(*key, "depth")
-            .agg(F.sum("size").alias("size"), F.sum("occurrences").alias("occurrences"))
-            .observe(
-                seen,
-                F.sum("size").alias("size"),
-                F.count_if(is_large & (F.col("depth") > 0)).alias("open"),
-            )
-            .where(is_large)
-            .select(*key, "occurrences")
-        )
-        sizes.append(seen.get["size"] or 0)
-        fitting.append(runs.join(large, key, "left_anti").drop("size"))
-        extended.append(large.withColumnRenamed("prefix", "phrase"))
-        if not seen.get["open"]:
-            return union_all(fitting), union_all(extended), sizes[0]
-        crowded = runs.join(large, key, "left_semi")
-        runs = map_batches(crowded, partial(_extend, budget_bytes), RUN_FIELDS)
-
-
-def _size() -> Column:
-    spelling = F.octet_length("prefix").cast("long") + F.octet_length("tails")
-    return _BYTES_PER_BYTE * spelling + _BYTES_PER_LEAF // 4 * F.octet_length("totals").cast("long")
-
-
-def _word_filter(words: DataFrame) -> np.ndarray:
-    """A bitmap of a fixed size with a bit set for each of the words' hashes.
-
-    A phrase is no more frequent than any of its words, so a suffix can end before a word whose bit
-    is clear. A rare word that shares a bit merely costs the work that it would have spared.
-    """
-    bit = F.pmod(F.xxhash64("phrase"), _FILTER_BITS).alias("bit")
-    filled = (
-        words.select(bit)
-        .groupBy(F.expr("bit DIV 64 AS place"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(_FILTER_BITS // 64, np.int64)
-    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
 
+    max_words: int
+    crowded: np.ndarray
+    lanes: int
+    size: int
+
+    @classmethod
+    def of(cls, texts: DataFrame, max_words: int, budget_bytes: int) -> VerticalPartition:
+        """Size the prefixes of all lengths at once, by soundings throughout the corpus.
+
+        A prefix counts as crowded from half the budget, which leaves room for the soundings' error.
+        """
+        sound = partial(_soundings, max_words, budget_bytes / _SOUNDINGS_PER_BUDGET)
+        sizes = materialize(
+            map_batches(texts, sound, "depth int, prefix long, size double")
+            .groupBy("depth", "prefix")
+            .agg(F.sum("size").alias("size"))
+            .where(f"depth = 0 OR size > {budget_bytes / 2}")
+        )
+        size, count = sizes.selectExpr("sum(if(depth = 0, size, 0))", "count(*)").first()
+        crowded = np.zeros(min(16 * count + 1, _MAX_BITMAP_WORDS), np.int64)
+        filled = (
+            sizes.groupBy(F.expr(f"prefix DIV 64 % {len(crowded)} AS place"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(prefix % 64))) AS bits"))
+            .toArrow()
+        )
+        crowded[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+        size = math.ceil(size or 0)
+        return cls(max_words, crowded, max(2 * size // budget_bytes, _MIN_LANES), size)
+
+    def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Merge the equal suffixes of each batch of texts, and pack a parcel for every lane."""
+        for suffixes in _suffixes(self.max_words, batches):
+            leaves, lanes = self._assign(Subtrees.build(suffixes))
+            order = np.argsort(lanes.astype(np.min_scalar_type(self.lanes)), kind="stable")
+            leaves, lanes = leaves.take(order), lanes[order]
+            firsts = np.flatnonzero(np.diff(lanes, prepend=-1))
+            yield {
+                "lane": lanes[firsts],
+                "size": np.add.reduceat(leaves.sizes(), firsts),
+                "parcel": leaves.to_parcels(np.append(firsts, len(lanes))),
+            }
+
+    def _assign(self, tree: Subtrees) -> tuple[Leaves, np.ndarray]:
+        """Give each leaf the subtree of its shortest prefix that is not crowded, and its lane.
+
+        A crowded prefix lies above the subtrees. It becomes a leaf with the total of all below it.
+        """
+        found, hashes = tree.leaves, _prefix_hashes(tree.leaves)
+        root_depths, parts = np.zeros(len(found.totals), np.uint8), []
+        is_crowded = np.ones(len(root_depths), bool)
+        for depth in range(self.max_words):
+            if depth:
+                within = np.flatnonzero(is_crowded)
+                is_word = found.paths[depth, within] != _EMPTY_WORD
+                is_crowded[within] = is_word & self._is_marked(hashes[depth, within])
+            root_depths += is_crowded
+            firsts, totals = tree.nodes(depth)
+            firsts, totals = firsts[is_crowded[firsts]], totals[is_crowded[firsts]]
+            paths = found.paths[:, firsts]
+            paths[depth + 1 :] = _EMPTY_WORD
+            parts.append((paths, totals, root_depths[firsts] - 1, hashes[depth, firsts]))
+        roots = root_depths, np.arange(len(root_depths))
+        # A suffix that ends with a crowded prefix is in that prefix's total already.
+        goes_on = np.flatnonzero(found.paths[roots] != _EMPTY_WORD)
+        below = found._replace(root_depths=root_depths).take(goes_on)
+        parts.append((*below[1:], hashes[roots][goes_on]))
+        *columns, prefixes = (np.concatenate(column, axis=-1) for column in zip(*parts))
+        return Leaves(found.words, *columns), prefixes % self.lanes
+
+    def _is_marked(self, prefixes: np.ndarray) -> np.ndarray:
+        return self.crowded[prefixes // 64 % len(self.crowded)] >> prefixes % 64 & 1 == 1
+
+
+def lane_groups(parcels: Iterable[dict], budget_bytes: int) -> Iterator[list[dict]]:
+    """Cut parcels that are sorted by lane into groups of whole lanes, each closed once full."""
+    group, size = [], 0
+    for parcel in parcels:
+        if size >= budget_bytes and parcel["lane"] != group[-1]["lane"]:
+            yield group
+            group, size = [], 0
+        group.append(parcel)
+        size += parcel["size"]
+    if group:
+        yield group
 
-class _Tokens(NamedTuple):
-    """For each word of some texts, its number in ``words``, that of its language and its piece."""
 
-    langs: pa.Array
-    words: pa.Array
-    lang_of: np.ndarray
-    word_of: np.ndarray
-    piece_of: np.ndarray
+def _build_groups(
+    budget_bytes: int, min_count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
+    for group in lane_groups((row for batch in batches for row in batch.to_pylist()), budget_bytes):
+        subtrees = Subtrees.build(Leaves.from_parcels([row["parcel"] for row in group]))
+        yield from subtrees.frequent_phrases(min_count)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
-    for batch in batches:
-        for part in slices_of(byte_lengths(batch["text"]), _TEXT_BYTES_AT_ONCE):
-            data, bounds = bytes_of(batch["text"][part])
-            pieces = pc.split_pattern(binaries_of(_NORMALIZED[data], bounds), "\n")
-            found = Words.of(pieces.flatten().view(pa.string()))
-            langs, words = batch["lang"][part].dictionary_encode(), found.values.dictionary_encode()
-            lang_of = langs.indices.take(pc.list_parent_indices(pieces)).to_numpy()[found.owners]
-            yield _Tokens(
-                langs.dictionary, words.dictionary, lang_of, words.indices.to_numpy(), found.owners
-            )
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for tokens in _tokens(batches):
-        pairs = tokens.lang_of.astype(np.int64) << 32 | tokens.word_of
-        pairs, counts = np.unique(pairs, return_counts=True)
+def _soundings(max_words: int, spacing: float, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The prefixes of about one suffix in every ``spacing`` bytes, with the size it stands for."""
+    rng = np.random.default_rng(TaskContext.get().partitionId())
+    for suffixes in _suffixes(max_words, batches):
+        sizes = suffixes.sizes()
+        chosen = np.flatnonzero(rng.uniform(0, spacing, len(sizes)) < sizes)
         yield {
-            "lang": tokens.langs.take(pairs >> 32),
-            "phrase": tokens.words.take(pairs & 0xFFFFFFFF),
-            "occurrences": counts,
+            "depth": np.repeat(np.arange(max_words), len(chosen)),
+            "prefix": _prefix_hashes(suffixes.take(chosen))[:-1].ravel(),
+            "size": np.tile(np.maximum(sizes[chosen], spacing), max_words),
         }
 
 
-def _read_suffixes(
-    bitmap: np.ndarray, max_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
-    """The suffixes of two words or more, in runs by their first word."""
-    for tokens in _tokens(batches):
-        spellings = tokens.words.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter((xxh64_intdigest(w, _SPARK_HASH_SEED) for w in spellings), np.uint64)
-        bits = (hashes % _FILTER_BITS).astype(np.int64)
-        may_count = (bitmap[bits // 64] >> bits % 64 & 1).astype(bool)[tokens.word_of]
-        goes_on = np.append(may_count[:-1] & may_count[1:] & (np.diff(tokens.piece_of) == 0), False)
-
-        words, end = pa.concat_arrays([tokens.words, pa.array([""])]), len(tokens.words)
-        roots, starts = pa.repeat("", len(tokens.langs)), np.flatnonzero(goes_on)
-        for first in range(0, len(starts), _SUFFIXES_AT_ONCE):
-            places = starts[first : first + _SUFFIXES_AT_ONCE]
-            suffixes, is_open = [tokens.lang_of[places]], np.ones(len(places), bool)
-            for _ in range(max_words):
-                suffixes.append(np.where(is_open, tokens.word_of[places], end))
-                is_open = goes_on[places]
-                places = places + is_open
-            suffixes, ones = np.vstack(suffixes), np.ones(len(places), np.uint8)
-            yield Subtrees.build(tokens.langs, roots, words, suffixes, ones).to_longer_runs()
-        pa.default_memory_pool().release_unused()
-
-
-def _extend(budget_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        runs = batch.sort_by([("lang", "ascending"), ("prefix", "ascending")])
-        # Counting occurrences as bytes keeps merged totals within the 32 bits that a run has.
-        sizes = runs["size"].to_numpy() + runs["occurrences"].to_numpy()
-        for part in slices_of(sizes, min(budget_bytes, 1 << 26)):
-            yield Subtrees.from_runs(runs[part]).to_longer_runs()
+def _prefix_hashes(leaves: Leaves) -> np.ndarray:
+    """For each depth and leaf, a non-negative hash of the path so far, the same in every task."""
+    is_used, of_words = np.zeros(len(leaves.words), bool), np.zeros(len(leaves.words), np.uint64)
+    is_used[leaves.paths] = True
+    used = leaves.words.filter(is_used).to_numpy(zero_copy_only=False)
+    of_words[is_used] = np.fromiter(map(xxh64_intdigest, used), np.uint64)
+    hashes = of_words.take(leaves.paths)
+    for depth in range(1, len(hashes)):
+        hashes[depth] += hashes[depth - 1] * _MULTIPLIER
+    hashes >>= 16
+    return hashes.view(np.int64)
 
 
-def _build_groups(
-    budget_bytes: int, min_count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
-    for group in prefix_groups(batches, budget_bytes):
-        yield from Subtrees.from_runs(group).frequent_nodes(min_count)
-        pa.default_memory_pool().release_unused()
-
-
-def prefix_groups(batches: Iterator[pa.RecordBatch], budget_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted runs into groups of whole prefixes of one depth, each closed once it is full."""
-    held, room = [], budget_bytes
-    for batch in filter(len, batches):
-        before = held[-1][-1:] if held else batch[:1]
-        runs = pa.concat_batches([before, batch])
-        is_new, depths = starts_prefix(runs)[1:], runs["depth"].to_numpy()
-        is_deeper, sizes = depths[1:] != depths[:-1], batch["size"].to_numpy()
-        offsets, start = np.cumsum(sizes) - sizes, 0
-        while (closes := is_new & (is_deeper | (offsets - offsets[start] >= room))).any():
-            end = int(closes.argmax())
-            yield pa.concat_batches([*held, batch[start:end]])
-            held, room, start, is_new[: end + 1] = [], budget_bytes, end, False
-        held.append(batch[start:])
-        room -= sizes[start:].sum()
-    if held:
-        yield pa.concat_batches(held)
+def _suffixes(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Leaves]:
+    """The suffix at every word of the texts, a bounded number at a time."""
+    for batch in batches:
+        for part in slices_of(byte_lengths(batch["text"]), _TEXT_BYTES_AT_ONCE):
+            words, lang_of, word_of, piece_of = _tokens(batch[part])
+            for first in range(0, len(word_of), _SUFFIXES_AT_ONCE):
+                langs = lang_of[first : first + _SUFFIXES_AT_ONCE]
+                paths = np.full((max_words + 1, len(langs)), _EMPTY_WORD, np.int32)
+                paths[0] = langs
+                for step, row in enumerate(paths[1:]):
+                    ahead = slice(first + step, first + step + len(row))
+                    reach = len(word_of[ahead])
+                    in_piece = piece_of[ahead] == piece_of[first : first + reach]
+                    np.copyto(row[:reach], word_of[ahead], where=in_piece)
+                once = np.ones(len(langs), np.uint8)
+                yield Leaves(words, paths, totals=once, root_depths=once - 1)
+
+
+def _tokens(texts: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and languages, and for each word in turn its language, self and piece."""
+    data, bounds = bytes_of(texts["text"])
+    pieces = pc.split_pattern(binaries_of(_NORMALIZED[data], bounds), "\n")
+    found = Words.of(pieces.flatten().view(pa.string()))
+    spelt = pa.concat_arrays([pa.array([""]), texts["lang"].cast(pa.string()), found.values])
+    numbered = spelt.view(pa.binary()).dictionary_encode()
+    langs, words = np.split(numbered.indices.to_numpy()[1:], [len(texts)])
+    text_of = pc.list_parent_indices(pieces).to_numpy()[found.owners]
+    return numbered.dictionary, langs[text_of], words, found.owners

@@ -3,127 +3,121 @@
 A subtree holds the suffixes that begin with one prefix. It is kept as its leaves in order, with the
 depth at which each branches off from the one before. A node is then a stretch of leaves, and the
 frequency of its phrase is the sum of their totals.
-
-Between tasks a subtree travels in runs: rows of a prefix with some of its leaves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
-from lakeferry.llm.arrays import binaries_of, bounds_of, bytes_of
+from lakeferry.llm.arrays import binaries_of, bounds_of, byte_lengths, bytes_of
 
-# ``tails`` spells each leaf as ``depth`` words with a space after each; missing words are empty.
-RUN_FIELDS = "lang string, prefix string, depth int, occurrences long, tails binary, totals binary"
 PHRASE_FIELDS = "lang string, phrase string, occurrences long"
 
+# Bytes that UTF-8 never uses. In a parcel one follows each word, and the other the last of them.
+_WORD_END, _WORDS_END = b"\xff", b"\xfe"
+_LEAF = np.dtype([("total", "<u4"), ("root_depth", "u1")])
+
+# The memory that building takes: for each step on the way to a leaf, and for each byte of its words.
+_BYTES_PER_STEP = 28
+_BYTES_PER_BYTE = 3
 
-class Subtrees(NamedTuple):
-    """The subtrees below several prefixes, all of one depth.
 
-    ``paths`` has a column per leaf. Its first row numbers the leaf's root in ``langs`` and
-    ``prefixes``, and the others number its ``words``, of which the empty one ends a short suffix.
-    ``forks`` is the first row in which a leaf differs from the one before.
+class Leaves(NamedTuple):
+    """Truncated suffixes with the number of times that each occurs.
+
+    ``paths`` has a column per leaf, of numbers in the distinct binary ``words``. A path begins with
+    its language at depth 0, and a short one is filled up with the empty word. ``root_depths`` is
+    the length of the prefix to whose subtree a leaf belongs.
     """
 
-    langs: pa.Array
-    prefixes: pa.Array
     words: pa.Array
     paths: np.ndarray
     totals: np.ndarray
+    root_depths: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Leaves:
+        return Leaves(self.words, *(values.take(chosen, axis=-1) for values in self[1:]))
+
+    def sizes(self) -> np.ndarray:
+        """About how many bytes of memory each leaf needs while its subtree is built."""
+        per_word = _BYTES_PER_STEP + _BYTES_PER_BYTE * byte_lengths(self.words).astype(np.int64)
+        return sum(map(per_word.take, self.paths))
+
+    def to_parcels(self, bounds: np.ndarray) -> list[bytes]:
+        """The leaves between each two bounds, spelt out and compressed for the shuffle."""
+        closed = pc.binary_join_element_wise(self.words, b"", _WORD_END).cast(pa.large_binary())
+        spelt, ends = bytes_of(closed.take(self.paths.T.ravel()))
+        facts = np.rec.fromarrays([self.totals, self.root_depths], _LEAF).view(np.ndarray)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        stretches = zip(pairwise(bounds), pairwise(ends[len(self.paths) * bounds]))
+        return [
+            compress(spelt[slice(*text)].tobytes() + _WORDS_END + facts[slice(*leaves)].tobytes())
+            for leaves, text in stretches
+        ]
+
+    @classmethod
+    def from_parcels(cls, parcels: Sequence[bytes]) -> Leaves:
+        unpacked = map(zstandard.ZstdDecompressor().decompress, parcels)
+        spelt, facts = map(b"".join, zip(*(parcel.split(_WORDS_END, 1) for parcel in unpacked)))
+        facts = np.frombuffer(facts, _LEAF)
+        steps = pc.split_pattern(pa.array([spelt]), _WORD_END).flatten()[:-1].dictionary_encode()
+        paths = np.ascontiguousarray(steps.indices.to_numpy().reshape(len(facts), -1).T)
+        return cls(steps.dictionary, paths, facts["total"], facts["root_depth"])
+
+
+class Subtrees(NamedTuple):
+    """Distinct ``leaves`` in order. ``forks`` is where each path first differs from the last."""
+
+    leaves: Leaves
     forks: np.ndarray
 
     @classmethod
-    def build(
-        cls,
-        langs: pa.Array,
-        prefixes: pa.Array,
-        words: pa.Array,
-        suffixes: np.ndarray,
-        counts: np.ndarray,
-    ) -> Subtrees:
+    def build(cls, suffixes: Leaves) -> Subtrees:
         """Order at least one suffix, and merge those that are equal into one leaf."""
-        order = _in_order(suffixes, len(words))
-        suffixes, height = suffixes.take(order, axis=1), len(suffixes)
-        forks = np.full(len(order), height, np.int16)
-        for row in reversed(range(height)):
-            np.copyto(forks[1:], row, where=suffixes[row, 1:] != suffixes[row, :-1])
+        suffixes = suffixes.take(_in_order(suffixes.paths, len(suffixes.words)))
+        paths, height = suffixes.paths, len(suffixes.paths)
+        forks = np.full(len(suffixes.totals), height, np.int16)
+        for depth in reversed(range(height)):
+            np.copyto(forks[1:], depth, where=paths[depth, 1:] != paths[depth, :-1])
         forks[0] = 0
-        leaves = np.flatnonzero(forks < height)
-        totals = np.add.reduceat(counts[order], leaves, dtype=np.int64)
-        return cls(langs, prefixes, words, suffixes.take(leaves, axis=1), totals, forks[leaves])
+        firsts = np.flatnonzero(forks < height)
+        totals = np.add.reduceat(suffixes.totals, firsts, dtype=np.int64)
+        return cls(suffixes.take(firsts)._replace(totals=totals), forks[firsts])
 
-    @classmethod
-    def from_runs(cls, runs: pa.RecordBatch) -> Subtrees:
-        """Build from runs of one depth. Neighbouring runs of a prefix make one subtree."""
-        is_first, depth = starts_prefix(runs), runs["depth"][0].as_py()
-        totals, bounds = bytes_of(runs["totals"])
-        roots = np.repeat(np.cumsum(is_first, dtype=np.int32) - 1, np.diff(bounds) // 4)
-        tails, _ = bytes_of(runs["tails"])
-        spelt = pc.split_pattern(binaries_of(tails, np.array([0, len(tails)])), " ").flatten()
-        numbered = spelt[:-1].dictionary_encode()
-        return cls.build(
-            runs["lang"].filter(is_first),
-            runs["prefix"].filter(is_first),
-            numbered.dictionary.cast(pa.string()),
-            np.vstack([roots, *numbered.indices.to_numpy().reshape(len(roots), depth).T]),
-            totals.view(np.uint32),
-        )
-
-    def to_longer_runs(self) -> dict:
-        """A run for each child of each root, so that the prefixes grow by one word.
-
-        Suffixes that end at their root have no child, and are left behind.
+    def nodes(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first leaf of each node at a depth, and the total of its leaves.
+
+        A leaf counts only within its own subtree, since the nodes above that have others elsewhere.
         """
-        starts, depth = np.flatnonzero(self.forks <= 1), len(self.paths) - 2
-        bounds = np.append(starts, len(self.totals))
-        spaced = pc.binary_join_element_wise(self.words, "", " ")
-        tails, ends = bytes_of(spaced.take(self.paths[2:].T.ravel()))
-        langs, prefixes, is_whole = self._spell(starts, 1)
-        runs = {
-            "lang": langs,
-            "prefix": prefixes,
-            "depth": pa.array(np.full(len(starts), depth, np.int32)),
-            "occurrences": pa.array(np.add.reduceat(self.totals, starts)),
-            "tails": binaries_of(tails, ends[depth * bounds]),
-            "totals": binaries_of(self.totals.astype(np.uint32), bounds),
-        }
-        return {name: column.filter(is_whole) for name, column in runs.items()}
-
-    def frequent_nodes(self, min_count: int) -> Iterator[dict]:
-        """The phrases of the nodes, roots included, whose leaves total at least ``min_count``."""
-        before = bounds_of(self.totals)
-        for depth in range(len(self.paths)):
-            starts = np.flatnonzero(self.forks <= depth)
-            counts = np.diff(before[starts], append=before[-1])
-            is_frequent = counts >= min_count
-            langs, phrases, is_whole = self._spell(starts[is_frequent], depth)
-            nodes = {"lang": langs, "phrase": phrases, "occurrences": pa.array(counts[is_frequent])}
-            yield {name: column.filter(is_whole) for name, column in nodes.items()}
-
-    def _spell(self, leaves: np.ndarray, depth: int) -> tuple[pa.Array, pa.Array, pa.Array]:
-        """The language and phrase of the leaves' ancestors at a depth, and whether they exist."""
-        roots, *steps = self.paths[: depth + 1, leaves]
-        parts = [self.prefixes.take(roots), *map(self.words.take, steps)]
-        phrases = pc.ascii_ltrim(pc.binary_join_element_wise(*parts, " "), " ")
-        return self.langs.take(roots), phrases, pc.not_equal(parts[-1], "")
-
-
-def starts_prefix(runs: pa.RecordBatch) -> np.ndarray:
-    """Which of at least one run have another language or prefix than the one before."""
-    differs = (pc.not_equal(runs[name][1:], runs[name][:-1]) for name in ("lang", "prefix"))
-    return np.append(True, pc.or_(*differs).to_numpy(zero_copy_only=False))
-
-
-def _in_order(suffixes: np.ndarray, vocabulary: int) -> np.ndarray:
+        firsts, leaves = np.flatnonzero(self.forks <= depth), self.leaves
+        before = bounds_of(leaves.totals * (leaves.root_depths <= depth))
+        return firsts, np.diff(before[firsts], append=before[-1])
+
+    def frequent_phrases(self, min_count: int) -> Iterator[dict]:
+        """The nodes that total at least ``min_count``, and each language's as the empty phrase."""
+        words, paths = self.leaves.words.cast(pa.string()), self.leaves.paths
+        for depth in range(len(paths)):
+            firsts, counts = self.nodes(depth)
+            is_frequent = counts >= (min_count if depth else 1)
+            langs, *parts = map(words.take, paths[: depth + 1, firsts[is_frequent]])
+            spaced = pc.binary_join_element_wise(pa.repeat("", len(langs)), *parts, " ")
+            columns = [langs, pc.utf8_slice_codeunits(spaced, 1), pa.array(counts[is_frequent])]
+            if parts:
+                columns = [column.filter(pc.not_equal(parts[-1], "")) for column in columns]
+            yield dict(zip(("lang", "phrase", "occurrences"), columns))
+
+
+def _in_order(paths: np.ndarray, vocabulary: int) -> np.ndarray:
     """The order of the columns. Rows are packed into one key, which is ranked when it is full."""
-    keys = suffixes[0].astype(np.int64)
-    for row in suffixes[1:]:
+    keys = paths[0].astype(np.int64)
+    for row in paths[1:]:
         if (int(keys.max()) + 1) * vocabulary >= 1 << 63:
             keys = np.unique(keys, return_inverse=True)[1]
         keys = keys * vocabulary + row

@@ -6,11 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeferry.llm import phrase_counts
 from lakeferry.llm.collocations import score_collocations, top_collocations
-from lakeferry.llm.phrase_counts import PhraseCounts, count_phrases, prefix_groups
-from lakeferry.llm.recipe import SCHEMAS
-from lakeferry.llm.suffix_subtrees import Subtrees
+from lakeferry.llm.phrase_counts import PhraseCounts, VerticalPartition, count_phrases, lane_groups
+from lakeferry.llm.suffix_subtrees import Leaves, Subtrees
 from tests.helpers import as_dict, assert_same_rows, table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -19,7 +17,7 @@ RANKED = "lang rank phrase occurrences first_occurrences rest_occurrences words
 
 
 def corpus(spark, pairs):
-    return table(spark, SCHEMAS["documents"], [{"lang": lang, "text": text} for lang, text in pairs])
+    return table(spark, "lang string, text string", pairs)
 
 
 def babble(seed, length):
@@ -33,7 +31,7 @@ def babble(seed, length):
 
 ODD_PAIRS = [
     *((None, text) for text in ODD_TEXTS * 3),
-    *((lang, babble(seed, 400)) for seed, lang in enumerate(["und", "en", "EN", "", None] * 4)),
+    *((lang, babble(seed, 400)) for seed, lang in enumerate(["und", "a", "A b", "", None] * 4)),
     ("en", prose(0, 30_000)),
 ]
 
@@ -49,23 +47,18 @@ def test_counts_and_ranks_are_exact_whatever_the_budget(spark, budget_bytes):
         assert_same_rows(top.collect(), brute_force.collocations(ODD_PAIRS, 3, percent, 150))
 
 
-def test_a_hot_passage_is_extended_until_every_subtree_fits(spark, monkeypatch):
-    pairs = [("en", f"one two three four w{nth % 200}") for nth in range(3_000)]
-    partition, seen = phrase_counts._partition, []
+def test_a_hot_passage_is_extended_until_every_subtree_fits(spark):
+    pairs, budget = [("en", f"one two three four w{nth // 2}") for nth in range(6_000)], 20_000
+    docs = corpus(spark, pairs)
 
-    def watched(*arguments):
-        seen.extend(partition(*arguments))
-        return seen
-
-    monkeypatch.setattr(phrase_counts, "_partition", watched)
-    counts = count_phrases(corpus(spark, pairs).repartition(20), 10, 5, budget_bytes=2_500)
+    parcels = VerticalPartition.of(docs, 5, budget).parcels(docs.toArrow().to_batches(500))
+    counts = count_phrases(docs, 2, 5, budget)
 
+    lanes = pa.concat_tables(map(pa.table, parcels)).group_by("lane").aggregate([("size", "sum")])
+    sizes = lanes["size_sum"].to_numpy()
+    assert sizes.max() < budget < sizes.sum() / 100
     expected = brute_force.phrase_counts(pairs)
-    assert_same_rows(counts.phrases.collect(), [(*k, n) for k, n in expected.items() if n >= 10])
-    fitting, extended, _ = seen
-    sized = fitting.withColumn("size", phrase_counts._size()).groupBy("prefix").sum("size")
-    assert max(size for _, size in sized.collect()) <= 2_500
-    assert as_dict(extended, "phrase", "occurrences")["one two three four"] == 3_000
+    assert_same_rows(counts.phrases.collect(), [(*key, n) for key, n in expected.items()])
 
 
 def test_a_piece_of_more_suffixes_than_a_task_takes_at_once(spark):
@@ -92,31 +85,25 @@ def test_scores_are_exact_where_products_pass_64_bits(spark):
 
 
 def test_leaves_are_ordered_when_their_words_do_not_fit_one_key():
-    vocabulary = 100_000
-    words = pa.array([f"w{nth}" for nth in range(vocabulary)])
-    suffixes = np.random.default_rng(0).choice([0, 7, vocabulary - 1], (6, 5_000))
-    suffixes[0] = 0
-    built = Subtrees.build(pa.array(["en"]), pa.array(["x"]), words, suffixes, np.ones(5_000, int))
-    leaves, totals = np.unique(suffixes, axis=1, return_counts=True)
+    words = pa.array([b"w%d" % nth for nth in range(100_000)])
+    paths, ones = np.random.default_rng(0).choice([0, 7, 99_999], (6, 5_000)), np.ones(5_000, int)
+    built = Subtrees.build(Leaves(words, paths, ones, ones)).leaves
+    leaves, totals = np.unique(paths, axis=1, return_counts=True)
     assert np.array_equal(built.paths, leaves) and np.array_equal(built.totals, totals)
 
 
 @settings(max_examples=200, deadline=None)
 @given(
-    runs=st.lists(st.tuples(st.integers(0, 12), st.integers(1, 9))).map(sorted),
-    batch_rows=st.integers(1, 8),
+    sizes=st.lists(st.tuples(st.integers(0, 12), st.integers(1, 9))).map(sorted),
     budget=st.integers(1, 40),
 )
-def test_groups_hold_whole_prefixes_and_close_once_full(runs, batch_rows, budget):
-    rows = [{"lang": "en", "prefix": f"p{p}", "depth": p // 5, "size": size} for p, size in runs]
-    batches = pa.Table.from_pylist(rows).to_batches(batch_rows)
-
-    groups = [group.to_pylist() for group in prefix_groups(iter(batches), budget)]
-
-    assert [row for group in groups for row in group] == rows
-    assert sum(len({row["prefix"] for row in group}) for group in groups) == len(dict(runs))
-    for group, following in zip(groups, [*groups[1:], None]):
-        assert len({row["depth"] for row in group}) == 1
-        assert sum(row["size"] for row in group if row["prefix"] != group[-1]["prefix"]) < budget
-        if following and following[0]["depth"] == group[0]["depth"]:
-            assert sum(row["size"] for row in group) >= budget
+def test_groups_hold_whole_lanes_and_close_once_full(sizes, budget):
+    parcels = [{"lane": lane, "size": size} for lane, size in sizes]
+
+    groups = list(lane_groups(parcels, budget))
+
+    assert [row for group in groups for row in group] == parcels
+    assert sum(len({row["lane"] for row in group}) for group in groups) == len(dict(sizes))
+    assert all(sum(row["size"] for row in group) >= budget for group in groups[:-1])
+    for group in groups:
+        assert sum(row["size"] for row in group if row["lane"] != group[-1]["lane"]) < budget
