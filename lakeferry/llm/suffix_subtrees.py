@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from lakeferry.llm.arrays import binaries_of, bounds_of, byte_lengths, bytes_of
+from lakeferry.llm.arrays import bounds_of, byte_lengths, bytes_of
 
 PHRASE_FIELDS = "lang string, phrase string, occurrences long"
 
@@ -24,7 +24,7 @@ PHRASE_FIELDS = "lang string, phrase string, occurrences long"
 _WORD_END, _WORDS_END = b"\xff", b"\xfe"
 _LEAF = np.dtype([("total", "<u4"), ("root_depth", "u1")])
 
-# The memory that building takes: for each step on the way to a leaf, and for each byte of its words.
+# The memory that building takes: for each step on the way to a leaf, and each byte of its words.
 _BYTES_PER_STEP = 28
 _BYTES_PER_BYTE = 3
 
