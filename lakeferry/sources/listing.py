@@ -8,70 +8,86 @@ from __future__ import annotations
 
 import os
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from lakeferry.runtime import materialize, ship_package, spread, union_all
 from lakeferry.sources.folder import Entry, Folder
 
 DESCENT_BUDGET = 2_000
+BATCH_ROWS = 10_000
 
-_BATCH_ROWS = 10_000
-_ENTRY_SCHEMA = "rel_path string, is_folder boolean, size_bytes bigint"
-_ENTRY_TYPE = pa.struct(zip(Entry._fields, (pa.string(), pa.bool_(), pa.int64())))
+_ROW_TYPE = pa.struct({"rel_path": pa.string(), "size_bytes": pa.int64(), "rest": pa.string()})
 
 
 def list_files(
     spark: SparkSession,
     root: Folder,
-    below: Sequence[str] = ("",),
+    prefixes: Sequence[str] = ("",),
     descent_budget: int = DESCENT_BUDGET,
 ) -> DataFrame:
-    """Every regular file under ``root``, or under its subfolders ``below``, as of this call.
+    """Every regular file under ``root`` whose path starts with one of the ``prefixes``, as of now.
 
     Returns ``rel_path`` and ``size_bytes``, which is null where it would cost a call per file.
-    A root that does not exist gives no rows. Bytes of a name that are not UTF-8 are spelt as
-    escapes, so such a file is listed but cannot be opened.
+    A prefix is plain text, and folders that cannot hold a match are not entered. A root that does
+    not exist gives no rows. Bytes of a name that are not UTF-8 are spelt as escapes, so such a
+    file is listed but cannot be opened.
 
     Each pass spreads the unvisited folders over the cluster. A task lists those it was given,
     descends further for up to ``descent_budget`` entries and hands the remaining folders back.
     So a wide tree fans out, while a deep and thin one does not cost one pass per level.
     """
-    ship_package(spark)
+
+    def as_row(entry: Entry) -> tuple:
+        path = as_text(entry.rel_path)
+        return (None, None, f"{path}/") if entry.is_folder else (path, entry.size_bytes, None)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = (name for batch in batches for name in batch["rel_path"].to_pylist())
-        for entries in batched(_walk(root, folders, descent_budget), _BATCH_ROWS):
-            rows = [(_as_text(rel_path), *facts) for rel_path, *facts in entries]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY_TYPE))
-
-    passes = []
-    tops = F.lit(_outermost(below)).cast("array<string>")
-    unvisited = spark.range(0, 1, numPartitions=1).select(F.explode(tops).alias("rel_path"))
-    if len(below) > 1:
-        unvisited = spread(unvisited, "rel_path")
+        assigned = (prefix for batch in batches for prefix in batch["rest"].to_pylist())
+        for rows in batched(map(as_row, _walk(root, assigned, descent_budget)), BATCH_ROWS):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _ROW_TYPE))
+
+    return explore(spark, pa.array(outermost(prefixes), pa.string()), scan, _ROW_TYPE)
+
+
+def explore(
+    spark: SparkSession,
+    starts: pa.Array,
+    visit: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    row_type: pa.StructType,
+) -> DataFrame:
+    """Everything that ``visit`` finds from the ``starts`` on, in passes that are written down.
+
+    ``visit`` gets places to look at in the column ``rest``. Of the rows that it gives, those with a
+    ``rest`` are places for the next pass, and the others are its findings.
+    """
+    ship_package(spark)
+    passes, unvisited = [], spark.createDataFrame(pa.table({"rest": starts}))
+    unvisited = spread(unvisited) if len(starts) > 1 else unvisited
     while True:
-        passes.append(materialize(unvisited.mapInArrow(scan, _ENTRY_SCHEMA)))
-        folders = passes[-1].where("is_folder").select("rel_path")
-        if folders.isEmpty():
-            return union_all(passes).where("NOT is_folder").drop("is_folder")
-        unvisited = spread(folders, "rel_path")
+        tally = Observation()
+        found = unvisited.mapInArrow(visit, from_arrow_type(row_type))
+        passes.append(materialize(found.observe(tally, F.count("rest").alias("unvisited"))))
+        if not tally.get["unvisited"]:
+            return union_all(passes).where("rest IS NULL").drop("rest")
+        unvisited = spread(passes[-1].where("rest IS NOT NULL").select("rest"))
 
 
-def _outermost(folders: Iterable[str]) -> list[str]:
-    """The folders that do not lie within another of them."""
-    leads: list[str] = []
-    for lead in sorted(f"{folder}/" if folder else "" for folder in folders):
-        if not (leads and lead.startswith(leads[-1])):
-            leads.append(lead)
-    return [lead.removesuffix("/") for lead in leads]
+def outermost(prefixes: Iterable[str]) -> list[str]:
+    """The distinct prefixes that do not start with another of them."""
+    kept: list[str] = []
+    for prefix in sorted(prefixes):
+        if not (kept and prefix.startswith(kept[-1])):
+            kept.append(prefix)
+    return kept
 
 
-def _as_text(rel_path: str) -> str:
+def as_text(rel_path: str) -> str:
     return os.fsencode(rel_path).decode(errors="backslashreplace")
 
 
@@ -79,20 +95,22 @@ def _walk(root: Folder, assigned: Iterable[str], budget: int) -> Iterator[Entry]
     """Yield the files found, and the folders that are left for the next pass."""
     deeper: deque[Entry] = deque()
 
-    def visit(folder: str) -> Iterator[Entry]:
-        for entry in root.entries(folder):
-            if entry.is_folder and _as_text(entry.rel_path) != entry.rel_path:
-                yield from visit(entry.rel_path)
+    def visit(prefix: str) -> Iterator[Entry]:
+        for entry in root.entries(prefix.rpartition("/")[0]):
+            if not entry.rel_path.startswith(prefix):
+                continue
+            if entry.is_folder and as_text(entry.rel_path) != entry.rel_path:
+                yield from visit(f"{entry.rel_path}/")
             elif entry.is_folder and len(deeper) < budget:
                 deeper.append(entry)
             else:
                 yield entry
 
-    for folder in assigned:
-        yield from visit(folder)
+    for prefix in assigned:
+        yield from visit(prefix)
     while deeper and budget > 0:
         budget -= 1
-        for entry in visit(deeper.popleft().rel_path):
+        for entry in visit(f"{deeper.popleft().rel_path}/"):
             budget -= 1
             yield entry
     yield from deeper
