@@ -4,10 +4,12 @@ from lakeferry.plans.etl import run_etl
 from lakeferry.plans.ingest import ingest, ingest_partitions, ingest_until_settled
 from lakeferry.plans.mirror import Mirror, Run
 from lakeferry.plans.publish import PublishRun, publish
+from lakeferry.plans.replication import replicate
 from lakeferry.plans.sync import SyncRun, backfill, sync, sync_partitions, sync_revisions
 from lakeferry.plans.trip_table import TripTable
+from lakeferry.sources.destinations import open_store
 from lakeferry.sources.origin import HttpOrigin, RecordedOrigin
-from lakeferry.sources.store import open_store
+from lakeferry.sources.s3 import S3Store
 
 __all__ = [
     "HttpOrigin",
@@ -15,6 +17,7 @@ __all__ = [
     "PublishRun",
     "RecordedOrigin",
     "Run",
+    "S3Store",
     "SyncRun",
     "TripTable",
     "backfill",
@@ -23,6 +26,7 @@ __all__ = [
     "ingest_until_settled",
     "open_store",
     "publish",
+    "replicate",
     "run_etl",
     "sync",
     "sync_partitions",

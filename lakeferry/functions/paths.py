@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ def path_of_key(prefix: str | None = DEFAULT_PREFIX) -> Column:
     return F.when(key.startswith(lead), F.substr(key, F.lit(len(lead) + 1)))
 
 
+def starts_with_any(text: Column, prefixes: Sequence[str]) -> Column:
+    return F.exists(F.lit(list(prefixes)), lambda prefix: text.startswith(prefix))
+
+
 def content_type(path: Column) -> Column:
     """The Parquet type for names with that suffix in any letter case, else the binary type."""
     is_parquet = path.rlike(rf"(?i)[^/]\Q{PARQUET_SUFFIX}\E\z")

@@ -12,15 +12,15 @@ from pyarrow import fs
 from pyspark.sql import Column
 
 from lakeferry.runtime import on_executors, on_executors_in_batches
-from lakeferry.sources.folder import Folder, chunks_of
-from lakeferry.sources.store import ObjectStore
+from lakeferry.sources.folder import Folder
+from lakeferry.sources.store import Store
 
 DIGEST_FIELDS = "size_bytes bigint, checksum string"
 
 # Stands for the checksum of a file that is there but cannot be read.
 UNREADABLE = "unreadable"
 
-type Place = Folder | ObjectStore
+type Place = Folder | Store
 
 
 def size_in(place: Place, path: Column | str) -> Column:
@@ -59,7 +59,7 @@ def text_in(place: Place, path: Column | str) -> Column:
     """The whole UTF-8 text of an existing file or object."""
 
     def read_text(location: str) -> str:
-        return b"".join(chunks_of(place.open(location))).decode()
+        return b"".join(place.chunks(location)).decode()
 
     return on_executors(read_text, "string", path)
 

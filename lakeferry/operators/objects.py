@@ -9,14 +9,13 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.paths import BINARY_TYPE, content_type
-from lakeferry.functions.storage import DIGEST_FIELDS, exists_in, size_in
+from lakeferry.functions.paths import BINARY_TYPE, content_type, starts_with_any
+from lakeferry.functions.storage import DIGEST_FIELDS, exists_in
 from lakeferry.functions.times import TIMING_FIELDS, timed
 from lakeferry.operators.files import attempt_removal
 from lakeferry.runtime import materialize, on_executors, on_executors_in_batches, spread
-from lakeferry.sources.folder import Folder, UnsafePath, chunks_of, digest_of
-from lakeferry.sources.listing import list_files
-from lakeferry.sources.store import ObjectStore
+from lakeferry.sources.folder import Folder, UnsafePath, digest_of
+from lakeferry.sources.store import Store
 
 
 class UnreadableFile(Exception):
@@ -25,34 +24,26 @@ class UnreadableFile(Exception):
 
 def list_objects(
     spark: SparkSession,
-    store: ObjectStore,
+    store: Store,
     prefix: str | Sequence[str] = "",
     inventory: DataFrame | None = None,
 ) -> DataFrame:
     """``object_key`` and ``size_bytes`` of every object whose key starts with a ``prefix``.
 
-    A prefix is plain text, not a folder. Only the parts of the store that can match are listed.
+    A prefix is plain text, not a folder. Only the parts of the store that can match are listed: an
+    S3 bucket page by page in ranges of keys, and any other store folder by folder.
 
-    Arrow fetches all keys directly under one slash of a bucket in one call. Where those are many
-    millions, pass the service's ``inventory`` report as a table with an ``object_key``. Its keys
-    are then checked against the store on all executors, in place of a listing.
+    Given the service's ``inventory`` report as a table with an ``object_key``, its keys are checked
+    against the store in place of a listing.
     """
     prefixes = [prefix] if isinstance(prefix, str) else prefix
     if inventory is None:
-        files = list_files(spark, store.objects, sorted(set(map(store.folder_of, prefixes))))
-        keyed = files.withColumn("object_key", store.key_of(F.col("rel_path")))
-    else:
-        keyed = inventory.selectExpr("object_key", "bigint(NULL) AS size_bytes").distinct()
-    is_wanted = F.exists(F.lit(list(prefixes)), lambda lead: F.col("object_key").startswith(lead))
-    unsized = F.expr("if(size_bytes IS NULL, object_key, NULL)")
-    return (
-        spread(keyed.where(is_wanted), "object_key")
-        .select("object_key", F.coalesce("size_bytes", size_in(store, unsized)).alias("size_bytes"))
-        .where("size_bytes IS NOT NULL")
-    )
+        return store.listing(spark, prefixes)
+    keys = inventory.where(starts_with_any(F.col("object_key"), prefixes))
+    return store.existing(keys.selectExpr("object_key", "bigint(NULL) AS size_bytes").distinct())
 
 
-def probe_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
+def probe_objects(keys: DataFrame, store: Store) -> DataFrame:
     """Ask for each ``object_key``: adds ``probe_result``, ``size_bytes`` and ``content_type``.
 
     The result is present, absent or error. A refusal, or a key that the store cannot address, is
@@ -65,7 +56,7 @@ def probe_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
         except OSError:
             if len(keys) == 1:
                 return [("error", None, None)]
-            return store.objects.call_each(lambda key: probe([key])[0], keys)
+            return store.call_each(lambda key: probe([key])[0], keys)
         return [("present", *info) if info else ("absent", None, None) for info in infos]
 
     fields = "probe_result string, size_bytes bigint, content_type string"
@@ -73,7 +64,7 @@ def probe_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
     return spread(keys, "object_key").withColumn("answer", answer).select(*keys.columns, "answer.*")
 
 
-def put_body(store: ObjectStore, key: Column | str, body: Column | str, kind: Column) -> Column:
+def put_body(store: Store, key: Column | str, body: Column | str, kind: Column) -> Column:
     """A column that stores an in-memory body and tells whether the store accepted it."""
 
     def put(key: str, body: bytes | None, kind: str | None) -> bool:
@@ -86,7 +77,7 @@ def put_body(store: ObjectStore, key: Column | str, body: Column | str, kind: Co
     return on_executors(put, "boolean", key, body, kind)
 
 
-def put_payloads(payloads: DataFrame, store: ObjectStore) -> DataFrame:
+def put_payloads(payloads: DataFrame, store: Store) -> DataFrame:
     """Store each ``content`` at its unique ``object_key``, with an optional ``content_type``.
 
     Returns a receipt per key: ``put_result`` (created, replaced or failed) and the size, checksum
@@ -118,7 +109,7 @@ def put_payloads(payloads: DataFrame, store: ObjectStore) -> DataFrame:
 
 
 def upload(
-    folder: Folder, store: ObjectStore, rel_path: str, key: str, unless_checksum: Column | str
+    folder: Folder, store: Store, rel_path: str, key: str, unless_checksum: Column | str
 ) -> Column:
     """A column that streams a file to its key, byte for byte and with its content type.
 
@@ -153,20 +144,20 @@ def upload(
     return on_executors(upload_file, fields, rel_path, key, kind, unless_checksum)
 
 
-def copy_object(store: ObjectStore, source: Column, target: str, checksum: str) -> Column:
+def copy_object(store: Store, source: Column, target: str, checksum: str) -> Column:
     """A column that copies an object with its type, and tells if the copy has the ``checksum``."""
 
     def copy(source: str, target: str, checksum: str) -> bool:
         try:
-            store.put(target, chunks_of(store.open(source)), store.content_type(source))
-            return digest_of(chunks_of(store.open(target))).checksum == checksum
+            store.put(target, store.chunks(source), store.content_type(source))
+            return digest_of(store.chunks(target)).checksum == checksum
         except OSError:
             return False
 
     return on_executors(copy, "boolean", source, target, checksum)
 
 
-def delete_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
+def delete_objects(keys: DataFrame, store: Store) -> DataFrame:
     """Delete each distinct ``object_key``, returning its ``delete_result`` and ``freed_bytes``.
 
     The result is deleted, absent (no error) or failed. In a store that this run did not make,
@@ -176,7 +167,7 @@ def delete_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
 
     def sizes(keys: Sequence[str]) -> list[int | None]:
         try:
-            return [info and info.size for info in store.file_infos(keys)]
+            return store.sizes(keys)
         except UnsafePath:
             # Halving finds the unusable key. Its deletion fails as well, and is reported.
             half = len(keys) // 2
@@ -184,7 +175,7 @@ def delete_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
 
     def delete(keys: Sequence[str]) -> list[str]:
         removals = [partial(store.delete, key) for key in keys]
-        return store.objects.call_each(attempt_removal, removals)
+        return store.call_each(attempt_removal, removals)
 
     # Settled first, since a repeated task would find the objects that it deleted absent.
     distinct = spread(keys.select("object_key").distinct(), "object_key")

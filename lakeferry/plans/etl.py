@@ -29,9 +29,10 @@ from lakeferry.plans.sync import sync_partitions
 from lakeferry.plans.trip_table import TripTable
 from lakeferry.reports.trips import IS_CLEAN, judge_trips
 from lakeferry.runtime import materialize, run_together, spread
+from lakeferry.sources.destinations import open_store
 from lakeferry.sources.folder import Location, chunks_of
 from lakeferry.sources.origin import Origin
-from lakeferry.sources.store import MAX_BUFFERED_BYTES, ObjectStore, open_store
+from lakeferry.sources.store import MAX_BUFFERED_BYTES, Store
 from lakeferry.sources.table import Table
 
 CLEAN_PREFIX = "clean"
@@ -40,7 +41,7 @@ CLEAN_PREFIX = "clean"
 def run_etl(
     mirror: Mirror,
     origin: Origin,
-    destination: ObjectStore | Location,
+    destination: Store | Location,
     partitions: DataFrame,
     table_dir: Location,
     prefix: str = DEFAULT_PREFIX,
@@ -99,7 +100,7 @@ class CleanCopies:
             PARTITION_KEY,
         )
 
-    def refresh(self, raw: DataFrame, store: ObjectStore, prefix: str = CLEAN_PREFIX) -> None:
+    def refresh(self, raw: DataFrame, store: Store, prefix: str = CLEAN_PREFIX) -> None:
         """Clean each partition's object at ``source``, unless its ``raw_checksum`` is done."""
         settled = self.files.read().where("checksum IS NOT NULL OR verdict NOT IN ('ok', 'absent')")
         version = F.struct(*PARTITION_KEY, "raw_checksum").alias("version")
@@ -132,7 +133,7 @@ class CleanCopies:
         self.files.upsert(files.join(receipts, "object_key", "left"))
 
 
-def _put_each(store: ObjectStore, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _put_each(store: Store, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def stretches() -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
             keys = pc.run_end_encode(batch["object_key"])
@@ -144,7 +145,7 @@ def _put_each(store: ObjectStore, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"object_key": [key], "checksum": pa.array([checksum], pa.string())})
 
 
-def _put_trips(store: ObjectStore, key: str, batches: Iterable[pa.RecordBatch]) -> str | None:
+def _put_trips(store: Store, key: str, batches: Iterable[pa.RecordBatch]) -> str | None:
     """Store the trips as one Parquet object and give its checksum; None if the store refuses."""
     with SpooledTemporaryFile(MAX_BUFFERED_BYTES) as body:
         with pq.ParquetWriter(body, TRIP_SCHEMA) as writer:

@@ -18,7 +18,7 @@ from lakeferry.functions.paths import (
     object_key,
     without_suffix,
 )
-from lakeferry.functions.storage import checksum_in, digest_in
+from lakeferry.functions.storage import UNREADABLE, checksum_in, checksum_or_unreadable, digest_in
 from lakeferry.operators.error_records import error_records
 from lakeferry.operators.files import move_files, remove_files
 from lakeferry.operators.joins import flag_members, lookup
@@ -31,7 +31,7 @@ from lakeferry.runtime import materialize, run_together, spread
 from lakeferry.sources.folder import Folder, Location, unique_name
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.origin import Origin
-from lakeferry.sources.store import ObjectStore
+from lakeferry.sources.store import Store
 
 _FINISHED_VALIDATIONS = "finished_validations"
 
@@ -146,24 +146,29 @@ def quarantine_corrupt_files(
     return report
 
 
-def repair_store(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def repair_store(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Upload lost or damaged objects again from local files that have the recorded checksum.
 
     A path without such a file leaves the ledger, so that later runs stop skipping it. Returns
-    ``rel_path``, ``object_key``, ``problem`` and ``action``: reuploaded, failed or withdrawn.
+    ``rel_path``, ``object_key``, ``problem`` and ``action``: reuploaded, failed or withdrawn. An
+    object that is refused or cannot be addressed is ``unreadable``; it fails, and nothing changes.
     """
     ledger, landing = mirror.publish_ledger, mirror.landing
     problem = F.expr(
-        """CASE WHEN stored IS NULL THEN 'lost'
-                WHEN stored <> lower(checksum) THEN 'checksum_mismatch' END"""
+        f"""CASE WHEN stored IS NULL THEN 'lost'
+                 WHEN stored = '{UNREADABLE}' THEN stored
+                 WHEN stored <> lower(checksum) THEN 'checksum_mismatch' END"""
     )
+    is_known = F.col("problem") != UNREADABLE
+    local = checksum_in(landing, F.when(is_known, F.col("rel_path")))
     problems = materialize(
         spread(ledger.read(), "rel_path")
         .withColumn("object_key", claimed_key(prefix))
-        .withColumn("stored", checksum_in(store, "object_key"))
+        .withColumn("stored", checksum_or_unreadable(store, "object_key"))
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
-        .withColumn("good_copy", checksum_in(landing, "rel_path") == F.lower("checksum"))
+        .withColumn("good_copy", local == F.lower("checksum"))
+        .withColumn("withdrawn", is_known & F.expr("good_copy IS NOT TRUE"))
     )
     newest_copies = (
         problems.where("good_copy")
@@ -174,17 +179,19 @@ def repair_store(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PREFI
     uploads, _ = run_together(
         mirror.spark,
         lambda: materialize(spread(newest_copies, "object_key").select("object_key", error)),
-        lambda: ledger.delete(problems.where("good_copy IS NOT TRUE")),
+        lambda: ledger.delete(problems.where("withdrawn")),
     )
     return lookup(problems, uploads, "object_key").selectExpr(
         "rel_path",
         "object_key",
         "problem",
-        "if(good_copy, if(error IS NULL, 'reuploaded', 'failed'), 'withdrawn') AS action",
+        """CASE WHEN withdrawn THEN 'withdrawn'
+                WHEN good_copy AND error IS NULL THEN 'reuploaded'
+                ELSE 'failed' END AS action""",
     )
 
 
-def migrate_prefix(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def migrate_prefix(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Move the objects that the ledger has under other keys to those that ``prefix`` gives them.
 
     Returns each ``rel_path``, its ``old_key`` and the ``result``: in_place, lost, damaged, conflict
@@ -196,15 +203,16 @@ def migrate_prefix(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PRE
     findings = materialize(
         spread(ledger.read(), "rel_path")
         .withColumns({"old_key": claimed_key(prefix), "target": object_key(prefix)})
-        .withColumn("at_old", checksum_in(store, F.when(elsewhere, F.col("old_key"))))
-        .withColumn("at_target", checksum_in(store, F.when(elsewhere, F.col("target"))))
+        .withColumn("at_old", checksum_or_unreadable(store, F.when(elsewhere, F.col("old_key"))))
+        .withColumn("at_target", checksum_or_unreadable(store, F.when(elsewhere, F.col("target"))))
         .selectExpr(
             "*",
-            """CASE WHEN old_key = target THEN 'in_place'
-                    WHEN at_old IS NULL THEN 'lost'
-                    WHEN at_old <> lower(checksum) THEN 'damaged'
-                    WHEN at_old <> at_target THEN 'conflict'
-                    WHEN at_old = at_target THEN 'moved' END AS result""",
+            f"""CASE WHEN old_key = target THEN 'in_place'
+                     WHEN at_old IS NULL THEN 'lost'
+                     WHEN '{UNREADABLE}' IN (at_old, at_target) THEN 'failed'
+                     WHEN at_old <> lower(checksum) THEN 'damaged'
+                     WHEN at_old <> at_target THEN 'conflict'
+                     WHEN at_old = at_target THEN 'moved' END AS result""",
         )
     )
     to_copy = F.expr("if(result IS NULL, old_key, NULL)")
@@ -224,7 +232,7 @@ def migrate_prefix(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PRE
     )
 
 
-def purge_verified(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def purge_verified(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Delete published local files once ledger and stored object prove to match their bytes.
 
     Returns ``rel_path``, ``verdict`` and ``freed_bytes`` of every published file still landed.
@@ -235,13 +243,14 @@ def purge_verified(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PRE
         spread(mirror.publish_ledger.read(), "rel_path")
         .withColumn("file", digest_in(landing, "rel_path"))
         .where("file IS NOT NULL")
-        .withColumn("stored", checksum_in(store, key_to_verify))
+        .withColumn("stored", checksum_or_unreadable(store, key_to_verify))
         .selectExpr(
             "rel_path",
             "file.size_bytes",
-            """CASE WHEN checksum IS DISTINCT FROM file.checksum THEN 'ledger_differs'
-                    WHEN stored IS NULL THEN 'object_lost'
-                    WHEN stored <> checksum THEN 'object_differs' END AS objection""",
+            f"""CASE WHEN checksum IS DISTINCT FROM file.checksum THEN 'ledger_differs'
+                     WHEN stored IS NULL THEN 'object_lost'
+                     WHEN stored = '{UNREADABLE}' THEN 'object_unreadable'
+                     WHEN stored <> checksum THEN 'object_differs' END AS objection""",
         )
     )
     removals = remove_files(findings.where("objection IS NULL"), landing)
@@ -254,7 +263,7 @@ def purge_verified(mirror: Mirror, store: ObjectStore, prefix: str = DEFAULT_PRE
 
 
 def delete_leftover_objects(
-    store: ObjectStore, files: DataFrame, prefix: str = DEFAULT_PREFIX
+    store: Store, files: DataFrame, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Delete backups and unfinished downloads that were uploaded by mistake.
 

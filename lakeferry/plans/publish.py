@@ -23,9 +23,10 @@ from lakeferry.operators.objects import upload
 from lakeferry.operators.selection import publish_decision, with_publish_record
 from lakeferry.plans.mirror import Mirror, Run, UnsavedRun
 from lakeferry.runtime import spread
+from lakeferry.sources.destinations import open_store
 from lakeferry.sources.folder import Location
 from lakeferry.sources.listing import list_files
-from lakeferry.sources.store import ObjectStore, open_store
+from lakeferry.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ class PublishRun(Run):
 
 def publish(
     mirror: Mirror,
-    destination: ObjectStore | Location,
+    destination: Store | Location,
     prefix: str = DEFAULT_PREFIX,
     include: Globs = None,
     exclude: Globs = None,
@@ -80,7 +81,7 @@ def selected_files(mirror: Mirror, include: Globs = None, exclude: Globs = None)
 
 def start_uploads(
     mirror: Mirror,
-    store: ObjectStore,
+    store: Store,
     files: DataFrame,
     prefix: str = DEFAULT_PREFIX,
     overwrite: bool = False,

@@ -2,41 +2,100 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.paths import BINARY_TYPE, PARQUET_SUFFIX, PARQUET_TYPE
-from lakeferry.sources.folder import Digest, Folder, Location, chunks_of
+from lakeferry.functions.paths import BINARY_TYPE, PARQUET_SUFFIX, PARQUET_TYPE, starts_with_any
+from lakeferry.runtime import on_executors_in_batches, spread
+from lakeferry.sources.folder import Digest, Folder, chunks_of
+from lakeferry.sources.listing import list_files
 
 MAX_BUFFERED_BYTES = 64 << 20
 
-_BUCKET_FILESYSTEMS = ("s3", "gcs", "abfs")
-
 
 class ObjectInfo(NamedTuple):
     size_bytes: int
     content_type: str | None
 
 
-def open_store(destination: ObjectStore | Location) -> ObjectStore:
-    """The store at a bucket URI or in a shared folder."""
-    if isinstance(destination, ObjectStore):
-        return destination
-    if not destination:
-        raise ValueError("A destination is required")
-    root = Folder.of(destination)
-    is_bucket = root.filesystem.type_name in _BUCKET_FILESYSTEMS
-    return ObjectStore(root) if is_bucket else FolderStore(root)
+class Store(ABC):
+    """What jobs need of a store. Tasks receive it by pickling, and its calls raise ``OSError``."""
+
+    @abstractmethod
+    def listing(self, spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
+        """``object_key`` and ``size_bytes`` of the objects whose key starts with any prefix."""
+
+    @abstractmethod
+    def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
+        """Store an object. If that fails, the earlier one stays and no other key is touched."""
+
+    @abstractmethod
+    def open(self, key: str) -> pa.NativeFile:
+        """An object for random access."""
+
+    @abstractmethod
+    def chunks(self, key: str) -> Iterator[bytes]:
+        """An object from start to end, in bounded memory."""
+
+    @abstractmethod
+    def digest(self, key: str) -> Digest | None:
+        """Download and hash an object; None if there is none."""
+
+    @abstractmethod
+    def uri_of(self, key: str) -> str | None:
+        """Where Spark's readers find an object, if they can."""
+
+    @abstractmethod
+    def file_infos(self, keys: Sequence[str]) -> list[fs.FileInfo | None]:
+        """Size and time per key, or None."""
+
+    @abstractmethod
+    def heads(self, keys: Sequence[str]) -> list[ObjectInfo | None]:
+        """Size and content type per key, or None. Raises if any key is refused or unusable."""
+
+    @abstractmethod
+    def content_type(self, key: str) -> str | None:
+        """The type that an existing object was stored with."""
+
+    @abstractmethod
+    def delete(self, key: str) -> None:
+        """Delete an object, if there is one. Raises ``NotOwned`` unless this run made the store."""
+
+    @abstractmethod
+    def call_each[T, R](self, call: Callable[[T], R], items: Sequence[T]) -> list[R]:
+        """Make one call per item, as many at a time as suits the store."""
+
+    def head(self, key: str) -> ObjectInfo | None:
+        return self.heads([key])[0]
+
+    def size(self, key: str) -> int | None:
+        return self.sizes([key])[0]
+
+    def sizes(self, keys: Sequence[str]) -> list[int | None]:
+        return [info and info.size for info in self.file_infos(keys)]
 
+    def existing(self, keys: DataFrame) -> DataFrame:
+        """The rows of ``object_key`` and ``size_bytes`` that exist, asking for null sizes."""
+        unsized = F.expr("if(size_bytes IS NULL, object_key, NULL)")
+        size = F.coalesce("size_bytes", on_executors_in_batches(self.sizes, "bigint", unsized))
+        sized = spread(keys, "object_key").select("object_key", size.alias("size_bytes"))
+        return sized.where("size_bytes IS NOT NULL")
 
-class ObjectStore:
-    """A bucket, in which a key is the object's path. Tasks receive it by pickling."""
+
+class ObjectStore(Store):
+    """A bucket on one of Arrow's filesystems, in which a key is the object's path.
+
+    Arrow fetches all keys directly under one slash in one call, and cannot address a key with an
+    empty, ``.`` or ``..`` segment. ``S3Store`` has neither limit.
+    """
 
     def __init__(self, root: Folder):
         self.root = root
@@ -46,14 +105,19 @@ class ObjectStore:
         """Where below ``objects`` a key is kept."""
         return key
 
-    def folder_of(self, prefix: str) -> str:
-        """The deepest folder below ``objects`` that holds all keys starting with ``prefix``."""
-        return prefix.rpartition("/")[0]
+    def lead_of(self, prefix: str) -> str:
+        """Text with which the paths of all keys that start with ``prefix`` begin."""
+        return prefix
 
     def key_of(self, path: Column) -> Column:
         """The inverse of ``path_of``."""
         return path
 
+    def listing(self, spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
+        files = list_files(spark, self.objects, list(map(self.lead_of, prefixes)))
+        keyed = files.withColumn("object_key", self.key_of(F.col("rel_path")))
+        return self.existing(keyed.where(starts_with_any(F.col("object_key"), prefixes)))
+
     def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
         """Upload straight to the key, which needs no right to copy, delete or write elsewhere.
 
@@ -74,36 +138,32 @@ class ObjectStore:
     def open(self, key: str) -> pa.NativeFile:
         return self.objects.open(self.path_of(key))
 
-    def size(self, key: str) -> int | None:
-        return self.objects.size(self.path_of(key))
+    def chunks(self, key: str) -> Iterator[bytes]:
+        return chunks_of(self.open(key))
 
     def file_infos(self, keys: Sequence[str]) -> list[fs.FileInfo | None]:
         return self.objects.file_infos(list(map(self.path_of, keys)))
 
     def digest(self, key: str) -> Digest | None:
-        """Download and hash an object; None if there is none."""
         return self.objects.digest(self.path_of(key))
 
     def content_type(self, key: str) -> str | None:
-        """The type that an existing object was stored with."""
         with self.objects.filesystem.open_input_stream((self.objects / key).path, None) as stream:
             value = stream.metadata().get("Content-Type")
         return value.decode() if value else None
 
-    def head(self, key: str) -> ObjectInfo | None:
-        return self.heads([key])[0]
-
     def heads(self, keys: Sequence[str]) -> list[ObjectInfo | None]:
-        """Size and content type per key, or None. Raises if any key is refused or unusable."""
         sizes = {key: info.size for key, info in zip(keys, self.file_infos(keys)) if info}
-        types = self.objects.call_each(self.content_type, list(sizes))
+        types = self.call_each(self.content_type, list(sizes))
         found = {key: ObjectInfo(size, kind) for (key, size), kind in zip(sizes.items(), types)}
         return list(map(found.get, keys))
 
     def delete(self, key: str) -> None:
-        """Delete an object, if there is one. Raises ``NotOwned`` unless this run made the store."""
         self.objects.remove(self.path_of(key))
 
+    def call_each[T, R](self, call: Callable[[T], R], items: Sequence[T]) -> list[R]:
+        return self.objects.call_each(call, items)
+
 
 class FolderStore(ObjectStore):
     """A store on a shared filesystem, with ordinary keys at ``objects/<key>``.
@@ -131,14 +191,12 @@ class FolderStore(ObjectStore):
         name = _escape(name, self._ESCAPES)
         if "." not in name or name in (".", ".."):
             name += self._ADDED_DOT
-        return "/".join(filter(None, [self.folder_of(key), *pieces, name]))
+        return "/".join(filter(None, [self._folder_of(key), *pieces, name]))
 
-    def folder_of(self, prefix: str) -> str:
-        names = []
-        for segment in prefix.split("/")[:-1]:
-            *pieces, name = self._pieces(segment)
-            names += [*pieces, _escape(name, self._FOLDER_ESCAPES) or self._EMPTY]
-        return "/".join(names)
+    def lead_of(self, prefix: str) -> str:
+        # A name is spelt alike for a file and a folder as far as it needs no escape and no cut.
+        plain = re.match(rf"[^%.\0]{{0,{self._PIECE_CHARS}}}", prefix.rpartition("/")[2])[0]
+        return f"{self._folder_of(prefix)}/{plain}".removeprefix("/")
 
     def key_of(self, path: Column) -> Column:
         markers = dict.fromkeys([self._EMPTY, self._ADDED_DOT, f"{self._CONTINUED}/"], "")
@@ -162,6 +220,13 @@ class FolderStore(ObjectStore):
             return PARQUET_TYPE if key.endswith(PARQUET_SUFFIX) else BINARY_TYPE
         return None if noted == self._NO_TYPE else noted
 
+    def _folder_of(self, key: str) -> str:
+        names = []
+        for segment in key.split("/")[:-1]:
+            *pieces, name = self._pieces(segment)
+            names += [*pieces, _escape(name, self._FOLDER_ESCAPES) or self._EMPTY]
+        return "/".join(names)
+
     def _pieces(self, segment: str) -> list[str]:
         """Cut a segment that is too long for one name into folder names and its unescaped end."""
         if len(_escape(segment, self._FOLDER_ESCAPES).encode()) <= self._NAME_BYTES:

@@ -14,9 +14,10 @@ from lakeferry.operators.selection import with_publish_record
 from lakeferry.plans.ingest import ingest_partitions, plan_run
 from lakeferry.plans.mirror import Mirror
 from lakeferry.runtime import materialize, run_together, spread
+from lakeferry.sources.destinations import open_store
 from lakeferry.sources.folder import Location
 from lakeferry.sources.origin import Origin
-from lakeferry.sources.store import ObjectStore, open_store
+from lakeferry.sources.store import Store
 from lakeferry.sources.table import Table
 from lakeferry.streaming.job import StatefulJob, StreamJob
 
@@ -69,7 +70,7 @@ class ContinuousPublish(StreamJob):
     def __init__(
         self,
         mirror: Mirror,
-        destination: ObjectStore | Location,
+        destination: Store | Location,
         location: Location,
         prefix: str = DEFAULT_PREFIX,
     ):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeferry import open_store, publish
 from lakeferry.operators.files import inventory
 from lakeferry.operators.objects import delete_objects, list_objects, probe_objects, put_payloads
+from lakeferry.sources import destinations
 from lakeferry.sources.folder import CHUNK_BYTES, PATHS_PER_CALL, Folder, NotOwned, UnsafePath
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import FolderStore, ObjectStore
@@ -154,7 +155,8 @@ def test_a_bucket_store_is_written_and_listed_from_executors(spark, mirror, tmp_
     assert listed == {"data/a.b/x.parquet": 3, "data/_y.parquet": 0, ".incoming/hidden": 4}
 
 
-def test_a_bucket_uri_gives_a_bucket_store():
+def test_without_boto3_a_bucket_uri_gives_a_store_on_arrows_filesystem(monkeypatch):
+    monkeypatch.setattr(destinations, "find_spec", lambda name: None)
     store = open_store("s3a://bucket/raw/?region=us-east-1&endpoint_override=storage.example")
     assert type(store) is ObjectStore
     assert (store.objects.path, store.objects.uri) == ("bucket/raw", "s3a://bucket/raw")
@@ -167,6 +169,29 @@ def test_an_upload_to_a_bucket_touches_only_its_own_key(watched_bucket):
     assert [(name, args[0]) for name, args, _ in calls] == [("open_output_stream", "bucket/data/x")]
 
 
+def test_a_refused_upload_to_a_bucket_makes_no_folder_and_no_second_try(watched_bucket):
+    filesystem = watched_bucket.root.filesystem
+    filesystem.type_name, filesystem.open_output_stream.side_effect = "s3", OSError("denied")
+    with pytest.raises(OSError, match="denied"):
+        watched_bucket.put("data/new/x", [b"a"], None)
+    assert [name for name, *_ in filesystem.method_calls] == ["open_output_stream"]
+
+
+def test_an_upload_that_the_bucket_breaks_off_is_not_completed(watched_bucket):
+    stream = watched_bucket.root.filesystem.open_output_stream.return_value = Mock()
+    stream.write.side_effect = [None, ConnectionResetError]
+    with pytest.raises(ConnectionResetError):
+        watched_bucket.put("data/x", [bytes(3 * CHUNK_BYTES)], None)
+    stream.close.assert_not_called()
+
+
+@given(key=KEYS, length=st.integers(0, 300))
+def test_the_path_of_a_key_starts_with_the_lead_of_each_of_its_prefixes(key, length):
+    store = FolderStore(memory_folder())
+    assert store.path_of(key).startswith(store.lead_of(key[:length]))
+    assert store.lead_of("data/fhv") == "data/fhv"
+
+
 def test_keys_are_looked_up_in_batches(watched_bucket):
     keys = [f"data/{number}" for number in range(3 * PATHS_PER_CALL)]
     watched_bucket.put(keys[70], [b"abc"], "text/plain")
