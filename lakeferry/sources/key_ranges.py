@@ -83,21 +83,28 @@ def visit(store: Listable, keys: KeyRange, budget: int) -> Iterator[tuple]:
 def _branchings(store: Listable, keys: KeyRange, first: str, last: str) -> Iterator[str]:
     """Bounds between the branches that follow ``last``, at the cost of one small request each.
 
-    The keys just listed differ from some position on, so branches at that position are about the
-    size of one visit. Where they are very many, each bound skips more of them. When they run out,
-    the larger ones further up follow.
+    The keys just listed differ from some position on, which shows how many branches at that
+    position make half a visit. If such stretches are very many, they grow. When they run out, the
+    larger branches further up follow.
     """
     position, passed = len(commonprefix([first, last])), 0
+    stride = max((_point(last, position) - _point(first, position)) // 2, 1)
     while True:
-        skipped = (1 << passed // _BRANCHES_PER_STRIDE) - 1
-        branch = min(ord(last[position : position + 1] or "\0") + skipped, maxunicode)
+        skipped = (stride << passed // _BRANCHES_PER_STRIDE) - 1
+        branch = min(_point(last, position) + skipped, maxunicode)
         bound = last[:position] + chr(_beyond_surrogates(branch)) + chr(maxunicode)
         following = next(keys._replace(after=bound).keys(store, page_keys=1), None)
         if following is None or bound <= last:
             return
         yield bound
         shared, last = len(commonprefix([last, following[0]])), following[0]
-        position, passed = (shared, 0) if shared < position else (position, passed + 1)
+        passed += 1
+        if shared < position:
+            position, passed, stride = shared, 0, 1
+
+
+def _point(key: str, position: int) -> int:
+    return ord(key[position]) if position < len(key) else 0
 
 
 def _beyond_surrogates(point: int) -> int:
