@@ -20,6 +20,7 @@ type Globs = Iterable[str | None] | str | None
 
 _TOKEN = re.compile(r"\[(?P<negated>!?+)(?P<members>.[^]]*)]|.", re.DOTALL)
 _MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
+_PREFIX_GLOB = re.compile(r"([^*?\[]*)\*+")
 _NOTHING = "(?!)"
 
 
@@ -52,6 +53,11 @@ def is_excluded(path: Column, globs: Globs = None) -> Column:
     return path.rlike(pattern) | F.substring_index(path, "/", -1).rlike(pattern)
 
 
+def excluded_prefixes(globs: Globs) -> list[str]:
+    """The texts with which no selected path starts, from exclude globs such as ``tmp/*``."""
+    return [found[1] for glob in _distinct(globs) if (found := _PREFIX_GLOB.fullmatch(glob))]
+
+
 def _distinct(globs: Globs) -> list[str]:
     return sorted(set(filter(None, [globs] if isinstance(globs, str) else globs or ())))
 

@@ -11,16 +11,21 @@ from lakeferry.functions.partitions import is_partition_path, partition_of_path
 from lakeferry.functions.paths import BACKUP_SUFFIX, TEMPORARY_SUFFIX, without_suffix
 from lakeferry.functions.storage import DIGEST_FIELDS, Place, digest_in
 from lakeferry.runtime import execute, materialize, on_executors, spread
+from lakeferry.sources.file_source import find_files
 from lakeferry.sources.folder import Folder, Location, NotOwned
 from lakeferry.sources.listing import list_files
 
 _KIND_SUFFIXES = {"partition": "", "backup": BACKUP_SUFFIX, "temporary": TEMPORARY_SUFFIX}
 
 
-def inventory(spark: SparkSession, root: Location) -> DataFrame:
-    """``rel_path``, ``size_bytes`` and ``checksum`` of every file below a folder."""
+def inventory(spark: SparkSession, root: Location, where: Column | str | None = None) -> DataFrame:
+    """``rel_path``, ``size_bytes`` and ``checksum`` of every file below a folder.
+
+    A condition on ``rel_path`` keeps the subfolders that it rules out from being listed.
+    """
     root = Folder.of(root)
-    return with_digest(list_files(spark, root).select("rel_path"), root, "rel_path")
+    files = list_files(spark, root) if where is None else find_files(spark, root, where)
+    return with_digest(files.select("rel_path"), root, "rel_path")
 
 
 def with_digest(rows: DataFrame, place: Place, path: str) -> DataFrame:
