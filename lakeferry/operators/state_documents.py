@@ -1,7 +1,8 @@
 """Checking and reading the state files that single-machine installations keep.
 
 A document has ``state_id``, ``data_dir`` (the installation's folder), ``file_name`` and ``body``,
-which is null if the file could not be read.
+which is null if the file could not be read. A long one may come as several rows with a ``part``
+number; see ``state_files``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ UPLOAD_STATE = ".upload_state.json"
 MANIFEST = ".push_manifest.json"
 MISSING_LIST = "known_missing.txt"
 
+# The member of the download state that holds its entries.
+CHECKSUMS = "checksums"
+
 LEDGER_KINDS = {
     DOWNLOAD_STATE: "landing",
     UPLOAD_STATE: "publish",
@@ -79,20 +83,22 @@ def document_entries(documents: DataFrame) -> DataFrame:
 def _json_entries(documents: DataFrame) -> DataFrame:
     kinds = F.create_map(*(F.lit(text) for pair in LEDGER_KINDS.items() for text in pair))
     json, value, is_landing = F.col("json"), F.col("value"), F.expr("ledger = 'landing'")
-    entries = F.when(is_landing, strict_json.pick(json, ["checksums"])["checksums"]).otherwise(json)
+    entries = F.when(is_landing, strict_json.pick(json, [CHECKSUMS])[CHECKSUMS]).otherwise(json)
     entry_key = F.expr(
         """if(ledger = 'publish' AND startswith(name, data_dir || '/'),
               substr(name, length(data_dir) + 2), name)"""
     )
     checksum = F.when(is_landing, value).otherwise(F.col("upload.checksum"))
+    part = (F.col("part") if "part" in documents.columns else F.lit(0)).alias("part")
+    members = F.posexplode(strict_json.all_members(entries))
     return (
         judge_documents(documents)
         .where("verdict = 'ok'")
         .withColumn("ledger", kinds[F.col("file_name")])
-        .select("state_id", "data_dir", "ledger", F.posexplode(strict_json.all_members(entries)))
+        .select("state_id", "data_dir", "ledger", part, members)
         .withColumn("name", strict_json.as_string(F.col("key")))
         .groupBy("state_id", "ledger", entry_key.alias("entry_key"))
-        .agg(F.expr("max_by(value, pos) AS value"))
+        .agg(F.expr("max_by(value, shiftleft(bigint(part), 32) + pos) AS value"))
         .withColumn("upload", strict_json.pick(F.when(~is_landing, value), ["s3_key", "checksum"]))
         .select(
             "state_id",
