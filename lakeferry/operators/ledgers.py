@@ -10,24 +10,25 @@ from pyspark.sql import functions as F
 from lakeferry.functions.paths import DEFAULT_PREFIX, object_key
 from lakeferry.operators.joins import flag_members
 from lakeferry.sources.folder import Location
+from lakeferry.sources.lease import Lease
 from lakeferry.sources.table import Table
 
 PUBLISH_FIELDS = "rel_path string, seq bigint, object_key string, checksum string"
 
 
-def landing_ledger(spark: SparkSession, location: Location) -> Table:
+def landing_ledger(spark: SparkSession, location: Location, lease: Lease | None = None) -> Table:
     """The checksum last fetched from each url; it is empty once the file has vanished."""
-    return Table(spark, location, "url string, seq bigint, checksum string", ["url"])
+    return Table(spark, location, "url string, seq bigint, checksum string", ["url"], lease)
 
 
-def publish_ledger(spark: SparkSession, location: Location) -> Table:
+def publish_ledger(spark: SparkSession, location: Location, lease: Lease | None = None) -> Table:
     """The key and checksum last uploaded for each path. Rows outlive their local files."""
-    return Table(spark, location, PUBLISH_FIELDS, ["rel_path"])
+    return Table(spark, location, PUBLISH_FIELDS, ["rel_path"], lease)
 
 
-def missing_list(spark: SparkSession, location: Location) -> Table:
+def missing_list(spark: SparkSession, location: Location, lease: Lease | None = None) -> Table:
     """The urls that gave 404 and are no longer tried."""
-    return Table(spark, location, "url string", ["url"])
+    return Table(spark, location, "url string", ["url"], lease)
 
 
 def current_rows(writes: DataFrame, *keys: str) -> DataFrame:
@@ -38,8 +39,11 @@ def current_rows(writes: DataFrame, *keys: str) -> DataFrame:
 
 
 def merge_writes(ledger: Table, writes: DataFrame) -> None:
-    """Apply numbered writes, which may repeat or be older than what the ledger holds."""
-    stored = ledger.read().selectExpr(*ledger.key, "seq AS stored_seq")
+    """Apply numbered writes, which may repeat or be older than what the ledger holds.
+
+    Only the stored rows that the writes touch are shuffled, and only the winning writes are saved.
+    """
+    stored = ledger.read(near=writes).selectExpr(*ledger.key, "seq AS stored_seq")
     newest = current_rows(writes.select(*ledger.columns), *ledger.key)
     compared = newest.join(stored, ledger.key, "left")
     ledger.upsert(compared.where("stored_seq IS NULL OR stored_seq < seq"))

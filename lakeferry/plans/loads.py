@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.bloom import suspects
 from lakeferry.functions.partitions import DEFAULT_BASE_URL, PARTITION_FIELDS
 from lakeferry.operators.error_records import parse_error_lines
-from lakeferry.operators.joins import flag_members
 from lakeferry.operators.ledgers import PUBLISH_FIELDS
 from lakeferry.runtime import materialize, run_together
 from lakeferry.sources.folder import Folder, Location
@@ -52,27 +52,41 @@ class UploadTable:
     def __init__(self, spark: SparkSession, location: Location):
         folder = Folder.of(location)
         self.spark = spark
-        self.history = Table(spark, folder / "history", PUBLISH_FIELDS, ["rel_path", "seq"])
+        self.history = Table(spark, folder / "history", f"{PUBLISH_FIELDS}, batch int")
         self.current = Table(
             spark, folder / "current", f"{PUBLISH_FIELDS}, uploads bigint", ["rel_path"]
         )
 
     def apply(self, writes: DataFrame) -> None:
-        """Commit a batch of ledger writes, which may repeat, overlap or be out of order."""
-        writes = writes.select(*self.history.columns).distinct()
+        """Commit a batch of ledger writes, which may repeat, overlap or be out of order.
+
+        The history is only asked whether it has each write. So a batch shuffles about as many
+        stored rows as it has itself, however often its paths were uploaded before.
+        """
+        self._catch_up()
+        history, key = self.history, ["rel_path", "seq"]
+        number = (history.last_batch or 0) + 1
+        writes = writes.withColumn("batch", F.lit(number)).select(history.columns)
+        seen = suspects(history.read(), writes, key)
+        unseen = history.stage(writes.distinct().join(seen, key, "left_anti"))
+        history.commit(unseen, number)
+        self._count(unseen.rows, number)
+
+    def _catch_up(self) -> None:
+        """Count a batch whose job died after it had entered the history."""
+        if (number := self.history.last_batch) and not self.current.has_batch(number):
+            self._count(self.history.read().where(F.col("batch") == number), number)
+
+    def _count(self, unseen: DataFrame, number: int) -> None:
+        stored = self.current.read(near=unseen).withColumn("touched", F.lit(False))
         updated = (
-            flag_members(self.history.read(), "rel_path", touched=writes)
-            .where("touched")
-            .drop("touched")
-            .unionByName(writes)
-            .distinct()
+            unseen.selectExpr("* EXCEPT (batch)", "1L AS uploads", "true AS touched")
+            .unionByName(stored)
             .groupBy("rel_path")
             .agg(
                 F.expr("max_by(struct(seq, object_key, checksum), seq) AS newest"),
-                F.expr("count(*) AS uploads"),
+                F.expr("sum(uploads) AS uploads"),
+                F.expr("any(touched) AS touched"),
             )
-            .select("rel_path", "newest.*", "uploads")
-        )
-        run_together(
-            self.spark, lambda: self.history.upsert(writes), lambda: self.current.upsert(updated)
         )
+        self.current.upsert(updated.where("touched").select("*", "newest.*"), number)

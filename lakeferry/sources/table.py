@@ -4,21 +4,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.runtime import run_together, union_all
+from lakeferry.bloom import fits_broadcast, suspects, without_matches
 from lakeferry.sources.folder import Folder, Location, literal_path, unique_name
+from lakeferry.sources.lease import FencedFile, Lease
 
 MERGE_EVERY = 32
 
-_HEAD = "head.json"
-_ROWS, _KEYS = "rows", "keys"
-
 
 class Staged(NamedTuple):
     """Rows that are written to a table's folder but are not part of the table yet."""
@@ -27,30 +23,15 @@ class Staged(NamedTuple):
     rows: DataFrame
 
 
-class _Segment(NamedTuple):
-    """The result of one write. ``replaces`` says where to find the keys that it supersedes."""
-
-    name: str
-    replaces: str | None = None
-    times_merged: int = 0
-
-
-class _Head(NamedTuple):
-    version: int
-    batch: int | None
-    segments: list[_Segment]
-
-
 class Table:
-    """A folder of Parquet segments and one small file that names those which count.
+    """A folder of Parquet segments and one small ``head`` file that names those which count.
 
-    Every change writes a new segment and then swaps that file, so readers see the newest
-    complete commit and a job that dies halfway changes nothing. A change writes only its own
-    rows; reading hides the rows they supersede with an anti-join. Segments are never removed,
+    A change writes only its own rows and then swaps the head, so a job that dies halfway changes
+    nothing. Reading hides the rows whose ``key`` a later segment has. Segments are never removed,
     so a DataFrame stays valid after later commits.
 
     A change may carry an increasing ``batch`` number, and is skipped if that batch is already in
-    the table. There must be only one writer at a time.
+    the table. There must be only one writer at a time, which a ``lease`` ensures.
     """
 
     def __init__(
@@ -59,64 +40,69 @@ class Table:
         location: Location,
         schema: str,
         key: Sequence[str] = (),
+        lease: Lease | None = None,
         merge_every: int = MERGE_EVERY,
     ):
-        self.spark = spark
+        self.spark, self.schema, self.key, self.merge_every = spark, schema, list(key), merge_every
         self.folder = Folder.of(location)
-        self.schema = schema
-        self.key = list(key)
-        self.merge_every = merge_every
-
-    @property
-    def columns(self) -> list[str]:
-        return self._row_type.names
+        self.head = FencedFile(self.folder, lease)
+        self._row_type = StructType.fromDDL(schema)
+        self.columns = self._row_type.names
 
     @property
     def last_batch(self) -> int | None:
-        return self._head().batch
+        return self._state()["batch"]
 
     def has_batch(self, batch: int | None) -> bool:
-        last = self.last_batch
-        return batch is not None and last is not None and batch <= last
+        return batch is not None and (last := self.last_batch) is not None and batch <= last
 
-    def read(self) -> DataFrame:
-        """The table as of the newest commit; empty if there has been none."""
-        return self._resolve(self._head().segments)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of the newest commit; empty if there has been none.
+
+        Given the keys that it is to be joined with as ``near``, a large table leaves out nearly all
+        other rows at the scan, so that the join does not shuffle them.
+        """
+        return self._resolve(list(self._state()["segments"]), near).where("kept")[self.columns]
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table. This also happens when ``batch`` comes again."""
-        self._swap([_Segment(self._write(rows))], batch)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        if not self.has_batch(batch):
-            self._add(_Segment(self._write(rows)), batch)
+        self._swap({self.stage(rows).name: 0}, batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` in place of the stored rows that have their keys."""
+        """Add ``rows``, in place of any stored rows that have their keys."""
         if not self.has_batch(batch):
-            self._add(_Segment(self._write(rows), _ROWS), batch)
+            self.commit(self.stage(rows), batch)
+
+    append = upsert
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Take out all stored rows that have one of ``keys`` and add ``rows``, in one commit."""
         if not self.has_batch(batch):
-            name = self._next_name()
-            run_together(
-                self.spark, lambda: self._write_keys(keys, name), lambda: self._write(rows, name)
-            )
-            self._add(_Segment(name, _KEYS), batch)
+            self.commit(self.stage(rows, keys), batch)
 
     def delete(self, keys: DataFrame) -> None:
-        self.replace(keys, self._resolve([]))
+        self.replace(keys, self._scan([]))
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, replaced: DataFrame | None = None) -> Staged:
         """Write rows so that they can be read back now and committed later."""
-        name = self._write(rows)
-        return Staged(name, self._resolve([_Segment(name)]))
+        change = rows[self.columns].to(self._row_type)
+        change = change.selectExpr("*", "true AS kept", f"{replaced is None} AS hides")
+        if replaced is not None:
+            gone = replaced.selectExpr(*self.key, "false AS kept", "true AS hides")
+            change = change.unionByName(gone, allowMissingColumns=True)
+        name = self._write(change)
+        return Staged(name, self._scan([name]).where("kept")[self.columns])
 
     def commit(self, staged: Staged, batch: int | None = None) -> None:
-        """Add staged rows in place of the stored ones that have their keys."""
-        if not self.has_batch(batch):
-            self._add(_Segment(staged.name, _ROWS if self.key else None), batch)
+        """Add a segment. Enough of one generation are merged, so rows are seldom rewritten."""
+        if self.has_batch(batch):
+            return
+        segments, age = self._state()["segments"] | {staged.name: 0}, 0
+        while len(peers := [n for n in segments if segments[n] == age]) >= self.merge_every:
+            merged, age = self._resolve(peers).drop("segment"), age + 1
+            segments = {name: segments[name] for name in segments if name not in peers}
+            segments[self._write(merged if segments else merged.where("kept"))] = age
+        self._swap(segments, batch)
 
     def compact(self) -> None:
         """Rewrite the table as one segment, which is read without a join."""
@@ -124,78 +110,36 @@ class Table:
 
     def unused_segments(self) -> list[str]:
         """The URIs of the folders that the newest commit does not need, for clearing by hand."""
-        used = {f"segment={segment.name}" for segment in self._head().segments}
-        areas = (self.folder / _ROWS, self.folder / _KEYS)
-        found = [(area, entry.rel_path) for area in areas for entry in area.entries()]
-        return sorted((area / name).uri for area, name in found if name not in used)
-
-    @cached_property
-    def _row_type(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-    def _resolve(self, segments: list[_Segment]) -> DataFrame:
-        """The rows of some segments that no later one of them supersedes."""
-        rows = self._scan(_ROWS, segments)
-        if (newer := self._replaced_keys(segments[1:])) is not None:
-            same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in self.key)
-            superseded = F.expr(f"{same_key} AND older.segment < newer.segment")
-            rows = rows.alias("older").join(newer.alias("newer"), superseded, "left_anti")
-        return rows.selectExpr(*self.columns)
-
-    def _replaced_keys(self, segments: list[_Segment]) -> DataFrame | None:
-        scans = [
-            self._scan(area, found).selectExpr(*self.key, "segment")
-            for area in (_ROWS, _KEYS)
-            if (found := [segment for segment in segments if segment.replaces == area])
-        ]
-        return union_all(scans) if scans else None
-
-    def _scan(self, area: str, segments: list[_Segment]) -> DataFrame:
-        fields = f"{self.schema}, segment string"
-        if not segments:
+        used = {f"segment={name}" for name in self._state()["segments"]}
+        found = {entry.rel_path for entry in self.folder.entries() if entry.is_folder}
+        return sorted((self.folder / name).uri for name in found - used)
+
+    def _resolve(self, names: list[str], near: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(names)
+        is_narrowed = near is not None and not fits_broadcast(rows)
+        rows = suspects(rows, near, self.key) if is_narrowed else rows
+        if len(names) < 2 or not self.key:
+            return rows
+        newer = self._scan(names[1:]).where("hides").select(*self.key, "segment")
+        newer = suspects(newer, near, self.key) if is_narrowed else newer
+        return without_matches(rows, newer, self.key, "rows.segment < keys.segment")
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        fields = f"{self.schema}, kept boolean, hides boolean, segment string"
+        if not names:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{fields}>>)) LIMIT 0")
-        reader = self.spark.read.schema(fields).option("basePath", f"{self.folder.uri}/{area}")
-        return reader.parquet(*(literal_path(self._uri(area, name)) for name, *_ in segments))
+        reader = self.spark.read.schema(fields).option("basePath", self.folder.uri)
+        return reader.parquet(*(literal_path(f"{self.folder.uri}/segment={n}") for n in names))
 
-    def _write(self, rows: DataFrame, name: str | None = None) -> str:
-        name = name or self._next_name()
-        conformed = rows.selectExpr(*self.columns).to(self._row_type)
-        conformed.write.parquet(self._uri(_ROWS, name))
+    def _write(self, change: DataFrame) -> str:
+        """Write a segment, under a name that sorts after those committed so far."""
+        name = f"v{self._state()['version'] + 1:012d}-{unique_name()}"
+        change.write.parquet(f"{self.folder.uri}/segment={name}")
         return name
 
-    def _write_keys(self, keys: DataFrame, name: str) -> None:
-        keys.selectExpr(*self.key).write.parquet(self._uri(_KEYS, name))
-
-    def _add(self, segment: _Segment, batch: int | None) -> None:
-        """Commit a segment, merging the newest ones whenever enough of one generation pile up.
-
-        That keeps them few, while a row is rewritten only a logarithmic number of times.
-        """
-        segments, count = [*self._head().segments, segment], self.merge_every
-        while len(segments) >= count and segments[-count].times_merged == segments[-1].times_merged:
-            segments, newest = segments[:-count], segments[-count:]
-            name, replaces = self._write(self._resolve(newest)), None
-            if segments and (keys := self._replaced_keys(newest)) is not None:
-                self._write_keys(keys.dropDuplicates(self.key), name)
-                replaces = _KEYS
-            segments.append(_Segment(name, replaces, newest[0].times_merged + 1))
-        self._swap(segments, batch)
-
-    def _head(self) -> _Head:
-        text = self.folder.read_text(_HEAD)
-        if text is None:
-            return _Head(0, None, [])
-        head = _Head(**json.loads(text))
-        return head._replace(segments=list(map(_Segment._make, head.segments)))
-
-    def _swap(self, segments: list[_Segment], batch: int | None) -> None:
-        previous = self._head()
-        head = _Head(previous.version + 1, previous.batch if batch is None else batch, segments)
-        self.folder.write_atomically(_HEAD, [json.dumps(head._asdict()).encode()])
-
-    def _next_name(self) -> str:
-        """Segment names sort in commit order."""
-        return f"v{self._head().version + 1:012d}-{unique_name()}"
+    def _state(self) -> dict:
+        return json.loads(self.head.read() or '{"version": 0, "batch": null, "segments": {}}')
 
-    def _uri(self, area: str, name: str) -> str:
-        return f"{self.folder.uri}/{area}/segment={name}"
+    def _swap(self, segments: dict[str, int], batch: int | None) -> None:
+        state = self._state() | ({} if batch is None else {"batch": batch})
+        self.head.write(json.dumps(state | {"version": state["version"] + 1, "segments": segments}))

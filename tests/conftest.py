@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from lakeferry.plans.mirror import Mirror
 from lakeferry.plans.sandbox import RestrictedStore
-from lakeferry.runtime import scratch_folder
+from lakeferry.runtime import scratch_folder, settings
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +50,10 @@ def mirror(spark, scratch):
 @pytest.fixture
 def store(scratch):
     return RestrictedStore(scratch / "store")
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Have Spark plan as if no table were small enough to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -2,6 +2,9 @@
 
 import hashlib
 import math
+import tracemalloc
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -107,3 +110,29 @@ def assert_same_rows(actual, expected) -> None:
     for left, right in zip(actual, expected):
         assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
     assert len(actual) == len(expected)
+
+
+def peak_bytes(action) -> int:
+    """The most memory that Python objects and arrays take while an action runs."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """A list that ends up with the number of rows that each stage of the block shuffled."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -5,7 +5,6 @@ import os
 import pickle
 import sys
 import tempfile
-import tracemalloc
 from bisect import bisect_right
 from collections import Counter, deque
 from itertools import repeat
@@ -23,7 +22,7 @@ from lakeferry.sources import destinations, s3
 from lakeferry.sources.folder import CHUNK_BYTES
 from lakeferry.sources.key_ranges import KEYS_PER_VISIT, KeyRange, visit
 from lakeferry.sources.s3 import MIN_PART_BYTES
-from tests.helpers import as_dict, column, sha256, table, write_tree
+from tests.helpers import as_dict, column, peak_bytes, sha256, table, write_tree
 from tests.odd_snapshot import parquet_bytes
 from tests.stub_s3 import NumberedKeys, StubClient
 from tests.test_storage import bucket_in
@@ -56,15 +55,6 @@ def list_in_passes(store, prefix, budget):
     return passes
 
 
-def peak_bytes(action):
-    tracemalloc.start()
-    try:
-        action()
-        return tracemalloc.get_traced_memory()[1]
-    finally:
-        tracemalloc.stop()
-
-
 @settings(max_examples=300, deadline=None)
 @given(
     keys=st.sets(st.text("\0/ab\uffff\U0010ffff", max_size=5), max_size=80),
