@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from http import HTTPStatus
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions.failures import error_detail, error_type
 from lakeferry.functions.paths import BACKUP_SUFFIX, TEMPORARY_SUFFIX
@@ -13,18 +15,29 @@ from lakeferry.functions.storage import DIGEST_FIELDS
 from lakeferry.functions.times import TIMING_FIELDS, timed
 from lakeferry.runtime import materialize, on_executors
 from lakeferry.sources.folder import Digest, Folder, digest_of
-from lakeferry.sources.origin import Origin, Response, TransferFailure
+from lakeferry.sources.lease import Fence
+from lakeferry.sources.origin import NotModified, Origin, Response, TransferFailure
+from lakeferry.sources.pacing import Pacer
 
-_DOWNLOAD_FIELDS = f"http_status int, error_class string, {DIGEST_FIELDS}, {TIMING_FIELDS}"
+_DOWNLOAD_FIELDS = f"http_status int, error_class string, {DIGEST_FIELDS}, tag string"
+_STAGED_PATH = "left(sha2(url, 256), 2) || '/' || sha2(url, 256)"
 
 
 class Download(NamedTuple):
-    """How one try went. Size and checksum are set only if it succeeded."""
+    """How one try went. The checksum is set only if it succeeded, the size only if a body came."""
 
     http_status: int | None
     error_class: str | None
     size_bytes: int | None = None
     checksum: str | None = None
+    tag: str | None = None
+
+
+class Validator(NamedTuple):
+    """The origin's ``tag`` for the version of a file that has this ``checksum``."""
+
+    tag: str | None = None
+    checksum: str | None = None
 
 
 def try_urls(urls: DataFrame, origin: Origin, run_id: int = 1) -> DataFrame:
@@ -50,23 +63,53 @@ def fetch_objects(urls: DataFrame, origin: Origin, staging: Folder, run_id: int
             origin, request, lambda response: staging.write_atomically(staged_path, response.chunks)
         )
 
-    named = urls.selectExpr("*", "left(sha2(url, 256), 2) || '/' || sha2(url, 256) AS staged_path")
+    named = urls.selectExpr("*", f"{_STAGED_PATH} AS staged_path")
     return materialize(_transfer(named, origin, run_id, fetch, "staged_path"))
 
 
+def fetch_changed(urls: DataFrame, origin: Origin, staging: Folder, run_id: int) -> DataFrame:
+    """Like ``fetch_objects``, but present each url's ``held_tag``. Write the result exactly once.
+
+    A body is kept only if its checksum is not the ``held_checksum``, in a subfolder for the run.
+    Otherwise ``staged_path`` is null.
+    """
+
+    def fetch(request: Any, staged_path: str, tag: str | None, checksum: str | None) -> Download:
+        def keep(response: Response) -> Digest:
+            with staging.temporary_file(beside=staged_path) as temporary:
+                fetched = staging.write_unseen(temporary, response.chunks)
+                if fetched.checksum != checksum:
+                    staging.move(temporary, staging, staged_path)
+            return fetched
+
+        return _download(origin, request, keep, lambda: Validator(tag, checksum))
+
+    named = urls.selectExpr("*", f"'run-{run_id:08d}/' || {_STAGED_PATH} AS staged_path")
+    tried = _transfer(named, origin, run_id, fetch, "staged_path", "held_tag", "held_checksum")
+    is_kept = F.expr("error_type IS NULL AND checksum IS DISTINCT FROM held_checksum")
+    return tried.withColumn("staged_path", F.when(is_kept, F.col("staged_path")))
+
+
 def land_partitions(
-    work: DataFrame, origin: Origin, landing: Folder, staging: Folder, run_id: int
+    work: DataFrame,
+    origin: Origin,
+    landing: Folder,
+    staging: Folder,
+    run_id: int,
+    fence: Fence = Fence(),
 ) -> DataFrame:
     """Like ``try_urls``, but land each body at its ``rel_path``. Write the result exactly once.
 
     ``prior_checksum`` is that of the file at the path before the run, null without one. It has to
-    be settled beforehand: it is what lets a repeated task report the same change.
+    be settled beforehand: it is what lets a repeated task report the same change. An optional
+    struct ``held`` has a validator's ``tag`` and ``checksum``, and whether that is ``published``.
     """
 
-    def land(request: Any, rel_path: str, prior_checksum: str | None) -> Download:
-        return land_file(origin, request, landing, staging, rel_path, prior_checksum)
+    def land(request: Any, rel_path: str, prior: str | None, held: dict | None = None) -> Download:
+        return land_file(origin, request, landing, staging, rel_path, prior, held, fence)
 
-    return _transfer(work, origin, run_id, land, "rel_path", "prior_checksum")
+    optional = {"held"}.intersection(work.columns)
+    return _transfer(work, origin, run_id, land, "rel_path", "prior_checksum", *optional)
 
 
 def land_file(
@@ -76,18 +119,31 @@ def land_file(
     staging: Folder,
     rel_path: str,
     prior_checksum: str | None,
+    held: dict | None = None,
+    fence: Fence = Fence(),
 ) -> Download:
     """Download into ``staging`` and rename into place, keeping a differing file as a backup.
 
     This is safe to repeat, even side by side, and never shows a half-written file. Whatever is at
     the path is compared with the download, never taken for it, since it may have appeared or
     changed after the run was planned. A file that cannot be read stays, and the try fails.
+
+    The ``held`` tag is presented only if its version is at hand: at the path, or else published.
     """
 
+    def validator() -> Validator:
+        fence.check()
+        if held is None:
+            return Validator()
+        present = landing.digest(rel_path)
+        is_at_hand = present.checksum == held["checksum"] if present else held["published"]
+        return Validator(held["tag"], held["checksum"]) if is_at_hand else Validator()
+
     def place(response: Response) -> Digest:
         with staging.temporary_file() as staged:
             fetched = staging.write(staged, response.chunks)
             present = landing.digest(rel_path)
+            fence.check()
             if present not in (None, fetched):
                 _back_up(landing, staging, rel_path, present, prior_checksum)
             if present != fetched or fetched.checksum != prior_checksum:
@@ -96,7 +152,7 @@ def land_file(
 
     if landing.owned:
         landing.remove(rel_path + TEMPORARY_SUFFIX)
-    return _download(origin, request, place)
+    return _download(origin, request, place, validator)
 
 
 def _back_up(
@@ -116,10 +172,18 @@ def _back_up(
             staging.move(copy, landing, backup_path)
 
 
-def _download(origin: Origin, request: Any, consume: Callable[[Response], Digest]) -> Download:
+def _download(
+    origin: Origin,
+    request: Any,
+    consume: Callable[[Response], Digest],
+    validator: Callable[[], Validator] = Validator,
+) -> Download:
     try:
-        response = origin.open(request)
-        return Download(response.http_status, None, *consume(response))
+        held = validator()
+        response = origin.open_changed(request, held.tag) if held.tag else origin.open(request)
+        return Download(response.http_status, None, *consume(response), response.tag)
+    except NotModified:
+        return Download(HTTPStatus.NOT_MODIFIED, None, None, held.checksum, held.tag)
     except TransferFailure as failure:
         return Download(failure.http_status, failure.error_class)
     except Exception as error:
@@ -130,7 +194,16 @@ def _transfer(
     work: DataFrame, origin: Origin, run_id: int, download: Callable[..., Download], *columns: str
 ) -> DataFrame:
     """Call ``download`` with each row's request and ``columns``, and classify the results."""
-    result = on_executors(timed(download), _DOWNLOAD_FIELDS, "request", *columns)
+    rate, timed_download = origin.requests_per_second, timed(download)
+    pacer = None if rate is None else Pacer(rate, origin.tasks(work.sparkSession))
+
+    def transfer(request: Any, url: str, *values: Any) -> tuple:
+        if pacer:
+            pacer.wait(url)
+        return timed_download(request, *values)
+
+    fields = f"{_DOWNLOAD_FIELDS}, {TIMING_FIELDS}"
+    result = on_executors(transfer, fields, "request", "url", *columns)
     return (
         origin.prepare(work, run_id)
         .withColumn("download", result)

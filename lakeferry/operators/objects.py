@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from lakeferry.functions.times import TIMING_FIELDS, timed
 from lakeferry.operators.files import attempt_removal
 from lakeferry.runtime import materialize, on_executors, on_executors_in_batches, spread
 from lakeferry.sources.folder import Folder, UnsafePath, digest_of
+from lakeferry.sources.lease import Fence
 from lakeferry.sources.store import Store
 
 
@@ -64,6 +64,16 @@ def probe_objects(keys: DataFrame, store: Store) -> DataFrame:
     return spread(keys, "object_key").withColumn("answer", answer).select(*keys.columns, "answer.*")
 
 
+def stored_object(store: Store, key: Column | str) -> Column:
+    """A struct of an object's ``size_bytes``, ``checksum`` and ``content_type``, or null."""
+
+    def read_back(key: str) -> tuple | None:
+        digest = store.digest(key)
+        return digest and (*digest, store.content_type(key))
+
+    return on_executors(read_back, f"{DIGEST_FIELDS}, content_type string", key)
+
+
 def put_body(store: Store, key: Column | str, body: Column | str, kind: Column) -> Column:
     """A column that stores an in-memory body and tells whether the store accepted it."""
 
@@ -83,11 +93,6 @@ def put_payloads(payloads: DataFrame, store: Store) -> DataFrame:
     Returns a receipt per key: ``put_result`` (created, replaced or failed) and the size, checksum
     and content type of the object found there afterwards.
     """
-
-    def read_back(key: str) -> tuple | None:
-        digest = store.digest(key)
-        return digest and (*digest, store.content_type(key))
-
     # Settled first, since a repeated task would take its own writes for earlier objects.
     keys = spread(payloads.select("object_key"), "object_key")
     before = materialize(keys.withColumn("existed", exists_in(store, "object_key")))
@@ -96,10 +101,9 @@ def put_payloads(payloads: DataFrame, store: Store) -> DataFrame:
     accepted = put_body(store, "object_key", "content", kind).alias("accepted")
     puts = materialize(spread(payloads, "object_key").select("object_key", accepted))
 
-    found = on_executors(read_back, f"{DIGEST_FIELDS}, content_type string", "object_key")
     return (
         spread(puts.join(before, "object_key"), "object_key")
-        .withColumn("found", found)
+        .withColumn("found", stored_object(store, "object_key"))
         .selectExpr(
             "object_key",
             "if(accepted, if(existed, 'replaced', 'created'), 'failed') AS put_result",
@@ -109,13 +113,19 @@ def put_payloads(payloads: DataFrame, store: Store) -> DataFrame:
 
 
 def upload(
-    folder: Folder, store: Store, rel_path: str, key: str, unless_checksum: Column | str
+    folder: Folder,
+    store: Store,
+    rel_path: str,
+    key: str,
+    unless_checksum: Column | str,
+    fence: Fence = Fence(),
 ) -> Column:
     """A column that streams a file to its key, byte for byte and with its content type.
 
     A file whose checksum is ``unless_checksum`` is not sent. Where that is null, the file is read
     only once and hashed on its way. Gives a struct of the ``failure`` (unreadable or store_error)
     and its ``error``, if any, the file's digest and the timing. Repeating an upload is harmless.
+    One whose run is no longer within its ``fence`` when the file ends is aborted.
     """
 
     def chunks(rel_path: str) -> Iterator[bytes]:
@@ -124,6 +134,11 @@ def upload(
         except Exception as error:
             raise UnreadableFile(f"{type(error).__name__}: {error}") from error
 
+    def fenced(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
+        yield first
+        yield from rest
+        fence.check()
+
     @timed
     def upload_file(rel_path: str, key: str, kind: str, unless_checksum: str | None) -> tuple:
         try:
@@ -133,7 +148,7 @@ def upload(
                     return None, None, *digest
             # The file is opened first, so that the store is not called for one that is unreadable.
             body = chunks(rel_path)
-            return None, None, *store.put(key, chain([next(body, b"")], body), kind)
+            return None, None, *store.put(key, fenced(next(body, b""), body), kind)
         except UnreadableFile as error:
             return "unreadable", str(error), None, None
         except Exception as error:

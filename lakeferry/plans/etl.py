@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
+from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
-from tempfile import SpooledTemporaryFile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -21,23 +24,25 @@ from lakeferry.operators.trip_files import (
     TRIP_COLUMNS,
     TRIP_FIELDS,
     TRIP_SCHEMA,
+    fill_batches,
+    inspect_again,
     inspection,
     read_trips,
 )
-from lakeferry.plans.mirror import Mirror
+from lakeferry.plans.mirror import Mirror, exclusive
 from lakeferry.plans.sync import sync_partitions
 from lakeferry.plans.trip_table import TripTable
-from lakeferry.reports.trips import IS_CLEAN, judge_trips
+from lakeferry.reports.trips import judge_trips
 from lakeferry.runtime import materialize, run_together, spread
 from lakeferry.sources.destinations import open_store
-from lakeferry.sources.folder import Location, chunks_of
+from lakeferry.sources.folder import Location
 from lakeferry.sources.origin import Origin
-from lakeferry.sources.store import MAX_BUFFERED_BYTES, Store
-from lakeferry.sources.table import Table
+from lakeferry.sources.store import Store
 
 CLEAN_PREFIX = "clean"
 
 
+@exclusive
 def run_etl(
     mirror: Mirror,
     origin: Origin,
@@ -90,70 +95,115 @@ class CleanCopies:
     def __init__(self, mirror: Mirror):
         self.spark = mirror.spark
         fields = "raw_checksum string, verdict string, object_key string, checksum string"
-        self.files = Table(
-            self.spark, mirror.state / "cleaned", f"{PARTITION_FIELDS}, {fields}", PARTITION_KEY
-        )
-        self.rejected = Table(
-            self.spark,
-            mirror.state / "rejected_trips",
+        self.files = mirror.table("cleaned", f"{PARTITION_FIELDS}, {fields}", *PARTITION_KEY)
+        self.rejected = mirror.table(
+            "rejected_trips",
             f"{PARTITION_FIELDS}, {TRIP_FIELDS}, copies bigint, rejection string",
-            PARTITION_KEY,
+            *PARTITION_KEY,
         )
 
     def refresh(self, raw: DataFrame, store: Store, prefix: str = CLEAN_PREFIX) -> None:
-        """Clean each partition's object at ``source``, unless its ``raw_checksum`` is done."""
+        """Clean each partition's object at ``source``, unless its ``raw_checksum`` is done.
+
+        Each file is decoded once and its trips are shuffled once. Only one that gives too few trips
+        is looked at again; the upload of its copy is aborted.
+        """
         settled = self.files.read().where("checksum IS NOT NULL OR verdict NOT IN ('ok', 'absent')")
         version = F.struct(*PARTITION_KEY, "raw_checksum").alias("version")
         due = raw.select("*", version).join(settled.select(version), "version", "left_anti")
         key = F.concat(F.lit(key_lead(prefix)), partition_names()["rel_path"]).alias("object_key")
         files = materialize(
             spread(due, "source")
-            .withColumn("found", inspection(store, "source", thorough=True))
+            .withColumn("found", inspection(store, "source"))
             .select(*PARTITION_KEY, "source", "raw_checksum", key, "found.*")
         )
-        if files.isEmpty():
-            return
-
-        sound = files.where("verdict = 'ok'")
-        judged = materialize(judge_trips(read_trips(sound, store)))
-        if judged.agg(F.sum("copies")).first()[0] != (sound.agg(F.sum("trips")).first()[0] or None):
-            raise OSError("Sound files were not read to their end, so nothing was cleaned")
-        # Each file adds a row without a trip, so that it gets an object even if no trip is clean.
-        rows = sound.select("object_key").unionByName(
-            judged.where(IS_CLEAN).select(key, *TRIP_COLUMNS), allowMissingColumns=True
-        )
-        # The order makes a repeated task write the same bytes.
-        by_object = spread(rows, "object_key").sortWithinPartitions("object_key", *TRIP_COLUMNS)
-        puts = by_object.mapInArrow(partial(_put_each, store), "object_key string, checksum string")
-        receipts, _ = run_together(
-            self.spark,
-            lambda: materialize(puts),
-            lambda: self.rejected.replace(sound, judged.where("rejection IS NOT NULL")),
-        )
-        self.files.upsert(files.join(receipts, "object_key", "left"))
+        while not files.isEmpty():
+            results = materialize(_clean(files.where("verdict = 'ok'"), store))
+            receipts = results.where("copies = 0").select(*PARTITION_KEY, "checksum", "missing")
+            files = materialize(files.join(receipts, PARTITION_KEY, "left"))
+            whole = files.where("missing = 0")
+            rejected = results.where("copies > 0").join(whole, PARTITION_KEY, "left_semi")
+            short = files.where("missing <> 0").drop("checksum", "missing")
+            done, is_finished, _ = run_together(
+                self.spark,
+                partial(self.files.stage, files.where("missing IS NULL OR missing = 0")),
+                short.isEmpty,
+                partial(self.rejected.replace, whole, rejected),
+            )
+            self.files.commit(done)
+            if is_finished:
+                return
+            files = inspect_again(short, store, is_short="true")
+
+
+class _ReadShort(Exception):
+    """A file gave fewer trips than its footer counts."""
+
+
+def _clean(sound: DataFrame, store: Store) -> DataFrame:
+    """Upload each file's clean trips. Gives the rejected ones, and per file one without copies."""
+    headers = sound.select(*PARTITION_KEY, "verdict", "object_key", F.col("trips").alias("missing"))
+    rows = read_trips(sound, store).unionByName(headers, allowMissingColumns=True)
+    judged = judge_trips(spread(rows, *PARTITION_KEY), "object_key", "missing")
+    # A file's header comes first and its clean trips last, in an order that a repeated task keeps.
+    kinds = map(F.asc_nulls_last, ("verdict", "rejection"))
+    ordered = judged.sortWithinPartitions(*PARTITION_KEY, *kinds, *TRIP_COLUMNS)
+    ordered = ordered.selectExpr("*", "string(NULL) AS checksum")
+
+    def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (map(itemgetter(1), own) for _, own in groupby(_stretches(batches), itemgetter(0)))
+        return _gathered(result for pieces in files for result in _put_file(store, pieces))
+
+    return ordered.mapInArrow(put_all, ordered.schema)
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Stretches of a header, of rejected trips or of clean trips, numbered by their file."""
+    file = 0
+    for batch in filter(len, batches):
+        is_header, is_rejected = (np.asarray(batch[c].is_valid()) for c in ("verdict", "rejection"))
+        ends = np.flatnonzero(is_header[1:] | is_header[:-1] | np.diff(is_rejected)) + 1
+        for start, end in pairwise([0, *ends, len(batch)]):
+            file += is_header[start]
+            yield file, batch[start:end]
+
+
+def _put_file(store: Store, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass the rejected trips on, stream the others to the store, and end with a receipt."""
+    header = next(pieces)
+    [receipt] = header.to_pylist()
+
+    def count(piece: pa.RecordBatch) -> pa.RecordBatch:
+        receipt["missing"] -= pc.sum(piece["copies"]).as_py()
+        return piece
+
+    def clean_trips() -> Iterator[pa.RecordBatch]:
+        yield from _gathered(chain(filter(None, [piece]), counted))
+        if receipt["missing"]:
+            raise _ReadShort
+
+    counted = map(count, pieces)
+    while (piece := next(counted, None)) and piece["rejection"][0].is_valid:
+        yield piece
+    with suppress(OSError, _ReadShort):
+        stored = store.put(receipt["object_key"], _as_parquet(clean_trips()), PARQUET_TYPE)
+        receipt["checksum"] = stored.checksum
+    deque(counted, 0)
+    yield pa.RecordBatch.from_pylist([receipt], header.schema)
+
+
+def _as_parquet(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    """The bytes of a Parquet file, a row group at a time."""
+    sink = io.BytesIO()
+    with pq.ParquetWriter(sink, TRIP_SCHEMA) as writer:
+        for batch in batches:
+            writer.write_batch(batch.select(TRIP_COLUMNS).cast(TRIP_SCHEMA))
+            yield sink.getvalue()
+            sink.seek(0)
+            sink.truncate()
+    yield sink.getvalue()
 
 
-def _put_each(store: Store, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def stretches() -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
-            keys = pc.run_end_encode(batch["object_key"])
-            bounds = pairwise([0, *keys.run_ends.to_pylist()])
-            yield from zip(keys.values.to_pylist(), (batch[start:end] for start, end in bounds))
-
-    for key, group in groupby(stretches(), itemgetter(0)):
-        checksum = _put_trips(store, key, map(itemgetter(1), group))
-        yield pa.record_batch({"object_key": [key], "checksum": pa.array([checksum], pa.string())})
-
-
-def _put_trips(store: Store, key: str, batches: Iterable[pa.RecordBatch]) -> str | None:
-    """Store the trips as one Parquet object and give its checksum; None if the store refuses."""
-    with SpooledTemporaryFile(MAX_BUFFERED_BYTES) as body:
-        with pq.ParquetWriter(body, TRIP_SCHEMA) as writer:
-            for batch in batches:
-                trips = batch.filter(batch["pickup_at"].is_valid())
-                writer.write_batch(trips.select(TRIP_COLUMNS).cast(TRIP_SCHEMA))
-        body.seek(0)
-        try:
-            return store.put(key, chunks_of(body), PARQUET_TYPE).checksum
-        except OSError:
-            return None
+def _gathered(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in fill_batches(enumerate(pieces)):
+        yield pa.concat_batches([piece for _, piece in group])

@@ -8,6 +8,8 @@ next run finds the journal and takes over the downloads that were under way.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from lakeferry.operators.landing import land_partitions
 from lakeferry.operators.ledgers import as_writes
 from lakeferry.operators.planning import content_change, ingest_decision
 from lakeferry.plans.migration import find_manifests, load_manifest
-from lakeferry.plans.mirror import Mirror, Run, UnsavedRun, next_run_id
+from lakeferry.plans.mirror import Mirror, Run, UnsavedRun, exclusive, next_run_id
 from lakeferry.runtime import run_together, spread
 from lakeferry.sources.origin import Origin
 
@@ -37,6 +39,7 @@ def ingest(
     mode: str = INCREMENTAL,
     max_entries: int | None = None,
     manifest: DataFrame | str | None = None,
+    conditional: bool = False,
 ) -> Run:
     """Ingest all months of the given datasets and years, by default everything up to now.
 
@@ -44,15 +47,17 @@ def ingest(
     """
     request = single_request(mirror.spark, datasets, from_year, to_year, max_entries)
     partitions = requested_partitions(request, base_url=origin.base_url)
-    return ingest_partitions(mirror, origin, partitions, mode, manifest)
+    return ingest_partitions(mirror, origin, partitions, mode, manifest, conditional)
 
 
+@exclusive
 def ingest_partitions(
     mirror: Mirror,
     origin: Origin,
     partitions: DataFrame,
     mode: str = INCREMENTAL,
     manifest: DataFrame | str | None = None,
+    conditional: bool = False,
 ) -> Run:
     """Try each of the distinct ``partitions`` once, unless it is missing, landed or published.
 
@@ -60,13 +65,18 @@ def ingest_partitions(
     ``manifest`` says what counts as published: a table with a ``rel_path`` or the location of a
     JSON manifest. By default it is the mirror's publish ledger together with the manifests found in
     the landing folder. A broken manifest stops the run before anything is fetched.
+
+    Every run stores the tags that the origin gives. A ``conditional`` one presents them for the
+    files that are landed or published with the same bytes. A month that has not changed then moves
+    no body, and is skipped as not_modified.
     """
     plan = plan_run(mirror, partitions, mode, manifest)
-    run = start_run(mirror, origin, plan)
+    run = start_run(mirror, origin, plan, conditional)
     save_run(mirror, run, mode)
     return run.finish()
 
 
+@exclusive
 def ingest_until_settled(
     mirror: Mirror, origin: Origin, partitions: DataFrame, max_runs: int = MAX_RUNS_TO_SETTLE
 ) -> list[Run]:
@@ -108,46 +118,64 @@ def plan_run(
     if journal.has_batch(next_run_id(mirror.ingest_log)):
         # Files that the unfinished run landed would otherwise pass for already recorded ones.
         under_way = journal.read().where("decision = 'fetch'")
-        return under_way.unionByName(plan.join(under_way, "rel_path", "left_anti"))
+        others = plan.join(under_way, "rel_path", "left_anti")
+        if mirror.lease.fence.took_over:
+            # They are another run's work, so this one reports what it changes about them.
+            found = checksum_or_unreadable(mirror.landing, "rel_path")
+            under_way = spread(under_way, "rel_path").withColumn("prior_checksum", found)
+        return under_way.unionByName(others)
     return plan
 
 
-def start_run(mirror: Mirror, origin: Origin, plan: DataFrame) -> UnsavedRun:
+def start_run(
+    mirror: Mirror, origin: Origin, plan: DataFrame, conditional: bool = False
+) -> UnsavedRun:
     """Journal the plan and land its files."""
     run_id = next_run_id(mirror.ingest_log)
     mirror.ingest_journal.overwrite(plan, batch=run_id)
     plan = mirror.ingest_journal.read()
+    work = plan.where("decision = 'fetch'")
+    work = _with_held(mirror, work) if conditional else work
 
-    mirror.landing.create()
-    staging = mirror.staging.make_scratch(f"run-{run_id}")
-    try:
-        staging.require_same_filesystem(mirror.landing)
-        work = plan.where("decision = 'fetch'")
-        tried = land_partitions(work, origin, mirror.landing, staging, run_id)
-        return UnsavedRun.execute(mirror.ingest_log, "ingest", _outcomes(plan, tried))
-    finally:
-        staging.discard()
+    with mirror.staging_area(f"run-{run_id}") as staging:
+        tried = land_partitions(work, origin, mirror.landing, staging, run_id, mirror.lease.fence)
+        run = UnsavedRun.execute(mirror.ingest_log, "ingest", _outcomes(plan, tried))
+    mirror.before_save(run)
+    return run
 
 
 def save_run(mirror: Mirror, run: UnsavedRun, mode: str = INCREMENTAL) -> None:
-    """Record fetched checksums, blank those of vanished files, and list and log the failures."""
+    """Record checksums and tags, blank those of vanished files, and list and log the failures."""
     ledger = mirror.landing_ledger
     entries = run.outcomes.where("checksum IS NOT NULL OR vanished").selectExpr(
         "url", "coalesce(checksum, '') AS checksum"
     )
     save_ledger = ledger.overwrite if mode == FULL else ledger.upsert
     run_together(
-        mirror.spark, lambda: save_ledger(as_writes(entries)), lambda: _save_failures(mirror, run)
+        mirror.spark, lambda: save_ledger(as_writes(entries)), lambda: _save_answers(mirror, run)
     )
 
 
-def _save_failures(mirror: Mirror, run: UnsavedRun) -> None:
-    failures = run.outcomes.where("status = 'failed'").withColumnRenamed("reason", "error_type")
-    kinds = {row.error_type for row in failures.select("error_type").distinct().collect()}
-    if "missing_file" in kinds:
-        mirror.missing_list.upsert(failures.where("error_type = 'missing_file'"))
-    if kinds:
-        mirror.error_log.append(failures, f"ingest-{run.run_id:08d}")
+def _save_answers(mirror: Mirror, run: UnsavedRun) -> None:
+    """Write to those of the validators, the missing list and the error log that get any rows."""
+    saves = {
+        "tag IS NOT NULL AND reason <> 'not_modified'": mirror.validators.upsert,
+        "reason = 'missing_file'": mirror.missing_list.upsert,
+        "status = 'failed'": partial(mirror.error_log.append, label=f"ingest-{run.run_id:08d}"),
+    }
+    outcomes = run.outcomes.withColumn("error_type", F.col("reason"))
+    are_due = outcomes.selectExpr(*(f"any({rows})" for rows in saves)).first()
+    due = [partial(saves[rows], outcomes.where(rows)) for rows in compress(saves, are_due)]
+    if due:
+        run_together(mirror.spark, *due)
+
+
+def _with_held(mirror: Mirror, work: DataFrame) -> DataFrame:
+    validators = mirror.validators.read(near=work)
+    uploads = mirror.publish_ledger.read(near=work).selectExpr("rel_path", "checksum AS uploaded")
+    held = "nvl2(tag, struct(tag, checksum, checksum <=> lower(uploaded) AS published), NULL)"
+    known = work.join(validators, "url", "left").join(uploads, "rel_path", "left")
+    return known.selectExpr(*work.columns, f"{held} AS held")
 
 
 def _with_state(
@@ -155,7 +183,7 @@ def _with_state(
 ) -> DataFrame:
     """Flag what the saved state says about each partition. All sides have unique keys."""
     if manifest is None:
-        manifest = mirror.publish_ledger.read().select("rel_path")
+        manifest = mirror.publish_ledger.read(near=partitions).select("rel_path")
         if mirror.find_manifests:
             found = find_manifests(mirror.landing, partitions).select("rel_path")
             manifest = manifest.union(found).distinct()
@@ -163,22 +191,24 @@ def _with_state(
         manifest = manifest.select("rel_path").distinct()
     else:
         manifest = load_manifest(mirror.spark, manifest)
-    ledger = mirror.landing_ledger.read().where(F.lit(mode != FULL))
+    ledger = mirror.landing_ledger.read(near=partitions).where(F.lit(mode != FULL))
     recorded = ledger.selectExpr("url", "true AS recorded", "checksum <> '' AS has_checksum")
+    missing = mirror.missing_list.read(near=partitions).selectExpr("url", "true AS known_missing")
     return (
         partitions.select(*PARTITION_KEY, "rel_path", "url")
         .join(recorded, "url", "left")
-        .join(mirror.missing_list.read().selectExpr("url", "true AS known_missing"), "url", "left")
+        .join(missing, "url", "left")
         .join(manifest.selectExpr("rel_path", "true AS published"), "rel_path", "left")
         .fillna(False)
     )
 
 
 def _outcomes(plan: DataFrame, tried: DataFrame) -> DataFrame:
-    change = content_change(F.col("checksum"), F.col("prior_checksum"))
+    compared = content_change(F.col("checksum"), F.col("prior_checksum"))
+    change = F.when(F.isnull("size_bytes"), "not_modified").otherwise(compared)
     status = F.expr(
         """CASE WHEN error_type IS NOT NULL THEN 'failed'
-                WHEN checksum = prior_checksum THEN 'skipped'
+                WHEN checksum = prior_checksum OR size_bytes IS NULL THEN 'skipped'
                 ELSE 'downloaded' END"""
     )
     skipped = plan.where("decision <> 'fetch'").selectExpr(

@@ -26,7 +26,7 @@ from lakeferry.operators.landing import try_urls
 from lakeferry.operators.ledgers import claimed_key, record, vanished_urls
 from lakeferry.operators.objects import copy_object, delete_objects, list_objects, upload
 from lakeferry.operators.trip_files import inspection
-from lakeferry.plans.mirror import Mirror, next_run_id
+from lakeferry.plans.mirror import Mirror, exclusive, next_run_id
 from lakeferry.runtime import materialize, run_together, spread
 from lakeferry.sources.folder import Folder, Location, unique_name
 from lakeferry.sources.listing import list_files
@@ -36,6 +36,7 @@ from lakeferry.sources.store import Store
 _FINISHED_VALIDATIONS = "finished_validations"
 
 
+@exclusive
 def invalidate_vanished(
     mirror: Mirror, partitions: DataFrame, files: DataFrame | None = None
 ) -> DataFrame:
@@ -52,6 +53,7 @@ def invalidate_vanished(
     return vanished
 
 
+@exclusive
 def refresh_missing_list(
     mirror: Mirror, origin: Origin, log_lines: DataFrame | None = None
 ) -> DataFrame:
@@ -77,6 +79,7 @@ def refresh_missing_list(
     return report
 
 
+@exclusive
 def forget_missing(mirror: Mirror, urls: DataFrame | None = None) -> None:
     """Make the given urls, or all of them, eligible for download again."""
     missing = mirror.missing_list
@@ -86,6 +89,7 @@ def forget_missing(mirror: Mirror, urls: DataFrame | None = None) -> None:
         missing.delete(urls)
 
 
+@exclusive
 def recover_landing(mirror: Mirror) -> DataFrame:
     """Clear unfinished downloads and put back backups whose replacement never arrived.
 
@@ -115,6 +119,7 @@ def recover_landing(mirror: Mirror) -> DataFrame:
     )
 
 
+@exclusive
 def quarantine_corrupt_files(
     mirror: Mirror, quarantine: Location | None = None, base_url: str = DEFAULT_BASE_URL
 ) -> DataFrame:
@@ -146,6 +151,7 @@ def quarantine_corrupt_files(
     return report
 
 
+@exclusive
 def repair_store(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Upload lost or damaged objects again from local files that have the recorded checksum.
 
@@ -175,7 +181,8 @@ def repair_store(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) ->
         .groupBy("object_key")
         .agg(F.expr("max_by(rel_path, seq) AS source"))
     )
-    error = upload(landing, store, "source", "object_key", F.lit(None))["error"].alias("error")
+    sent = upload(landing, store, "source", "object_key", F.lit(None), mirror.lease.fence)
+    error = sent["error"].alias("error")
     uploads, _ = run_together(
         mirror.spark,
         lambda: materialize(spread(newest_copies, "object_key").select("object_key", error)),
@@ -191,6 +198,7 @@ def repair_store(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) ->
     )
 
 
+@exclusive
 def migrate_prefix(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Move the objects that the ledger has under other keys to those that ``prefix`` gives them.
 
@@ -232,6 +240,7 @@ def migrate_prefix(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) -
     )
 
 
+@exclusive
 def purge_verified(mirror: Mirror, store: Store, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Delete published local files once ledger and stored object prove to match their bytes.
 

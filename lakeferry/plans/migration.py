@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +21,9 @@ from lakeferry.operators.state_documents import (
     document_entries,
     judge_documents,
 )
-from lakeferry.plans.mirror import Mirror
-from lakeferry.runtime import (
-    materialize,
-    on_executors,
-    run_together,
-    ship_package,
-    spread,
-    transfer_tasks,
-)
+from lakeferry.operators.state_files import cut_long_bodies, read_state_files
+from lakeferry.plans.mirror import Mirror, exclusive
+from lakeferry.runtime import materialize, run_together, ship_package, spread
 from lakeferry.sources.folder import MAX_NAME_BYTES, Folder, Location
 from lakeferry.sources.table import Table
 
@@ -56,10 +51,11 @@ class ImportedLedgers:
 
     def add(self, documents: DataFrame) -> None:
         """Import state documents. A bad one stops no other, and repeating this adds no rows."""
+        parts = documents if "part" in documents.columns else cut_long_bodies(documents)
         entries, _ = run_together(
             self.spark,
-            lambda: materialize(document_entries(documents)),
-            lambda: self.errors.replace(documents, _fatal(documents)),
+            lambda: materialize(document_entries(parts)),
+            lambda: self.errors.replace(documents, _fatal(parts)),
         )
         saves = (
             partial(table.upsert, entries.where(F.col("ledger") == kind))
@@ -72,9 +68,10 @@ def read_documents(installations: DataFrame) -> DataFrame:
     """The state documents found in each distinct ``data_dir``. An absent file has no row."""
     names = F.explode(F.lit(list(LEDGER_KINDS))).alias("file_name")
     wanted = installations.select("data_dir").distinct().select("data_dir", names)
-    return _read(wanted.withColumn("stored_as", F.col("file_name")))
+    return read_state_files(wanted.withColumn("stored_as", F.col("file_name")))
 
 
+@exclusive
 def adopt_installation(mirror: Mirror, data_dir: str) -> None:
     """Carry the state files in ``data_dir`` over to a mirror, so that nothing is moved twice.
 
@@ -98,12 +95,12 @@ def adopt_installation(mirror: Mirror, data_dir: str) -> None:
 
 
 def load_manifest(spark: SparkSession, location: str | os.PathLike) -> DataFrame:
-    """The rows of one JSON manifest. An absent file is empty; a broken one raises."""
+    """The rows of one JSON manifest of any size. An absent file is empty; a broken one raises."""
     folder, name = os.path.split(location)
     wanted = spark.createDataFrame(
         [(folder or ".", MANIFEST, name)], "data_dir string, file_name string, stored_as string"
     )
-    return _manifest_rows(_read(wanted))
+    return _manifest_rows(read_state_files(wanted))
 
 
 def find_manifests(landing: Folder, datasets: DataFrame) -> DataFrame:
@@ -116,7 +113,7 @@ def find_manifests(landing: Folder, datasets: DataFrame) -> DataFrame:
     wanted = folders.selectExpr(
         "data_dir", f"'{MANIFEST}' AS file_name", f"data_dir || '{MANIFEST}' AS stored_as"
     )
-    return _manifest_rows(_read(wanted, landing))
+    return _manifest_rows(read_state_files(wanted, landing))
 
 
 def export_manifests(ledger: DataFrame, target: Place) -> DataFrame:
@@ -125,80 +122,55 @@ def export_manifests(ledger: DataFrame, target: Place) -> DataFrame:
     The ``target`` is a store, or the landing folder of an installation that is to find them. There
     a name that cannot be a folder's has its paths in the manifest at the root.
 
-    Returns ``folder``, ``entries`` and the manifest's ``manifest_key`` in ``target``. A large
-    folder is rendered in many parts side by side; one task then only has to stream the finished
-    parts into the file, which appears when it is complete.
+    Returns ``folder``, ``entries`` and the manifest's ``manifest_key`` in ``target``. Members are
+    rendered side by side; one task then only has to stream a folder's finished members into the
+    file, a batch at a time. It appears when it is complete.
     """
-    spark = ledger.sparkSession
-    ship_package(spark)
+    ship_package(ledger.sparkSession)
     as_json = """to_json(map(rel_path, struct(object_key AS s3_key, checksum)),
                          map('ignoreNullFields', 'false'))"""
     folder = F.expr("if(contains(rel_path, '/'), substring_index(rel_path, '/', 1), '')")
     if isinstance(target, Folder):
         is_unusable = folder.isin(".", "..", MANIFEST) | (F.octet_length(folder) > MAX_NAME_BYTES)
         folder = F.when(is_unusable | folder.contains("\0"), "").otherwise(folder)
-    parts = (
-        ledger.select(
-            folder.alias("folder"),
-            F.expr(f"pmod(xxhash64(rel_path), {transfer_tasks(spark)}) AS part"),
-            F.expr(f"{as_json} AS json"),
-        )
-        .groupBy("folder", "part")
-        .agg(
-            F.expr("count(*) AS entries"),
-            F.expr("binary(listagg(substr(json, 2, length(json) - 2), ',')) AS members"),
-        )
+    members = ledger.select(folder.alias("folder"), F.expr(f"{as_json} AS json")).selectExpr(
+        "folder", "binary(substr(json, 2, length(json) - 2)) AS member"
     )
+    by_folder = spread(members, "folder").sortWithinPartitions("folder")
+    receipts = "folder string, entries bigint, manifest_key string"
+    return materialize(by_folder.mapInArrow(partial(_write_manifests, target), receipts))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        folders = groupby(rows, itemgetter("folder"))
-        receipts = (_write_manifest(target, folder, group) for folder, group in folders)
-        return map(pa.RecordBatch.from_pylist, batched(receipts, 1_000))
 
-    by_folder = spread(parts, "folder").sortWithinPartitions("folder", "part")
-    return materialize(
-        by_folder.mapInArrow(write, "folder string, entries bigint, manifest_key string")
+def _write_manifests(target: Place, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches() -> Iterator[tuple[str, pa.Array]]:
+        for batch in batches:
+            folders = pc.run_end_encode(batch["folder"])
+            bounds = pairwise([0, *folders.run_ends.to_pylist()])
+            yield from zip(folders.values.to_pylist(), (batch["member"][a:b] for a, b in bounds))
+
+    receipts = (
+        _write_manifest(target, folder, map(itemgetter(1), group))
+        for folder, group in groupby(stretches(), itemgetter(0))
     )
+    return map(pa.RecordBatch.from_pylist, batched(receipts, 1_000))
 
 
-def _write_manifest(target: Place, folder: str, parts: Iterable[dict]) -> dict:
-    key, counts = f"{folder}/{MANIFEST}" if folder else MANIFEST, []
+def _write_manifest(target: Place, folder: str, stretches: Iterable[pa.Array]) -> dict:
+    key, entries = f"{folder}/{MANIFEST}" if folder else MANIFEST, 0
 
     def body() -> Iterator[bytes]:
-        for part in parts:
-            yield b"," if counts else b"{"
-            yield part["members"]
-            counts.append(part["entries"])
+        nonlocal entries
+        for members in stretches:
+            yield b"," if entries else b"{"
+            yield b",".join(members.to_numpy(zero_copy_only=False))
+            entries += len(members)
         yield b"}"
 
     if isinstance(target, Folder):
         target.write_atomically(key, body())
     else:
         target.put(key, body(), "application/json")
-    return {"folder": folder, "entries": sum(counts), "manifest_key": key}
-
-
-def _read(wanted: DataFrame, root: Folder | None = None) -> DataFrame:
-    """Turn rows of ``data_dir``, ``file_name`` and ``stored_as`` into documents.
-
-    ``stored_as`` is the file's path within ``root``, by default within its ``data_dir``.
-    """
-
-    def read_body(data_dir: str, rel_path: str) -> tuple | None:
-        try:
-            body = (root or Folder(data_dir)).read_text(rel_path)
-        except (OSError, UnicodeDecodeError):
-            return (None,)
-        return None if body is None else (body,)
-
-    found = on_executors(read_body, "body string", "data_dir", "stored_as")
-    return materialize(
-        spread(wanted, "data_dir")
-        .withColumn("found", found)
-        .where("found IS NOT NULL")
-        .selectExpr("xxhash64(data_dir, file_name) AS state_id", "data_dir", "file_name", "found.*")
-    )
+    return {"folder": folder, "entries": entries, "manifest_key": key}
 
 
 def _fatal(documents: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
+from typing import Concatenate
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,7 @@ from lakeferry.reports.runs import bytes_moved, counters
 from lakeferry.runtime import is_single_machine, union_all
 from lakeferry.sources.error_log import ErrorLog
 from lakeferry.sources.folder import Folder, Location
+from lakeferry.sources.lease import LEASE_SECONDS, Lease
 from lakeferry.sources.snapshot import SCHEMAS
 from lakeferry.sources.table import Staged, Table
 
@@ -34,7 +38,12 @@ class Mirror:
 
     Ledgers and logs are kept in ``state``. Downloads pass through ``staging``, which must be on
     the landing folder's filesystem. Both default to folders next to the landing folder, so that
-    it holds nothing but data. A mirror serves one destination and one run at a time.
+    it holds nothing but data. A mirror serves one destination.
+
+    Every job that changes the mirror holds its ``lease``, so a second one raises ``LeaseHeld``.
+    A job that has shown no life for ``lease_seconds`` is taken over by the next, and raises
+    ``LeaseLost`` if it ever tries to save. ``before_save`` sees each stage's outcomes once its
+    files have moved, and can keep them from being recorded by raising.
 
     On a cluster all three must be shared, so a relative path is refused there. Ingest treats JSON
     manifests in the landing folder as records of earlier uploads, unless ``find_manifests`` is off.
@@ -47,29 +56,56 @@ class Mirror:
         state: Location | None = None,
         staging: Location | None = None,
         find_manifests: bool = True,
+        lease_seconds: float = LEASE_SECONDS,
+        before_save: Callable[[UnsavedRun], object] = lambda run: None,
     ):
         for location in (landing, state, staging):
             if _is_relative(location) and not is_single_machine(spark):
                 raise ValueError(f"Name a folder that all executors share in place of {location!r}")
         self.spark = spark
         self.find_manifests = find_manifests
+        self.before_save = before_save
         self.landing = Folder.of(landing)
         self.state = Folder.of(state or self.landing.sibling(".state"))
         self.staging = Folder.of(staging or self.landing.sibling(".staging"))
 
-        self.landing_ledger = ledgers.landing_ledger(spark, self.state / "landing_ledger")
-        self.publish_ledger = ledgers.publish_ledger(spark, self.state / "publish_ledger")
-        self.missing_list = ledgers.missing_list(spark, self.state / "missing_list")
-        self.error_log = ErrorLog(spark, self.state / "error_log")
-        self.ingest_journal = Table(spark, self.state / "ingest_journal", _JOURNAL_FIELDS)
-        self.ingest_log = Table(
-            spark,
-            self.state / "ingest_log",
-            f"{_EVENT_FIELDS}, year int, month int, url string, vanished boolean",
-        )
-        self.publish_log = Table(
-            spark, self.state / "publish_log", f"{_EVENT_FIELDS}, object_key string"
+        state, lease = self.state, Lease(self.state / "lease", lease_seconds)
+        self.lease = lease
+        self.landing_ledger = ledgers.landing_ledger(spark, state / "landing_ledger", lease)
+        self.publish_ledger = ledgers.publish_ledger(spark, state / "publish_ledger", lease)
+        self.missing_list = ledgers.missing_list(spark, state / "missing_list", lease)
+        self.error_log = ErrorLog(spark, state / "error_log", lease)
+        self.validators = self.table("validators", "url string, tag string, checksum string", "url")
+        self.ingest_journal = self.table("ingest_journal", _JOURNAL_FIELDS)
+        self.ingest_log = self.table(
+            "ingest_log",
+            f"{_EVENT_FIELDS}, year int, month int, url string, vanished boolean, tag string",
         )
+        self.publish_log = self.table("publish_log", f"{_EVENT_FIELDS}, object_key string")
+
+    def table(self, name: str, schema: str, *key: str) -> Table:
+        """A table among the mirror's state, which its lease guards."""
+        return Table(self.spark, self.state / name, schema, key, self.lease)
+
+    @contextmanager
+    def claimed(self) -> Iterator[None]:
+        """Have the mirror alone for a block, within which any number of jobs may run."""
+        with self.lease.held():
+            for table in vars(self).values():
+                if isinstance(table, Table):
+                    table.head.seal()
+            yield
+
+    @contextmanager
+    def staging_area(self, label: str) -> Iterator[Folder]:
+        """A new folder for the length of a block, from which files can be renamed into place."""
+        self.landing.create()
+        staging = self.staging.make_scratch(label)
+        try:
+            staging.require_same_filesystem(self.landing)
+            yield staging
+        finally:
+            staging.discard()
 
     def transfer_log(self) -> DataFrame:
         """The outcomes of all finished runs, in the form that the reports take."""
@@ -128,6 +164,19 @@ class UnsavedRun:
         return run
 
 
+def exclusive[**P, R](
+    job: Callable[Concatenate[Mirror, P], R],
+) -> Callable[Concatenate[Mirror, P], R]:
+    """Make a job claim the mirror that is its first argument."""
+
+    @wraps(job)
+    def claiming(mirror: Mirror, *arguments: P.args, **options: P.kwargs) -> R:
+        with mirror.claimed():
+            return job(mirror, *arguments, **options)
+
+    return claiming
+
+
 def next_run_id(log: Table) -> int:
     """Runs of a stage count from 1. One that never finished passes its number on."""
     return (log.last_batch or 0) + 1

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.globs import Globs, is_selected
+from lakeferry.functions.globs import Globs, excluded_prefixes, is_selected
 from lakeferry.functions.partitions import is_partition_path
 from lakeferry.functions.paths import DEFAULT_PREFIX, object_key, path_order
 from lakeferry.operators.files import remove_files
@@ -21,9 +22,10 @@ from lakeferry.operators.joins import flag_members
 from lakeferry.operators.ledgers import record
 from lakeferry.operators.objects import upload
 from lakeferry.operators.selection import publish_decision, with_publish_record
-from lakeferry.plans.mirror import Mirror, Run, UnsavedRun
+from lakeferry.plans.mirror import Mirror, Run, UnsavedRun, exclusive
 from lakeferry.runtime import spread
 from lakeferry.sources.destinations import open_store
+from lakeferry.sources.file_source import find_files
 from lakeferry.sources.folder import Location
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import Store
@@ -53,6 +55,7 @@ class PublishRun(Run):
         return _uploaded(self).orderBy(path_order(F.col("rel_path")))
 
 
+@exclusive
 def publish(
     mirror: Mirror,
     destination: Store | Location,
@@ -61,22 +64,37 @@ def publish(
     exclude: Globs = None,
     overwrite: bool = False,
     delete_after_upload: bool = False,
+    where: Column | str | None = None,
 ) -> PublishRun:
     """Upload the selected files of the landing folder, by default all ``*.parquet``.
 
     A file is skipped if the ledger holds its path with its checksum, unless ``overwrite`` is set.
     The store is not consulted. ``delete_after_upload`` ends the run with ``purge_published``.
+    ``where`` narrows the run by a condition on ``rel_path``, such as ``rel_path LIKE 'green/%'``.
     """
     store = open_store(destination)
-    files = selected_files(mirror, include, exclude)
+    files = selected_files(mirror, include, exclude, where)
     run = save_uploads(mirror, start_uploads(mirror, store, files, prefix, overwrite))
     return purge_published(mirror, run) if delete_after_upload else run
 
 
-def selected_files(mirror: Mirror, include: Globs = None, exclude: Globs = None) -> DataFrame:
-    """List the landing folder and keep the files that the globs select."""
-    files = list_files(mirror.spark, mirror.landing)
-    return files.where(is_selected(F.col("rel_path"), include, exclude))
+def selected_files(
+    mirror: Mirror, include: Globs = None, exclude: Globs = None, where: Column | str | None = None
+) -> DataFrame:
+    """List the landing folder and keep the files that the globs and the condition select.
+
+    Subfolders that the condition or an exclude glob rules out are not listed. An include glob
+    matches at any depth, so it can rule out none.
+    """
+    path = F.col("rel_path")
+    exclude = [exclude] if isinstance(exclude, str) else list(exclude or ())
+    selected = is_selected(path, include, exclude)
+    limits = [~path.startswith(prefix) for prefix in excluded_prefixes(exclude)]
+    if where is not None:
+        limits.append(F.expr(where) if isinstance(where, str) else where)
+    if limits:
+        return find_files(mirror.spark, mirror.landing, reduce(and_, limits, selected))
+    return list_files(mirror.spark, mirror.landing).where(selected)
 
 
 def start_uploads(
@@ -87,9 +105,9 @@ def start_uploads(
     overwrite: bool = False,
 ) -> UnsavedRun:
     """Upload those of the distinct ``rel_path`` values in ``files`` that need it."""
-    ledger = mirror.publish_ledger.read().where(F.lit(not overwrite))
-    path = F.col("rel_path")
-    sent = upload(mirror.landing, store, "rel_path", "object_key", "recorded_checksum")
+    ledger = mirror.publish_ledger.read(near=files).where(F.lit(not overwrite))
+    path, fence = F.col("rel_path"), mirror.lease.fence
+    sent = upload(mirror.landing, store, "rel_path", "object_key", "recorded_checksum", fence)
     outcomes = (
         spread(with_publish_record(files.select("rel_path"), ledger), "rel_path")
         .withColumn("object_key", object_key(prefix))
@@ -112,7 +130,9 @@ def start_uploads(
             "error AS detail",
         )
     )
-    return UnsavedRun.execute(mirror.publish_log, "publish", outcomes)
+    run = UnsavedRun.execute(mirror.publish_log, "publish", outcomes)
+    mirror.before_save(run)
+    return run
 
 
 def save_uploads(mirror: Mirror, run: UnsavedRun) -> PublishRun:
@@ -122,6 +142,7 @@ def save_uploads(mirror: Mirror, run: UnsavedRun) -> PublishRun:
     return PublishRun(run.stage, run.run_id, run.outcomes)
 
 
+@exclusive
 def purge_published(mirror: Mirror, run: PublishRun, ingested: Run | None = None) -> PublishRun:
     """Delete the local copies of a saved run's uploads, and return the run with its ``removals``.
 
@@ -129,6 +150,7 @@ def purge_published(mirror: Mirror, run: PublishRun, ingested: Run | None = None
     downloaded, or all of them if it created the landing folder as scratch space. The others are
     reported as ``retained``: they are published, and it is for their owner to delete them.
     """
+    mirror.lease.fence.check()
     files = _uploaded(run)
     if not (ingested or mirror.landing.owned):
         logger.warning("The files in %r predate this run, so all are retained", mirror.landing)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.failures import error_detail, error_type
 from lakeferry.functions.partitions import PARTITION_KEY, path_of_url
 from lakeferry.functions.paths import backup_path
-from lakeferry.functions.storage import checksum_in
+from lakeferry.functions.storage import checksum_in, size_in
 from lakeferry.operators import landing
 from lakeferry.operators.catalog import FULL, INCREMENTAL
 from lakeferry.operators.error_records import error_records
@@ -19,6 +19,7 @@ from lakeferry.operators.planning import content_change
 from lakeferry.plans.drills import interrupt_ingest
 from lakeferry.plans.ingest import RETRYABLE, ingest_partitions, ingest_until_settled
 from lakeferry.plans.sandbox import INGEST_STATE, Sandbox
+from lakeferry.plans.watch import OriginWatch
 from lakeferry.queries.common import read_back, recorded_urls, stage_counters, with_ledger_checksum
 from lakeferry.runtime import materialize, run_together, union_all
 from lakeferry.sources.snapshot import Snapshot
@@ -92,6 +93,20 @@ def ingest_retry_until_settled(spark: SparkSession, snapshot_dir: str) -> DataFr
     return read_back(endings, "rel_path", *endings.columns, checksum=checksum)
 
 
+def origin_watch(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Poll the origin three times: each finding, the tag saved after it and the bytes staged."""
+    box = Sandbox(spark, snapshot_dir, "landing_ledger")
+    watch, partitions = OriginWatch(box.mirror, box.origin), materialize(box.partitions)
+
+    def poll() -> DataFrame:
+        findings = watch.poll(partitions)
+        return findings.join(watch.tags.read().selectExpr("url", "tag AS held_tag"), "url", "left")
+
+    staged = F.coalesce(size_in(watch.bodies, "staged_path"), F.lit(0))
+    columns = ("poll AS run_no", "rel_path", "finding", "held_tag")
+    return read_back(union_all(poll() for _ in range(3)), "rel_path", *columns, body_bytes=staged)
+
+
 def fetch_objects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Download every recorded url into a staging folder, and describe the staged files."""
     box = Sandbox(spark, snapshot_dir)

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.partitions import PARTITION_KEY
+from lakeferry.functions.partitions import PARTITION_KEY, partition_of_path, url_of_path
 from lakeferry.functions.storage import checksum_in, text_in
 from lakeferry.functions.times import moment
 from lakeferry.operators import ledgers
 from lakeferry.operators.joins import flag_members
 from lakeferry.operators.state_documents import validate_documents
-from lakeferry.plans.ingest import ingest_partitions
+from lakeferry.plans.ingest import ingest_partitions, plan_run
 from lakeferry.plans.loads import ErrorTable, UploadTable
 from lakeferry.plans.maintenance import invalidate_vanished, refresh_missing_list
 from lakeferry.plans.migration import ImportedLedgers, export_manifests, find_manifests
 from lakeferry.plans.mirror import Mirror
+from lakeferry.plans.recovery import rebuild_ledgers
 from lakeferry.plans.sandbox import Sandbox
 from lakeferry.queries.common import CUTOFF, current_uploads, read_back, requested
 from lakeferry.runtime import scratch_folder, union_all
@@ -62,6 +63,23 @@ def ledger_invalidate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return flag_members(before, "url", vanished=vanished).join(after, "url")
 
 
+def ledger_rebuild(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Rebuild both ledgers from the files and objects, and ask what the next ingest would do."""
+    box = Sandbox(spark, snapshot_dir, "landing_files", "store_objects")
+    mirror, path = box.mirror, F.col("rel_path")
+    states = rebuild_ledgers(mirror, box.store)
+    partitions = states.withColumns(partition_of_path(path)).withColumn("url", url_of_path(path))
+    landed = mirror.landing_ledger.read().selectExpr("url", "checksum AS landing_checksum")
+    published = mirror.publish_ledger.read().selectExpr("rel_path", "checksum AS publish_checksum")
+    plan = plan_run(mirror, partitions).selectExpr("rel_path", "decision AS next_ingest")
+    return (
+        partitions.join(landed, "url", "left")
+        .join(published, "rel_path", "left")
+        .join(plan, "rel_path")
+        .select(*states.columns, "landing_checksum", "publish_checksum", "next_ingest")
+    )
+
+
 def missing_ledger_merge(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Add logged 404s to the missing list and forget the urls that the origin serves by now."""
     box = Sandbox(spark, snapshot_dir, "missing_urls")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeferry.functions.partitions import url_of_path
 from lakeferry.functions.paths import object_key
 from lakeferry.functions.storage import checksum_in, exists_in
 from lakeferry.operators import objects
@@ -11,8 +13,9 @@ from lakeferry.operators.files import classify_files, digest_contents, inventory
 from lakeferry.operators.ledgers import claimed_key, current_rows
 from lakeferry.operators.selection import listing_prefix, objects_by_config
 from lakeferry.plans import maintenance
+from lakeferry.plans.recovery import restore_landing
 from lakeferry.plans.sandbox import PUBLISH_STATE, Sandbox
-from lakeferry.queries.common import current_uploads, deliveries, read_back
+from lakeferry.queries.common import current_uploads, deliveries, read_back, with_ledger_checksum
 from lakeferry.reports import storage
 from lakeferry.reports.audits import audit_landing, audit_store
 from lakeferry.sources.snapshot import Snapshot
@@ -107,6 +110,19 @@ def landing_recover(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return read_back(files, "rel_path", *files.columns, checksum=checksum)
 
 
+def landing_restore(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Bring purged monthly files back from the store: each one's result, file and ledger value."""
+    box = Sandbox(
+        spark, snapshot_dir, "landing_files", "landing_ledger", "publish_ledger", "store_objects"
+    )
+    results = restore_landing(box.mirror, box.store)
+    located = results.withColumn("url", url_of_path(F.col("rel_path")))
+    recorded = with_ledger_checksum(located, box.mirror.landing_ledger)
+    checksum = checksum_in(box.landing, "rel_path")
+    found = read_back(recorded, "rel_path", *recorded.columns, checksum=checksum)
+    return found.select(*results.columns, "checksum", "ledger_checksum")
+
+
 def landing_integrity_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Verify landed files against their recorded checksums; find vanished and untracked ones."""
     snapshot = Snapshot(spark, snapshot_dir)

@@ -80,7 +80,7 @@ def transfer_tasks(spark: SparkSession) -> int:
     return max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Distribute a work list over the cluster.
 
     Its rows are tiny and the files behind them are not, so Spark's own sizing by bytes would
@@ -88,7 +88,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     # Spark drops a repartition that equals the shuffle before it, and then sizes that one by
     # bytes after all. Naming the keys twice makes it differ and still groups the rows by them.
-    return rows.repartition(transfer_tasks(rows.sparkSession), *keys, *keys)
+    return rows.repartition(tasks or transfer_tasks(rows.sparkSession), *keys, *keys)
 
 
 def on_executors(function: Callable, returns: str, *arguments: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.sources.folder import Folder, Location, literal_path, unique_name
+from lakeferry.sources.lease import Lease
 
 
 class ErrorLog:
@@ -18,8 +19,8 @@ class ErrorLog:
     label again completes that move and adds nothing else, so no line is ever seen twice.
     """
 
-    def __init__(self, spark: SparkSession, location: Location):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: Location, lease: Lease | None = None):
+        self.spark, self.lease = spark, lease
         self.folder = Folder.of(location)
         self._lines = self.folder / "lines"
 
@@ -37,6 +38,8 @@ class ErrorLog:
         if (attempt := self.folder.read_text(marker)) is None:
             attempt = unique_name()
             lines.select("line").hint("rebalance").write.text((attempts / attempt).uri)
+            if self.lease:
+                self.lease.fence.check()
             self.folder.write_atomically(marker, [attempt.encode()])
         written = attempts / attempt
         files = [name for name, *_ in written.entries() if name.startswith("part-")]

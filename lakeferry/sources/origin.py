@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
+from http import HTTPStatus
 from typing import Any, NamedTuple
 
 import requests
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.failures import ERROR_STATUSES, NETWORK_ERRORS
 from lakeferry.functions.partitions import DEFAULT_BASE_URL
-from lakeferry.runtime import spread
+from lakeferry.runtime import spread, transfer_tasks
 from lakeferry.sources.folder import CHUNK_BYTES
 
 # How long the server may stay silent before a download fails.
 TIMEOUT_SECONDS = 300
 
+# What a tag begins with if it is a time of modification and not an entity tag.
+_MODIFIED = "modified "
+
 _NEWEST_RESPONSE = "max_by(struct(http_status, error_class, content), from_run)"
 
 
 class Response(NamedTuple):
+    """An answer with a body. ``tag`` is the origin's name for this version of it, if it has one."""
+
     http_status: int | None
     chunks: Iterator[bytes]
+    tag: str | None = None
+
+
+class NotModified(Exception):
+    """The origin still has the version whose tag was presented, and sends no body."""
 
 
 class TransferFailure(Exception):
@@ -37,19 +49,34 @@ class TransferFailure(Exception):
 
 
 class Origin(ABC):
-    """A source of files. ``prepare`` shapes the Spark plan; ``open`` runs in tasks."""
+    """A source of files. ``prepare`` shapes the Spark plan; ``open`` runs in tasks.
+
+    All tasks of a job together send a host at most ``requests_per_second``, if that is set.
+    """
 
     base_url: str
     network_errors: tuple[str, ...] = NETWORK_ERRORS
+    requests_per_second: float | None = None
+
+    def tasks(self, spark: SparkSession) -> int:
+        """How many tasks share the requests. One that waits for a core would waste its budget."""
+        if self.requests_per_second is None:
+            return transfer_tasks(spark)
+        return min(transfer_tasks(spark), spark.sparkContext.defaultParallelism)
 
     def prepare(self, work: DataFrame, run_id: int) -> DataFrame:
         """Spread distinct urls over the cluster, each with the ``request`` that ``open`` needs."""
-        return spread(work, "url").withColumn("request", F.col("url"))
+        dealt = spread(work, "url", tasks=self.tasks(work.sparkSession))
+        return dealt.withColumn("request", F.col("url"))
 
     @abstractmethod
     def open(self, request: Any) -> Response:
         """Start a download. This and reading the chunks may raise ``TransferFailure``."""
 
+    def open_changed(self, request: Any, tag: str) -> Response:
+        """Like ``open``, but may raise ``NotModified`` if the file still has the ``tag``."""
+        return self.open(request)
+
 
 class HttpOrigin(Origin):
     """An HTTP server with the monthly files under ``base_url``. Each task keeps one session."""
@@ -60,9 +87,15 @@ class HttpOrigin(Origin):
         if isinstance(member, type) and issubclass(member, requests.RequestException)
     )
 
-    def __init__(self, base_url: str, timeout: float = TIMEOUT_SECONDS):
+    def __init__(
+        self,
+        base_url: str,
+        timeout: float = TIMEOUT_SECONDS,
+        requests_per_second: float | None = None,
+    ):
         self.base_url = base_url.rstrip("/")
         self.timeout = timeout
+        self.requests_per_second = requests_per_second
 
     @cached_property
     def session(self) -> requests.Session:
@@ -70,14 +103,27 @@ class HttpOrigin(Origin):
         return requests.Session()
 
     def open(self, request: str) -> Response:
+        return self._get(request, {})
+
+    def open_changed(self, request: str, tag: str) -> Response:
+        header = "If-Modified-Since" if tag.startswith(_MODIFIED) else "If-None-Match"
+        return self._get(request, {header: tag.removeprefix(_MODIFIED)})
+
+    def _get(self, url: str, condition: dict[str, str]) -> Response:
         try:
-            response = self.session.get(request, timeout=self.timeout, stream=True)
+            response = self.session.get(url, headers=condition, timeout=self.timeout, stream=True)
         except requests.RequestException as error:
             raise TransferFailure(None, type(error).__name__) from error
-        if response.status_code in ERROR_STATUSES:
+        status, modified = response.status_code, response.headers.get("Last-Modified")
+        tag = response.headers.get("ETag") or (modified and _MODIFIED + modified)
+        if status in ERROR_STATUSES:
+            response.close()
+            raise TransferFailure(status)
+        # A server that ignores the condition still shows by its tag that the body is not needed.
+        if condition and (status == HTTPStatus.NOT_MODIFIED or tag in condition.values()):
             response.close()
-            raise TransferFailure(response.status_code)
-        return Response(response.status_code, self._body(response))
+            raise NotModified
+        return Response(status, self._body(response), tag)
 
     @staticmethod
     def _body(response: requests.Response) -> Iterator[bytes]:
@@ -92,12 +138,14 @@ class RecordedOrigin(Origin):
     """Replays a table of recorded responses, which reach the tasks through a join.
 
     ``responses`` has ``url``, ``from_run``, ``http_status``, ``error_class`` and ``content``.
-    In run n a url gives its response with the highest ``from_run`` up to n, or else 404.
+    In run n a url gives its response with the highest ``from_run`` up to n, or else 404. A
+    mirror's runs count from the recording's ``first_run``. A body's tag is its checksum.
     """
 
-    def __init__(self, responses: DataFrame, base_url: str = DEFAULT_BASE_URL):
+    def __init__(self, responses: DataFrame, base_url: str = DEFAULT_BASE_URL, first_run: int = 1):
         self.responses = responses
         self.base_url = base_url
+        self.first_run = first_run
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "responses"}
@@ -106,7 +154,8 @@ class RecordedOrigin(Origin):
         not_found = "struct(404 AS http_status, NULL AS error_class, NULL AS content)"
         newest = F.expr(f"coalesce({_NEWEST_RESPONSE}, {not_found}) AS request")
         candidates = work.join(self._up_to(run_id), "url", "left")
-        return spread(candidates, "url").groupBy(*work.columns).agg(newest)
+        dealt = spread(candidates, "url", tasks=self.tasks(work.sparkSession))
+        return dealt.groupBy(*work.columns).agg(newest)
 
     def answers(self, run_id: int) -> DataFrame:
         """The ``http_status``, ``error_class`` and ``content`` of each url recorded for a run."""
@@ -123,7 +172,14 @@ class RecordedOrigin(Origin):
             if failure.error_class is not None:
                 raise failure
 
-        return Response(request["http_status"], body())
+        tag = hashlib.sha256(request["content"] or b"").hexdigest()
+        return Response(request["http_status"], body(), tag)
+
+    def open_changed(self, request: dict, tag: str) -> Response:
+        response = self.open(request)
+        if response.tag == tag and request["error_class"] is None:
+            raise NotModified
+        return response
 
     def _up_to(self, run_id: int) -> DataFrame:
-        return self.responses.where(f"from_run <= {run_id}")
+        return self.responses.where(f"from_run < {self.first_run + run_id}")

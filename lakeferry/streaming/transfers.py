@@ -75,15 +75,18 @@ class ContinuousPublish(StreamJob):
         prefix: str = DEFAULT_PREFIX,
     ):
         super().__init__(mirror.spark, location)
-        self.ledger = mirror.publish_ledger
+        self.mirror, self.ledger = mirror, mirror.publish_ledger
         self.store = open_store(destination)
         self.prefix = prefix
         fields = "rel_path string, arrivals bigint, version int, checksum string"
         self.arrived = Table(self.spark, self.folder / "arrived", fields, ["rel_path"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.arrived.has_batch(batch_id):
-            return
+        if not self.arrived.has_batch(batch_id):
+            with self.mirror.claimed():
+                self._publish(batch, batch_id)
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("rel_path").agg(
             F.expr("count(*) AS arrivals"),
             F.expr("max(version) AS version"),

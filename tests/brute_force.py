@@ -146,6 +146,21 @@ def trip_file_validate(rows, db):
     assert_same_rows(rows, [(name, *_inspect(body)) for name, body in files if _partition(name)])
 
 
+def ledger_rebuild(rows, db):
+    def judged(content):
+        if content is None:
+            return "absent", None
+        return ("adopted", sha256(content)) if _verdict(content) == "ok" else ("corrupt", None)
+
+    landed, published, expected = _landed(db), _published(db), []
+    for key in {*landed, *published}:
+        states, (local, stored) = zip(judged(landed.get(key)), judged(published.get(key)))
+        decision = "already_landed" if local else "already_published" if stored else "fetch"
+        rel_path = "{0}/{0}_tripdata_{1:04d}-{2:02d}.parquet".format(*key)
+        expected.append((rel_path, *states, local, stored, decision))
+    assert_same_rows(rows, expected)
+
+
 def trip_table_load(rows, db):
     def describe(trips):
         status, trips = ("quarantined", []) if trips is None else ("loaded", trips)

@@ -5,10 +5,10 @@ import pyarrow.parquet as pq
 
 from lakeferry import TripTable, run_etl
 from lakeferry.operators.catalog import requested_partitions, single_request
-from lakeferry.operators.trip_files import TRIP_SCHEMA
+from lakeferry.operators.trip_files import MIN_SCANNED_TRIPS, TRIP_SCHEMA
 from lakeferry.plans.etl import CleanCopies
 from lakeferry.plans.sandbox import RestrictedStore
-from tests.helpers import answer, as_dict, origin_of, path, read_tree, table
+from tests.helpers import answer, as_dict, origin_of, path, read_tree, shuffled_rows, table
 from tests.odd_snapshot import parquet_bytes
 
 JANUARY = datetime(2024, 1, 5)
@@ -56,3 +56,36 @@ def test_every_partition_goes_as_far_as_it_can_and_a_second_run_adds_nothing(
         (2, "outside_month", 1),
         (2, "outside_month", 2),
     ]
+
+
+def test_large_files_are_cleaned_in_one_shuffle_and_a_damaged_one_leaves_no_copy(
+    spark, mirror, store
+):
+    rows = MIN_SCANNED_TRIPS
+    trips = {"pickup_at": [JANUARY] * rows, "fare": [nth - 15_000.0 for nth in range(rows)]}
+    damaged = bytearray(parquet_bytes({"pickup_at": [JANUARY] * 30}, row_group_size=10))
+    start = pq.read_metadata(io.BytesIO(damaged)).row_group(1).column(0).data_page_offset
+    # Made-up damage: the header of a page in the second row group is overwritten.
+    damaged[start : start + 20] = b"\xff" * 20
+    files = {
+        "plain": parquet_bytes(trips),
+        "brotli": parquet_bytes(trips, compression="brotli"),
+        "split": parquet_bytes(trips, use_dictionary=False, use_byte_stream_split=True),
+        "damaged": bytes(damaged),
+    }
+    for name, content in files.items():
+        store.put(f"{name}.parquet", [content], None)
+    fields = "data_type string, year int, month int, source string, raw_checksum string"
+    raw = table(spark, fields, [(name, 2024, 1, f"{name}.parquet", "") for name in files])
+    copies = CleanCopies(mirror)
+
+    with shuffled_rows(spark) as shuffled:
+        copies.refresh(raw, store)
+
+    assert 3 * rows < sum(shuffled) < 3 * rows + 1_000
+    verdicts = as_dict(copies.files.read(), "data_type", "verdict")
+    assert verdicts == dict.fromkeys(files, "ok") | {"damaged": "bad_pages"}
+    cleaned = map(io.BytesIO, read_tree(store.objects / "clean").values())
+    fares = [pq.read_table(file)["fare"].to_pylist() for file in cleaned]
+    assert fares == [trips["fare"][15_000:]] * 3
+    assert copies.rejected.read().count() == 3 * 15_000

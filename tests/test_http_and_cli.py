@@ -7,7 +7,7 @@ import pytest
 import requests
 from urllib3 import HTTPResponse
 
-from lakeferry import HttpOrigin, cli
+from lakeferry import HttpOrigin, Mirror, cli
 from lakeferry.operators.landing import fetch_objects
 from lakeferry.sources.folder import Folder
 from tests.helpers import as_dict, column, path, read_tree, url, write_tree
@@ -116,3 +116,17 @@ def test_the_query_command_writes_its_result(spark, data_dir, tmp_path):
     cli.main(["query", "catalog_count", str(snapshot), "--output", output])
     requested = spark.read.parquet(str(snapshot / "ingest_requests.parquet"))
     assert spark.read.parquet(output).count() == requested.count()
+
+
+def test_commands_that_watch_copy_and_recover(run_cli, spark, tmp_path, capsys):
+    years = ["--origin", BASE_URL, "--from-year=2024", "--to-year=2024", "--datasets=yellow"]
+    target = ["--destination", str(tmp_path / "store")]
+    with Mirror(spark, tmp_path / "landing").claimed(), pytest.raises(SystemExit, match="75"):
+        run_cli("sync", *years, *target)
+    run_cli("sync", *years, *target, "--requests-per-second=500")
+
+    assert run_cli("watch", *years)[0]["not_modified"] == 1
+    assert run_cli("restore", *years, *target) == [{"restored": 1}]
+    assert run_cli("rebuild-ledgers", *years[:2], *target) == [{"corrupt": 1}] * 2
+    cli.main(["replicate", str(tmp_path / "store"), str(tmp_path / "replica")])
+    assert json.loads(capsys.readouterr().out) == {"copied": 1}
