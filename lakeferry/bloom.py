@@ -53,7 +53,8 @@ def _probe(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> Dat
     each = (F.expr(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))") for at in _BIT_NUMBERS)
     bits = reduce(Column.bitwiseOR, each)
     # Equal values hash alike only if they have the same type.
-    typed = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    types = dict(rows.dtypes)
+    typed = keys.select(*(F.col(name).cast(types[name]) for name in on))
     words = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_suspect = (word == F.col("_word")) & (bits.bitwiseOR(F.col("_bits")) == F.col("_bits"))
     return rows.join(F.broadcast(words), is_suspect, how)
