@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeferry.bloom import suspects, without_matches
 from lakeferry.operators.joins import lookup
 from lakeferry.runtime import materialize, ship_package
 
@@ -42,10 +43,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def filter_by_keys(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
-    """Keep or drop the rows whose ``row_key`` is among the distinct ``keys``."""
+    """Keep or drop the rows whose ``row_key`` is among the distinct ``keys``.
+
+    If the keys are too many to broadcast, a Bloom filter keeps the other texts out of the shuffle.
+    """
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    listed = broadcast_if_small(keys.select("key"))
-    return rows.join(listed, "key", "left_semi" if keep else "left_anti").select("row.*")
+    listed = materialize(keys.select("key"))
+    if listed.count() <= MAX_BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(listed), "key", "left_semi" if keep else "left_anti")
+    elif keep:
+        rows = suspects(rows, listed, ["key"]).join(listed, "key", "left_semi")
+    else:
+        rows = without_matches(rows, listed, ["key"])
+    return rows.select("row.*")
 
 
 def known_labels(labels: DataFrame, name: str) -> DataFrame:
