@@ -21,7 +21,7 @@ from lakeferry.llm.arrays import binaries_of, bounds_of, byte_lengths, bytes_of,
 from lakeferry.llm.frames import hash_sample, known_labels, map_batches
 from lakeferry.llm.linear import LinearModel, SparseMatrix, fit_logistic, sigmoid
 from lakeferry.llm.texts import SLICE_BYTES, from_texts, whole_text
-from lakeferry.runtime import materialize
+from lakeferry.runtime import materialize, union_all
 
 _HASH_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -99,14 +99,17 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     lengths: Sequence[int] = (3, 4, 5, 6),
-    max_features: int = 65_536,
     max_examples: int = 20_000,
+    max_sample_bytes: int = 64 << 20,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The ratios come from all of them and choose the ``max_features`` most telling n-grams. The
-    regression is fitted on a hash sample of at most ``max_examples``.
+    The ratios come from all of them, and every n-gram that they show to be telling is a feature;
+    the hash space bounds their number. The regression is fitted on a hash sample of at most
+    ``max_examples`` whole texts, whose features take at most about ``max_sample_bytes`` however
+    long they are. Each class may take half of both, so a rare one is not lost, and the bias is
+    corrected for that.
 
     Null and contradictory labels are left out, and repeated labels count once. Without examples of
     both classes, every text scores 1 if there are only toxic ones and otherwise 0.
@@ -122,16 +125,20 @@ def fit_toxicity(
         return ToxicityModel(lengths, np.empty(0, np.int32), np.empty(0), constant)
 
     telling = _log_count_ratios(examples, Ngrams(lengths), toxic / total)
-    chosen = telling.orderBy(F.desc("g"), "bucket").limit(max_features).toArrow()
+    chosen = telling.toArrow().sort_by("bucket")
     buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
-    sample = hash_sample(examples.select("doc_id"), max_examples)
-    sampled = examples.join(F.broadcast(sample), "doc_id", "left_semi")
-    features, targets = _design(sampled, Ngrams(lengths, buckets), ratios, max_examples)
-    return ToxicityModel(lengths, buckets, ratios, fit_logistic(features, targets, penalty))
+    sizes = np.array([total - toxic, toxic])
+    quotas = np.maximum(max_examples - sizes[::-1], max(max_examples // 2, 1)).tolist()
+    sample = _sample(examples, Ngrams(lengths, buckets), quotas, max_sample_bytes // 2)
+    targets = sample["label"].to_numpy()
+    weights, bias = fit_logistic(_design(sample, ratios), targets.astype(np.float64), penalty)
+    other_share, toxic_share = np.bincount(targets, minlength=2).clip(1) / sizes
+    classifier = LinearModel(weights, bias + float(np.log(other_share / toxic_share)))
+    return ToxicityModel(lengths, buckets, ratios, classifier)
 
 
 def _log_count_ratios(examples: DataFrame, ngrams: Ngrams, prior: float) -> DataFrame:
-    """``bucket``, ``ratio`` and ``g`` of the telling n-grams, smoothed towards a ratio of 0."""
+    """``bucket`` and ``ratio`` of the telling n-grams, smoothed towards a ratio of 0."""
     counts = (
         map_batches(examples, partial(_count, ngrams), "bucket int, other int, toxic int")
         .groupBy("bucket")
@@ -144,7 +151,7 @@ def _log_count_ratios(examples: DataFrame, ngrams: Ngrams, prior: float) -> Data
         for count, share in ((other, 1 - prior), (toxic, prior))
     )
     return counts.where((g >= _MIN_G) & (F.abs(ratio) >= _MIN_LOG_RATIO)).select(
-        "bucket", ratio.cast("float").alias("ratio"), g.alias("g")
+        "bucket", ratio.cast("float").alias("ratio")
     )
 
 
@@ -160,20 +167,44 @@ def _count(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     yield {"bucket": seen, "other": counts[0, seen], "toxic": counts[1, seen]}
 
 
-def _design(
-    examples: DataFrame, ngrams: Ngrams, ratios: np.ndarray, max_examples: int
-) -> tuple[SparseMatrix, np.ndarray]:
-    """The scaled features and the labels of a sample, in an order that reruns repeat."""
+def _sample(
+    examples: DataFrame, ngrams: Ngrams, quotas: Sequence[int], bytes_per_class: int
+) -> pa.Table:
+    """``label`` and ``features`` of each class's first examples by hash, as far as both allow."""
 
     def feature_lists(texts: pa.Array) -> pa.Array:
         rows, features = ngrams.in_texts(texts)
         bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
         return binaries_of(features.astype(np.int32), bounds)
 
-    listed = examples.withColumn("features", from_texts(feature_lists, "binary")).drop("text")
-    sample = listed.orderBy("doc_id", "features").limit(max_examples).toArrow()
+    drawn = union_all(
+        hash_sample(examples.where(F.col("label") == label).select("doc_id"), quota)
+        for label, quota in enumerate(quotas)
+    )
+    listed = materialize(
+        examples.join(F.broadcast(drawn), "doc_id", "left_semi")
+        .select("doc_id", "label", from_texts(feature_lists, "binary").alias("features"))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    in_turn = "OVER (PARTITION BY label ORDER BY draw, digest ROWS UNBOUNDED PRECEDING)"
+    fitting = (
+        listed.selectExpr(
+            "row",
+            "label",
+            "xxhash64(doc_id) AS draw",
+            "xxhash64(features) AS digest",
+            "length(features) AS size",
+        )
+        .selectExpr("*", f"count(*) {in_turn} AS nth", f"sum(size) {in_turn} - size AS before")
+        .where(f"nth <= array{tuple(quotas)}[label] AND before < {bytes_per_class}")
+    )
+    sample = listed.join(F.broadcast(fitting.select("row", "nth")), "row").toArrow()
+    return sample.sort_by([("label", "ascending"), ("nth", "ascending")])
+
+
+def _design(sample: pa.Table, ratios: np.ndarray) -> SparseMatrix:
+    """The features of a sample, scaled by their ratios."""
     data, bounds = bytes_of(sample["features"].combine_chunks())
     features = data.view(np.int32)
     rows = np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(bounds) // features.itemsize)
-    matrix = SparseMatrix(rows, features, ratios[features], (len(sample), len(ratios)))
-    return matrix, sample["label"].to_numpy().astype(np.float64)
+    return SparseMatrix(rows, features, ratios[features], (len(sample), len(ratios)))

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,56 @@ def test_ratios_are_counted_over_all_labelled_texts_not_the_sample(model):
     assert [ratios[b] for b in buckets] == pytest.approx([math.log((holders / 0.2 + 2) / 2)] * 7)
 
 
+def test_scores_equal_those_of_plain_ratios_and_newtons_method(spark):
+    def buckets(text):
+        padded, found = f" {text.lower()} ", set()
+        for start in range(len(padded) - 3):
+            hashed = 0
+            for char in padded[start : start + 4]:
+                hashed = (hashed + ord(char)) * 0x9E3779B97F4A7C15 % 2**64
+            found.add(hashed >> 42)
+        return found
+
+    texts, truth = [made_up(n) for n in range(300)], [int(n % 5 == 0) ^ (n < 9) for n in range(200)]
+    held, prior, ratios = list(map(buckets, texts)), np.mean(truth), {}
+    counts = Counter((bucket, label) for own, label in zip(held, truth) for bucket in own)
+    for bucket in {bucket for bucket, _ in counts}:
+        sides = [(counts[bucket, 0], 1 - prior), (counts[bucket, 1], prior)]
+        total = counts[bucket, 0] + counts[bucket, 1]
+        g = 2 * sum(count * math.log(count / share / total) for count, share in sides if count)
+        other, toxic = (math.log(count / share + 2) for count, share in sides)
+        if g >= 10.83 and abs(toxic - other) >= 0.7:
+            ratios[bucket] = toxic - other
+    design = np.array([[*(ratios[b] * (b in own) for b in ratios), 1] for own in held])
+    penalty, point, known = np.diag([1] * len(ratios) + [0]), 0 * design[0], design[:200]
+    for _ in range(30):
+        odds = sigmoid(known @ point)
+        curvature = known.T * (odds * (1 - odds)) @ known + penalty
+        point -= np.linalg.solve(curvature, known.T @ (odds - truth) + penalty @ point)
+
+    docs = documents(spark, texts)
+    fitted = fit_toxicity(docs, labels_of(spark, enumerate(truth)), lengths=[4])
+
+    assert fitted.buckets.tolist() == sorted(ratios)
+    expected = dict(enumerate(sigmoid(design @ point)))
+    assert as_dict(fitted.score(docs), "doc_id", "score") == pytest.approx(expected, abs=0.002)
+
+
+def test_the_sample_keeps_a_rare_class_and_is_bounded_in_bytes(spark, monkeypatch):
+    def watched(features, targets, penalty):
+        fitted_on.extend([features.columns.nbytes, np.bincount(targets.astype(int)).tolist()])
+        return fit_logistic(features, targets, penalty)
+
+    texts, fitted_on = ["kind words"] * 5_000 + [" ".join(INSULTS)] * 6, []
+    labels = labels_of(spark, [(nth, int(nth >= 5_000)) for nth in range(len(texts))])
+    monkeypatch.setattr(toxicity, "fit_logistic", watched)
+
+    fit_toxicity(documents(spark, texts), labels, max_examples=100, max_sample_bytes=10_000)
+
+    size, (other, toxic) = fitted_on
+    assert size <= 10_000 and 0 < other < 94 and toxic == 6
+
+
 def test_odd_texts_score_and_the_end_of_a_very_long_one_counts(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "mi " * 500_000 + "BLORFING\nyazzock")]
     scores = as_dict(model.score(with_clashing_columns(documents(spark, rows))), "doc_id", "score")
