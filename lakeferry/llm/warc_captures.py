@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.llm.components import connected_components
 from lakeferry.llm.frames import with_parts
 from lakeferry.operators.joins import lookup
 from lakeferry.runtime import materialize
@@ -22,9 +23,10 @@ def assemble_captures(records: DataFrame, max_nested: int = 10_000) -> DataFrame
     """``capture_id``, ``part``, the ``answer`` and lists of its ``requests`` and ``metadata``.
 
     ``records`` comes from ``read_records``, and each nested record has its columns. A companion
-    joins the answer that it is linked to, else that of a companion it names, as when metadata
-    names only the request. Among several answers the smallest id wins. A companion without any is
-    a capture of its own, with a null answer.
+    joins the answer that it is linked to. The others form groups along their links, in chains of
+    any length and direction, and a group joins the answer of a companion that it is linked to, as
+    when metadata names only the request. Among several answers the smallest id wins. A group
+    without any is a capture of its own under its smallest id, with a null answer.
 
     Of records with one id the first counts, and a record without an id is known by its place. Other
     record types and error rows are left out, and an empty table gives no rows. A capture of more
@@ -39,8 +41,8 @@ def assemble_captures(records: DataFrame, max_nested: int = 10_000) -> DataFrame
         )
     )
     owned = materialize(
-        lookup(records, _answers_of_companions(records), "id").withColumn(
-            "capture_id", F.coalesce("answer_id", "id")
+        lookup(records, _captures_of_companions(records), "id").withColumn(
+            "capture_id", F.coalesce("capture_id", "id")
         )
     )
     members = with_parts(owned, ["capture_id"], F.col("id"), max_nested).withColumn(
@@ -67,12 +69,22 @@ def assemble_captures(records: DataFrame, max_nested: int = 10_000) -> DataFrame
 
 
 def metadata_field(name: str) -> Column:
-    """The first value of a field in a capture's metadata records, or null."""
+    """The first value of a field in a row's metadata records, or null."""
     lines = F.array_join("metadata.head", "\n")
     value = F.regexp_extract(lines, rf"(?im)^\Q{name}\E:[ \t]*([^\r\n]*)", 1)
     return F.nullif(F.rtrim(value), F.lit(""))
 
 
+def capture_fields(captures: DataFrame, *names: str) -> DataFrame:
+    """One row per ``capture_id`` with each ``metadata_field``, in whichever part it lies."""
+    found = {name: metadata_field(name) for name in names}
+    firsts = (
+        F.min_by(value, F.when(value.isNotNull(), F.col("part"))).alias(name)
+        for name, value in found.items()
+    )
+    return captures.groupBy("capture_id").agg(*firsts)
+
+
 def resolve_revisits(captures: DataFrame, *carried: str) -> DataFrame:
     """Add ``original``: the columns ``carried`` of the capture that a revisit refers to.
 
@@ -88,21 +100,39 @@ def resolve_revisits(captures: DataFrame, *carried: str) -> DataFrame:
     return resolved.unionByName(captures.where(~is_revisit), allowMissingColumns=True)
 
 
-def _answers_of_companions(records: DataFrame) -> DataFrame:
-    """``id`` and ``answer_id`` of the companions that belong to an answer."""
+def _captures_of_companions(records: DataFrame) -> DataFrame:
+    """The ``id`` and ``capture_id`` of each companion."""
     links = records.select("id", "is_answer", F.explode("record.concurrent_to").alias("named"))
-    from_companions = links.where("NOT is_answer")
-    answers = records.where("is_answer").selectExpr("id", "id AS answer_id", "0 AS steps")
-
-    def nearest(candidates: DataFrame) -> DataFrame:
-        best = F.min(F.struct("steps", "answer_id")).alias("best")
-        return candidates.groupBy("id").agg(best).select("id", "best.*")
-
-    def extended(known: DataFrame) -> DataFrame:
-        targets = known.selectExpr("id AS named", "answer_id", "steps + 1 AS steps")
-        reached = lookup(from_companions, targets, "named").where("answer_id IS NOT NULL")
-        return nearest(known.unionByName(reached.select(*known.columns)))
-
-    named = links.where("is_answer").selectExpr("named AS id", "id AS answer_id", "1 AS steps")
-    direct = materialize(extended(nearest(answers.unionByName(named))))
-    return extended(direct).where("steps > 0").drop("steps")
+    from_companions = links.where("NOT is_answer").drop("is_answer")
+    answers = records.where("is_answer").selectExpr("id AS named", "id AS capture_id").distinct()
+    naming = lookup(from_companions, answers, "named").select("id", "capture_id")
+    named = links.where("is_answer").selectExpr("named AS id", "id AS capture_id")
+    companions = materialize(
+        records.select("id", "is_answer")
+        .unionByName(naming.union(named), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("is_answer").alias("is_answer"), F.min("capture_id").alias("capture_id"))
+        .where("NOT is_answer")
+        .select("id", "capture_id", F.monotonically_increasing_id().alias("node"))
+    )
+    attached = companions.where("capture_id IS NOT NULL").drop("node")
+    if companions.where("capture_id IS NULL").isEmpty():
+        return attached
+    return attached.union(_captures_of_groups(companions, from_companions))
+
+
+def _captures_of_groups(companions: DataFrame, links: DataFrame) -> DataFrame:
+    """The same for the companions that are not linked to an answer themselves."""
+    for column, end in (("id", "one"), ("named", "other")):
+        facts = companions.selectExpr(f"id AS {column}", f"struct(node, capture_id) AS {end}")
+        links = lookup(links, facts, column).where(f"{end} IS NOT NULL")
+    both_ways = "inline(array(struct(one, other), struct(other AS one, one AS other)))"
+    links = materialize(links.selectExpr(both_ways).where("one.capture_id IS NULL"))
+
+    within = links.where("other.capture_id IS NULL AND one.node > other.node")
+    roots = connected_components(within.selectExpr("one.node", "other.node AS parent"))
+    reached = links.groupBy("one.node").agg(F.min("other.capture_id").alias("reached"))
+    loose = lookup(lookup(companions.where("capture_id IS NULL"), roots, "node"), reached, "node")
+    loose = materialize(loose.withColumn("root", F.coalesce("root", "node")))
+    names = loose.groupBy("root").agg(F.coalesce(F.min("reached"), F.min("id")).alias("name"))
+    return lookup(loose, names, "root").selectExpr("id", "name AS capture_id")

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
@@ -49,8 +50,9 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 
 _URI_MARKS = "%/:?#[]@!$&'()*+,;="
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+:)?(?://(?:[^/?#]*@)?([^/?#]*))?([^#]*)")
-_MAX_HEAD_BYTES = 1 << 24
+_VERSION_LINE_BYTES = 1 << 10
 _BATCH_BYTES = 1 << 23
+_LONG_FIELDS = ("target_uri", "head", "payload")
 
 
 def write_archives(
@@ -68,7 +70,9 @@ def write_archives(
     Null html is an empty payload and a null url is ``about:blank``. Characters that a URI cannot
     hold are percent-encoded. Record ids derive from the page, so a repeated task writes the same
     records and repeated rows are one capture. An empty table writes nothing, and other columns are
-    ignored. Returns each ``archive`` with its ``size_bytes`` and ``checksum``.
+    ignored. A very long page or url is written whole, in a few times its size of memory.
+
+    Returns each ``archive`` with its ``size_bytes`` and ``checksum``.
     """
     folder = Folder.of(destination)
     if any(folder.entries()):
@@ -93,17 +97,20 @@ def write_archives(
     return materialize(map_batches(planned, partial(_write, folder, date), fields))
 
 
-def read_records(spark: SparkSession, source: Location, with_payloads: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, source: Location, with_payloads: bool = False, strict: bool = False
+) -> DataFrame:
     """Every record of the ``.warc`` and ``.warc.gz`` files below a folder; see ``RECORD_FIELDS``.
 
     ``head`` is the HTTP header or the text of a fields record, and the payload is the rest of the
     block. Its length and base32 SHA-1 are computed while it streams by, and it is only held
-    ``with_payloads``. Where an archive is cut off or malformed, a last row has the ``error``.
+    ``with_payloads``. Where an archive is cut off or malformed, a last row has the ``error``; a
+    ``strict`` read fails there instead. Headers may have any length.
     """
     folder = Folder.of(source)
     archives = list_files(spark, folder).where(F.col("rel_path").rlike(r"\.warc(\.gz)?\z"))
     fields = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
-    return map_batches(spread(archives), partial(_read, folder, with_payloads), fields)
+    return map_batches(spread(archives), partial(_read, folder, with_payloads, strict), fields)
 
 
 def _write(folder: Folder, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -185,15 +192,19 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def _read(folder: Folder, with_payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _read(
+    folder: Folder, with_payloads: bool, strict: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
     def as_columns(records: list[dict]) -> dict:
         return {name: [record.get(name) for record in records] for name in RECORD_FIELDS}
 
     records, size = [], 0
     for archive in (name for batch in batches for name in batch["rel_path"].to_pylist()):
         for record in _records(folder, archive, with_payloads):
+            if strict and "error" in record:
+                raise ValueError(f"{archive} is damaged: {record['error']}")
             records.append(record)
-            size += 1024 + len(record.get("head") or "") + len(record.get("payload") or "")
+            size += 1024 + sum(len(record.get(name) or "") for name in _LONG_FIELDS)
             if size >= _BATCH_BYTES:
                 yield as_columns(records)
                 records, size = [], 0
@@ -205,7 +216,7 @@ def _records(folder: Folder, archive: str, with_payloads: bool) -> Iterator[dict
         stream = io.BufferedReader(_GzipMembers(file)) if archive.endswith(".gz") else file
         place = {"archive": archive, "position": 0}
         try:
-            while line := stream.readline(_MAX_HEAD_BYTES):
+            while line := stream.readline(_VERSION_LINE_BYTES):
                 if line.startswith(b"WARC/"):
                     yield place | _record(stream, with_payloads)
                     place["position"] += 1
@@ -216,7 +227,7 @@ def _records(folder: Folder, archive: str, with_payloads: bool) -> Iterator[dict
 
 
 def _record(stream: io.BufferedReader, with_payload: bool) -> dict:
-    lines = re.sub(r"\r?\n[ \t]+", " ", _head(stream, _MAX_HEAD_BYTES).decode(errors="replace"))
+    lines = re.sub(r"\r?\n[ \t]+", " ", _head(stream, sys.maxsize).decode(errors="replace"))
     named = [line.partition(":") for line in lines.split("\n")]
     pairs = [(name.lower(), value.strip().strip("<>")) for name, _, value in named]
     fields = dict(pairs)
@@ -226,7 +237,7 @@ def _record(stream: io.BufferedReader, with_payload: bool) -> dict:
 
     head = b""
     if content_type.startswith(("application/http", "application/warc-fields")):
-        head = _head(stream, min(length, _MAX_HEAD_BYTES))
+        head = _head(stream, min(length, sys.maxsize))
     sha1, chunks, left = hashlib.sha1(), [], length - len(head)
     while left:
         if not (chunk := stream.read(min(left, CHUNK_BYTES))):

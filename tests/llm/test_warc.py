@@ -1,14 +1,23 @@
 """All pages and archives here are made up, and some are corrupted on purpose."""
 
 import gzip
+import random
+from pathlib import Path
 
 import pytest
 
+from lakeferry.llm import queries
 from lakeferry.llm.recipe import SCHEMAS
-from lakeferry.llm.warc_captures import assemble_captures, metadata_field, resolve_revisits
+from lakeferry.llm.warc_captures import (
+    assemble_captures,
+    capture_fields,
+    metadata_field,
+    resolve_revisits,
+)
 from lakeferry.llm.warc_files import read_records, write_archives
 from tests.helpers import as_dict, assert_same_rows, column, read_tree, table
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.corpus import prose, with_clashing_columns, write_corpus
 
 
 def record(kind, name, *concurrent_to, block=b"", content_type="application/warc-fields"):
@@ -60,6 +69,54 @@ def test_a_huge_capture_continues_in_further_rows(spark, scratch):
     assert sorted(name for row in rows for name in row[2]) == notes
 
 
+def test_a_field_is_found_in_whichever_part_of_a_capture_it_lies(spark, scratch):
+    notes = [record("metadata", f"m{n}", "a", block=b"f%d: %d" % (n, n)) for n in range(8)]
+    scratch.write("a.warc", [record("response", "a"), *notes])
+    captures = assemble_captures(read_records(spark, scratch), max_nested=2)
+    found = capture_fields(captures, *(f"f{n}" for n in range(9))).collect()
+    assert found == [("a", *"01234567", None)]
+
+
+def test_captures_equal_those_of_a_walk_through_the_links(spark, scratch):
+    rng, names = random.Random(0), [f"r{n:03d}" for n in range(500)]
+    rng.shuffle(names)
+    answers, chain = {names[0], *names[-25:]}, [rng.sample(names[n : n + 2], 2) for n in range(200)]
+    links = chain + [rng.choices(names[201:], k=2) for _ in range(200)]
+    kinds = {name: "response" if name in answers else "metadata" for name in names}
+    named = {name: [other for one, other in links if one == name] for name in names}
+    scratch.write("a.warc", [record(kinds[name], name, "absent", *named[name]) for name in names])
+
+    captures = assemble_captures(read_records(spark, scratch))
+
+    links, expected = links + [link[::-1] for link in links], {}
+    for one, other in sorted(links, reverse=True):
+        if one not in answers and other in answers:
+            expected[one] = other
+    loose = set(names) - answers - set(expected)
+    roots = brute_force.components(loose, [link for link in links if loose.issuperset(link)])
+    anchors = [(roots.get(one), expected[other]) for one, other in links if other in expected]
+    for name, root in roots.items():
+        expected[name] = min((answer for group, answer in anchors if group == root), default=root)
+    found = captures.selectExpr("explode(metadata.record_id) AS name", "capture_id")
+    assert as_dict(found, "name", "capture_id") == expected
+    assert {expected[name] for name in names[1:201]} == {names[0]}
+
+
+def test_a_page_with_a_huge_url_round_trips_and_damage_fails_the_trip(spark, tmp_path, monkeypatch):
+    urls = ["https://a.example/", "https://a.example/" + "x" * 17_000_000, None]
+    corpus = write_corpus(tmp_path, {"pages": [(n, url, "ab"[:n]) for n, url in enumerate(urls)]})
+    sizes = as_dict(queries.warc_round_trip(spark, corpus), "page_id", "payload_bytes")
+    assert sizes == {0: 0, 1: 1, 2: 2}
+
+    def write_and_cut(pages, folder):
+        archive = Path(folder.path, write_archives(pages.limit(1), folder).first().archive)
+        archive.write_bytes(archive.read_bytes()[:-20])
+
+    monkeypatch.setattr(queries, "write_archives", write_and_cut)
+    with pytest.raises(Exception, match="is damaged"):
+        queries.warc_round_trip(spark, corpus)
+
+
 def test_damage_ends_only_its_own_archive_and_is_reported(spark, scratch):
     sound = record("resource", "a", block=b"body", content_type="text/plain")
     archives = {
