@@ -49,15 +49,21 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray | SparseMatrix, targets: np.ndarray, penalty: float = 1.0
+    features: np.ndarray | SparseMatrix,
+    targets: np.ndarray,
+    penalty: float = 1.0,
+    importance: np.ndarray | float = 1.0,
 ) -> LinearModel:
-    """Minimize the log loss plus ``penalty`` / 2 times the squared weights, with a free bias."""
+    """Minimize the log loss plus ``penalty`` / 2 times the squared weights, with a free bias.
+
+    Each row's loss counts by its ``importance``.
+    """
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
         margins = features @ weights + point[-1]
-        errors = sigmoid(margins) - targets
-        loss = np.logaddexp(0.0, margins).sum() - targets @ margins
+        errors = importance * (sigmoid(margins) - targets)
+        loss = (importance * (np.logaddexp(0.0, margins) - targets * margins)).sum()
         gradient = np.append(features.T @ errors + penalty * weights, errors.sum())
         return loss + penalty * (weights @ weights) / 2, gradient
 

@@ -2,21 +2,22 @@
 
 One classifier sees only a document's text content and another only its page metadata. In each
 exchange both score all unlabelled documents, and each hands those that it is surest about to the
-other as pseudo-labels. Both are calibrated on true labels that neither was fitted on, and the same
-labels decide how far each counts in the final score.
+other as pseudo-labels. Both are calibrated on true labels that neither was fitted on. The same
+labels decide whether a lesson is kept, and how far each view counts in the final score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.frames import hash_sample, known_labels
+from lakeferry.llm.frames import filter_by_keys, hash_sample, known_labels, row_key, unpack_row
 from lakeferry.llm.linear import LinearModel, fit_logistic, sigmoid
 from lakeferry.llm.quality_views import (
     content_features,
@@ -33,6 +34,9 @@ _PENALTY_OF = {"content": 0.01, "metadata": 1.0}
 _PUPIL_OF = {"content": "metadata", "metadata": "content"}
 
 _CALIBRATE_EVERY = 4
+_PSEUDO_LABEL_WEIGHT = 0.1
+_SCORES = ("content_score", "metadata_score", "score")
+_SCORE_FIELDS = ", ".join(f"{name} double" for name in _SCORES)
 
 
 @dataclass(frozen=True)
@@ -47,8 +51,10 @@ class ViewClassifier:
     @classmethod
     def fit(cls, view: str, fitting: pa.Table, taught: pa.Table, held: pa.Table) -> ViewClassifier:
         rows = pa.concat_tables([fitting, taught], promote_options="permissive")
-        matrix = _MATRIX_OF[view]
-        model = fit_logistic(matrix(rows[view].combine_chunks()), _labels(rows), _PENALTY_OF[view])
+        matrix, trust = _MATRIX_OF[view], [1.0, _PSEUDO_LABEL_WEIGHT]
+        importance = np.repeat(trust, [len(fitting), len(taught)])
+        features = matrix(rows[view].combine_chunks())
+        model = fit_logistic(features, _labels(rows), _PENALTY_OF[view], importance)
         margins = model.margins(matrix(held[view].combine_chunks()))
         return cls(view, model, _calibrate(margins[:, None], held), len(taught))
 
@@ -56,6 +62,13 @@ class ViewClassifier:
         margins = self.model.margins(_MATRIX_OF[self.view](features))
         return self.calibration.margins(margins[:, None])
 
+    def is_no_worse_than(self, other: ViewClassifier, held: pa.Table) -> bool:
+        """Whether it errs no more on held-out labels, and its loss is not higher beyond chance."""
+        features, signs = held[self.view].combine_chunks(), 2 * _labels(held) - 1
+        own, others = (signs * classifier.log_odds(features) for classifier in (self, other))
+        rise = np.logaddexp(0, -own) - np.logaddexp(0, -others)
+        return (own < 0).sum() <= (others < 0).sum() and rise.sum() <= np.linalg.norm(rise)
+
     def belief(self) -> Column:
         """The calibrated log-odds of good quality, from the column that is named like the view."""
 
@@ -67,35 +80,46 @@ class ViewClassifier:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The classifier of each view, and the ``blend`` of their calibrated log-odds."""
+    """The classifier of each view, and the ``blend`` of their calibrated log-odds.
+
+    ``pool`` has the stored features of the corpus that the model was trained on.
+    """
 
     metadata_columns: Sequence[str]
     views: Mapping[str, ViewClassifier]
     blend: LinearModel
+    pool: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the probability of good quality: ``content_score``, ``metadata_score`` and ``score``.
 
         A null text is empty and null metadata is a value like any other. Equal rows tie. All rows
-        and columns are kept, and nothing is shuffled.
+        and columns are kept, and nothing is shuffled. A very long text counts whole, and takes
+        about twelve times its size in its task.
         """
-        names = ["content_score", "metadata_score", "score"]
+        from_views = partial(_probabilities, self.views, self.blend)
 
         def probabilities(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-            each = _log_odds(self.views, {"content": content_features(texts), "metadata": metadata})
-            scores = map(sigmoid, [*each.T, self.blend.margins(each)])
-            return pa.StructArray.from_arrays(list(scores), names)
-
-        fields = ", ".join(f"{name} double" for name in names)
-        scores = from_texts(probabilities, fields, metadata_view(self.metadata_columns))
-        row = F.col("row")
-        for name in names:
-            row = row.withField(name, F.col("scores")[name])
-        return (
-            docs.select(F.struct("*").alias("row"), scores.alias("scores"))
-            .select(row.alias("row"))
-            .select("row.*")
-        )
+            return from_views(content_features(texts), metadata)
+
+        scores = from_texts(probabilities, _SCORE_FIELDS, metadata_view(self.metadata_columns))
+        rows = docs.select(F.struct("*").alias("row"), scores.alias("scores"))
+        return unpack_row(rows, **{name: F.col("scores")[name] for name in _SCORES})
+
+    def pool_scores(self) -> DataFrame:
+        """``doc_id``, ``key`` and the same scores for each row of the pool, reading no text."""
+        from_views = partial(_probabilities, self.views, self.blend)
+
+        def probabilities(content: pa.Array, metadata: pa.Array) -> pa.Array:
+            return from_views(content, metadata)
+
+        scores = F.arrow_udf(probabilities, _SCORE_FIELDS).asNondeterministic()(*_MATRIX_OF)
+        return self.pool.withColumn("scores", scores).select("doc_id", "key", "scores.*")
+
+    def keep_of_pool(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """Like ``keep``, for the very ``docs`` that the model was trained on."""
+        rejected = self.pool_scores().where(F.col("score") < threshold)
+        return filter_by_keys(docs, rejected.select("key").distinct(), keep=False)
 
     def keep(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows, unchanged, whose ``score`` is at least ``threshold``."""
@@ -117,7 +141,9 @@ def co_train(
     A hash sample of at most ``max_examples`` labelled documents is used, a quarter of them for
     calibration only. In the n-th of the ``exchanges`` each view labels up to n times
     ``per_exchange`` documents, in the proportion of the true labels, on which its calibrated
-    confidence reaches ``min_confidence``. They are chosen anew each time, so mistakes can heal.
+    confidence reaches ``min_confidence``. They are chosen anew each time, so mistakes can heal. A
+    pseudo-label counts a tenth, and a view keeps a lesson only if it does no harm on the labels
+    that were held out.
 
     Documents with a null or contradictory label are unlabelled, and those that both views cannot
     tell apart are passed on once. Without a bad example every document scores 1, and with only bad
@@ -126,6 +152,7 @@ def co_train(
     pool = materialize(
         docs.select(
             "doc_id",
+            row_key().alias("key"),
             content_view().alias("content"),
             metadata_view(metadata_columns).alias("metadata"),
         )
@@ -136,7 +163,7 @@ def co_train(
     sample = labelled.select(*_MATRIX_OF, "label").toArrow()
     truth = _labels(sample)
     if truth.all() or not truth.any():
-        return _constant(metadata_columns, sample, is_good=truth.all())
+        return QualityModel(metadata_columns, *_constant(sample, is_good=truth.all()), pool)
 
     fitting, held = _split(sample)
     views = {view: ViewClassifier.fit(view, fitting, fitting[:0], held) for view in _MATRIX_OF}
@@ -144,9 +171,11 @@ def co_train(
         good = round(exchange * per_exchange * truth.mean())
         quotas = {0: exchange * per_exchange - good, 1: good}
         taught = _pseudo_labels(pool.where("label IS NULL"), views, quotas, min_confidence)
-        views = {view: ViewClassifier.fit(view, fitting, taught[view], held) for view in views}
+        for view in views:
+            pupil = ViewClassifier.fit(view, fitting, taught[view], held)
+            views[view] = pupil if pupil.is_no_worse_than(views[view], held) else views[view]
     each = _log_odds(views, {view: held[view].combine_chunks() for view in views})
-    return QualityModel(metadata_columns, views, _calibrate(each, held))
+    return QualityModel(metadata_columns, views, _calibrate(each, held), pool)
 
 
 def _pseudo_labels(
@@ -198,7 +227,7 @@ def _calibrate(margins: np.ndarray, held: pa.Table) -> LinearModel:
     return fit_logistic(margins, np.where(labels, (good + 1) / (good + 2), 1 / (bad + 2)), 0.1)
 
 
-def _constant(metadata_columns: Sequence[str], sample: pa.Table, is_good: bool) -> QualityModel:
+def _constant(sample: pa.Table, is_good: bool) -> tuple[dict[str, ViewClassifier], LinearModel]:
     # Log-odds at which the probability is exactly 0 or 1.
     log_odds = 1000.0 if is_good else -1000.0
 
@@ -208,7 +237,14 @@ def _constant(metadata_columns: Sequence[str], sample: pa.Table, is_good: bool)
         return ViewClassifier(view, flat, LinearModel(np.zeros(1), log_odds), 0)
 
     views = {view: classifier(view) for view in _MATRIX_OF}
-    return QualityModel(metadata_columns, views, LinearModel(np.zeros(len(views)), log_odds))
+    return views, LinearModel(np.zeros(len(views)), log_odds)
+
+
+def _probabilities(
+    views: Mapping[str, ViewClassifier], blend: LinearModel, content: pa.Array, metadata: pa.Array
+) -> pa.Array:
+    each = _log_odds(views, {"content": content, "metadata": metadata})
+    return pa.StructArray.from_arrays(list(map(sigmoid, [*each.T, blend.margins(each)])), _SCORES)
 
 
 def _log_odds(views: Mapping[str, ViewClassifier], features: Mapping[str, pa.Array]) -> np.ndarray:

@@ -1,7 +1,11 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lakeferry.llm import quality_views
+from lakeferry.llm.linear import fit_logistic, sigmoid
 from lakeferry.llm.quality_classifier import co_train
-from lakeferry.llm.recipe import SCHEMAS
+from lakeferry.llm.recipe import SCHEMAS, read_table
 from tests.helpers import as_dict, assert_same_rows, column, table
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, with_clashing_columns
 
@@ -38,6 +42,59 @@ def test_unlabelled_documents_are_classified_and_kept_unchanged(corpus, model):
     assert_same_rows(model.keep(docs).collect(), docs.where("doc_id < 300").collect())
 
 
+def test_the_pool_scores_and_keeps_like_the_texts(corpus, model):
+    docs, columns = corpus[0], ["doc_id", "content_score", "metadata_score", "score"]
+    assert_same_rows(model.pool_scores()[columns].collect(), model.score(docs)[columns].collect())
+    assert_same_rows(model.keep_of_pool(docs).collect(), model.keep(docs).collect())
+
+
+def test_a_plain_co_training_loop_gives_the_same_scores(corpus, model):
+    views = [quality_views.content_view(), quality_views.metadata_view(["source", "lang"])]
+    rows = corpus[0].orderBy(F.xxhash64("doc_id")).select("doc_id", *views).toArrow()
+    ids, content, metadata = (values.combine_chunks() for values in rows.columns)
+    matrices = [
+        lambda chosen: quality_views.content_matrix(content.take(chosen)),
+        lambda chosen: quality_views.metadata_matrix(metadata.take(chosen)),
+    ]
+    known = as_dict(corpus[1], "doc_id", "quality")
+    truth, everything = np.array([known.get(i, -1) for i in ids.to_pylist()]), np.arange(len(ids))
+    held = np.concatenate([np.flatnonzero(truth == label)[::4] for label in (0, 1)])
+    fitting, (bad, good) = np.setdiff1d(np.flatnonzero(truth >= 0), held), np.bincount(truth[held])
+
+    def calibrated(margins):
+        targets = np.where(truth[held], (good + 1) / (good + 2), 1 / (bad + 2))
+        return fit_logistic(margins[held], targets, 0.1).margins(margins)
+
+    def learn(view, teacher):
+        # The quotas are larger than this corpus, so every confident document is passed on.
+        used = np.append(fitting, np.flatnonzero((truth < 0) & (sigmoid(abs(teacher)) >= 0.8)))
+        targets, trust = np.where(truth < 0, teacher > 0, truth), np.where(truth < 0, 0.1, 1)
+        fit = fit_logistic(matrices[view](used), targets[used], (0.01, 1)[view], trust[used])
+        return calibrated(fit.margins(matrices[view](everything))[:, None])
+
+    def better(new, old):
+        own, others = ((2 * truth - 1)[held] * odds[held] for odds in (new, old))
+        rise = np.log(sigmoid(others) / sigmoid(own))
+        return new if sum(own < 0) <= sum(others < 0) and sum(rise) <= sum(rise**2) ** 0.5 else old
+
+    beliefs = [learn(view, np.zeros(len(ids))) for view in (0, 1)]
+    for _ in range(3):
+        beliefs = [better(learn(view, beliefs[1 - view]), beliefs[view]) for view in (0, 1)]
+    expected = dict(zip(ids.to_pylist(), sigmoid(calibrated(np.column_stack(beliefs)))))
+    assert as_dict(model.pool_scores(), "doc_id", "score") == pytest.approx(expected, abs=0.005)
+
+
+def test_the_exchanges_add_no_error_on_labels_that_training_never_saw(spark, data_dir):
+    docs, labels = (read_table(spark, data_dir / "sf0.1", name) for name in ("documents", "labels"))
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+    def errors(exchanges):
+        scores = co_train(docs, labels.where(~unseen), exchanges=exchanges).pool_scores()
+        return scores.join(labels.where(unseen), "doc_id").where("round(score) <> quality").count()
+
+    assert errors(3) <= errors(0) <= 0.01 * labels.where(unseen).count()
+
+
 def test_odd_rows_get_a_score_and_equal_rows_tie(spark, model):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 200_000)]), (None, "no id"), (100, "one")]
     scored = model.score(with_clashing_columns(documents(spark, rows)))
