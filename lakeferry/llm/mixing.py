@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.llm.frames import unpack_row
 from lakeferry.llm.texts import word_count
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.ordering import OrderedGroups
@@ -14,7 +15,10 @@ from lakeferry.runtime import materialize
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` in words, written down so that texts are read once."""
+    """``doc_id``, ``source`` and ``size`` in words, written down so that texts are read once.
+
+    A very long text is counted whole, and each of some repeated rows has a size of its own.
+    """
     return materialize(docs.select("doc_id", "source", word_count().alias("size")))
 
 
@@ -32,7 +36,7 @@ def plan_mix(
     weights: DataFrame,
     volume: float = 1.5,
     max_rate: float = 2.0,
-    seeds: Sequence[int] = range(16),
+    seeds: Sequence[int] = (0,),
 ) -> DataFrame:
     """One row per source: ``source_size``, ``target``, repetition ``rate`` and ``seed``.
 
@@ -40,8 +44,9 @@ def plan_mix(
     ``volume`` times the sum of all sizes by their ``weights``. No target exceeds ``max_rate`` times
     its source's size; the excess is shared among the others, as far as they can take it.
 
-    In a small source a few long documents decide how near the draw comes to the target, so each
-    source uses the one of ``seeds`` that comes nearest. Pass one seed for an unconditional draw.
+    In a small source a few long documents decide how near the draw comes to the target. Given
+    several ``seeds``, each source uses the one that comes nearest. That is no longer an unbiased
+    draw: a source of one document then just has its rate rounded.
 
     Null is a source like any other. A null size is 0. A source without words or without a positive
     weight has target and rate 0, and the weights of a source that is listed twice add up.
@@ -57,6 +62,8 @@ def plan_mix(
     target = F.least("cap", F.col("weight") * _size_per_weight(sources, volume))
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
     rates = sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    if len(seeds) == 1:
+        return rates.withColumn("seed", F.lit(seeds[0]).cast("long"))
 
     def trial(seed: int) -> Column:
         seed = F.lit(seed).cast("long")
@@ -75,14 +82,16 @@ def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     null id draw alike. Rows of a source that the plan lacks are left out. The plan is a written
     table, so Spark broadcasts it if it is small and otherwise splits a hot source in the join.
     """
+    counted = count_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), plan)
+    numbers = F.expr("explode(if(copies > 0, sequence(0, copies - 1), NULL)) AS nth")
+    return unpack_row(counted.select("row", numbers), copy=F.col("nth"))
+
+
+def count_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the number of ``copies`` that ``mix_sources`` makes of each row. Repeats stay apart."""
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    copies = _copies(F.col("seed"))
-    return (
-        lookup(rows, plan.select("source", "rate", "seed"), "source")
-        .select("row", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))).alias("nth"))
-        .select(F.col("row").withField("copy", F.col("nth")).alias("row"))
-        .select("row.*")
-    )
+    planned = lookup(rows, plan.select("source", "rate", "seed"), "source")
+    return unpack_row(planned, copies=F.coalesce(_copies(F.col("seed")), F.lit(0)))
 
 
 def _copies(seed: Column) -> Column:

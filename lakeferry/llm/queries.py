@@ -14,7 +14,7 @@ from lakeferry.llm.collocations import score_collocations, top_collocations
 from lakeferry.llm.fill_in_middle import fill_in_middle, restored
 from lakeferry.llm.hamming_search import nearest_codes, sign_code
 from lakeferry.llm.language_id import fit_language_identifier
-from lakeferry.llm.mixing import mix_sources, word_sizes
+from lakeferry.llm.mixing import count_copies, word_sizes
 from lakeferry.llm.packing import pack_conversations
 from lakeferry.llm.phrase_counts import count_phrases
 from lakeferry.llm.quality_classifier import co_train
@@ -42,20 +42,14 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs = read_table(spark, corpus_dir, "documents")
     model = co_train(docs, read_table(spark, corpus_dir, "labels"))
     kept = (F.col("score") >= recipe.MIN_QUALITY).alias("kept")
-    return model.score(docs).select("doc_id", "score", kept, "content_score", "metadata_score")
+    return model.pool_scores().select("doc_id", "score", kept, "content_score", "metadata_score")
 
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The words that the mix takes of each document, beside the size and target of its source."""
+    """The words that the mix takes of each row, beside the size and target of its source."""
     sizes = word_sizes(read_table(spark, corpus_dir, "documents"))
     plan = recipe.mix_plan(sizes)
-    copies = (
-        mix_sources(sizes, plan)
-        .unionByName(sizes, allowMissingColumns=True)
-        .groupBy(*sizes.columns)
-        .agg(F.count("copy").alias("copies"))
-    )
-    return lookup(copies, plan, "source").selectExpr(
+    return lookup(count_copies(sizes, plan), plan, "source").selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
@@ -119,7 +113,7 @@ def warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Archive all pages, assemble the captures from the files and report what each one holds."""
     folder = scratch_folder(spark, "archives")
     write_archives(read_table(spark, corpus_dir, "pages"), folder)
-    captures = assemble_captures(read_records(spark, folder)).withColumn(
+    captures = assemble_captures(read_records(spark, folder, strict=True)).withColumn(
         "page_id", metadata_field(PAGE_ID_FIELD).cast("long")
     )
     carried = ("page_id", "answer.payload_bytes", "answer.payload_digest")

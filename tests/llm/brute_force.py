@@ -101,6 +101,12 @@ def mix_targets(source_sizes, pattern=(5, 2, 1), volume=1.5, max_rate=2):
     return targets
 
 
+def copies(doc_id, rate, seed=0):
+    seeded = xxh64_intdigest(struct.pack("<q", seed), 42)
+    hashed = xxh64_intdigest(struct.pack("<q", doc_id), seeded)
+    return int(rate) + ((hashed >> 11) / 2**53 < rate % 1)
+
+
 def rule_measurements(text):
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]

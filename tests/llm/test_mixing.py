@@ -3,12 +3,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry.llm import queries
 from lakeferry.llm.mixing import cycle_weights, mix_sources, plan_mix, word_sizes
 from lakeferry.operators.ordering import MAX_GROUP_ROWS
 from lakeferry.runtime import settings
 from tests.helpers import as_dict, assert_same_rows, column, table
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, write_corpus
 
 SIZES = "doc_id long, source string, size long"
 WEIGHTS = "source string, weight double"
@@ -54,6 +55,20 @@ def test_copies_are_the_floor_of_the_rate_plus_a_repeatable_draw(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_sources_of_one_document_get_their_share_of_extra_copies(spark):
+    sizes = spark.range(400).selectExpr("id AS doc_id", "string(id) AS source", "9L AS size")
+    mixed = mix_sources(sizes, plan_mix(sizes, cycle_weights(sizes, [1]), volume=1.3))
+    copies = Counter(column(mixed, "doc_id"))
+    assert copies == {doc_id: brute_force.copies(doc_id, 1.3) for doc_id in range(400)}
+    assert copies.total() - 400 == pytest.approx(120, abs=20)
+
+
+def test_the_query_keeps_repeated_rows_apart(spark, tmp_path):
+    corpus = write_corpus(tmp_path, {"documents": [(1, "a b c", None, None, None)] * 2})
+    taken = column(queries.source_mix(spark, corpus), "taken")
+    assert taken == [3 * brute_force.copies(1, 1.5)] * 2
+
+
 def test_the_nearest_seed_is_used(spark):
     sizes = table(spark, SIZES, [(nth, "few", nth**3) for nth in range(30)])
     weights = table(spark, WEIGHTS, [("few", 1.0)])

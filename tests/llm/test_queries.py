@@ -1,5 +1,6 @@
 """Every corpus query against SQL or brute force, on ordinary, odd and empty tables."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -68,9 +69,10 @@ def test_source_mix_meets_its_targets(spark, corpus, texts):
     assert_same_rows([row[:4] for row in rows], expected)
     taken = {row.doc_id: row.taken for row in rows}
     for source, ids in members.items():
-        whole = int(targets[source] / totals[source])
-        assert all(taken[i] in (whole * sizes[i], min(whole + 1, 2) * sizes[i]) for i in ids)
-        assert abs(sum(map(taken.get, ids)) - targets[source]) <= max(map(sizes.get, ids))
+        rate = targets[source] / totals[source]
+        assert all(taken[i] == sizes[i] * brute_force.copies(i, rate) for i in ids)
+        deviation = math.sqrt(rate % 1 * (1 - rate % 1) * sum(sizes[i] ** 2 for i in ids))
+        assert abs(sum(map(taken.get, ids)) - targets[source]) <= 3 * deviation
 
 
 def test_packed_pieces_hold_every_token_once_with_little_padding(spark, corpus, texts):
