@@ -97,7 +97,8 @@ def rule_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     - ``n_repeat_words``, the words in 8-word windows that the text holds more than once.
 
     A null or empty text measures 0 throughout and is too short. Repeated rows and null ids give a
-    row each, an empty table gives none, and other columns are ignored.
+    row each, an empty table gives none, and other columns are ignored. A very long text is measured
+    whole, and takes about twenty times its size in its task.
     """
     measured = from_texts(_measure, ", ".join(f"{name} long" for name in MEASUREMENTS))
     bits = (F.expr(fails).cast("long") * rule_bit(rule) for rule, fails in RULES.items())

@@ -50,10 +50,13 @@ def mix_plan(sizes: DataFrame) -> DataFrame:
     return plan_mix(sizes, cycle_weights(sizes, SOURCE_WEIGHTS), MIX_VOLUME, MAX_REPEATS)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_LIMITS)
+
+
 def piece_index(docs: DataFrame) -> DataFrame:
     """Pack documents and list where each piece lies, with a checksum in place of its tokens."""
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_LIMITS)
-    return pieces.select(
+    return packed(docs).select(
         "doc_id",
         "start",
         "length",

@@ -73,7 +73,7 @@ def near_duplicates(
 
     Null and blank texts have fingerprint 0 and link like any other. Repeated rows and null ids give
     a row each; a component with only null ids has a null id. An empty table gives no rows, and
-    other columns are ignored.
+    other columns are ignored. A very long text is fingerprinted whole, by the task that reads it.
     """
     if shingle_words < 1 or max_distance < 0 or max_bucket < 1 << max_distance:
         raise ValueError("Need shingle_words >= 1 and max_bucket >= 2 ** max_distance >= 1")

@@ -1,4 +1,6 @@
+import struct
 from collections import Counter
+from itertools import islice
 
 import pytest
 
@@ -60,6 +62,22 @@ def test_every_token_of_every_copy_is_packed(outputs):
     for piece in outputs["packing"]:
         packed[piece.doc_id] += piece.length
     assert packed == expected
+    assert len({(p.doc_id, p.copy, p.start) for p in outputs["packing"]}) == len(outputs["packing"])
+
+
+def test_the_shards_hold_padded_sequences_of_the_real_tokens(spark, tmp_path, monkeypatch):
+    texts = [prose(seed, 900) for seed in range(20)]
+    corpus = write_corpus(tmp_path, {"documents": [{"doc_id": 1, "text": text} for text in texts]})
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1::3])
+
+    corpus_pipeline.write_training_shards(spark, corpus, str(tmp_path / "shards"))
+
+    found = []
+    for row in spark.read.parquet(str(tmp_path / "shards")).collect():
+        ids = iter(struct.unpack("<4096I", row.token_ids))
+        found += [list(islice(ids, length)) for length in row.segment_lengths]
+        assert not any(ids)
+    assert sorted(found) == sorted(map(brute_force.token_ids, texts))
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
