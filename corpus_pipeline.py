@@ -3,18 +3,23 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and
 works on all that the stage before it kept. All but the last return the columns of ``docs``
 unchanged, extra ones included. A null text is an empty one, a null id or source is a value like any
-other, and an empty table passes through every stage.
+other, and an empty table passes through every stage. A very long text is never cut short: every
+stage works on all of it, in at most about twenty times its size of memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.llm import recipe
 from lakeferry.llm.mixing import mix_sources, word_sizes
+from lakeferry.llm.packing import training_sequences
 from lakeferry.llm.quality_classifier import co_train
 from lakeferry.llm.quality_rules import keep_passing, rule_ledger
+from lakeferry.llm.sharding import assign_shards, write_shards
 from lakeferry.llm.simhash import drop_near_duplicates
 from lakeferry.runtime import materialize
 
@@ -22,7 +27,7 @@ from lakeferry.runtime import materialize
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects. Without a label for bad, all stay."""
     model = co_train(docs, recipe.read_table(spark, sf_dir, "labels"))
-    return model.keep(docs, recipe.MIN_QUALITY)
+    return model.keep_of_pool(docs, recipe.MIN_QUALITY)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +47,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and list where each piece lies."""
-    return recipe.piece_index(docs)
+    """Pack every row and list where each piece lies. ``copy`` tells a repeat's pieces apart."""
+    repeats = Window.partitionBy("doc_id", "start", "ids_crc32").orderBy("sequence_id", "offset")
+    return recipe.piece_index(docs).withColumn("copy", F.row_number().over(repeats) - 1)
 
 
 STAGES = [
@@ -57,7 +63,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each written to shared storage and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_training_shards(spark: SparkSession, sf_dir: str, destination: str) -> None:
+    """Run the same stages, but write the padded sequences themselves, in shards of equal size."""
+    pieces = recipe.packed(_apply(STAGES[:-1], spark, sf_dir))
+    sequences = materialize(training_sequences(pieces, recipe.SEQUENCE_LIMITS.tokens))
+    write_shards(assign_shards(sequences, recipe.SHARDS, key="sequence_id"), destination)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = recipe.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
