@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeferry.bloom import suspects
 from lakeferry.llm.arrays import bounds_of, expand, slices_of
 from lakeferry.llm.frames import map_batches, with_parts
 from lakeferry.operators.joins import lookup
@@ -32,6 +33,9 @@ CODE_BITS = 64
 
 _CANDIDATES_AT_ONCE = 1 << 21
 
+# Sending a query to a cell takes about as long as verifying this many candidates.
+_VISIT_COST = 100
+
 
 class _Segment(NamedTuple):
     """``width`` bits from bit ``shift`` on, of which the lowest ``low`` are probed in a task."""
@@ -86,7 +90,8 @@ def nearest_codes(
     rows = materialize(_coded(rows).withColumn("copy", copy).where(F.col("copy") <= k))
     queries = materialize(_coded(queries))
     total = rows.count()
-    segments, k = _segments(total, cell_bits), min(k, total)
+    k = min(k, total)
+    segments = _segments(total, k, cell_bits)
     index = _index(rows, segments, cell_rows)
     cells = materialize(index.drop("members"))
 
@@ -119,11 +124,30 @@ def _coded(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("bigint(id) AS id", "bigint(code) AS code").dropna().distinct()
 
 
-def _segments(rows: int, cell_bits: int) -> list[_Segment]:
-    """Segments of about log2(rows) bits, so that a probe meets about one row."""
-    count = max(2, math.ceil(CODE_BITS / math.log2(max(rows, 256))))
-    cuts = [CODE_BITS * nth // count for nth in range(count + 1)]
-    return [_Segment(a, b - a, min(b - a, cell_bits)) for a, b in pairwise(cuts)]
+def _segments(rows: int, k: int, cell_bits: int) -> list[_Segment]:
+    """The segments with which a query among so many random codes costs least.
+
+    Few wide ones need a large radius, and so many cells. Many narrow ones meet many candidates.
+    """
+    reach = next(d for d in range(CODE_BITS + 1) if rows * _ball(CODE_BITS, d) >= k << CODE_BITS)
+
+    def cut_into(count: int) -> list[_Segment]:
+        cuts = [CODE_BITS * nth // count for nth in range(count + 1)]
+        return [_Segment(a, b - a, min(b - a, cell_bits)) for a, b in pairwise(cuts)]
+
+    def cost(segments: list[_Segment]) -> float:
+        radius = reach // len(segments)
+        return sum(
+            _VISIT_COST * sum(_ball(width - low, step) for step in range(radius + 1))
+            + _ball(width, radius) * (1 + rows / 2**width)
+            for _, width, low in segments
+        )
+
+    return min(map(cut_into, range(2, 9)), key=cost)
+
+
+def _ball(bits: int, radius: int) -> int:
+    return sum(math.comb(bits, flipped) for flipped in range(radius + 1))
 
 
 def _index(rows: DataFrame, segments: list[_Segment], cell_rows: int) -> DataFrame:
@@ -149,14 +173,16 @@ def _probe(
     radius: int,
     k: int,
 ) -> DataFrame:
-    """Stream the queries past each cell in their reach, which is sorted in ahead of them."""
+    """Stream the queries past each cell in their reach, which is sorted in ahead of them.
+
+    Cells that no query reaches stay out of the shuffle.
+    """
     reach = F.posexplode(F.array(*(segment.cells_within(radius) for segment in segments)))
-    visits = (
-        queries.select("code", _kth_distance(k).alias("bound"), reach.alias("segment", "cell"))
-        .withColumn("cell", F.explode("cell"))
-        .join(cells, ["segment", "cell"])
-    )
-    together = spread(index.unionByName(visits, allowMissingColumns=True), *cells.columns)
+    address = ["segment", "cell"]
+    routes = queries.select("code", _kth_distance(k).alias("bound"), reach.alias(*address))
+    routes = routes.withColumn("cell", F.explode("cell"))
+    visits, visited = routes.join(cells, address), suspects(index, routes, address)
+    together = spread(visited.unionByName(visits, allowMissingColumns=True), *cells.columns)
     return map_batches(
         together.sortWithinPartitions(*cells.columns, F.isnull("members")),
         partial(_search, segments, radius, k),
