@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import BINARY_TYPE, PARQUET_SUFFIX, PARQUET_TYPE, starts_with_any
 from lakeferry.runtime import on_executors_in_batches, spread
-from lakeferry.sources.folder import Digest, Folder, chunks_of
+from lakeferry.sources.folder import Digest, Folder, chunks_of, digest_of
 from lakeferry.sources.listing import list_files
 
 MAX_BUFFERED_BYTES = 64 << 20
@@ -130,7 +130,11 @@ class ObjectStore(Store):
             for chunk in chunks:
                 body.write(chunk)
             body.seek(0)
-            return self.objects.write(key, chunks_of(body), metadata)
+            upload = self.objects.create_file(key, metadata)
+            digest = digest_of(chunks_of(body), upload.write)
+        # Only on success, because closing is what completes it.
+        upload.close()
+        return digest
 
     def uri_of(self, key: str) -> str | None:
         return self.objects.uri_of(self.path_of(key))
