@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from lakeferry import queries
 from lakeferry.bloom import suspects, without_matches
 from lakeferry.operators.ledgers import landing_ledger, merge_writes
 from lakeferry.plans.loads import UploadTable
 from lakeferry.runtime import materialize
-from tests.helpers import as_dict, assert_same_rows, shuffled_rows, table
+from tests.helpers import as_dict, assert_same_rows, connect, shuffled_rows, table
 
 pytestmark = pytest.mark.usefixtures("large_tables")
 
@@ -83,3 +84,10 @@ def test_a_batch_that_died_between_its_two_commits_is_counted_once(spark, scratc
     uploads = UploadTable(spark, scratch)
     uploads.apply(writes(spark, "rel_path", 1, seq=1).union(writes(spark, "rel_path", 1, seq=2)))
     assert uploads.current.read().collect() == [("k0", 2, "o", "c2", 2)]
+
+
+@pytest.mark.parametrize("name", ["sync_rerun", "origin_watch"])
+def test_whole_jobs_give_the_same_rows_through_the_filters(spark, data_dir, name):
+    snapshot = str(data_dir / "sf0.001")
+    expected = connect(snapshot).execute(queries.equivalent_sql(name)).fetchall()
+    assert_same_rows(queries.by_name()[name](spark, snapshot).collect(), expected)
