@@ -71,7 +71,8 @@ def run_etl(
     copies = CleanCopies(mirror)
     copies.refresh(asked.where("source IS NOT NULL"), store, clean_prefix)
     states = asked.join(copies.files.read().drop("raw_checksum"), PARTITION_KEY, "left")
-    actions = TripTable(mirror.spark, table_dir).load(
+    mirror.lease.fence.check()
+    actions = TripTable(mirror.spark, table_dir, mirror.lease.seconds).load(
         states.where("checksum IS NOT NULL"), store, F.col("object_key")
     )
     return states.join(actions, PARTITION_KEY, "left").selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, wraps
 from typing import Concatenate
@@ -87,14 +87,9 @@ class Mirror:
         """A table among the mirror's state, which its lease guards."""
         return Table(self.spark, self.state / name, schema, key, self.lease)
 
-    @contextmanager
-    def claimed(self) -> Iterator[None]:
+    def claimed(self) -> AbstractContextManager[None]:
         """Have the mirror alone for a block, within which any number of jobs may run."""
-        with self.lease.held():
-            for table in vars(self).values():
-                if isinstance(table, Table):
-                    table.head.seal()
-            yield
+        return self.lease.held()
 
     @contextmanager
     def staging_area(self, label: str) -> Iterator[Folder]:

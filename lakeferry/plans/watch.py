@@ -52,8 +52,6 @@ class OriginWatch:
         nothing, and one that was stopped while it saved them is finished by the next call.
         """
         with self.lease.held():
-            for table in (self.tags, self.feed, self.findings):
-                table.head.seal()
             number = number or min(table.last_batch or 0 for table in (self.tags, self.feed)) + 1
             if not self.findings.has_batch(number):
                 self.findings.append(self._ask(partitions, number), number)

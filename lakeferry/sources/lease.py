@@ -54,17 +54,29 @@ class Fence(NamedTuple):
 
 
 class Lease:
-    """Claims are kept in ``folder``, and last ``seconds`` by the ``clock`` unless renewed."""
+    """Claims are kept in ``folder``, and last ``seconds`` by the ``clock`` unless renewed.
+
+    Every file that the lease guards is sealed before its holder can read it.
+    """
 
     def __init__(
         self, folder: Folder, seconds: float = LEASE_SECONDS, clock: Callable[[], float] = time.time
     ):
+        if not seconds > 0:
+            raise ValueError("A lease must last a positive number of seconds")
         self.folder, self.seconds, self.clock = folder, seconds, clock
+        self._guarded: dict[str, FencedFile] = {}
 
     @property
     def fence(self) -> Fence:
         return _held.get({}).get(self, Fence())
 
+    def guard(self, file: FencedFile) -> None:
+        """Seal ``file`` whenever the lease is taken, and at once if it is held already."""
+        self._guarded = self._guarded | {file.folder.uri: file}
+        if self.fence.folder:
+            file.seal()
+
     @contextmanager
     def held(self) -> Iterator[None]:
         """Hold the lease for a block, or raise ``LeaseHeld``. Blocks of one run may nest."""
@@ -78,6 +90,8 @@ class Lease:
             with self._renewed(claim):
                 if self._standing() != (fence.token, [claim]):
                     raise LeaseHeld(f"Another run is claiming {self.folder!r} at the same time")
+                for file in self._guarded.values():
+                    file.seal()
                 yield
         finally:
             _held.reset(outer)
@@ -128,6 +142,8 @@ class FencedFile:
 
     def __init__(self, folder: Folder, lease: Lease | None = None):
         self.folder, self.lease = folder, lease
+        if lease:
+            lease.guard(self)
 
     def read(self) -> str | None:
         return self.folder.read_text(f"head-{self._token()}.json") or None

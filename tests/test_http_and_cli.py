@@ -2,6 +2,7 @@
 
 import io
 import json
+from unittest import mock
 
 import pytest
 import requests
@@ -10,6 +11,7 @@ from urllib3 import HTTPResponse
 from lakeferry import HttpOrigin, Mirror, cli
 from lakeferry.operators.landing import fetch_objects
 from lakeferry.sources.folder import Folder
+from lakeferry.sources.lease import Lease, LeaseHeld
 from tests.helpers import as_dict, column, path, read_tree, url, write_tree
 from tests.odd_snapshot import parquet_bytes
 
@@ -130,3 +132,12 @@ def test_commands_that_watch_copy_and_recover(run_cli, spark, tmp_path, capsys):
     assert run_cli("rebuild-ledgers", *years[:2], *target) == [{"corrupt": 1}] * 2
     cli.main(["replicate", str(tmp_path / "store"), str(tmp_path / "replica")])
     assert json.loads(capsys.readouterr().out) == {"copied": 1}
+
+
+@pytest.mark.parametrize("command", [["repair", "--landing"], ["load-trips"]])
+def test_a_command_claims_for_the_seconds_that_it_is_given(spark, tmp_path, command):
+    options = ["--destination", str(tmp_path / "store"), "--lease-seconds", "45"]
+    with mock.patch.object(Lease, "held", autospec=True, side_effect=LeaseHeld) as held:
+        with pytest.raises(SystemExit, match="75"):
+            cli.main([*command, str(tmp_path / "folder"), *options])
+    assert held.call_args.args[0].seconds == 45

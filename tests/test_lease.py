@@ -4,11 +4,12 @@ from contextlib import suppress
 
 import pytest
 
-from lakeferry import LeaseHeld, LeaseLost, Mirror, ingest, publish, sync
+from lakeferry import LeaseHeld, LeaseLost, Mirror, TripTable, ingest, publish, sync
 from lakeferry.plans.maintenance import repair_store
 from lakeferry.sources.folder import Folder
 from lakeferry.sources.lease import LEASE_SECONDS, FencedFile, Lease
 from tests.helpers import answer, as_dict, origin_of, path, read_tree, sha256, url, write_tree
+from tests.odd_snapshot import parquet_bytes
 
 
 def after_expiry():
@@ -60,7 +61,6 @@ def test_a_write_that_stalls_after_its_check_is_never_read(tmp_path, successor_w
     class StallingFolder(Folder):
         def write_atomically(self, rel_path, chunks):
             with successor.lease.held():
-                successor.seal()
                 if successor_writes:
                     successor.write("newer")
             return super().write_atomically(rel_path, chunks)
@@ -76,6 +76,22 @@ def test_a_write_that_stalls_after_its_check_is_never_read(tmp_path, successor_w
     assert stale.read() == ("newer" if successor_writes else "earlier")
 
 
+def test_a_file_that_is_opened_under_the_lease_is_sealed_as_well(tmp_path):
+    folder, claims = Folder(tmp_path), Folder(tmp_path / "lease")
+    stale, successor = Lease(claims), Lease(claims, clock=after_expiry)
+    FencedFile(folder).write("earlier")
+    with stale.held(), successor.held():
+        file = FencedFile(folder, successor)
+        folder.write_atomically(f"head-{stale.fence.token}.json", [b"arrives late"])
+        assert file.read() == "earlier"
+
+
+@pytest.mark.parametrize("seconds", [0, -1, float("nan")])
+def test_a_lease_that_could_never_be_held_is_refused(tmp_path, seconds):
+    with pytest.raises(ValueError, match="positive"):
+        Lease(Folder(tmp_path), seconds)
+
+
 def test_jobs_that_overlap_are_refused_and_change_nothing(spark, mirror, store, scratch):
     other, origin = Mirror(spark, mirror.landing), origin_of(spark, answer(1, b"a"))
     with mirror.claimed(), ThreadPoolExecutor(1) as elsewhere:
@@ -126,3 +142,28 @@ def test_the_tasks_of_a_stale_run_neither_land_nor_upload(spark, mirror, store):
             publish(mirror, store)
 
     assert (read_tree(mirror.landing), read_tree(store.objects)) == ({path(1): b"newer"}, {})
+
+
+def test_loads_of_one_bundle_cannot_overlap_and_so_never_double_its_trips(spark, store, scratch):
+    def load(trips, month, fare):
+        key = f"month-{month}/{path(month)}"
+        store.put(key, [parquet_bytes({"fare": [fare]})], None)
+        trips.load_store(store, f"month-{month}")
+
+    class Stalling(TripTable):
+        def _commit(self, plan, written):
+            with pytest.raises(LeaseHeld):
+                load(other, 2, 20.0)
+            other.lease.clock = after_expiry
+            load(other, 2, 20.0)
+            super()._commit(plan, written)
+
+    other = TripTable(spark, scratch / "warehouse")
+    for month in (1, 2, 3):
+        store.put(f"data/{path(month)}", [parquet_bytes({"fare": [1.0]})], None)
+    other.load_store(store)
+
+    with pytest.raises(LeaseLost):
+        load(Stalling(spark, scratch / "warehouse"), 1, 10.0)
+
+    assert sorted(other.read().select("month", "fare").collect()) == [(1, 1.0), (2, 20.0), (3, 1.0)]
