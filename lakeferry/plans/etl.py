@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.partitions import PARTITION_FIELDS, PARTITION_KEY, partition_names
@@ -35,12 +35,18 @@ from lakeferry.plans.trip_table import TripTable
 from lakeferry.reports.trips import judge_trips
 from lakeferry.runtime import materialize, run_together, spread
 from lakeferry.sources.destinations import open_store
-from lakeferry.sources.folder import Location
+from lakeferry.sources.folder import Location, literal_path, unique_name
 from lakeferry.sources.origin import Origin
 from lakeferry.sources.store import Store
 
 CLEAN_PREFIX = "clean"
 
+_FILE_FIELDS = (
+    f"{PARTITION_FIELDS}, raw_checksum string, verdict string, object_key string, checksum string,"
+    " cleaning string"
+)
+_REJECTED_FIELDS = f"{PARTITION_FIELDS}, {TRIP_FIELDS}, copies bigint, rejection string"
+
 
 @exclusive
 def run_etl(
@@ -90,18 +96,30 @@ class CleanCopies:
     """The record of cleaning, kept with a mirror's state.
 
     ``files`` has each raw file's ``verdict`` and the key and ``checksum`` of its cleaned copy, null
-    if there is none. ``rejected`` has the trips that were left out, with the rule that they break.
+    if there is none. Its ``cleaning`` names the plain Parquet folder with the trips that were left
+    out. Such a folder is written once and never changes, so one commit of ``files`` switches a copy
+    and its rejected trips together.
     """
 
     def __init__(self, mirror: Mirror):
         self.spark = mirror.spark
-        fields = "raw_checksum string, verdict string, object_key string, checksum string"
-        self.files = mirror.table("cleaned", f"{PARTITION_FIELDS}, {fields}", *PARTITION_KEY)
-        self.rejected = mirror.table(
-            "rejected_trips",
-            f"{PARTITION_FIELDS}, {TRIP_FIELDS}, copies bigint, rejection string",
-            *PARTITION_KEY,
-        )
+        self.files = mirror.table("cleaned", _FILE_FIELDS, *PARTITION_KEY)
+        self._folder = mirror.state / "rejected_trips"
+
+    def rejected(self, partitions: Column | str = "true") -> DataFrame:
+        """The distinct trips that each file's latest cleaning left out, with their ``rejection``.
+
+        A condition on the ``partitions``' key opens only the folders of their cleanings.
+        """
+        latest = self.files.read().where(partitions).where("cleaning IS NOT NULL")
+        # One row per folder, so fewer than the files that Spark's own planning of the scan lists.
+        folders = latest.select("cleaning").distinct().collect()
+        reader = self.spark.read.schema(f"{_REJECTED_FIELDS}, cleaning string")
+        if folders:
+            reader = reader.option("basePath", self._folder.uri)
+        stored = reader.parquet(*(literal_path(self._uri_of(*row)) for row in folders))
+        trips = stored.where(partitions).where("copies > 0")
+        return trips.join(latest, [*PARTITION_KEY, "cleaning"], "left_semi").drop("cleaning")
 
     def refresh(self, raw: DataFrame, store: Store, prefix: str = CLEAN_PREFIX) -> None:
         """Clean each partition's object at ``source``, unless its ``raw_checksum`` is done.
@@ -119,23 +137,31 @@ class CleanCopies:
             .select(*PARTITION_KEY, "source", "raw_checksum", key, "found.*")
         )
         while not files.isEmpty():
-            results = materialize(_clean(files.where("verdict = 'ok'"), store))
-            receipts = results.where("copies = 0").select(*PARTITION_KEY, "checksum", "missing")
+            receipts = self._write(_clean(files.where("verdict = 'ok'"), store))
             files = materialize(files.join(receipts, PARTITION_KEY, "left"))
-            whole = files.where("missing = 0")
-            rejected = results.where("copies > 0").join(whole, PARTITION_KEY, "left_semi")
-            short = files.where("missing <> 0").drop("checksum", "missing")
-            done, is_finished, _ = run_together(
+            short = files.where("missing <> 0").drop("checksum", "missing", "cleaning")
+            done, is_finished = run_together(
                 self.spark,
                 partial(self.files.stage, files.where("missing IS NULL OR missing = 0")),
                 short.isEmpty,
-                partial(self.rejected.replace, whole, rejected),
             )
             self.files.commit(done)
             if is_finished:
                 return
             files = inspect_again(short, store, is_short="true")
 
+    def _write(self, results: DataFrame) -> DataFrame:
+        """Run a cleaning into a new folder, and read back the receipt of each file."""
+        cleaning = f"x{unique_name()}"
+        uri = self._uri_of(cleaning)
+        results.write.parquet(uri)
+        stored = self.spark.read.schema(results.schema).parquet(literal_path(uri))
+        receipts = stored.where("copies = 0").select(*PARTITION_KEY, "checksum", "missing")
+        return receipts.withColumn("cleaning", F.lit(cleaning))
+
+    def _uri_of(self, cleaning: str) -> str:
+        return (self._folder / f"cleaning={cleaning}").uri
+
 
 class _ReadShort(Exception):
     """A file gave fewer trips than its footer counts."""

@@ -1,7 +1,9 @@
 import io
 from datetime import datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
 
 from lakeferry import TripTable, run_etl
 from lakeferry.operators.catalog import requested_partitions, single_request
@@ -12,6 +14,7 @@ from tests.helpers import answer, as_dict, origin_of, path, read_tree, shuffled_
 from tests.odd_snapshot import parquet_bytes
 
 JANUARY = datetime(2024, 1, 5)
+RAW_FIELDS = "data_type string, year int, month int, source string, raw_checksum string"
 
 
 def test_every_partition_goes_as_far_as_it_can_and_a_second_run_adds_nothing(
@@ -50,7 +53,7 @@ def test_every_partition_goes_as_far_as_it_can_and_a_second_run_adds_nothing(
     assert objects[f"data/{path(1)}"] == trips
     assert pq.read_table(io.BytesIO(objects[f"clean/{path(2)}"])) == TRIP_SCHEMA.empty_table()
     assert as_dict(record.files.read(), "month", "verdict")[5] == "not_parquet"
-    rejected = record.rejected.read().where("month < 3").select("month", "rejection", "copies")
+    rejected = record.rejected("month < 3").select("month", "rejection", "copies")
     assert sorted(rejected.collect()) == [
         (1, "negative_amount", 1),
         (2, "outside_month", 1),
@@ -75,8 +78,7 @@ def test_large_files_are_cleaned_in_one_shuffle_and_a_damaged_one_leaves_no_copy
     }
     for name, content in files.items():
         store.put(f"{name}.parquet", [content], None)
-    fields = "data_type string, year int, month int, source string, raw_checksum string"
-    raw = table(spark, fields, [(name, 2024, 1, f"{name}.parquet", "") for name in files])
+    raw = table(spark, RAW_FIELDS, [(name, 2024, 1, f"{name}.parquet", "") for name in files])
     copies = CleanCopies(mirror)
 
     with shuffled_rows(spark) as shuffled:
@@ -88,4 +90,35 @@ def test_large_files_are_cleaned_in_one_shuffle_and_a_damaged_one_leaves_no_copy
     cleaned = map(io.BytesIO, read_tree(store.objects / "clean").values())
     fares = [pq.read_table(file)["fare"].to_pylist() for file in cleaned]
     assert fares == [trips["fare"][15_000:]] * 3
-    assert copies.rejected.read().count() == 3 * 15_000
+    assert copies.rejected().count() == 3 * 15_000
+
+
+def test_a_revision_switches_its_rejected_trips_with_its_record_and_rewrites_no_others(
+    spark, mirror, store
+):
+    def clean(**fares):
+        for name, fare in fares.items():
+            store.put(name, [parquet_bytes({"pickup_at": [JANUARY], "fare": [fare]})], None)
+        files = [(name, 2024, 1, name, str(fare)) for name, fare in fares.items()]
+        copies.refresh(table(spark, RAW_FIELDS, files), store)
+
+    def rejected():
+        return sorted(copies.rejected().select("data_type", "fare").collect())
+
+    def files_of(name):
+        opened = copies.rejected(f"data_type = '{name}'").inputFiles()
+        return {file for file in opened if "/cleaning=" in file}
+
+    copies = CleanCopies(mirror)
+    assert rejected() == []
+    clean(green=-1.0, red=-2.0, yellow=-3.0)
+    first_files = files_of("green")
+
+    with mock.patch.object(copies.files, "commit", side_effect=OSError), pytest.raises(OSError):
+        clean(red=2.0, yellow=-4.0)
+    assert rejected() == [("green", -1.0), ("red", -2.0), ("yellow", -3.0)]
+
+    clean(red=2.0, yellow=-4.0)
+    assert rejected() == [("green", -1.0), ("yellow", -4.0)]
+    assert first_files and files_of("green") == first_files
+    assert files_of("yellow").isdisjoint(first_files)
