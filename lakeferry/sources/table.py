@@ -138,7 +138,9 @@ class Table:
         return name
 
     def _state(self) -> dict:
-        return json.loads(self.head.read() or '{"version": 0, "batch": null, "segments": {}}')
+        if not (head := self.head.read()) and self.folder.size("head.json") is not None:
+            raise ValueError(f"{self.folder!r} has an older layout; start from a new folder")
+        return json.loads(head or '{"version": 0, "batch": null, "segments": {}}')
 
     def _swap(self, segments: dict[str, int], batch: int | None) -> None:
         state = self._state() | ({} if batch is None else {"batch": batch})
