@@ -24,6 +24,6 @@ def open_store(destination: Store | Location) -> Store:
     if isinstance(destination, str) and urlsplit(destination).scheme in _S3_SCHEMES:
         if find_spec("boto3"):
             return S3Store(destination)
-        logger.warning("Without boto3, listings are not paged and uploads are copied locally first")
+        logger.warning("Without boto3, listings are not paged and failed uploads are not aborted")
     root = Folder.of(destination)
     return ObjectStore(root) if root.is_bucket else FolderStore(root)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import io
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
@@ -122,17 +125,19 @@ class ObjectStore(Store):
         """Upload straight to the key, which needs no right to copy, delete or write elsewhere.
 
         A bucket shows an upload only once it is completed, so a task that is killed leaves no
-        object. But Arrow completes an upload even if its source has failed. So the source is first
-        read to its end, into memory or a nameless file of the task.
+        object. Arrow has no call to abort one, so an upload that fails is left open in the same
+        way. The bucket is called only once the start of the source has been read, which makes that
+        rare. Where opening an upload may already empty the earlier object, as on Azure, all of the
+        source is read first, into memory or a nameless file of the task.
         """
         metadata = {"Content-Type": content_type} if content_type else None
-        with SpooledTemporaryFile(MAX_BUFFERED_BYTES) as body:
-            for chunk in chunks:
-                body.write(chunk)
-            body.seek(0)
-            upload = self.objects.create_file(key, metadata)
-            digest = digest_of(chunks_of(body), upload.write)
-        # Only on success, because closing is what completes it.
+        body = _read_ahead(chunks) if self.objects.replaces_on_close else _spooled(chunks)
+        upload = self.objects.create_file(key, metadata)
+        try:
+            digest = digest_of(body, upload.write)
+        except BaseException:
+            _abandon(upload)
+            raise
         upload.close()
         return digest
 
@@ -239,6 +244,38 @@ class FolderStore(ObjectStore):
         return [_escape(head, self._FOLDER_ESCAPES) + self._CONTINUED, *self._pieces(rest)]
 
 
+def _read_ahead(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes, of which the first ``MAX_BUFFERED_BYTES`` have been read already."""
+    start, rest = io.BytesIO(), iter(chunks)
+    for chunk in rest:
+        start.write(chunk)
+        if start.tell() >= MAX_BUFFERED_BYTES:
+            break
+    start.seek(0)
+    return chain(chunks_of(start), rest)
+
+
+def _spooled(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes, all of which have been read already."""
+    body = SpooledTemporaryFile(MAX_BUFFERED_BYTES)
+    try:
+        for chunk in chunks:
+            body.write(chunk)
+    except BaseException:
+        body.close()
+        raise
+    body.seek(0)
+    return chunks_of(body)
+
+
+def _abandon(upload: pa.NativeFile) -> None:
+    """Keep a stream from ever being collected, even at exit, since Arrow would complete it then.
+
+    Its buffer, of one part at most, stays with the process.
+    """
+    ctypes.pythonapi.Py_IncRef(ctypes.py_object(upload))
+
+
 def _escape(name: str, escapes: dict[str, str]) -> str:
     for char, code in escapes.items():
         name = name.replace(char, code)
