@@ -76,6 +76,10 @@ class Store(ABC):
     def call_each[T, R](self, call: Callable[[T], R], items: Sequence[T]) -> list[R]:
         """Make one call per item, as many at a time as suits the store."""
 
+    def listed_keys(self, spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
+        """Like ``listing``, but a size is null where it would cost a call of its own."""
+        return self.listing(spark, prefixes)
+
     def head(self, key: str) -> ObjectInfo | None:
         return self.heads([key])[0]
 
@@ -117,9 +121,12 @@ class ObjectStore(Store):
         return path
 
     def listing(self, spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
+        return self.existing(self.listed_keys(spark, prefixes))
+
+    def listed_keys(self, spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
         files = list_files(spark, self.objects, list(map(self.lead_of, prefixes)))
         keyed = files.withColumn("object_key", self.key_of(F.col("rel_path")))
-        return self.existing(keyed.where(starts_with_any(F.col("object_key"), prefixes)))
+        return keyed["object_key", "size_bytes"].where(starts_with_any(keyed.object_key, prefixes))
 
     def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
         """Upload straight to the key, which needs no right to copy, delete or write elsewhere.
