@@ -6,7 +6,8 @@ subtree would crowd the memory budget is extended by a word, until all fit. Pref
 grouped up to the budget, and each group's subtrees are built on their own.
 
 One scan finds the crowded prefixes. A second merges equal suffixes and sends each to its prefix's
-lane, in the only large shuffle. No list of words or prefixes is gathered anywhere.
+lane, in the only large shuffle. No list of words or prefixes is gathered anywhere. A hot phrase
+reaches its lane once from every batch of texts, so a lane's equal leaves are merged as they come.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +49,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_LANES = 1024
 _GROUPS_PER_TASK = 8
 
+# An ordinary group is a budget and at most one lane of half that, and is built in one go.
+_MAX_WAITING_BUDGETS = 1.5
+
 
 class PhraseCounts(NamedTuple):
     """Per ``lang``, the ``occurrences`` of each ``phrase``, and the total of all ``words``."""
@@ -169,25 +174,41 @@ class VerticalPartition(NamedTuple):
         return self.crowded[prefixes // 64 % len(self.crowded)] >> prefixes % 64 & 1 == 1
 
 
-def lane_groups(parcels: Iterable[dict], budget_bytes: int) -> Iterator[list[dict]]:
-    """Cut parcels that are sorted by lane into groups of whole lanes, each closed once full."""
-    group, size = [], 0
+def lane_groups(parcels: Iterable[dict], budget_bytes: int) -> Iterator[Iterator[dict]]:
+    """Cut parcels that are sorted by lane into streams of whole lanes, each closed once full."""
+    number, size, lane = 0, 0, None
+
+    def group_of(parcel: dict) -> int:
+        nonlocal number, size, lane
+        if size >= budget_bytes and parcel["lane"] != lane:
+            number, size = number + 1, 0
+        size, lane = size + parcel["size"], parcel["lane"]
+        return number
+
+    return (group for _, group in groupby(parcels, group_of))
+
+
+def build_group(parcels: Iterable[dict], budget_bytes: int) -> Subtrees:
+    """The subtrees of at least one parcel, in memory that grows only with the distinct leaves."""
+
+    def grown(built: Subtrees | None, waiting: list[bytes]) -> Subtrees:
+        leaves = Leaves.from_parcels(waiting)
+        return Subtrees.build(built.leaves.joined(leaves) if built else leaves)
+
+    built, waiting, size = None, [], 0
     for parcel in parcels:
-        if size >= budget_bytes and parcel["lane"] != group[-1]["lane"]:
-            yield group
-            group, size = [], 0
-        group.append(parcel)
+        if size >= _MAX_WAITING_BUDGETS * budget_bytes:
+            built, waiting, size = grown(built, waiting), [], 0
+        waiting.append(parcel["parcel"])
         size += parcel["size"]
-    if group:
-        yield group
+    return grown(built, waiting)
 
 
 def _build_groups(
     budget_bytes: int, min_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     for group in lane_groups((row for batch in batches for row in batch.to_pylist()), budget_bytes):
-        subtrees = Subtrees.build(Leaves.from_parcels([row["parcel"] for row in group]))
-        yield from subtrees.frequent_phrases(min_count)
+        yield from build_group(group, budget_bytes).frequent_phrases(min_count)
 
 
 def _soundings(max_words: int, spacing: float, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -45,6 +45,13 @@ class Leaves(NamedTuple):
     def take(self, chosen: np.ndarray) -> Leaves:
         return Leaves(self.words, *(values.take(chosen, axis=-1) for values in self[1:]))
 
+    def joined(self, more: Leaves) -> Leaves:
+        """These leaves and ``more``, with their words numbered anew."""
+        numbered = pa.concat_arrays([self.words, more.words]).dictionary_encode()
+        paths = np.concatenate([self.paths, more.paths + len(self.words)], axis=1)
+        facts = map(np.append, self[2:], more[2:])
+        return Leaves(numbered.dictionary, numbered.indices.to_numpy().take(paths), *facts)
+
     def sizes(self) -> np.ndarray:
         """About how many bytes of memory each leaf needs while its subtree is built."""
         per_word = _BYTES_PER_STEP + _BYTES_PER_BYTE * byte_lengths(self.words).astype(np.int64)

@@ -7,9 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeferry.llm.collocations import score_collocations, top_collocations
-from lakeferry.llm.phrase_counts import PhraseCounts, VerticalPartition, count_phrases, lane_groups
+from lakeferry.llm.phrase_counts import (
+    PhraseCounts,
+    VerticalPartition,
+    build_group,
+    count_phrases,
+    lane_groups,
+)
 from lakeferry.llm.suffix_subtrees import Leaves, Subtrees
-from tests.helpers import as_dict, assert_same_rows, table
+from tests.helpers import as_dict, assert_same_rows, peak_bytes, table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
@@ -100,10 +106,28 @@ def test_leaves_are_ordered_when_their_words_do_not_fit_one_key():
 def test_groups_hold_whole_lanes_and_close_once_full(sizes, budget):
     parcels = [{"lane": lane, "size": size} for lane, size in sizes]
 
-    groups = list(lane_groups(parcels, budget))
+    groups = list(map(list, lane_groups(parcels, budget)))
 
     assert [row for group in groups for row in group] == parcels
     assert sum(len({row["lane"] for row in group}) for group in groups) == len(dict(sizes))
     assert all(sum(row["size"] for row in group) >= budget for group in groups[:-1])
     for group in groups:
         assert sum(row["size"] for row in group if row["lane"] != group[-1]["lane"]) < budget
+
+
+def test_a_phrase_from_very_many_batches_is_totalled_in_bounded_memory():
+    def parcel(*words):
+        leaf = Leaves(pa.array(words), np.arange(3)[:, None], np.array([1 << 20]), np.array([2]))
+        return {"size": int(leaf.sizes()[0]), "parcel": leaf.to_parcels(np.arange(2))[0]}
+
+    kinds, found = [parcel(b"en", b"of", b"the"), parcel(b"en", b"the", b"end")], {}
+
+    def total(batches):
+        built = build_group((kinds[3 * nth >= batches] for nth in range(batches)), 50_000)
+        for columns in built.frequent_phrases(1):
+            found.update(zip(columns["phrase"].to_pylist(), columns["occurrences"].to_pylist()))
+
+    few, many = peak_bytes(lambda: total(3_000)), peak_bytes(lambda: total(60_000))
+
+    assert found == {"of the": 20_000 << 20, "the end": 40_000 << 20}
+    assert many < 2 * few
