@@ -5,8 +5,8 @@ dot-product heuristic: of the pieces that still fit, the next is the one whose d
 largest dot product with the room that is left, both as shares of the limits. A sequence that is
 running out of one resource so attracts pieces that need little of it.
 
-Examples are dealt out evenly, whatever their ids. Each task tokenizes and packs a few megabytes of
-them at a time, so the texts are shuffled once and the tokens not at all.
+Each task tokenizes and packs a few megabytes of examples at a time, so tokens are never shuffled.
+Nor are the texts of a stored table, which can be packed in the splits in which it is read.
 """
 
 from __future__ import annotations
@@ -48,7 +48,11 @@ class Limits(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, limits: Limits = Limits()
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    in_place: bool = False,
 ) -> DataFrame:
     """Pack each text, followed by ``end_id``, with loss on every token; see ``pack_examples``.
 
@@ -59,7 +63,8 @@ def pack_documents(
         F.array(whole_text()).alias("texts"),
         F.array(F.lit(True)).alias("bears_loss"),
     )
-    return pack_examples(examples, tokenizer_path, end_id, limits).withColumnRenamed("id", "doc_id")
+    pieces = pack_examples(examples, tokenizer_path, end_id, limits, in_place)
+    return pieces.withColumnRenamed("id", "doc_id")
 
 
 def pack_conversations(
@@ -98,7 +103,11 @@ def pack_conversations(
 
 
 def pack_examples(
-    examples: DataFrame, tokenizer_path: str, end_id: int, limits: Limits = Limits()
+    examples: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    in_place: bool = False,
 ) -> DataFrame:
     """Place rows of ``id``, ``texts`` and ``bears_loss`` (one flag per text) in sequences.
 
@@ -111,19 +120,23 @@ def pack_examples(
     are false, and an example without texts has no piece. A tie goes to the demand that comes first
     by id, and there to the smaller id. An empty table gives no rows, and other columns are ignored.
     Sequence ids are unique but not consecutive.
+
+    Examples are first dealt out evenly, which also parts the copies that mixing puts side by side.
+    ``in_place`` spares a stored table that shuffle and the scan that sizes it, unless it has fewer
+    splits than there are cores. The pieces are the same either way; only their neighbours differ.
     """
     if min(limits) < 1:
         raise ValueError("All limits must be positive")
     size = F.expr("aggregate(texts, 0L, (size, text) -> size + nvl(octet_length(text), 0) + 1)")
     flags = F.transform("texts", lambda _, nth: F.get("bears_loss", nth)).alias("bears_loss")
     rows = examples.select(F.col("id").cast("long"), "texts", flags, size.alias("size"))
-    pools = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / _POOL_BYTES)
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(pools / _POOLS_PER_TASK), min(pools, 4 * cores))
+    if not in_place or examples.rdd.getNumPartitions() < cores:
+        pools = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / _POOL_BYTES)
+        rows = rows.repartition(max(math.ceil(pools / _POOLS_PER_TASK), min(pools, 4 * cores)))
     # The sort makes a repeated task build the same sequences under the same ids.
-    dealt = rows.repartition(tasks).where("size > 0")
     return map_batches(
-        dealt.sortWithinPartitions("id", "texts", "bears_loss"),
+        rows.where("size > 0").sortWithinPartitions("id", "texts", "bears_loss"),
         partial(_pack, Path(tokenizer_path).read_text("utf-8"), end_id, limits),
         _PIECES,
     )

@@ -78,7 +78,7 @@ def rule_ablations(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return recipe.piece_index(read_table(spark, corpus_dir, "documents"))
+    return recipe.piece_index(read_table(spark, corpus_dir, "documents"), in_place=True)
 
 
 def packed_conversations(spark: SparkSession, corpus_dir: str) -> DataFrame:

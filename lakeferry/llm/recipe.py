@@ -50,13 +50,14 @@ def mix_plan(sizes: DataFrame) -> DataFrame:
     return plan_mix(sizes, cycle_weights(sizes, SOURCE_WEIGHTS), MIX_VOLUME, MAX_REPEATS)
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_LIMITS)
+def packed(docs: DataFrame, in_place: bool = False) -> DataFrame:
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return pack_documents(docs, tokenizer, END_ID, SEQUENCE_LIMITS, in_place)
 
 
-def piece_index(docs: DataFrame) -> DataFrame:
+def piece_index(docs: DataFrame, in_place: bool = False) -> DataFrame:
     """Pack documents and list where each piece lies, with a checksum in place of its tokens."""
-    return packed(docs).select(
+    return packed(docs, in_place).select(
         "doc_id",
         "start",
         "length",
