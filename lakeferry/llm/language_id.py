@@ -8,9 +8,11 @@ those below a level keeps texts that are right at least about that often (Chow,
 
 from __future__ import annotations
 
+import io
+import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -26,9 +28,11 @@ from lakeferry.llm.frames import map_batches, unpack_row
 from lakeferry.llm.subword_model import Evidence, Network, Subwords, softmax
 from lakeferry.llm.texts import UNDETERMINED, from_texts, whole_text
 from lakeferry.runtime import materialize
+from lakeferry.sources.folder import Folder, Location
 
 MAX_LANGUAGES = 2_000
 
+_MODEL_FILE = "language_identifier.npz"
 _LETTER = r"\p{L}"
 _CALIBRATE_EVERY = 5
 _MAX_CALIBRATION_LOGITS = 1_000_000
@@ -107,6 +111,48 @@ class LanguageIdentifier:
         is_wanted = F.col("confident") & F.col("lang_pred").isin(list(languages))
         return rows.where(is_wanted).select("original.*")
 
+    def rejection_report(
+        self, docs: DataFrame, levels: Sequence[float] = (0, 0.5, 0.8, 0.9, 0.99)
+    ) -> DataFrame:
+        """What each ``min_confidence`` among the ``levels`` would do to each true ``lang``.
+
+        Counts its ``documents``, those ``accepted`` and those of them that are ``right``. Where
+        the calibration holds, that is near ``expected_right``, the sum of their scores. Give it
+        rows that were not learnt from. Those without a ``lang`` are left out; repeated ones count.
+        """
+        judged = self.identify(docs.select("lang", "text").where("lang IS NOT NULL"))
+        level = F.explode(F.lit(sorted(set(map(float, levels))))).alias("min_confidence")
+        is_accepted = F.expr("score > 0 AND score >= min_confidence")
+        return (
+            judged.select("lang", "lang_pred", "score", level)
+            .groupBy("lang", "min_confidence")
+            .agg(
+                F.count("*").alias("documents"),
+                F.count_if(is_accepted).alias("accepted"),
+                F.count_if(is_accepted & F.expr("lang_pred = string(lang)")).alias("right"),
+                F.sum(F.when(is_accepted, F.col("score")).otherwise(0)).alias("expected_right"),
+            )
+        )
+
+    def save(self, location: Location) -> None:
+        """Write the model into a folder, as one file of plain arrays that appears all at once."""
+        settings = {
+            "languages": list(self.languages),
+            "subwords": asdict(self.network.subwords),
+            "calibration": self.calibration._asdict(),
+        }
+        layers = {"embeddings": self.network.embeddings, "output": self.network.output}
+        np.savez_compressed(body := io.BytesIO(), settings=json.dumps(settings), **layers)
+        Folder.of(location).write_atomically(_MODEL_FILE, [body.getvalue()])
+
+    @classmethod
+    def load(cls, location: Location) -> LanguageIdentifier:
+        """The model that was saved in a folder. Nothing in the file is ever run."""
+        with np.load(io.BytesIO(b"".join(Folder.of(location).chunks(_MODEL_FILE)))) as saved:
+            settings, layers = json.loads(saved["settings"].item()), ("embeddings", "output")
+            network = Network(Subwords(**settings["subwords"]), *(saved[name] for name in layers))
+        return cls(settings["languages"], network, Calibration(**settings["calibration"]))
+
 
 def fit_language_identifier(
     docs: DataFrame,
