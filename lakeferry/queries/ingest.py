@@ -50,6 +50,26 @@ def full_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return before.join(ledger.read().selectExpr("url", "checksum AS checksum_after"), "url", "full")
 
 
+def conditional_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Fill a new mirror, then refresh it in full with the stored tags: the bytes each month moved.
+
+    A month that the origin has not revised moves none, and is still entered in the new ledger.
+    """
+    box = Sandbox(spark, snapshot_dir)
+    first = ingest_partitions(box.mirror, box.origin, box.partitions)
+    run = ingest_partitions(box.mirror, box.origin, first.outcomes, FULL, conditional=True)
+    return read_back(
+        with_ledger_checksum(run.outcomes, box.mirror.landing_ledger),
+        "url",
+        "rel_path",
+        "reason",
+        "coalesce(size_bytes, 0) AS body_bytes",
+        checksum=checksum_in(box.landing, "rel_path"),
+        backup_checksum=checksum_in(box.landing, backup_path(F.col("rel_path"))),
+        ledger_checksum=F.col("ledger_checksum"),
+    )
+
+
 def ingest_rerun(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Two runs in a row: the second skips what landed or gave 404 and retries other failures."""
     box = Sandbox(spark, snapshot_dir, *INGEST_STATE)
