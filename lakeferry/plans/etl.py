@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import io
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
+from itertools import accumulate, chain, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from lakeferry.functions.partitions import PARTITION_FIELDS, PARTITION_KEY, part
 from lakeferry.functions.paths import DEFAULT_PREFIX, PARQUET_TYPE, key_lead
 from lakeferry.operators.ledgers import claimed_key
 from lakeferry.operators.trip_files import (
+    FEW_TRIPS,
     TRIP_COLUMNS,
     TRIP_FIELDS,
     TRIP_SCHEMA,
@@ -46,6 +48,7 @@ _FILE_FIELDS = (
     " cleaning string"
 )
 _REJECTED_FIELDS = f"{PARTITION_FIELDS}, {TRIP_FIELDS}, copies bigint, rejection string"
+_RECEIPTS_PER_BATCH = 10_000
 
 
 @exclusive
@@ -167,6 +170,20 @@ class _ReadShort(Exception):
     """A file gave fewer trips than its footer counts."""
 
 
+class _Stretch(NamedTuple):
+    """What one batch holds of a file. ``copies`` counts the raw trips behind it.
+
+    If that is all of a small file, its cleaned copy is ``encoded`` already.
+    """
+
+    file: int
+    header: dict | None
+    copies: int
+    rejected: pa.RecordBatch
+    clean: pa.RecordBatch
+    encoded: list[bytes] | None = None
+
+
 def _clean(sound: DataFrame, store: Store) -> DataFrame:
     """Upload each file's clean trips. Gives the rejected ones, and per file one without copies."""
     headers = sound.select(*PARTITION_KEY, "verdict", "object_key", F.col("trips").alias("missing"))
@@ -178,45 +195,85 @@ def _clean(sound: DataFrame, store: Store) -> DataFrame:
     ordered = ordered.selectExpr("*", "string(NULL) AS checksum")
 
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (map(itemgetter(1), own) for _, own in groupby(_stretches(batches), itemgetter(0)))
-        return _gathered(result for pieces in files for result in _put_file(store, pieces))
+        return _gathered(_put_files(store, batches))
 
     return ordered.mapInArrow(put_all, ordered.schema)
 
 
-def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Stretches of a header, of rejected trips or of clean trips, numbered by their file."""
+def _put_files(store: Store, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store the copy of each file, and give the rejected trips and a receipt per file."""
+    if (first := next(batches, None)) is None:
+        return
+    receipts = []
+    for _, stretches in groupby(_stretches(chain([first], batches)), attrgetter("file")):
+        receipts.append((yield from _put_file(store, stretches)))
+        if len(receipts) == _RECEIPTS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(receipts, first.schema)
+            receipts = []
+    if receipts:
+        yield pa.RecordBatch.from_pylist(receipts, first.schema)
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[_Stretch]:
+    """Cut batches at the files' headers.
+
+    Counting, filtering and casting happen once per batch. For a small file, each such call would
+    cost more than its trips. The small files of a batch are also encoded in one go.
+    """
     file = 0
     for batch in filter(len, batches):
         is_header, is_rejected = (np.asarray(batch[c].is_valid()) for c in ("verdict", "rejection"))
-        ends = np.flatnonzero(is_header[1:] | is_header[:-1] | np.diff(is_rejected)) + 1
-        for start, end in pairwise([0, *ends, len(batch)]):
-            file += is_header[start]
-            yield file, batch[start:end]
+        is_clean = ~(is_header | is_rejected)
+        headers, rejected = iter(batch.filter(is_header).to_pylist()), batch.filter(is_rejected)
+        clean = batch.select(TRIP_COLUMNS).filter(is_clean).cast(TRIP_SCHEMA)
+        starts = np.union1d(0, np.flatnonzero(is_header))
+        copies = np.add.reduceat(np.asarray(batch["copies"]), starts).tolist()
+        shares = _shares(rejected, is_rejected, starts), _shares(clean, is_clean, starts)
+        stretches = []
+        for begins, *own in zip(is_header[starts].tolist(), copies, *shares):
+            file += begins
+            stretches.append(_Stretch(file, next(headers) if begins else None, *own))
+        yield from list(map(_encoded, stretches))
+
+
+def _encoded(stretch: _Stretch) -> _Stretch:
+    if stretch.header and stretch.copies == stretch.header["missing"] < FEW_TRIPS:
+        return stretch._replace(encoded=list(_as_plain_parquet(filter(len, [stretch.clean]))))
+    return stretch
+
 
+def _shares(rows: pa.RecordBatch, mask: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The ``rows`` that a mask took from a batch, cut where the batch has its ``starts``."""
+    counts = np.add.reduceat(mask, starts, dtype=np.int64).tolist()
+    return map(rows.slice, accumulate(counts, initial=0), counts)
 
-def _put_file(store: Store, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass the rejected trips on, stream the others to the store, and end with a receipt."""
-    header = next(pieces)
-    [receipt] = header.to_pylist()
 
-    def count(piece: pa.RecordBatch) -> pa.RecordBatch:
-        receipt["missing"] -= pc.sum(piece["copies"]).as_py()
-        return piece
+def _put_file(store: Store, stretches: Iterator[_Stretch]) -> Generator[pa.RecordBatch, None, dict]:
+    """Pass the rejected trips on, stream the others to the store, and return a receipt."""
+    first = next(stretches)
+    receipt = first.header
+    as_parquet = _as_plain_parquet if receipt["missing"] < FEW_TRIPS else _as_parquet
+
+    def count(stretch: _Stretch) -> _Stretch:
+        receipt["missing"] -= stretch.copies
+        return stretch
 
     def clean_trips() -> Iterator[pa.RecordBatch]:
-        yield from _gathered(chain(filter(None, [piece]), counted))
+        yield from _gathered(own.clean for own in chain([stretch], counted) if own.clean.num_rows)
         if receipt["missing"]:
             raise _ReadShort
 
-    counted = map(count, pieces)
-    while (piece := next(counted, None)) and piece["rejection"][0].is_valid:
-        yield piece
+    counted = map(count, chain([first], stretches))
+    for stretch in counted:
+        if stretch.rejected.num_rows:
+            yield stretch.rejected
+        if stretch.clean.num_rows:
+            break
     with suppress(OSError, _ReadShort):
-        stored = store.put(receipt["object_key"], _as_parquet(clean_trips()), PARQUET_TYPE)
-        receipt["checksum"] = stored.checksum
+        chunks = first.encoded or as_parquet(clean_trips())
+        receipt["checksum"] = store.put(receipt["object_key"], chunks, PARQUET_TYPE).checksum
     deque(counted, 0)
-    yield pa.RecordBatch.from_pylist([receipt], header.schema)
+    return receipt
 
 
 def _as_parquet(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
@@ -224,13 +281,24 @@ def _as_parquet(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
     sink = io.BytesIO()
     with pq.ParquetWriter(sink, TRIP_SCHEMA) as writer:
         for batch in batches:
-            writer.write_batch(batch.select(TRIP_COLUMNS).cast(TRIP_SCHEMA))
+            writer.write_batch(batch)
             yield sink.getvalue()
             sink.seek(0)
             sink.truncate()
     yield sink.getvalue()
 
 
+def _as_plain_parquet(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    """The same at once, for trips so few that dictionaries and statistics would outweigh them."""
+    sink = pa.BufferOutputStream()
+    with pq.ParquetWriter(
+        sink, TRIP_SCHEMA, use_dictionary=False, write_statistics=False, store_schema=False
+    ) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+    yield sink.getvalue().to_pybytes()
+
+
 def _gathered(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in fill_batches(enumerate(pieces)):
-        yield pa.concat_batches([piece for _, piece in group])
+        yield pa.concat_batches([piece for _, piece in group]) if group[1:] else group[0][1]

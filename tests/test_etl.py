@@ -7,9 +7,10 @@ import pytest
 
 from lakeferry import TripTable, run_etl
 from lakeferry.operators.catalog import requested_partitions, single_request
-from lakeferry.operators.trip_files import MIN_SCANNED_TRIPS, TRIP_SCHEMA
+from lakeferry.operators.trip_files import FEW_TRIPS, MIN_SCANNED_TRIPS, TRIP_SCHEMA
 from lakeferry.plans.etl import CleanCopies
 from lakeferry.plans.sandbox import RestrictedStore
+from lakeferry.runtime import settings
 from tests.helpers import answer, as_dict, origin_of, path, read_tree, shuffled_rows, table
 from tests.odd_snapshot import parquet_bytes
 
@@ -93,6 +94,36 @@ def test_large_files_are_cleaned_in_one_shuffle_and_a_damaged_one_leaves_no_copy
     assert copies.rejected().count() == 3 * 15_000
 
 
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_small_files_get_plain_copies_wherever_the_batches_end(spark, mirror, store, batch_rows):
+    fares = {f"set{nth}": [float(fare) for fare in range(-(nth % 5), nth % 7)] for nth in range(35)}
+    fares["many"] = [float(fare) for fare in range(FEW_TRIPS)]
+    for name, own in fares.items():
+        trips = {"pickup_at": [JANUARY] * 2 * len(own), "Fare": own * 2}
+        store.put(name, [parquet_bytes(trips)], None)
+    # Made-up damage: a fare that is no number, behind a sound footer.
+    store.put("text", [parquet_bytes({"pickup_at": [JANUARY], "fare": ["free"]})], None)
+    raw = table(spark, RAW_FIELDS, [(name, 2024, 1, name, "") for name in [*fares, "text", "gone"]])
+    copies = CleanCopies(mirror)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        copies.refresh(raw, store)
+
+    verdicts = as_dict(copies.files.read(), "data_type", "verdict")
+    assert verdicts == dict.fromkeys(fares, "ok") | {"text": "bad_values", "gone": "absent"}
+    rejected = sorted(copies.rejected().select("data_type", "fare", "copies").collect())
+    assert rejected == sorted((name, fare, 2) for name in fares for fare in fares[name] if fare < 0)
+    stored = read_tree(store.objects / "clean")
+    assert stored.keys() == {path(1, name) for name in fares}
+    for name, own in fares.items():
+        copy = pq.ParquetFile(io.BytesIO(stored[path(1, name)]))
+        assert copy.schema_arrow == TRIP_SCHEMA
+        assert copy.read()["fare"].to_pylist() == [fare for fare in own if fare >= 0]
+        for group in map(copy.metadata.row_group, range(copy.num_row_groups)):
+            pickups = group.column(0)
+            assert pickups.has_dictionary_page == pickups.is_stats_set == (name == "many")
+
+
 def test_a_revision_switches_its_rejected_trips_with_its_record_and_rewrites_no_others(
     spark, mirror, store
 ):
