@@ -13,10 +13,17 @@ from lakeferry import open_store, publish
 from lakeferry.operators.files import inventory
 from lakeferry.operators.objects import delete_objects, list_objects, probe_objects, put_payloads
 from lakeferry.sources import destinations
-from lakeferry.sources.folder import CHUNK_BYTES, PATHS_PER_CALL, Folder, NotOwned, UnsafePath
+from lakeferry.sources.folder import (
+    CHUNK_BYTES,
+    PATHS_PER_CALL,
+    SMALL_FILE_BYTES,
+    Folder,
+    NotOwned,
+    UnsafePath,
+)
 from lakeferry.sources.listing import list_files
 from lakeferry.sources.store import FolderStore, ObjectStore
-from tests.helpers import as_dict, column, memory_folder, read_tree, sha256, write_tree
+from tests.helpers import as_dict, column, memory_folder, peak_bytes, read_tree, sha256, write_tree
 from tests.odd_snapshot import STRAY_FILES, STRAY_KEYS
 
 KEYS = st.lists(st.sampled_from([*"ab/.%_~\0é", "%2E", "%25", "x" * 130]), max_size=6).map("".join)
@@ -76,6 +83,33 @@ def test_a_put_that_breaks_off_leaves_the_earlier_object(any_store):
     assert sum(info.is_file for info in any_store.root.filesystem.get_file_info(everything)) == 1
 
 
+def test_a_new_small_object_appears_whole_without_a_rename(scratch, monkeypatch):
+    monkeypatch.setattr(Folder, "move", Mock(side_effect=AssertionError))
+    store = FolderStore(scratch)
+    with pytest.raises(ConnectionResetError):
+        store.put("a/broken.bin", cut_off(), "application/octet-stream")
+
+    assert store.put("a/x.bin", [b"a", b"bc"], "application/octet-stream") == (3, sha256(b"abc"))
+    assert not store.objects.add("a/x.bin", b"other")
+    assert read_tree(scratch) == {"objects/a/x.bin": b"abc"}
+
+
+@pytest.mark.parametrize("has_nameless_files", [True, False])
+@pytest.mark.parametrize("size", [0, SMALL_FILE_BYTES, SMALL_FILE_BYTES + 1, 2 * CHUNK_BYTES])
+def test_objects_of_any_size_are_put_and_replaced(scratch, monkeypatch, size, has_nameless_files):
+    if not has_nameless_files:
+        monkeypatch.delattr(os, "O_TMPFILE", raising=False)
+    store = FolderStore(scratch)
+    for content in (os.urandom(size), os.urandom(size)):
+        chunks = (content[start : start + 50_000] for start in range(0, size, 50_000))
+        assert store.put("a/x", chunks, None) == store.digest("a/x") == (size, sha256(content))
+
+
+def test_reading_a_small_file_allocates_no_whole_chunk(scratch):
+    scratch.write("x", [b"abc"])
+    assert peak_bytes(lambda: scratch.digest("x")) < CHUNK_BYTES / 4
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(keys=st.sets(KEYS, min_size=40))
 def test_a_folder_store_holds_any_keys_side_by_side(spark, scratch, keys):
