@@ -13,7 +13,8 @@ from lakeferry.plans.ingest import plan_run
 from lakeferry.plans.maintenance import forget_missing, recover_landing
 from lakeferry.plans.migration import InvalidState
 from lakeferry.plans.sandbox import RestrictedFolder
-from lakeferry.sources.folder import Folder
+from lakeferry.sources.folder import SMALL_FILE_BYTES, Folder
+from lakeferry.sources.lease import Fence
 from tests.helpers import (
     answer,
     as_dict,
@@ -162,6 +163,25 @@ def test_a_file_at_the_path_is_never_taken_for_a_download(spark, scratch):
     assert read_tree(landing) == {path(1): b"stray"}
 
 
+@pytest.mark.parametrize("size", [3, SMALL_FILE_BYTES + 1])
+def test_new_and_unchanged_downloads_are_staged_only_if_large(spark, scratch, size):
+    landing, staging, content = scratch / "landing", scratch / "staging", bytes(size)
+    request = {"http_status": 200, "error_class": None, "content": content}
+    for prior in (None, sha256(content)):
+        result = land_file(origin_of(spark), request, landing, staging, path(1), prior)
+        assert (result.size_bytes, result.checksum) == (size, sha256(content))
+    assert read_tree(scratch) == {f"landing/{path(1)}": content}
+    assert Path(staging.path).exists() == (size > SMALL_FILE_BYTES)
+
+
+def test_a_run_that_was_taken_over_lands_no_new_file(spark, scratch):
+    write_tree(scratch, {"lease/revoked-0": b""})
+    landing, fence = scratch / "landing", Fence(scratch / "lease", 0)
+    request = {"http_status": 200, "error_class": None, "content": b"stale"}
+    result = land_file(origin_of(spark), request, landing, scratch, path(1), None, fence=fence)
+    assert (result.error_class, read_tree(landing)) == ("LeaseLost", {})
+
+
 def test_a_backup_restored_after_a_stop_gives_way_to_the_origins_bytes(spark, mirror):
     origin = origin_of(spark, answer(1, b"fresh"))
     write_tree(mirror.landing, {path(1) + ".old": b"stale"})
@@ -205,6 +225,10 @@ def test_known_missing_partitions_are_not_looked_for(spark, scratch):
             assert missing_path not in rel_paths
             return super()._file_infos(rel_paths)
 
+        def size(self, rel_path):
+            assert rel_path != missing_path
+            return super().size(rel_path)
+
     mirror = Mirror(spark, WatchedFolder(scratch.path), scratch / "state")
     record_download(mirror, [url(1), url(2)])
     mirror.missing_list.upsert(first_months(spark, 1))
