@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -133,6 +134,20 @@ def shuffled_rows(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    stages = {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        known = dict(_remembered_stages(store, job.stageIds))
+        completed = sum(stage.status().name() == "COMPLETE" for stage in known.values())
+        assert completed >= store.job(job.jobId).numCompletedStages(), "A stage that ran is lost"
+        stages |= known
+    counts.extend(stage.shuffleWriteRecords() for stage in stages.values())
+
+
+def _remembered_stages(store, numbers):
+    """In a long session Spark forgets stages, first of all the skipped ones, however recent."""
+    for number in numbers:
+        try:
+            yield number, store.lastStageAttempt(number)
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
