@@ -75,11 +75,10 @@ def run_etl(
     raw = mirror.publish_ledger.read().select(
         "rel_path", claimed_key(prefix).alias("source"), F.col("checksum").alias("raw_checksum")
     )
-    asked = tried.join(raw, "rel_path", "left")
 
     copies = CleanCopies(mirror)
-    copies.refresh(asked.where("source IS NOT NULL"), store, clean_prefix)
-    states = asked.join(copies.files.read().drop("raw_checksum"), PARTITION_KEY, "left")
+    copies.refresh(tried.join(raw, "rel_path"), store, clean_prefix)
+    states = tried.join(copies.files.read(), PARTITION_KEY, "left")
     mirror.lease.fence.check()
     actions = TripTable(mirror.spark, table_dir, mirror.lease.seconds).load(
         states.where("checksum IS NOT NULL"), store, F.col("object_key")

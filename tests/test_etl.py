@@ -153,3 +153,11 @@ def test_a_revision_switches_its_rejected_trips_with_its_record_and_rewrites_no_
     assert rejected() == [("green", -1.0), ("yellow", -4.0)]
     assert first_files and files_of("green") == first_files
     assert files_of("yellow").isdisjoint(first_files)
+
+
+def test_the_outcomes_are_worked_out_without_the_publish_ledger(spark, mirror, store, scratch):
+    origin = origin_of(spark, answer(1, parquet_bytes({"pickup_at": [JANUARY]})))
+    months = requested_partitions(single_request(spark, "yellow", 2024, 2024, 2))
+    outcomes = run_etl(mirror, origin, store, months, scratch / "warehouse")
+    assert not [name for name in outcomes.inputFiles() if mirror.publish_ledger.folder.path in name]
+    assert as_dict(outcomes, "month", "outcome") == {1: "loaded", 2: "missing_file"}
