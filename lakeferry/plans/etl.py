@@ -49,6 +49,8 @@ _FILE_FIELDS = (
 )
 _REJECTED_FIELDS = f"{PARTITION_FIELDS}, {TRIP_FIELDS}, copies bigint, rejection string"
 _RECEIPTS_PER_BATCH = 10_000
+# So many trips and their footer fit one 4 KB block of storage, which compression cannot shrink.
+_UNCOMPRESSED_TRIPS = 64
 
 
 @exclusive
@@ -289,9 +291,14 @@ def _as_parquet(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
 
 def _as_plain_parquet(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
     """The same at once, for trips so few that dictionaries and statistics would outweigh them."""
-    sink = pa.BufferOutputStream()
+    sink, batches = pa.BufferOutputStream(), list(batches)
     with pq.ParquetWriter(
-        sink, TRIP_SCHEMA, use_dictionary=False, write_statistics=False, store_schema=False
+        sink,
+        TRIP_SCHEMA,
+        compression="snappy" if sum(map(len, batches)) > _UNCOMPRESSED_TRIPS else "none",
+        use_dictionary=False,
+        write_statistics=False,
+        store_schema=False,
     ) as writer:
         for batch in batches:
             writer.write_batch(batch)
