@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.plans.ingest import plan_run, start_run
 from lakeferry.plans.mirror import Mirror
 from lakeferry.plans.publish import selected_files, start_uploads
-from lakeferry.sources.folder import Digest
+from lakeferry.runtime import scratch_folder
+from lakeferry.sources.folder import Digest, Folder, unique_name
 from lakeferry.sources.origin import Origin, Response
 from lakeferry.sources.store import ObjectStore
 
 TRANSFERS_BEFORE_STOP = 2
 
+# How often the driver looks for a stopped task, and how long that task waits to be cancelled.
+_POLL_SECONDS = 0.1
+_CANCEL_SECONDS = 0.5
+
 
 class StoppedOnPurpose(BaseException):
     """Like an interrupt, this passes through the handling of single files and ends the task."""
@@ -29,34 +36,41 @@ def interrupt_ingest(
 
     Either way, none of its state is saved.
     """
-    with _expecting_stop():
-        start_run(mirror, _StoppingOrigin(origin, after), plan_run(mirror, partitions))
+    with _expecting_stop(mirror.spark, after) as countdown:
+        start_run(mirror, _StoppingOrigin(origin, countdown), plan_run(mirror, partitions))
 
 
 def interrupt_publish(
     mirror: Mirror, store: ObjectStore, after: int = TRANSFERS_BEFORE_STOP
 ) -> None:
     """The same for a publish run, which dies in the middle of an upload."""
-    with _expecting_stop():
-        start_uploads(mirror, _StoppingStore(store, after), selected_files(mirror))
+    with _expecting_stop(mirror.spark, after) as countdown:
+        start_uploads(mirror, _StoppingStore(store, countdown), selected_files(mirror))
 
 
 class _Countdown:
-    """Every task counts its own copy down."""
+    """Every task counts its own copy down, and leaves a file in ``stops`` when it runs out."""
 
-    def __init__(self, transfers: int):
+    def __init__(self, transfers: int, stops: Folder):
         self.transfers = transfers
+        self.stops = stops
+
+    @property
+    def has_stopped(self) -> bool:
+        return any(self.stops.entries())
 
     def tick(self) -> None:
         self.transfers -= 1
         if self.transfers < 0:
+            self.stops.write(unique_name(), [])
+            time.sleep(_CANCEL_SECONDS)
             raise StoppedOnPurpose
 
 
 class _StoppingOrigin(Origin):
-    def __init__(self, origin: Origin, after: int):
+    def __init__(self, origin: Origin, countdown: _Countdown):
         self.origin = origin
-        self.countdown = _Countdown(after)
+        self.countdown = countdown
 
     def prepare(self, work: DataFrame, run_id: int) -> DataFrame:
         return self.origin.prepare(work, run_id)
@@ -68,10 +82,10 @@ class _StoppingOrigin(Origin):
 
 
 class _StoppingStore(ObjectStore):
-    def __init__(self, store: ObjectStore, after: int):
+    def __init__(self, store: ObjectStore, countdown: _Countdown):
         super().__init__(store.root)
         self.store = store
-        self.countdown = _Countdown(after)
+        self.countdown = countdown
 
     def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
         def breaking_off() -> Iterator[bytes]:
@@ -82,10 +96,30 @@ class _StoppingStore(ObjectStore):
 
 
 @contextmanager
-def _expecting_stop() -> Iterator[None]:
+def _expecting_stop(spark: SparkSession, transfers: int) -> Iterator[_Countdown]:
+    """Cancel the block's jobs at the first stop.
+
+    Spark would otherwise try every stopped task again, each time in a new Python worker.
+    """
+    context, tag, finished = spark.sparkContext, unique_name(), Event()
+    countdown = _Countdown(transfers, scratch_folder(spark, "stops"))
+
+    def cancel_at_stop() -> None:
+        while not finished.wait(_POLL_SECONDS):
+            if countdown.has_stopped:
+                context.cancelJobsWithTag(tag)
+                return
+
+    context.addJobTag(tag)
+    watcher = Thread(target=cancel_at_stop, daemon=True)
+    watcher.start()
     try:
-        yield
+        yield countdown
     except Exception as error:
-        # Spark hands over a task's exception only as text.
-        if StoppedOnPurpose.__name__ not in str(error):
+        # Spark hands over a cancellation or a task's exception only as text.
+        if tag not in str(error) and StoppedOnPurpose.__name__ not in str(error):
             raise
+    finally:
+        finished.set()
+        watcher.join()
+        context.removeJobTag(tag)

@@ -2,6 +2,7 @@ import os
 import signal
 
 import pytest
+from pyspark import TaskContext
 
 from lakeferry import publish
 from lakeferry.plans.drills import interrupt_publish
@@ -91,6 +92,35 @@ def test_a_restart_loses_no_file_and_leaves_no_partial_object(mirror, store):
     assert (read_tree(mirror.landing), set(records(mirror))) == ({}, set(files))
 
 
+def test_a_stopped_upload_is_not_tried_again(spark, mirror, scratch):
+    class NotingStore(FolderStore):
+        def put(self, key, chunks, content_type):
+            scratch.write(f"attempts/{TaskContext.get().attemptNumber()}", [])
+            return super().put(key, chunks, content_type)
+
+    write_tree(mirror.landing, FILES)
+    interrupt_publish(mirror, NotingStore(scratch / "store"), after=0)
+    assert list(read_tree(scratch / "attempts")) == ["0"]
+    assert not spark.sparkContext.getJobTags()
+
+
+@pytest.mark.parametrize("files", [{}, {path(1): b""}])
+def test_a_run_that_ends_before_its_stop_saves_nothing(mirror, store, files):
+    write_tree(mirror.landing, files)
+    interrupt_publish(mirror, store)
+    assert read_tree(store.objects) == {f"data/{name}": body for name, body in files.items()}
+    assert records(mirror) == {}
+
+
+def test_a_failure_that_is_not_the_stop_is_raised(landed, store):
+    def fail(run):
+        raise OSError("No room for the outcomes")
+
+    landed.before_save = fail
+    with pytest.raises(OSError, match="No room"):
+        interrupt_publish(landed, store, after=len(FILES))
+
+
 def test_a_worker_that_is_killed_in_mid_upload_leaves_nothing_behind(mirror, store):
     class DeadlyStore(FolderStore):
         def put(self, key, chunks, content_type):
