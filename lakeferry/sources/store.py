put_payloads: keep an object's content type on its own file

Symptom: in a folder store, a body whose type is unusual for its suffix cost a second file and its folders, written on every such put and opened on every read-back.
Evidence: on 70,330 bodies Python took 21.7 of 28.3 CPU seconds, the puts were the slowest stage with 11 task seconds, and 0.04 GB of input took 0.79 GB of disk.
Fix: the type is an extended attribute that the file has before it gets its name. Files under types/ are still read, and still written where attributes are refused. Copies of a store must now keep attributes, and earlier versions do not see them.
Effect: at 1 GB of input CPU 985 -> 753 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4930 -> 3110 s, shuffle 8.01 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.42 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 895 -> 725 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -186,15 +186,17 @@ class FolderStore(ObjectStore):
 
     A filesystem cannot hold every key as it is: ``a`` and ``a/b`` may both exist, and a segment
     may be empty, ``..`` or very long. So folder names never contain a dot and file names always
-    do, and ``%`` introduces whatever that takes. A content type other than the usual one for the
-    key's suffix is kept at ``types/<key>``. Uploads are completed outside the key space.
+    do, and ``%`` introduces whatever that takes. Uploads are completed outside the key space.
+
+    The content type is an extended attribute of the object's file. For a file without one, a type
+    other than the usual one for the key's suffix is kept at ``types/<key>``.
     """
 
     _ESCAPES = {"%": "%25", "\0": "%00"}
     _FOLDER_ESCAPES = _ESCAPES | {".": "%2E"}
     _EMPTY, _ADDED_DOT, _CONTINUED = "%_", "%.", "%~"
     _NAME_BYTES, _PIECE_CHARS = 250, 60
-    _NO_TYPE = "\0"
+    _TYPE_ATTRIBUTE, _NO_TYPE = "user.lakeferry.type", "\0"
     _ORDINARY_KEY = re.compile(r"(?:[^/%.\0]++/)*+[^/%.\0]++\.[^/%\0]*+")
 
     def __init__(self, root: Folder):
@@ -227,20 +229,24 @@ class FolderStore(ObjectStore):
 
     def put(self, key: str, chunks: Iterable[bytes], content_type: str | None) -> Digest:
         path = self.path_of(key)
+        noted = (self._NO_TYPE if content_type is None else content_type).encode()
+        attributes = {self._TYPE_ATTRIBUTE: noted}
         small, chunks = peek_small(chunks)
-        if small is not None and self.objects.add(path, small):
+        if small is not None and self.objects.add(path, small, attributes):
             digest = digest_of(chunks)
         else:
             with self._incoming.temporary_file() as temporary:
                 digest = self._incoming.write_unseen(temporary, chunks)
+                self._incoming.set_attributes(temporary, attributes)
                 self._incoming.move(temporary, self.objects, path)
         if content_type != self.content_type(key):
-            noted = self._NO_TYPE if content_type is None else content_type
-            self._types.write(path, [noted.encode()])
+            self._types.write(path, [noted])
         return digest
 
     def content_type(self, key: str) -> str | None:
-        noted = self._types.read_text(self.path_of(key))
+        path = self.path_of(key)
+        attribute = self.objects.attribute(path, self._TYPE_ATTRIBUTE)
+        noted = self._types.read_text(path) if attribute is None else attribute.decode()
         if noted is None:
             return PARQUET_TYPE if key.endswith(PARQUET_SUFFIX) else BINARY_TYPE
         return None if noted == self._NO_TYPE else noted

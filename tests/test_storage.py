@@ -1,3 +1,4 @@
+import errno
 import os
 import pickle
 from pathlib import Path
@@ -105,6 +106,41 @@ def test_objects_of_any_size_are_put_and_replaced(scratch, monkeypatch, size, ha
         assert store.put("a/x", chunks, None) == store.digest("a/x") == (size, sha256(content))
 
 
+@pytest.mark.parametrize("size", [0, SMALL_FILE_BYTES + 1])
+def test_a_content_type_takes_no_file_of_its_own(scratch, size):
+    try:
+        os.setxattr(scratch.path, "user.probe", b"")
+    except (AttributeError, OSError):
+        pytest.skip("The filesystem has no extended attributes")
+    store = FolderStore(scratch)
+    for kind in ("text/csv", None, "", "application/x-parquet"):
+        store.put("a/x.parquet", [bytes(size)], kind)
+        assert store.head("a/x.parquet") == (size, kind)
+        assert list(read_tree(scratch)) == ["objects/a/x.parquet"]
+
+
+def test_content_types_are_kept_with_and_without_extended_attributes(scratch, monkeypatch):
+    store, refusal = FolderStore(scratch), OSError(errno.ENOTSUP, "No extended attributes")
+    for kind in ("text/csv", None, "", "x" * 70_000, "application/x-parquet"):
+        with monkeypatch.context() as patch:
+            patch.setattr(os, "setxattr", Mock(side_effect=refusal), raising=False)
+            store.put("a/x.parquet", [b"first"], kind)
+        assert store.head("a/x.parquet") == (5, kind)
+        for later in ("text/plain", kind):
+            store.put("a/x.parquet", [b"second"], later)
+            assert store.head("a/x.parquet") == (6, later)
+
+
+def test_payloads_with_null_or_repeated_keys_and_empty_tables(spark, store):
+    fields, kind = "object_key string, content binary", "application/octet-stream"
+    rows = [(None, b"lost"), ("twice.parquet", b"x"), ("twice.parquet", b"x"), ("", None)]
+    assert set(put_payloads(spark.createDataFrame(rows, fields), store).collect()) == {
+        ("twice.parquet", "created", 1, sha256(b"x"), kind),
+        ("", "created", 0, sha256(b""), kind),
+    }
+    assert put_payloads(spark.createDataFrame([], fields), store).isEmpty()
+
+
 def test_reading_a_small_file_allocates_no_whole_chunk(scratch):
     scratch.write("x", [b"abc"])
     assert peak_bytes(lambda: scratch.digest("x")) < CHUNK_BYTES / 4
